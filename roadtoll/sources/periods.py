@@ -1,0 +1,73 @@
+"""Cutting lines into loads by the time they were received.
+
+A load is named after the end of its period, so a table's load names tell how far it has got, and
+the next run starts there.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from roadtoll.operators.tally import union_all
+from roadtoll.sources.loads import AppendTable
+
+_PREFIX = "until-"
+_NAME_FORMAT = f"{_PREFIX}%Y%m%dT%H%M%S.%f"
+
+
+@dataclass(frozen=True)
+class Period:
+    """The lines received from ``start`` (None: from the beginning) until just before ``end``."""
+
+    start: datetime | None
+    end: datetime
+
+    @property
+    def name(self) -> str:
+        """The name of this period's load."""
+        return self.end.strftime(_NAME_FORMAT)
+
+    def by_its_end(self) -> Column:
+        """Condition on a line: it was received in this period or earlier."""
+        return _received_before(self.end)
+
+    def within(self) -> Column:
+        """Condition on a line: it was received in this period."""
+        if self.start is None:
+            return self.by_its_end()
+        return self.by_its_end() & ~_received_before(self.start)
+
+
+def end_of_input(feeds: Iterable[DataFrame]) -> datetime | None:
+    """The moment just after the last line was received; None if there is no line."""
+    times = union_all(lines.select("received_at") for lines in feeds)
+    last = times.agg(F.max("received_at")).first()[0]
+    return last and last + timedelta(microseconds=1)
+
+
+def open_periods(
+    table: AppendTable, end: datetime | None, cutoffs: Sequence[datetime] = ()
+) -> list[Period]:
+    """The time up to ``end`` that ``table`` hasn't loaded yet, divided at the ``cutoffs``."""
+    if end is None:
+        return []
+    done = max(_loaded_ends(table), default=None)
+    ends = sorted(e for e in {*cutoffs, end} if e <= end and (done is None or e > done))
+    return [Period(start, end) for start, end in zip([done, *ends], ends)]
+
+
+def first_load_after(table: AppendTable, cutoff: datetime) -> str | None:
+    """The name of the first load that reaches beyond ``cutoff``, if there is one."""
+    return next((Period(None, end).name for end in _loaded_ends(table) if end > cutoff), None)
+
+
+def _loaded_ends(table: AppendTable) -> list[datetime]:
+    names = [name for name in table.loads() if name.startswith(_PREFIX)]
+    return [datetime.strptime(name, _NAME_FORMAT) for name in names]
+
+
+def _received_before(moment: datetime) -> Column:
+    return F.expr(f"received_at < TIMESTAMP_NTZ '{moment.isoformat()}'")

@@ -1,0 +1,111 @@
+"""Folders on the cluster's shared file system, and writes that survive a stop.
+
+Outputs are written under a hidden name and renamed when complete, so a folder that exists is
+whole. That relies on an atomic rename, as Spark's own streaming checkpoints do. Nothing is ever
+overwritten, and only folders that this application created itself are deleted.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def _open(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    location = _path_class(spark)(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@cache
+def _path_class(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs.Path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _open(spark, path)
+    return file_system.exists(location)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the entries in a folder; none if it doesn't exist."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadtoll-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """An unused path below ``spark.checkpoint.dir``, for a job that is given no output folder."""
+    return f"{_shared_folder(spark).rstrip('/')}/roadtoll/{name}-{uuid.uuid4().hex}"
+
+
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder and give it the name ``path``, unless that already exists."""
+    file_system, target = _open(spark, path)
+    if file_system.exists(target):
+        return
+    draft_path = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
+    _, draft = _open(spark, draft_path)
+    try:
+        write(draft_path)
+        if not file_system.exists(target) and not file_system.rename(draft, target):
+            raise OSError(f"Could not rename {draft_path} to {path}.")
+    finally:
+        file_system.delete(draft, True)
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as the Parquet table ``path`` unless it exists, and return the stored rows."""
+    spark = rows.sparkSession
+    write_once(spark, path, rows.write.parquet)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stash(rows: DataFrame, name: str) -> DataFrame:
+    """Compute ``rows`` once into a shared scratch table that lasts until the application ends.
+
+    Unlike a cache this cuts the lineage, outlives executors, lets later steps read single
+    columns and fixes the row order, so that seeded random draws repeat when a task is retried.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, name)
+    rows.write.parquet(path)
+    file_system, location = _open(spark, path)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows, such as a model's scores, as a table that needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a ``with`` block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
