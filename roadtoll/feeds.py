@@ -11,18 +11,45 @@ from roadtoll.functions.cleaning import (
     without_parentheses,
 )
 
+_SHORT_NUMBER = "-?[0-9]{1,9}"
+
 
 @dataclass(frozen=True)
-class Field:
-    """A typed column read from one position of a line, counted from 0.
+class Notation:
+    """How a kind of field is written.
 
-    Quotes are always removed first; the ``cleaning`` steps follow in order.
+    Quotes are always removed first; the ``cleaning`` steps follow in order. ``usual`` is a regular
+    expression for texts that are sure to be readable. It needn't match all readable texts.
     """
 
+    cleaning: tuple[Callable[[str], str], ...]
+    usual: str = _SHORT_NUMBER
+    sql_type: str = "int"
+
+
+ACCIDENT_NUMBER = Notation((), "[0-9]{1,18}", "bigint")
+TEXT = Notation((), "[^,]*", "string")
+VEHICLE_ID = Notation((unknown_as_zero,), TEXT.usual, "string")
+CODE = Notation((unknown_as_zero,))
+BRACKETED_CODE = Notation((without_parentheses, unknown_as_zero), rf"\(?{_SHORT_NUMBER}\)?")
+ACTION = Notation((action_letters_as_digits, unknown_as_zero), "-?[0-9AB]")
+INJURY = Notation((unknown_as_zero, on_ordinal_scale))
+SEVERITY = Notation((on_ordinal_scale,))
+TIME_OF_DAY = Notation((hour_of_time, unknown_as_zero), "[0-9][0-9.][0-9.:]*")
+
+
+@dataclass(frozen=True)
+class Field:
+    """A typed column read from one position of a line, counted from 0."""
+
     name: str
     position: int
-    cleaning: tuple[Callable[[str], str], ...] = (unknown_as_zero,)
-    sql_type: str = "int"
+    notation: Notation = CODE
+
+    @property
+    def sql_type(self) -> str:
+        """The column's type."""
+        return self.notation.sql_type
 
 
 @dataclass(frozen=True)
@@ -58,19 +85,19 @@ PERSONS = Feed(
     "persons",
     "person_lines",
     (
-        Field("num_acc", 0, (), "bigint"),
-        Field("vehicle_id", 1, sql_type="string"),
+        Field("num_acc", 0, ACCIDENT_NUMBER),
+        Field("vehicle_id", 1, VEHICLE_ID),
         Field("victim", 4),
-        Field("injury", 5, (unknown_as_zero, on_ordinal_scale)),
+        Field("injury", 5, INJURY),
         Field("gender", 6),
         Field("year_born", 7),
         Field("safety_equipment_1", 9),
         Field("safety_equipment_2", 10),
         Field("safety_equipment_3", 11),
         Field("pedestrian_location", 12),
-        Field("pedestrian_action", 13, (action_letters_as_digits, unknown_as_zero)),
+        Field("pedestrian_action", 13, ACTION),
         Field("alone_pedestrian", 14),
-        Field("severity", 5, (on_ordinal_scale,)),
+        Field("severity", 5, SEVERITY),
         Field("inj_raw", 5),
     ),
 )
@@ -79,7 +106,7 @@ CHARACTERISTICS = Feed(
     "characteristics",
     "characteristic_lines",
     (
-        Field("num_acc", 0, (), "bigint"),
+        Field("num_acc", 0, ACCIDENT_NUMBER),
         Field("day", 1),
         Field("month", 2),
         Field("year", 3),
@@ -88,29 +115,27 @@ CHARACTERISTICS = Feed(
         Field("intersection", 9),
         Field("atmospheric_condition", 10),
         Field("collision_type", 11),
-        Field("hr", 4, (hour_of_time, unknown_as_zero)),
+        Field("hr", 4, TIME_OF_DAY),
     ),
 )
 
-_IN_PARENTHESES = (without_parentheses, unknown_as_zero)
-
 PLACES = Feed(
     "places",
     "place_lines",
     (
-        Field("num_acc", 0, (), "bigint"),
+        Field("num_acc", 0, ACCIDENT_NUMBER),
         Field("road_category", 1),
         Field("traffic_regime", 5),
-        Field("no_of_lane", 6, _IN_PARENTHESES),
-        Field("cycle_lane", 7, _IN_PARENTHESES),
-        Field("longitudinal_profile", 8, _IN_PARENTHESES),
-        Field("no_of_upstream", 9, _IN_PARENTHESES),
-        Field("distance_from_upstream", 10, _IN_PARENTHESES),
-        Field("plan_layout", 11, _IN_PARENTHESES),
-        Field("surface_condition", 14, _IN_PARENTHESES),
-        Field("infrastructure", 15, _IN_PARENTHESES),
-        Field("situation_accident", 16, _IN_PARENTHESES),
-        Field("near_school", 17, _IN_PARENTHESES),
+        Field("no_of_lane", 6, BRACKETED_CODE),
+        Field("cycle_lane", 7, BRACKETED_CODE),
+        Field("longitudinal_profile", 8, BRACKETED_CODE),
+        Field("no_of_upstream", 9, BRACKETED_CODE),
+        Field("distance_from_upstream", 10, BRACKETED_CODE),
+        Field("plan_layout", 11, BRACKETED_CODE),
+        Field("surface_condition", 14, BRACKETED_CODE),
+        Field("infrastructure", 15, BRACKETED_CODE),
+        Field("situation_accident", 16, BRACKETED_CODE),
+        Field("near_school", 17, BRACKETED_CODE),
     ),
 )
 
@@ -118,8 +143,8 @@ VEHICLES = Feed(
     "vehicles",
     "vehicle_lines",
     (
-        Field("num_acc_d", 0, (), "bigint"),
-        Field("vehicle_id", 1, sql_type="string"),
+        Field("num_acc_d", 0, ACCIDENT_NUMBER),
+        Field("vehicle_id", 1, VEHICLE_ID),
         Field("vehicle_type", 4),
         Field("fixed_obstacle", 5),
         Field("movable_obstacle", 6),

@@ -11,13 +11,14 @@ _SEPARATOR_AND_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
 
 
 def split_at_every_comma(line: str) -> str:
-    """Fields of a line, taking no notice of quotes."""
-    return f"split({line}, ',')"
+    """The unquoted fields of a line, where even a comma inside quotes separates two."""
+    return f"split({without_quotes(line)}, ',')"
 
 
 def split_outside_quotes(line: str) -> str:
-    """Fields of a line, where a comma after an odd number of quotes belongs to its field."""
-    return f"regexp_extract_all(concat(',', {line}), r'{_SEPARATOR_AND_FIELD}', 1)"
+    """The unquoted fields of a line, where a comma after an odd number of quotes is just text."""
+    fields = f"regexp_extract_all(concat(',', {line}), r'{_SEPARATOR_AND_FIELD}', 1)"
+    return f"transform({fields}, field -> {without_quotes('field')})"
 
 
 def without_quotes(text: str) -> str:

@@ -2,21 +2,33 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadtoll.columns import CODED_COLUMNS, FEATURES, INJURIES
 from roadtoll.functions.measures import place, running_total, total
 from roadtoll.model.sampling import class_weight
-from roadtoll.operators.tally import count_by
+from roadtoll.operators.counting import by_factor, count_by
+from roadtoll.sources.storage import stash
 
 # The one feature that enters the vector as a number.
 COUNT_FEATURE = "ct"
 CODED_FEATURES = tuple(feature for feature in FEATURES if feature != COUNT_FEATURE)
 
+# Far more different codes than any code list has; an input with more is refused as corrupt.
+MAX_CODES = 100_000
 
-def layout_table(rows: DataFrame, coded: Sequence[str] = CODED_COLUMNS) -> DataFrame:
+_NO_SLOT = -1
+_SPARSE_VECTOR = (
+    "0Y AS type, int(dimension) AS size, slot_indices AS indices, slot_values AS values"
+)
+
+
+def layout_table(rows: DataFrame) -> DataFrame:
     """Each column's number of categories and slots, its first slot, and the vector's dimension.
 
     A coded column has one slot for every code below its greatest, which is left out because the
@@ -28,7 +40,7 @@ def layout_table(rows: DataFrame, coded: Sequence[str] = CODED_COLUMNS) -> DataF
         greatest = "NULL" if column == COUNT_FEATURE else f"max({column})"
         return f"('{column}' AS feature, int({position}) AS position, bigint({greatest}) AS top)"
 
-    entries = ", ".join(map(entry, (*coded, COUNT_FEATURE)))
+    entries = ", ".join(map(entry, (*CODED_COLUMNS, COUNT_FEATURE)))
     in_vector = F.isnotnull("position")
     return (
         rows.selectExpr(f"if(count(*) > 0, array({entries}), NULL) AS entries")
@@ -47,44 +59,82 @@ def layout_table(rows: DataFrame, coded: Sequence[str] = CODED_COLUMNS) -> DataF
 
 @dataclass(frozen=True)
 class Layout:
-    """The slots that each feature takes up in the vector."""
+    """A one-hot vector: for each coded feature, the codes that have a slot, in ascending order."""
+
+    codes: Mapping[str, Sequence[int]]
 
-    slots: Mapping[str, range]
+    @classmethod
+    def full(cls, rows: DataFrame) -> "Layout":
+        """The vector that ``layout_table`` describes, from one pass over model rows."""
+        greatest = rows.selectExpr(*(f"max({feature})" for feature in CODED_FEATURES)).first()
+        return cls({feature: range(top or 0) for feature, top in zip(CODED_FEATURES, greatest)})
 
     @classmethod
-    def learn(cls, rows: DataFrame) -> "Layout":
-        """The layout for the codes in ``rows``, from one pass over them."""
-        slots = dict.fromkeys(FEATURES, range(0))
-        for entry in layout_table(rows, CODED_FEATURES).collect():
-            slots[entry.feature] = range(entry.first_slot, entry.first_slot + entry.slots)
-        return cls(slots)
+    def compact(cls, rows: DataFrame) -> "Layout":
+        """The full vector less the slots that none of the model rows sets.
+
+        No tree could split on such a slot, yet they are most of the vector (birth years alone
+        reserve 2,000) and each costs a forest as much memory and time as a useful one.
+        """
+        found = by_factor(rows, CODED_FEATURES, F.count("*")).take(MAX_CODES + 1)
+        if len(found) > MAX_CODES:
+            raise ValueError(f"More than {MAX_CODES} different codes; see unlisted_code_audit.")
+        return cls(
+            {f: sorted(row.code for row in found if row.factor == f)[:-1] for f in CODED_FEATURES}
+        )
+
+    @property
+    def slots(self) -> dict[str, range]:
+        """The slots that each feature takes up."""
+        widths = (1 if f == COUNT_FEATURE else len(self.codes[f]) for f in FEATURES)
+        bounds = pairwise(accumulate(widths, initial=0))
+        return {feature: range(*span) for feature, span in zip(FEATURES, bounds)}
 
     @property
     def dimension(self) -> int:
         """The length of the vector."""
         return sum(map(len, self.slots.values()))
 
-    def feature_at(self, slot: int) -> str:
-        """The feature that a slot belongs to."""
-        return next(feature for feature, slots in self.slots.items() if slot in slots)
+    def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the vector: ``dimension``, ``slot_indices``, ``slot_values``.
+
+        The one-row generator gives the lookups a generated method of their own. Together with the
+        scan they would exceed the size up to which the JVM compiles a method.
+        """
+        indices = f"array_remove(array({', '.join(map(self._slot_of, FEATURES))}), {_NO_SLOT})"
+        columns = ", ".join([*keep, COUNT_FEATURE, f"{indices} AS slot_indices"])
+        ones = "array_repeat(1D, size(slot_indices) - 1)"
+        count_at = f"int(array_position(slot_indices, {self._slot_of(COUNT_FEATURE)}))"
+        return rows.selectExpr(f"inline(array(struct({columns})))").selectExpr(
+            *keep,
+            f"{self.dimension}L AS dimension",
+            "slot_indices",
+            f"array_insert({ones}, {count_at}, {COUNT_FEATURE}) AS slot_values",
+        )
+
+    def store_vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """A stored table of the ``keep`` columns and the MLlib vector ``features``.
 
-    def slot_of(self, feature: str) -> str:
-        """SQL for the slot that a row's feature sets; null for the code that is left out."""
-        slots = self.slots[feature]
+        The vector's parts are written in MLlib's Parquet layout and read back as a vector. That
+        keeps the encoding in generated code, several times faster than MLlib's transformers.
+        """
+        parts = self.encode(rows, keep).selectExpr(*keep, f"struct({_SPARSE_VECTOR}) AS features")
+        with_vector = StructType(parts.schema.fields[:-1]).add("features", VectorUDT())
+        return stash(parts, "vectors", read_as=with_vector)
+
+    def _slot_of(self, feature: str) -> str:
+        """SQL for the slot that a row's feature sets."""
+        slots, codes = self.slots[feature], self.codes.get(feature)
         if feature == COUNT_FEATURE:
-            return f"{slots.start}L"
-        return f"if({feature} BETWEEN 0 AND {len(slots) - 1}, {slots.start}L + {feature}, NULL)"
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse vector as ``dimension``, ``slot_indices`` and ``slot_values``."""
-        indices = ", ".join(f"int({self.slot_of(feature)})" for feature in FEATURES)
-        count_slot = self.slot_of(COUNT_FEATURE)
-        return rows.selectExpr(
-            "*", f"{self.dimension}L AS dimension", f"array_compact(array({indices})) AS slot_indices"
-        ).withColumn(
-            "slot_values",
-            F.expr(f"transform(slot_indices, i -> if(i = {count_slot}, {COUNT_FEATURE}, 1D))"),
-        )
+            return str(slots.start)
+        if not codes:
+            return str(_NO_SLOT)
+        first, last = codes[0], codes[-1]
+        if last - first + 1 == len(codes):
+            slot = f"{feature} + {slots.start - first}"
+            return f"if({feature} >= {first} AND {feature} <= {last}, {slot}, {_NO_SLOT})"
+        pairs = ", ".join(f"{code}, {slot}" for code, slot in zip(codes, slots))
+        return f"coalesce(map({pairs})[{feature}], {_NO_SLOT})"
 
 
 def label_table(class_counts: DataFrame) -> DataFrame:

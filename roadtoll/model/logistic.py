@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.operators.tally import by_factor
+from roadtoll.operators.counting import by_factor
 from roadtoll.sources.storage import cached, small_table
 
 MAX_NEWTON_TERMS = 1_000

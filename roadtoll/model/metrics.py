@@ -1,4 +1,4 @@
-"""Recall and precision from confusion counts: rows of ``injury``, ``predicted_injury`` and ``n``."""
+"""Recall and precision from confusion counts: ``injury``, ``predicted_injury`` and ``n``."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.columns import INJURIES
 from roadtoll.functions.measures import n_where, ratio_or_zero
-from roadtoll.operators.tally import add_up
+from roadtoll.operators.counting import add_up
 
 _CELL = ("injury", "predicted_injury")
 

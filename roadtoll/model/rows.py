@@ -5,14 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.columns import CODED_COLUMNS
+from roadtoll.columns import CODED_COLUMNS, FEATURES
 from roadtoll.feeds import FEEDS, PERSONS, Feed
 from roadtoll.functions.codes import has_injury_class
-from roadtoll.operators.tally import add_up, count_details
+from roadtoll.operators.counting import add_up
+from roadtoll.operators.tally import count_details
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source
+from roadtoll.sources.storage import stash
 from roadtoll.sources.tables import Tables, read_tables
 
+# Carried beside the features, so that a prediction can be traced to its person.
+TRACE_COLUMNS = ("num_acc", "vehicle_id", "injury")
+
 _NO_NEGATIVE_OUTCOME = "max_severity >= 0"
 
 
@@ -31,6 +36,12 @@ def read_model_rows(spark: SparkSession, source: Source) -> DataFrame:
     return select_model_rows(details(read_tables(spark, source)))
 
 
+def store_model_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """The ids, injury and features of a source's model rows, stored for reading several times."""
+    rows = read_model_rows(spark, source).selectExpr(*TRACE_COLUMNS, *FEATURES)
+    return stash(rows, "model_rows")
+
+
 def count_model_rows(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """The model rows (``n``) for each combination of ``columns``, without building them."""
     encodable = tables.where({feed: _no_negative_code(feed) for feed in FEEDS if feed != PERSONS})

@@ -30,23 +30,18 @@ def copy_killed(rows: DataFrame, copies: int = KILLED_COPIES) -> DataFrame:
     return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), class_weight(copies))))
 
 
-def sample_killed(
-    rows: DataFrame, mean: float = KILLED_COPIES, seed: int = SEED, keep_undrawn: bool = False
-) -> DataFrame:
-    """Sample the killed with replacement and keep the others once, with ``copy_no`` from 1.
+def sample_killed(rows: DataFrame, mean: float = KILLED_COPIES, seed: int = SEED) -> DataFrame:
+    """Sample the killed with replacement and keep the others once.
 
     Each killed person's row gets a Poisson number of copies. Drawing that number in place spares
-    the second pass over the input that a union with a sample would take. With ``keep_undrawn`` a
-    row that gets no copy stays, with ``copy_no`` 0.
+    the second pass over the input that a union with a sample would take.
     """
     copies = F.when(is_killed(), _poisson_quantile("draw", mean)).otherwise(1)
-    numbered = (
+    return (
         rows.withColumn("draw", F.rand(_stream_seed(seed, 1)))
-        .withColumn("copies", copies)
-        .withColumn("copy_no", F.expr("explode(sequence(least(copies, 1), copies))"))
-        .drop("draw", "copies")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
+        .drop("draw", "copy")
     )
-    return numbered if keep_undrawn else numbered.where("copy_no > 0")
 
 
 def random_side(train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
@@ -70,8 +65,5 @@ def _poisson_quantile(uniform: str, mean: float) -> Column:
     """The Poisson count for a uniform draw. The table ends where the tail is below 1e-16."""
     counts = range(math.ceil(mean + 10 * math.sqrt(mean) + 10))
     chances = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in counts)
-    steps = " ".join(
-        f"WHEN {uniform} < {cumulative!r}D THEN {k}"
-        for k, cumulative in enumerate(itertools.accumulate(chances))
-    )
-    return F.expr(f"CASE {steps} ELSE {len(counts)} END")
+    steps = ", ".join(f"{cumulative!r}D" for cumulative in itertools.accumulate(chances))
+    return F.expr(f"size(filter(array({steps}), step -> step <= {uniform}))")

@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadtoll.feeds import Feed, Field
-from roadtoll.functions.cleaning import split_at_every_comma, whole_number, without_quotes
+from roadtoll.feeds import TEXT, Feed, Field
+from roadtoll.functions.cleaning import split_at_every_comma, whole_number
 
 
 def read_fields(
@@ -48,32 +49,16 @@ def good_rows(
     return read_fields(lines, feed, keep, split).dropna(subset=feed.columns)
 
 
-def checked_rows(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    """Every line with its typed values and its verdict.
+def bad_lines(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """The lines that ``good_rows`` leaves out, untouched, with the ``keep`` columns and a verdict.
 
     ``reason`` is 'empty', 'too_short' or 'bad_number', and for the last ``bad_position`` is the
-    first position at fault. Both are null for a good line, and so is ``raw_line``, which only the
-    quarantine needs.
+    first position at fault. One regular expression clears the lines of the usual form at a
+    quarter of the cost of parsing them; only the few others are parsed.
     """
-    by_position = sorted(feed.fields, key=lambda field: field.position)
-    faults = " ".join(f"WHEN {field.name} IS NULL THEN {field.position}" for field in by_position)
-    reason = f"""
-        CASE WHEN first_fault IS NULL THEN NULL
-             WHEN raw_line IS NULL OR raw_line = '' THEN 'empty'
-             WHEN size({split_at_every_comma("raw_line")}) < {feed.min_fields} THEN 'too_short'
-             ELSE 'bad_number' END"""
-    return (
-        read_fields(lines, feed, [*keep, "raw_line"])
-        .selectExpr("*", f"CASE {faults} END AS first_fault")
-        .selectExpr("*", f"{reason} AS reason")
-        .selectExpr(
-            *feed.columns,
-            *keep,
-            "if(first_fault IS NULL, NULL, raw_line) AS raw_line",
-            "reason",
-            "if(reason = 'bad_number', first_fault, NULL) AS bad_position",
-        )
-    )
+    unusual = lines.where(F.isnull("raw_line") | ~F.col("raw_line").rlike(_usual_line(feed)))
+    judged = _with_verdict(unusual, feed, keep).where("reason IS NOT NULL")
+    return judged.select(*keep, "raw_line", "reason", "bad_position")
 
 
 def strict_rows(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -83,25 +68,39 @@ def strict_rows(lines: DataFrame, feed: Feed) -> DataFrame:
         " ' (', concat_ws(' at position ', reason, bad_position), '): ', coalesce(raw_line, ''))"
     )
     return (
-        checked_rows(lines, feed, ["delivery_id"])
+        _with_verdict(lines, feed, ["delivery_id"])
         .where(f"assert_true(reason IS NULL, {message}) IS NULL")
         .selectExpr(*feed.columns)
     )
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The good lines among ``checked_rows``, without the verdict."""
-    return checked.where("reason IS NULL").drop("raw_line", "reason", "bad_position")
+def _with_verdict(lines: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
+    by_position = sorted(feed.fields, key=lambda field: field.position)
+    faults = " ".join(f"WHEN {field.name} IS NULL THEN {field.position}" for field in by_position)
+    reason = f"""
+        CASE WHEN first_fault IS NULL THEN NULL
+             WHEN raw_line IS NULL OR raw_line = '' THEN 'empty'
+             WHEN size({split_at_every_comma("raw_line")}) < {feed.min_fields} THEN 'too_short'
+             ELSE 'bad_number' END"""
+    return (
+        read_fields(lines, feed, [*keep, "raw_line"])
+        .selectExpr("*", f"CASE {faults} END AS first_fault")
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr("*", "if(reason = 'bad_number', first_fault, NULL) AS bad_position")
+    )
 
 
-def rejected(checked: DataFrame, feed: Feed) -> DataFrame:
-    """The bad lines among ``checked_rows``, without the typed values."""
-    return checked.where("reason IS NOT NULL").drop(*feed.columns)
+def _usual_line(feed: Feed) -> str:
+    patterns = [TEXT.usual] * feed.min_fields
+    for field in feed.fields:
+        if field.sql_type != "string":
+            patterns[field.position] = f'"?{field.notation.usual}"?'
+    return rf"^{','.join(patterns)}(?:,|\z)"
 
 
 def _cleaned_text(field: Field) -> str:
-    text = without_quotes(f"get(fields, {field.position})")
-    return reduce(lambda cleaned, step: step(cleaned), field.cleaning, text)
+    text = f"get(fields, {field.position})"
+    return reduce(lambda cleaned, step: step(cleaned), field.notation.cleaning, text)
 
 
 def _typed_value(field: Field) -> str:

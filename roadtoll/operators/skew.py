@@ -2,16 +2,19 @@
 
 Adaptive execution splits a skewed partition only where both join inputs come straight from a
 shuffle, which isn't so after an aggregate or another join. So hot keys are looked for in a sample
-and salted: the side that holds most rows of a key scatters them over all salts, and the other
-sides repeat theirs for each salt. The sample only decides where rows meet, never which rows do,
-so the result is exact whatever it finds.
+and salted: the side that holds most rows of a key scatters them over the key's salts, and the
+other sides repeat theirs for each salt. The sample only decides where rows meet, never which rows
+do, so the result is exact whatever it finds.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtoll.operators.sizing import is_small
+
 # Hash of a key -> its rows in the sample. A hash collision merely salts one more key.
 HotKeys = Mapping[int, int]
 
@@ -19,18 +22,29 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 50
 # Each key beyond these holds less than a thousandth of the rows, and is joined without a salt.
 MAX_HOT_KEYS = 1000
-# A table below this size is light work for one task, so none of its keys can be hot.
-SMALL_TABLE_BYTES = 8 << 20
 # More salts than partitions even out the hashing of salts to partitions.
 SALTS_PER_PARTITION = 8
 
 
+@dataclass(frozen=True)
+class Side:
+    """One input of a join, with its hot keys.
+
+    A hot key's rows are scattered by their input partition and the ``spread_by`` columns. These
+    are all columns by default; naming a few lets the optimizer prune the others.
+    """
+
+    rows: DataFrame
+    hot: HotKeys = field(default_factory=dict)
+    spread_by: Sequence[str] = ()
+
+
 def find_hot_keys(
     rows: DataFrame,
     keys: Sequence[str],
     prepare: Callable[[DataFrame], DataFrame] = lambda sample: sample,
 ) -> HotKeys:
-    """The values of ``keys`` that hold very many rows.
+    """The values of ``keys`` that hold very many rows, the heaviest first.
 
     ``prepare`` is applied after sampling, so raw lines can be searched without parsing them all.
     """
@@ -47,35 +61,33 @@ def find_hot_keys(
     return dict(heaviest.collect())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate, the file size for a scan, is a small table's."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= SMALL_TABLE_BYTES
-
-
-def salt_sides(
-    keys: Sequence[str], sides: Sequence[tuple[DataFrame, HotKeys]]
-) -> tuple[list[str], list[DataFrame]]:
-    """Prepare tables for an inner join on ``keys``: returns the columns to join on, and the tables.
+def salt_sides(keys: Sequence[str], *sides: Side) -> tuple[list[str], list[DataFrame]]:
+    """Prepare tables for an inner join on ``keys``; returns the columns to join on and the tables.
 
     Without hot keys the tables come back unchanged. Otherwise all get the same salt column, so
-    that a chain of joins between them still shuffles each only once.
+    that a chain of joins between them still shuffles each only once. A key gets no more salts than
+    it has rows in the sample, so the repeats stay a hundredth of the rows that the key joins to.
     """
-    found = [hot for _, hot in sides]
-    scattered_by = {
-        key: max(range(len(found)), key=lambda side: found[side].get(key, 0))
-        for hot in found
-        for key in hot
+    owners = {
+        key: max(range(len(sides)), key=lambda number: sides[number].hot.get(key, 0))
+        for side in sides
+        for key in side.hot
+    }
+    if not owners:
+        return list(keys), [side.rows for side in sides]
+    partitions = int(sides[0].rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = {
+        key: min(sides[owner].hot[key], SALTS_PER_PARTITION * partitions)
+        for key, owner in owners.items()
     }
-    if not scattered_by:
-        return list(keys), [rows for rows, _ in sides]
-    salt = "_".join(["salt", *keys])
+    column = "_".join(["salt", *keys])
     salted = []
-    for side, (rows, _) in enumerate(sides):
-        scattered = [key for key, owner in scattered_by.items() if owner == side]
-        repeated = [key for key, owner in scattered_by.items() if owner != side]
-        salted.append(rows.selectExpr("*", f"{_salt(rows, keys, scattered, repeated)} AS {salt}"))
-    return [*keys, salt], salted
+    for number, side in enumerate(sides):
+        scattered = {key: n for key, n in salts.items() if owners[key] == number}
+        repeated = {key: n for key, n in salts.items() if owners[key] != number}
+        salt = _salt(side, keys, scattered, repeated)
+        salted.append(side.rows.selectExpr("*", f"{salt} AS {column}"))
+    return [*keys, column], salted
 
 
 def salted_join(
@@ -87,30 +99,35 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join whose left side may have hot keys.
 
-    They are looked for in ``left`` unless given, which suits a stored or cached table.
+    They are looked for in ``left`` unless given, which suits a stored table.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join can't be of type {how!r}: it repeats right-hand rows.")
     if hot is None:
         hot = find_hot_keys(left, keys)
-    on, (left, right) = salt_sides(keys, [(left, hot), (right, {})])
+    on, (left, right) = salt_sides(keys, Side(left, hot), Side(right))
     return left.join(right, on, how).drop(*on[len(keys) :])
 
 
 def _salt(
-    rows: DataFrame, keys: Sequence[str], scattered: Sequence[int], repeated: Sequence[int]
+    side: Side, keys: Sequence[str], scattered: Mapping[int, int], repeated: Mapping[int, int]
 ) -> str:
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """SQL for a side's salt, given the number of salts of each key that it scatters or repeats."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+
+    def is_among(salts: Mapping[int, int]) -> str:
+        return f"{key_hash} IN ({', '.join(f'{key}L' for key in salts)})"
+
+    def number_of(salts: Mapping[int, int]) -> str:
+        return f"map({', '.join(f'{key}L, {n}' for key, n in salts.items())})[{key_hash}]"
+
     salt = "0"
     if scattered:
         # The partition number parts equal rows. Unlike a random number, the salt doesn't depend
         # on row order, so a task that is run again sends each row to the same place.
-        spread = f"pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), {salts})"
-        salt = f"if({_is_among(keys, scattered)}, {spread}, 0)"
+        row_hash = f"hash(spark_partition_id(), {', '.join(side.spread_by or side.rows.columns)})"
+        salt = f"if({is_among(scattered)}, pmod({row_hash}, {number_of(scattered)}), 0)"
     if repeated:
-        salt = f"explode(if({_is_among(keys, repeated)}, sequence(0, {salts - 1}), array({salt})))"
+        every_salt = f"sequence(0, {number_of(repeated)} - 1)"
+        salt = f"explode(if({is_among(repeated)}, {every_salt}, array({salt})))"
     return salt
-
-
-def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> str:
-    return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})"

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from roadtoll.columns import DETAIL_COLUMNS
+from roadtoll.columns import DETAIL_COLUMNS, ID_COLUMNS
 from roadtoll.concurrency import side_by_side
-from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES
+from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.accidents import roll_up
-from roadtoll.operators.skew import salt_sides
+from roadtoll.operators.skew import Side, salt_sides
 from roadtoll.sources.tables import Tables
 
 _JOIN_KEYS = (
@@ -36,18 +36,20 @@ def join_feeds(tables: Tables, *per_accident: DataFrame) -> DataFrame:
     The accident-level tables are joined first, on the partitioning that the persons then join.
     Persons are shuffled twice, by accident and by vehicle; all other rows once.
     """
-    spark = tables[PERSONS].sparkSession
-    hot = dict(zip(_JOIN_KEYS, side_by_side(spark, lambda key: tables.hot_keys(*key), _JOIN_KEYS)))
+    found = side_by_side(tables.spark, lambda key: tables.hot_keys(*key), _JOIN_KEYS)
+    hot = dict(zip(_JOIN_KEYS, found))
+
+    def side(rows: DataFrame, feed: Feed, key: str) -> Side:
+        return Side(rows, hot[feed, key], [c for c in ID_COLUMNS if c in feed.columns])
+
     by_vehicle, (persons, vehicles) = salt_sides(
-        ["vehicle_id"], [(tables[feed], hot[feed, "vehicle_id"]) for feed in (PERSONS, VEHICLES)]
+        ["vehicle_id"], *(side(tables[feed], feed, "vehicle_id") for feed in (PERSONS, VEHICLES))
     )
     by_accident, (persons, accidents, *further) = salt_sides(
         ["num_acc"],
-        [
-            (persons, hot[PERSONS, "num_acc"]),
-            *((tables[feed], hot[feed, "num_acc"]) for feed in (CHARACTERISTICS, PLACES)),
-            *((table, {}) for table in per_accident),
-        ],
+        side(persons, PERSONS, "num_acc"),
+        *(side(tables[feed], feed, "num_acc") for feed in (CHARACTERISTICS, PLACES)),
+        *map(Side, per_accident),
     )
     for table in further:
         accidents = accidents.join(table, by_accident)

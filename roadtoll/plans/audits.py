@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.functions.codes import is_killed
 from roadtoll.operators.components import connected_components
+from roadtoll.operators.counting import by_factor, count_by, union_all
 from roadtoll.operators.parsing import is_bad, read_fields
 from roadtoll.operators.skew import salted_join
-from roadtoll.operators.tally import by_factor, count_by, union_all
 from roadtoll.sources.lines import Source, read_code_labels, read_lines
 from roadtoll.sources.storage import stash
 from roadtoll.sources.tables import read_table, read_tables

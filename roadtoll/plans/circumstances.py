@@ -7,7 +7,8 @@ from roadtoll.columns import CALENDAR_YEARS, CODED_COLUMNS, INJURY_NAMES
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, VEHICLES
 from roadtoll.functions.codes import has_injury_class, is_killed
 from roadtoll.functions.measures import n_where
-from roadtoll.operators.tally import by_factor, count_by, count_details
+from roadtoll.operators.counting import by_factor, count_by
+from roadtoll.operators.tally import count_details
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source, read_code_labels
 from roadtoll.sources.tables import read_tables

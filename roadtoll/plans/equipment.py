@@ -16,7 +16,8 @@ from roadtoll.functions.codes import (
     no_first_equipment,
 )
 from roadtoll.functions.measures import n_where, percent
-from roadtoll.operators.tally import count_by, count_details
+from roadtoll.operators.counting import count_by
+from roadtoll.operators.tally import count_details
 from roadtoll.sources.lines import Source
 from roadtoll.sources.tables import read_table, read_tables
 

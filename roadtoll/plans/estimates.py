@@ -7,7 +7,8 @@ from roadtoll.columns import CODED_COLUMNS
 from roadtoll.feeds import PERSONS
 from roadtoll.functions.codes import age, has_plausible_age
 from roadtoll.functions.measures import running_total, total
-from roadtoll.operators.tally import add_up, by_factor, count_details
+from roadtoll.operators.counting import add_up, by_factor
+from roadtoll.operators.tally import count_details
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source
 from roadtoll.sources.tables import read_table, read_tables

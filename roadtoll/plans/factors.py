@@ -14,7 +14,7 @@ from roadtoll.functions.measures import n_where, total
 from roadtoll.model.clustering import cluster_codes
 from roadtoll.model.logistic import fit_logistic
 from roadtoll.model.rows import count_model_rows, read_model_rows
-from roadtoll.operators.tally import by_factor, count_by
+from roadtoll.operators.counting import by_factor, count_by
 from roadtoll.sources.lines import Source
 from roadtoll.sources.storage import stash
 from roadtoll.sources.tables import read_table, read_tables

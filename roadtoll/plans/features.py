@@ -3,20 +3,26 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadtoll.columns import FEATURES, MODEL_COLUMNS
-from roadtoll.concurrency import side_by_side
+from roadtoll.columns import MODEL_COLUMNS
+from roadtoll.concurrency import together
 from roadtoll.functions.codes import has_injury_class
 from roadtoll.functions.measures import percent
 from roadtoll.model import sampling
 from roadtoll.model.encoding import Layout, label_of, label_table, layout_table, learn_classes
-from roadtoll.model.rows import count_model_rows, is_encodable, read_model_rows
+from roadtoll.model.rows import (
+    TRACE_COLUMNS,
+    count_model_rows,
+    is_encodable,
+    read_model_rows,
+    store_model_rows,
+)
 from roadtoll.model.sampling import KILLED_COPIES, SEED, TRAIN_SHARE
-from roadtoll.operators.tally import count_by, count_details, union_all
+from roadtoll.operators.counting import count_by
+from roadtoll.operators.tally import count_details
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source
-from roadtoll.sources.storage import cached, new_folder, publish, stash
+from roadtoll.sources.storage import new_folder, publish, stash
 from roadtoll.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -69,20 +75,16 @@ def split_by_accident(
     train_share: float = TRAIN_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Write the model rows as ``train`` and ``test``, keeping each accident on one side.
+    """Write the model rows as two data sets, keeping each accident on one side.
 
-    Returns each accident's side and number of rows, as found in the two stored tables.
+    They are ``split/side=train`` and ``split/side=test``, written in one pass. Returns each
+    accident's side and number of rows, as found in them.
     """
     output_dir = output_dir or new_folder(spark, "split_by_accident")
     rows = read_model_rows(spark, source).selectExpr("num_acc", *MODEL_COLUMNS)
-    with cached(rows.withColumn("side", sampling.accident_side(train_share, seed))) as sided:
-
-        def write(side: str) -> DataFrame:
-            stored = publish(sided.where(sided.side == side).drop("side"), f"{output_dir}/{side}")
-            return stored.withColumn("side", F.lit(side))
-
-        sides = side_by_side(spark, write, ["train", "test"])
-    return count_by(union_all(sides), ["num_acc", "side"], "n_rows")
+    sided = rows.withColumn("side", sampling.accident_side(train_share, seed))
+    stored = publish(sided, f"{output_dir}/split", partition_by="side")
+    return count_by(stored, ["num_acc", "side"], "n_rows")
 
 
 def onehot_layout(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,10 +99,8 @@ def label_index(spark: SparkSession, source: Source) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """Every model row as its label and its sparse one-hot feature vector."""
-    ids = ["num_acc", "vehicle_id"]
-    rows = stash(read_model_rows(spark, source).selectExpr(*ids, "injury", *FEATURES), "model_rows")
-    return (
-        Layout.learn(rows)
-        .encode(rows)
-        .select(*ids, label_of(learn_classes(rows)), "dimension", "slot_indices", "slot_values")
+    rows = store_model_rows(spark, source)
+    layout, classes = together(spark, lambda: Layout.full(rows), lambda: learn_classes(rows))
+    return layout.encode(rows, TRACE_COLUMNS).select(
+        "num_acc", "vehicle_id", label_of(classes), "dimension", "slot_indices", "slot_values"
     )

@@ -2,23 +2,25 @@
 
 import logging
 import time
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadtoll.columns import FEATURES, UNKNOWN_INJURY
-from roadtoll.concurrency import side_by_side
+from roadtoll.columns import UNKNOWN_INJURY
+from roadtoll.concurrency import side_by_side, together
 from roadtoll.functions.measures import percent, place, total
-from roadtoll.model import forest
-from roadtoll.model.encoding import learn_classes
-from roadtoll.model.forest import LEAK_FREE_FEATURES, fit_forest, plain_encoding, predict
+from roadtoll.model.forest import LEAK_FREE_FEATURES, code_points, fit_forest, predict, saved_forest
 from roadtoll.model.metrics import class_scores, confusion_counts, overall_scores
-from roadtoll.model.rows import count_model_rows, read_model_rows, select_model_rows
-from roadtoll.model.sampling import accident_side, random_side, sample_killed
-from roadtoll.operators.tally import count_by
+from roadtoll.model.rows import (
+    count_model_rows,
+    read_model_rows,
+    select_model_rows,
+    store_model_rows,
+)
+from roadtoll.model.sampling import accident_side
+from roadtoll.model.study_forest import StudyForest
+from roadtoll.operators.counting import count_by
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source
 from roadtoll.sources.storage import exists, new_folder, publish, small_table, stash
@@ -35,55 +37,30 @@ FITS_AT_ONCE = 4
 _SCORES = "n_test bigint, majority_share double, weighted_recall double, weighted_precision double"
 
 
-@dataclass(frozen=True)
-class StudyForest:
-    """The study's forest with the balanced rows that it was trained and tested on.
-
-    Its scores flatter it twice: the worst outcome is a feature, and copies of a killed person's
-    row land on both sides of the split. ``forest_leak_free`` measures without either.
-    """
-
-    model: PipelineModel
-    encoding: forest.Encoding
-    balanced: DataFrame
-
-    @classmethod
-    def fit(cls, model_rows: DataFrame) -> "StudyForest":
-        """Over-sample the killed, learn the encoding and the labels, split at random and fit."""
-        rows = model_rows.selectExpr("num_acc", "vehicle_id", "injury", *FEATURES)
-        # A row that drew no copy is kept on neither side, so that all model rows can be counted.
-        side = F.when(F.col("copy_no") > 0, random_side())
-        balanced = stash(sample_killed(rows, keep_undrawn=True).withColumn("side", side), "balanced")
-        originals = balanced.where("copy_no <= 1")
-        encoding = forest.one_hot_encoding(originals)
-        training = balanced.where("side = 'train'")
-        model = fit_forest(training, encoding, learn_classes(originals), killed_weight=1)
-        return cls(model, encoding, balanced)
-
-    def test_predictions(self) -> DataFrame:
-        """Every test row with its true and predicted injury and the four probabilities."""
-        test_rows = self.balanced.where("side = 'test'")
-        return predict(self.model, test_rows, ["num_acc", "vehicle_id", "injury"])
-
-
 def train_severity_forest(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Train and evaluate the study's forest, from raw lines to weighted recall and precision."""
     output_dir = output_dir or new_folder(spark, "train_severity_forest")
-    return publish_forest_scores(read_model_rows(spark, source), output_dir).drop("seconds")
+    scores = publish_forest_scores(spark, lambda: store_model_rows(spark, source), output_dir)
+    return scores.drop("seconds")
 
 
-def publish_forest_scores(model_rows: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``forest_scores``: one row of row counts, test scores and the seconds it all took."""
-    spark = model_rows.sparkSession
+def publish_forest_scores(
+    spark: SparkSession, model_rows: Callable[[], DataFrame], output_dir: str
+) -> DataFrame:
+    """Write ``forest_scores``: one row of row counts, test scores and the seconds it all took.
+
+    ``model_rows`` gives the stored rows to learn from. It isn't called if the scores exist.
+    """
     path = f"{output_dir}/forest_scores"
     if exists(spark, path):
         return spark.read.parquet(path)
     started = time.monotonic()
-    study = StudyForest.fit(model_rows)
-    sizes = study.balanced.selectExpr("count_if(copy_no <= 1)", "count_if(side = 'train')").first()
-    scores = overall_scores(confusion_counts(study.test_predictions())).first()
+    rows = model_rows()
+    study = StudyForest.fit(rows)
+    tested = overall_scores(confusion_counts(study.predictions()))
+    *sizes, scores = together(spark, rows.count, study.training.count, tested.first)
     seconds = time.monotonic() - started
     log.info("Preparing, fitting and testing the forest took %.1f s: %s", seconds, scores.asDict())
     schema = f"n_model_rows bigint, n_train bigint, {_SCORES}, seconds double"
@@ -92,7 +69,7 @@ def publish_forest_scores(model_rows: DataFrame, output_dir: str) -> DataFrame:
 
 def forest_test_predictions(spark: SparkSession, source: Source) -> DataFrame:
     """The study forest's predicted injury and class probabilities for every held-out row."""
-    return StudyForest.fit(read_model_rows(spark, source)).test_predictions()
+    return StudyForest.fit(store_model_rows(spark, source)).predictions()
 
 
 def forest_confusion(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,8 +80,7 @@ def forest_confusion(spark: SparkSession, source: Source) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the features by how much the study forest relies on them."""
-    study = StudyForest.fit(read_model_rows(spark, source))
-    importances = forest.feature_importances(study.model, study.encoding)
+    importances = StudyForest.fit(store_model_rows(spark, source)).importances()
     ranked = small_table(spark, list(importances.items()), "feature string, importance double")
     return ranked.withColumn("rn", place([F.desc("importance"), "feature"]))
 
@@ -121,13 +97,15 @@ def baseline_weighted_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def forest_leak_free(spark: SparkSession, source: Source) -> DataFrame:
-    """Honest scores per class: whole accidents are held out, only the training side is
-    rebalanced, and the worst outcome isn't a feature.
+    """Score a forest per injury class without the leaks that flatter the study's own.
+
+    Whole accidents are held out, only the training side is rebalanced, and the worst outcome isn't
+    a feature.
     """
     rows = read_model_rows(spark, source).withColumn("side", accident_side())
-    rows = stash(rows.selectExpr("side", "injury", *LEAK_FREE_FEATURES), "model_rows")
-    training, test_rows = rows.where("side = 'train'"), rows.where("side = 'test'")
-    model = fit_forest(training, plain_encoding(LEAK_FREE_FEATURES))
+    points = code_points(rows, LEAK_FREE_FEATURES, ["side"])
+    training, test_rows = points.where("side = 'train'"), points.where("side = 'test'")
+    model = fit_forest(training)
     scores = class_scores(confusion_counts(predict(model, test_rows, ["injury"])))
     return count_by(training, ["injury"], "n_train").join(scores, "injury", "right").fillna(0)
 
@@ -144,16 +122,15 @@ def forest_tuning(
     ``chosen`` marks the setting with the best mean weighted recall; ties go to the smaller forest.
     """
     rows = read_model_rows(spark, source).withColumn("fold", F.pmod("num_acc", F.lit(folds)))
-    rows = stash(rows.selectExpr("fold", "injury", *LEAK_FREE_FEATURES), "model_rows")
-    fold_sizes = dict(count_by(rows, ["fold"]).collect())
+    points = code_points(rows, LEAK_FREE_FEATURES, ["fold"])
+    fold_sizes = dict(count_by(points, ["fold"]).collect())
 
     def validate(trial: tuple[int, int, int]) -> tuple:
         n_trees, max_depth, fold = trial
         if fold not in fold_sizes or len(fold_sizes) == 1:
             return (*trial, fold_sizes.get(fold, 0), None, None, None)
-        training, held_out = rows.where(rows.fold != fold), rows.where(rows.fold == fold)
-        encoding = plain_encoding(LEAK_FREE_FEATURES)
-        model = fit_forest(training, encoding, trees=n_trees, max_depth=max_depth)
+        training, held_out = points.where(points.fold != fold), points.where(points.fold == fold)
+        model = fit_forest(training, trees=n_trees, max_depth=max_depth)
         confusion = confusion_counts(predict(model, held_out, ["injury"]))
         return (*trial, *overall_scores(confusion).first())
 
@@ -178,10 +155,7 @@ def score_unknown_injuries(
     """
     output_dir = output_dir or new_folder(spark, "score_unknown_injuries")
     wide = stash(details(read_tables(spark, source)), "details")
-    model = forest.saved_model(
-        spark,
-        f"{output_dir}/injury_model",
-        lambda: fit_forest(select_model_rows(wide), plain_encoding(LEAK_FREE_FEATURES)),
-    )
+    path = f"{output_dir}/injury_model"
+    model = saved_forest(spark, path, LEAK_FREE_FEATURES, lambda: select_model_rows(wide))
     unknown = wide.where(F.col("injury") == UNKNOWN_INJURY)
     return predict(model, unknown, ["num_acc", "vehicle_id", "victim"])

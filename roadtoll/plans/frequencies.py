@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.codes import age, has_plausible_age, is_driver
 from roadtoll.functions.measures import percent, place
-from roadtoll.operators.tally import add_up, count_by, count_details
+from roadtoll.operators.counting import add_up, count_by
+from roadtoll.operators.tally import count_details
 from roadtoll.sources.lines import Source
 from roadtoll.sources.tables import read_tables
 

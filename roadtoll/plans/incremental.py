@@ -13,16 +13,10 @@ from pyspark.sql import functions as F
 from roadtoll.columns import DETAIL_COLUMNS, DETAIL_SCHEMA
 from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES, Feed
-from roadtoll.operators.accidents import (
-    RECENCY,
-    RECENCY_SCHEMA,
-    ROLLUP_SCHEMA,
-    latest,
-    roll_up,
-)
+from roadtoll.operators.accidents import RECENCY, RECENCY_SCHEMA, ROLLUP_SCHEMA, latest, roll_up
+from roadtoll.operators.counting import count_by, union_all
 from roadtoll.operators.parsing import good_rows
 from roadtoll.operators.skew import salted_join
-from roadtoll.operators.tally import count_by, union_all
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source, read_lines
 from roadtoll.sources.loads import AppendTable, KeyedTable

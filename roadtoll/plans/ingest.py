@@ -5,25 +5,25 @@ partitioned by ``source_table``. Without an ``output_dir`` a job writes to a new
 ``spark.checkpoint.dir``.
 """
 
-from contextlib import ExitStack
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.concurrency import side_by_side
-from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES, Feed, Field
+from roadtoll.concurrency import side_by_side, together
+from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, TEXT, VEHICLES, Feed, Field
 from roadtoll.functions.cleaning import split_outside_quotes
 from roadtoll.operators import parsing
+from roadtoll.operators.counting import union_all
 from roadtoll.operators.skew import salted_join
-from roadtoll.operators.tally import count_by, union_all
 from roadtoll.sources.lines import Source, read_lines
-from roadtoll.sources.storage import cached, new_folder, publish
+from roadtoll.sources.storage import new_folder, publish
 from roadtoll.sources.tables import Tables
 
 _PLACES_WITH_ROAD = Feed(
     PLACES.name,
     PLACES.line_table,
-    (PLACES.fields[0], Field("road", 2, (), "string"), *PLACES.fields[1:]),
+    (PLACES.fields[0], Field("road", 2, TEXT), *PLACES.fields[1:]),
 )
 
 
@@ -66,7 +66,7 @@ def ingest(
     output_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Parse a feed once, write its typed table and its quarantine, and return the typed table.
+    """Write a feed's typed table and its quarantine, and return the typed table.
 
     With ``strict`` a bad line fails the job instead, and nothing is stored.
     """
@@ -75,9 +75,12 @@ def ingest(
     table = f"{output_dir}/{feed.name}"
     if strict:
         return publish(parsing.strict_rows(lines, feed), table)
-    with cached(parsing.checked_rows(lines, feed, ["delivery_id"])) as checked:
-        _quarantine(checked, feed, output_dir)
-        return publish(parsing.accepted(checked).drop("delivery_id"), table)
+    typed, _ = together(
+        spark,
+        lambda: publish(parsing.good_rows(lines, feed), table),
+        lambda: _quarantine(lines, feed, output_dir),
+    )
+    return typed
 
 
 def ingest_all(
@@ -93,8 +96,7 @@ def ingest_rejects(spark: SparkSession, source: Source, output_dir: str | None =
     output_dir = output_dir or new_folder(spark, "ingest_rejects")
 
     def quarantine(feed: Feed) -> DataFrame:
-        checked = parsing.checked_rows(read_lines(spark, source, feed), feed, ["delivery_id"])
-        return _quarantine(checked, feed, output_dir)
+        return _quarantine(read_lines(spark, source, feed), feed, output_dir)
 
     return union_all(side_by_side(spark, quarantine, FEEDS))
 
@@ -107,31 +109,22 @@ def strict_delivery_load(
     Returns one row per delivery with its verdict and the rows found for it in the stored tables.
     """
     output_dir = output_dir or new_folder(spark, "strict_delivery_load")
-    with ExitStack() as caches:
-        checked = {
-            feed: caches.enter_context(
-                cached(parsing.checked_rows(read_lines(spark, source, feed), feed, ["delivery_id"]))
-            )
-            for feed in FEEDS
-        }
-        verdicts = publish(
-            union_all(rows.select("delivery_id", "reason") for rows in checked.values())
-            .groupBy("delivery_id")
-            .agg(F.count("*").alias("n_lines"), F.count("reason").alias("n_bad"))
-            .withColumn("accepted", F.col("n_bad") == 0),
-            f"{output_dir}/deliveries",
-        )
-        refused = verdicts.where("NOT accepted").select("delivery_id")
-
-        def load(feed: Feed) -> DataFrame:
-            rows = salted_join(parsing.accepted(checked[feed]), refused, ["delivery_id"], "anti")
-            stored = publish(rows, f"{output_dir}/{feed.name}")
-            return count_by(stored, ["delivery_id"], f"{feed.name}_loaded")
-
-        loaded = side_by_side(spark, load, FEEDS)
-    for counts in loaded:
-        verdicts = verdicts.join(counts, "delivery_id", "left")
-    return verdicts.fillna(0)
+    lines = {feed: read_lines(spark, source, feed) for feed in FEEDS}
+    verdicts = publish(_judge_deliveries(lines), f"{output_dir}/deliveries")
+    accepted = verdicts.where("accepted").select("delivery_id")
+
+    def load(feed: Feed) -> DataFrame:
+        sound = salted_join(lines[feed], accepted, ["delivery_id"], "semi")
+        typed = parsing.good_rows(sound, feed, ["delivery_id"])
+        stored = publish(typed, f"{output_dir}/{feed.name}")
+        return stored.select("delivery_id", F.lit(feed.name).alias("feed"))
+
+    loaded = (
+        union_all(side_by_side(spark, load, FEEDS))
+        .groupBy("delivery_id")
+        .agg(*(F.count_if(F.col("feed") == f.name).alias(f"{f.name}_loaded") for f in FEEDS))
+    )
+    return verdicts.join(loaded, "delivery_id", "left").fillna(0)
 
 
 def ingest_places_quoted(spark: SparkSession, source: Source) -> DataFrame:
@@ -152,7 +145,22 @@ def ingest_places_quoted(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _quarantine(checked: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
+def _quarantine(lines: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
     partition = f"{output_dir}/quarantine/source_table={feed.line_table}"
-    stored = publish(parsing.rejected(checked, feed), partition)
+    stored = publish(parsing.bad_lines(lines, feed, ["delivery_id"]), partition)
     return stored.select(F.lit(feed.line_table).alias("source_table"), "*")
+
+
+def _judge_deliveries(lines: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Each delivery's lines and bad lines in all feeds, and whether it is ``accepted``."""
+    sent = [raw.selectExpr("delivery_id", "false AS bad") for raw in lines.values()]
+    bad = [
+        parsing.bad_lines(raw, feed, ["delivery_id"]).selectExpr("delivery_id", "true AS bad")
+        for feed, raw in lines.items()
+    ]
+    return (
+        union_all(sent + bad)
+        .groupBy("delivery_id")
+        .agg(F.expr("count_if(NOT bad) AS n_lines"), F.expr("count_if(bad) AS n_bad"))
+        .withColumn("accepted", F.col("n_bad") == 0)
+    )

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll.concurrency import side_by_side
+from roadtoll.concurrency import side_by_side, together
 from roadtoll.feeds import PERSONS
 from roadtoll.model.rows import select_model_rows
-from roadtoll.operators.tally import union_all
+from roadtoll.operators.counting import union_all
 from roadtoll.plans import reconcile
 from roadtoll.plans.details import publish_details
 from roadtoll.plans.equipment import SHARE_REPORTS
@@ -31,12 +31,12 @@ def run_severity_study(
     output_dir = output_dir or new_folder(spark, "run_severity_study")
     tables = ingest_all(spark, source, output_dir, strict)
     persons, wide = tables[PERSONS], publish_details(tables, output_dir)
-    branches = (
+    scores, values, _ = together(
+        spark,
         lambda: _train_forest(wide, output_dir),
         lambda: _write_reports(persons, wide, output_dir),
         lambda: _write_checks(persons, wide, output_dir),
     )
-    scores, values, _ = side_by_side(spark, lambda branch: branch(), branches)
     return publish(values.unionByName(scores, allowMissingColumns=True), f"{output_dir}/summary")
 
 
@@ -71,7 +71,7 @@ def _write_reports(persons: DataFrame, wide: DataFrame, output_dir: str) -> Data
 def _train_forest(wide: DataFrame, output_dir: str) -> DataFrame:
     """Write the forest's scores and return them as ``report``, ``item`` and ``score``."""
     return (
-        publish_forest_scores(select_model_rows(wide), output_dir)
+        publish_forest_scores(wide.sparkSession, lambda: select_model_rows(wide), output_dir)
         .unpivot([], ["weighted_recall", "weighted_precision"], "item", "score")
         .selectExpr("'train_severity_forest' AS report", "item", "score")
     )

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.feeds import Feed
+from roadtoll.operators.sizing import spread_if_small
 from roadtoll.sources.storage import exists
 
 Source = str | Mapping[str, str]
@@ -39,7 +40,7 @@ def read_lines(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     """All lines of a feed, with the columns of ``LINE_SCHEMA``."""
     path = _require_lines(spark, source, feed)
     if _is_line_table(path):
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
+        return spread_if_small(spark.read.schema(LINE_SCHEMA).parquet(path))
     return spark.read.text(path).selectExpr(*_ENVELOPE_OF_TEXT)
 
 

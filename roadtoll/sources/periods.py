@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.operators.tally import union_all
+from roadtoll.operators.counting import union_all
 from roadtoll.sources.loads import AppendTable
 
 _PREFIX = "until-"

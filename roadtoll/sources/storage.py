@@ -73,14 +73,14 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
         file_system.delete(draft, True)
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store ``rows`` as the Parquet table ``path`` unless it exists, and return the stored rows."""
     spark = rows.sparkSession
-    write_once(spark, path, rows.write.parquet)
+    write_once(spark, path, lambda draft: rows.write.parquet(draft, partitionBy=partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stash(rows: DataFrame, name: str) -> DataFrame:
+def stash(rows: DataFrame, name: str, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table that lasts until the application ends.
 
     Unlike a cache this cuts the lineage, outlives executors, lets later steps read single
@@ -91,7 +91,7 @@ def stash(rows: DataFrame, name: str) -> DataFrame:
     rows.write.parquet(path)
     file_system, location = _open(spark, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

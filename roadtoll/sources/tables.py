@@ -5,9 +5,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import FEEDS, Feed
 from roadtoll.operators.parsing import good_rows
-from roadtoll.operators.skew import HotKeys, find_hot_keys, is_small
+from roadtoll.operators.sizing import is_small
+from roadtoll.operators.skew import HotKeys, find_hot_keys
 from roadtoll.sources.lines import Source, find_lines, read_lines
 from roadtoll.sources.storage import exists, stash
 
@@ -25,6 +27,11 @@ class Tables:
     def __getitem__(self, feed: Feed) -> DataFrame:
         return self.typed[feed]
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return next(iter(self.typed.values())).sparkSession
+
     def with_table(self, feed: Feed, rows: DataFrame) -> "Tables":
         """The same tables with other rows for one feed."""
         lines = {other: raw for other, raw in self.lines.items() if other != feed}
@@ -43,11 +50,15 @@ class Tables:
         """The same tables with derived columns added to one feed."""
         return Tables({**self.typed, feed: self[feed].withColumns(columns)}, self.lines)
 
+    def stored(self, *feeds: Feed) -> "Tables":
+        """The same tables with some feeds parsed now and stored, for reading many times."""
+        stashed = side_by_side(self.spark, lambda feed: stash(self[feed], feed.name), feeds)
+        lines = {feed: raw for feed, raw in self.lines.items() if feed not in feeds}
+        return Tables({**self.typed, **dict(zip(feeds, stashed))}, lines)
+
     def parsed_once(self, feed: Feed) -> "Tables":
-        """Store a feed that a job reads several times, unless parsing it again is cheaper."""
-        if feed not in self.lines or is_small(self.lines[feed]):
-            return self
-        return self.with_table(feed, stash(self[feed], feed.name))
+        """Store a feed that a job reads twice, unless parsing it again is cheaper."""
+        return self.stored(feed) if feed in self.lines and not is_small(self.lines[feed]) else self
 
     def hot_keys(self, feed: Feed, *keys: str) -> HotKeys:
         """The values of ``keys`` that hold very many rows of a feed."""

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import FEEDS, Feed
 from roadtoll.operators import parsing
-from roadtoll.operators.tally import union_all
+from roadtoll.operators.counting import union_all
 from roadtoll.sources.lines import Source, stream_lines
 from roadtoll.sources.loads import AppendTable
-from roadtoll.sources.storage import cached, new_folder
+from roadtoll.sources.storage import new_folder
 from roadtoll.streaming.runner import Pace, checkpoint_of, run_stream
 
 _ORIGIN = ("delivery_id", "received_at")
@@ -34,9 +34,8 @@ def stream_ingest_lines(
         )
 
         def store(name: str, lines: DataFrame) -> None:
-            with cached(parsing.checked_rows(lines, feed, _ORIGIN)) as checked:
-                typed.write(name, parsing.accepted(checked))
-                quarantine.write(name, parsing.rejected(checked, feed))
+            typed.write(name, parsing.good_rows(lines, feed, _ORIGIN))
+            quarantine.write(name, parsing.bad_lines(lines, feed, _ORIGIN))
 
         arriving = stream_lines(spark, source, feed, pace.batch_bytes)
         run_stream(arriving.select("raw_line", *_ORIGIN), checkpoint_of(typed), store, pace)

@@ -2,20 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
-from roadtoll.model import forest
+from roadtoll.model.forest import LEAK_FREE_FEATURES, predict, saved_forest
 from roadtoll.model.rows import select_model_rows
 from roadtoll.operators.parsing import good_rows
-from roadtoll.operators.skew import find_hot_keys, salt_sides
+from roadtoll.operators.skew import Side, find_hot_keys, salt_sides
 from roadtoll.operators.wide import details, join_feeds
 from roadtoll.sources.lines import Source, stream_lines
 from roadtoll.sources.loads import AppendTable
-from roadtoll.sources.storage import new_folder, stash
+from roadtoll.sources.storage import new_folder
 from roadtoll.sources.tables import read_tables
 from roadtoll.streaming.runner import Pace, checkpoint_of, run_stream
 
@@ -23,7 +21,7 @@ from roadtoll.streaming.runner import Pace, checkpoint_of, run_stream
 MATCH_DAYS = 30
 
 # An accident's worst outcome and person count aren't known while its persons are still arriving.
-ARRIVAL_FEATURES = tuple(feature for feature in forest.LEAK_FREE_FEATURES if feature != "ct")
+ARRIVAL_FEATURES = tuple(feature for feature in LEAK_FREE_FEATURES if feature != "ct")
 
 _OF_PERSON = ("vehicle_id", "victim", "injury")
 _OF_ACCIDENT = ("year", "month", "day", "hr", "light", "atmospheric_condition")
@@ -85,7 +83,7 @@ def _match(with_persons: DataFrame, with_accidents: DataFrame) -> DataFrame:
         ),
     )
     on, (persons, accidents) = salt_sides(
-        ["num_acc"], [(side, find_hot_keys(side, ["num_acc"])) for side in sides]
+        ["num_acc"], *(Side(rows, find_hot_keys(rows, ["num_acc"])) for rows in sides)
     )
     return (
         persons.join(accidents, on)
@@ -109,19 +107,12 @@ def stream_score_persons(
         f"{output_dir}/predicted_injuries",
         "num_acc bigint, vehicle_id string, injury int, predicted_injury int",
     )
-    tables = read_tables(spark, source)
-    at_rest = (CHARACTERISTICS, PLACES, VEHICLES)
-    for feed, rows in zip(at_rest, side_by_side(spark, lambda f: stash(tables[f], f.name), at_rest)):
-        tables = tables.with_table(feed, rows)
-
-    def fit() -> PipelineModel:
-        rows = select_model_rows(details(tables)).selectExpr("injury", *ARRIVAL_FEATURES)
-        return forest.fit_forest(stash(rows, "model_rows"), forest.plain_encoding(ARRIVAL_FEATURES))
-
-    model = forest.saved_model(spark, f"{output_dir}/arrival_model", fit)
+    tables = read_tables(spark, source).stored(CHARACTERISTICS, PLACES, VEHICLES)
+    path = f"{output_dir}/arrival_model"
+    model = saved_forest(spark, path, ARRIVAL_FEATURES, lambda: select_model_rows(details(tables)))
 
     def store(name: str, lines: DataFrame) -> None:
-        scored = forest.predict(model, join_feeds(tables.with_lines(PERSONS, lines)), keep)
+        scored = predict(model, join_feeds(tables.with_lines(PERSONS, lines)), keep)
         predictions.write(name, scored.select(*keep, "predicted_injury"))
 
     arriving = stream_lines(spark, source, PERSONS, pace.batch_bytes)

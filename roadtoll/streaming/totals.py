@@ -13,9 +13,9 @@ from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES
 from roadtoll.functions.codes import any_equipment, equipment_group, no_equipment
 from roadtoll.functions.measures import percent
 from roadtoll.operators.accidents import ROLLUP_SCHEMA, roll_up
+from roadtoll.operators.counting import add_up, count_by
 from roadtoll.operators.parsing import good_rows
 from roadtoll.operators.skew import salted_join
-from roadtoll.operators.tally import add_up, count_by
 from roadtoll.sources.lines import Source, stream_lines
 from roadtoll.sources.loads import KeyedTable, SnapshotTable
 from roadtoll.sources.storage import new_folder, stash
@@ -110,7 +110,7 @@ def stream_light_severity(
     """Keep the table of lighting by worst outcome current while persons arrive.
 
     A late person can make an accident worse, which moves all its earlier rows to another cell. So
-    a micro-batch takes each accident that it touches out of its old cell and adds it to its new one.
+    a micro-batch takes each accident that it touches out of its old cell and into its new one.
     """
     output_dir = output_dir or new_folder(spark, "stream_light_severity")
     cells = SnapshotTable(
