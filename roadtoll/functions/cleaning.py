@@ -11,14 +11,13 @@ _SEPARATOR_AND_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
 
 
 def split_at_every_comma(line: str) -> str:
-    """The unquoted fields of a line, where even a comma inside quotes separates two."""
-    return f"split({without_quotes(line)}, ',')"
+    """Fields of a line, taking no notice of quotes."""
+    return f"split({line}, ',')"
 
 
 def split_outside_quotes(line: str) -> str:
-    """The unquoted fields of a line, where a comma after an odd number of quotes is just text."""
-    fields = f"regexp_extract_all(concat(',', {line}), r'{_SEPARATOR_AND_FIELD}', 1)"
-    return f"transform({fields}, field -> {without_quotes('field')})"
+    """Fields of a line, where a comma after an odd number of quotes belongs to its field."""
+    return f"regexp_extract_all(concat(',', {line}), r'{_SEPARATOR_AND_FIELD}', 1)"
 
 
 def without_quotes(text: str) -> str:
@@ -51,11 +50,9 @@ def hour_of_time(text: str) -> str:
     return f"replace(substring({text}, 1, 2), '.', '')"
 
 
-def whole_number(column: str, sql_type: str) -> str:
-    """The number in ``column``, or null unless it is a sign and ASCII digits that fit the type.
+def whole_number(text: str, sql_type: str) -> str:
+    """The number in ``text``, or null unless it is a sign and ASCII digits that fit the type.
 
-    A cast alone would forgive blanks around the digits. Most codes are one byte long and have no
-    room for a blank, which spares them the regular expression.
+    A cast alone would forgive blanks around the digits.
     """
-    no_blanks = f"octet_length({column}) = 1 OR {column} RLIKE r'{_WHOLE_NUMBER}'"
-    return f"if({no_blanks}, try_cast({column} AS {sql_type}), NULL)"
+    return f"if({text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS {sql_type}), NULL)"

@@ -18,8 +18,8 @@ def cluster_codes(points: DataFrame, columns: Sequence[str], clusters: int) -> D
     Each code is a 0/1 coordinate. Clustering the weighted combinations has the same cost function
     as clustering the rows behind them, and its work doesn't grow with those rows.
     """
-    if points.isEmpty():
-        return points.withColumn("cluster_id", F.lit(0))
+    if points.count() <= clusters:
+        return points.withColumn("cluster_id", place(columns) - 1)
     items = ", ".join(f"concat('{column}=', {column})" for column in columns)
     described = points.withColumn("items", F.expr(f"array({items})"))
     steps = [

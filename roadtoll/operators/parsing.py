@@ -1,93 +1,92 @@
 """From raw lines to typed rows, and to the reasons why a line gives none.
 
-A line is *good* if all its fields can be read. Every function here checks every field, whichever
-columns are used afterwards, so all jobs agree on which lines count.
+A line is *good* if all its fields can be read, whichever of them a job uses, so all jobs agree on
+which lines count. Judging a line is kept apart from reading it: one regular expression clears the
+lines of the usual form, and the optimizer is then free to drop the fields that nobody asks for.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadtoll.feeds import TEXT, Feed, Field
-from roadtoll.functions.cleaning import split_at_every_comma, whole_number
+from roadtoll.functions.binding import computed_once, let
+from roadtoll.functions.cleaning import split_at_every_comma, whole_number, without_quotes
 
+_FIELDS = split_at_every_comma("raw_line")
 
-def read_fields(
-    lines: DataFrame,
-    feed: Feed,
-    keep: Sequence[str] = (),
-    split: Callable[[str], str] = split_at_every_comma,
-) -> DataFrame:
-    """One row per line with the feed's columns, null where unreadable, and the ``keep`` columns.
 
-    The values pass through a one-row generator. Spark doesn't move filters below a generator;
-    without it, every condition on a field would be rewritten to split the line once more.
-    """
-    texts = [f"{_cleaned_text(field)} AS {field.name}" for field in feed.fields]
-    values = ", ".join(f"{_typed_value(field)} AS {field.name}" for field in feed.fields)
-    return (
-        lines.selectExpr(f"{split('raw_line')} AS fields", *keep)
-        .selectExpr(*texts, *keep)
-        .selectExpr(f"inline(array(struct({values})))", *keep)
-    )
+def first_fault(feed: Feed, line: str = "raw_line") -> str:
+    """SQL for the first position of a line that can't be read; null for a good line."""
+    by_position = sorted(feed.fields, key=lambda field: field.position)
+    faults = " ".join(f"WHEN {_checked_value(f)} IS NULL THEN {f.position}" for f in by_position)
+    field_by_field = let("fields", split_at_every_comma(line), f"CASE {faults} END")
+    return f"if({line} RLIKE r'{_usual_line(feed)}', NULL, {field_by_field})"
 
 
-def is_bad(feed: Feed) -> str:
-    """SQL condition on a row of ``read_fields``: some field couldn't be read."""
-    return " OR ".join(f"{column} IS NULL" for column in feed.columns)
+def line_values(feed: Feed, line: str) -> str:
+    """SQL for a struct of a good line's typed values."""
+    values = ", ".join(map(_named_value, feed.fields))
+    return let("fields", split_at_every_comma(line), f"struct({values})")
 
 
-def good_rows(
-    lines: DataFrame,
-    feed: Feed,
-    keep: Sequence[str] = (),
-    split: Callable[[str], str] = split_at_every_comma,
-) -> DataFrame:
-    """The typed rows of the good lines; other lines give no row."""
-    return read_fields(lines, feed, keep, split).dropna(subset=feed.columns)
+def good_rows(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed rows of the good lines, with the ``keep`` columns; other lines give no row."""
+    return _typed(lines.where(f"{first_fault(feed)} IS NULL"), feed, keep)
 
 
 def bad_lines(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The lines that ``good_rows`` leaves out, untouched, with the ``keep`` columns and a verdict.
 
     ``reason`` is 'empty', 'too_short' or 'bad_number', and for the last ``bad_position`` is the
-    first position at fault. One regular expression clears the lines of the usual form at a
-    quarter of the cost of parsing them; only the few others are parsed.
+    first position at fault.
     """
-    unusual = lines.where(F.isnull("raw_line") | ~F.col("raw_line").rlike(_usual_line(feed)))
-    judged = _with_verdict(unusual, feed, keep).where("reason IS NOT NULL")
-    return judged.select(*keep, "raw_line", "reason", "bad_position")
+    fault = first_fault(feed)
+    return (
+        lines.where(f"{fault} IS NOT NULL")
+        .selectExpr(*keep, "raw_line", f"{_reason(feed)} AS reason")
+        .selectExpr("*", f"if(reason = 'bad_number', {fault}, NULL) AS bad_position")
+    )
 
 
 def strict_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed rows of all lines. Computing them fails at the first bad line and names it."""
+    fault = first_fault(feed)
     message = (
-        f"concat('Bad line in {feed.line_table}, delivery ', delivery_id,"
-        " ' (', concat_ws(' at position ', reason, bad_position), '): ', coalesce(raw_line, ''))"
-    )
-    return (
-        _with_verdict(lines, feed, ["delivery_id"])
-        .where(f"assert_true(reason IS NULL, {message}) IS NULL")
-        .selectExpr(*feed.columns)
+        f"format_string('Bad line in {feed.line_table}, delivery %d (%s at position %d): %s',"
+        f" delivery_id, {_reason(feed)}, {fault}, raw_line)"
     )
+    return _typed(lines.where(f"assert_true({fault} IS NULL, {message}) IS NULL"), feed)
 
 
-def _with_verdict(lines: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
-    by_position = sorted(feed.fields, key=lambda field: field.position)
-    faults = " ".join(f"WHEN {field.name} IS NULL THEN {field.position}" for field in by_position)
-    reason = f"""
-        CASE WHEN first_fault IS NULL THEN NULL
-             WHEN raw_line IS NULL OR raw_line = '' THEN 'empty'
-             WHEN size({split_at_every_comma("raw_line")}) < {feed.min_fields} THEN 'too_short'
+def _typed(good_lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    split = good_lines.selectExpr(f"{computed_once(_FIELDS)} AS fields", *keep)
+    return split.selectExpr(*map(_named_value, feed.fields), *keep)
+
+
+def _named_value(field: Field) -> str:
+    """A good line's value. The default never applies; it spares joins their checks for null."""
+    value = f"try_cast({_cleaned_text(field)} AS {field.sql_type})"
+    return f"coalesce({value}, CAST(0 AS {field.sql_type})) AS {field.name}"
+
+
+def _checked_value(field: Field) -> str:
+    """Any line's value: null if the field is missing or unreadable."""
+    text = _cleaned_text(field)
+    return text if field.sql_type == "string" else whole_number(text, field.sql_type)
+
+
+def _cleaned_text(field: Field) -> str:
+    text = without_quotes(f"get(fields, {field.position})")
+    return reduce(lambda cleaned, step: step(cleaned), field.notation.cleaning, text)
+
+
+def _reason(feed: Feed) -> str:
+    return f"""
+        CASE WHEN raw_line IS NULL OR raw_line = '' THEN 'empty'
+             WHEN size({_FIELDS}) < {feed.min_fields} THEN 'too_short'
              ELSE 'bad_number' END"""
-    return (
-        read_fields(lines, feed, [*keep, "raw_line"])
-        .selectExpr("*", f"CASE {faults} END AS first_fault")
-        .selectExpr("*", f"{reason} AS reason")
-        .selectExpr("*", "if(reason = 'bad_number', first_fault, NULL) AS bad_position")
-    )
 
 
 def _usual_line(feed: Feed) -> str:
@@ -96,12 +95,3 @@ def _usual_line(feed: Feed) -> str:
         if field.sql_type != "string":
             patterns[field.position] = f'"?{field.notation.usual}"?'
     return rf"^{','.join(patterns)}(?:,|\z)"
-
-
-def _cleaned_text(field: Field) -> str:
-    text = f"get(fields, {field.position})"
-    return reduce(lambda cleaned, step: step(cleaned), field.notation.cleaning, text)
-
-
-def _typed_value(field: Field) -> str:
-    return field.name if field.sql_type == "string" else whole_number(field.name, field.sql_type)

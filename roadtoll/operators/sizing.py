@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 SMALL_TABLE_BYTES = 8 << 20
 # Parsing less than this much of a compressed file isn't worth a task of its own.
 MIN_TASK_BYTES = 384 << 10
+# This much of a table, some thousand files, shows which keys hold a notable share of it.
+PROBE_BYTES = 256 << 30
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -20,6 +22,18 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size <= SMALL_TABLE_BYTES else rows
 
 
+def some_files(scan: DataFrame, about_bytes: int = PROBE_BYTES) -> DataFrame:
+    """The rows of a random choice of a very large table's files, or all rows of a lesser one.
+
+    A sample of rows still reads every file; this one skips the others unopened.
+    """
+    share = about_bytes / max(_estimated_bytes(scan), 1)
+    if share >= 1:
+        return scan
+    chosen = scan.where(f"abs(xxhash64(_metadata.file_path) / pow(2, 63)) < {share}")
+    return scan if chosen.isEmpty() else chosen
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, as shown by ``explain("cost")``; for a scan, the file size."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

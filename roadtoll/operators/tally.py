@@ -23,37 +23,52 @@ def count_details(
     instead of the rows. Repeated lines therefore never fan out, the persons are read once, and a
     crowded accident has shrunk to a few rows before anything is shuffled by accident.
     """
+    chosen = F.lit(True) if persons_where is None else persons_where
+    return (
+        _vehicle_matches(tables, columns, chosen)
+        .join(_counted(tables, CHARACTERISTICS, "num_acc", columns), "num_acc")
+        .join(_counted(tables, PLACES, "num_acc", columns), "num_acc")
+        .groupBy(*columns)
+        .agg(F.expr("sum(n_matches * n_characteristics * n_places) AS n"))
+    )
 
-    def wanted(feed: Feed) -> list[str]:
-        return [c for c in columns if c in tables[feed].columns and c not in ID_COLUMNS]
 
-    def counted(feed: Feed, key: str) -> DataFrame:
-        return count_by(tables[feed], [key, *wanted(feed)], f"n_{feed.name}")
+def _vehicle_matches(tables: Tables, columns: Sequence[str], chosen: Column) -> DataFrame:
+    """The pairs of a chosen person and a vehicle (``n_matches``) per accident and wanted codes."""
+    of_person = _wanted(tables, PERSONS, columns)
+    cell = ["num_acc", *of_person, *_wanted(tables, VEHICLES, columns)]
 
-    counts = F.lit(True) if persons_where is None else persons_where
-    persons = tables[PERSONS].select(
-        "num_acc", "vehicle_id", "severity", *wanted(PERSONS), counts.alias("counts")
-    )
-    # Persons who don't count or have no vehicle stay until the worst outcome is known.
-    matched = salted_join(
-        persons if "max_severity" in columns else persons.where("counts"),
-        counted(VEHICLES, "vehicle_id"),
-        ["vehicle_id"],
-        "left",
-        tables.hot_keys(PERSONS, "vehicle_id"),
-    )
-    within_accident = wanted(PERSONS) + wanted(VEHICLES)
-    cells = matched.groupBy("num_acc", *within_accident).agg(
-        F.sum(F.when(F.col("counts"), F.col("n_vehicles"))).alias("n_matches"),
-        F.max("severity").alias("max_severity"),
+    def with_vehicles(persons: DataFrame, *also: str | Column) -> DataFrame:
+        return salted_join(
+            persons.select("num_acc", "vehicle_id", *of_person, *also),
+            _counted(tables, VEHICLES, "vehicle_id", columns),
+            ["vehicle_id"],
+            "left",
+            tables.hot_keys(PERSONS, "vehicle_id"),
+        )
+
+    if "max_severity" not in columns:
+        matched = with_vehicles(tables[PERSONS].where(chosen)).where("n_vehicles IS NOT NULL")
+        return matched.groupBy(*cell).agg(F.sum("n_vehicles").alias("n_matches"))
+
+    # Persons who aren't chosen or have no vehicle stay until the worst outcome is known.
+    cells = (
+        with_vehicles(tables[PERSONS], "severity", chosen.alias("chosen"))
+        .groupBy(*cell)
+        .agg(
+            F.expr("sum(if(chosen, n_vehicles, 0)) AS n_matches"),
+            F.max("severity").alias("max_severity"),
+        )
     )
-    if within_accident:
+    if cell != ["num_acc"]:
         worst = F.max("max_severity").over(Window.partitionBy("num_acc"))
         cells = cells.withColumn("max_severity", worst)
-    return (
-        cells.where("n_matches > 0")
-        .join(counted(CHARACTERISTICS, "num_acc"), "num_acc")
-        .join(counted(PLACES, "num_acc"), "num_acc")
-        .groupBy(*columns)
-        .agg(F.expr("sum(n_matches * n_characteristics * n_places) AS n"))
-    )
+    return cells.where("n_matches > 0")
+
+
+def _counted(tables: Tables, feed: Feed, key: str, columns: Sequence[str]) -> DataFrame:
+    return count_by(tables[feed], [key, *_wanted(tables, feed, columns)], f"n_{feed.name}")
+
+
+def _wanted(tables: Tables, feed: Feed, columns: Sequence[str]) -> list[str]:
+    return [c for c in columns if c in tables[feed].columns and c not in ID_COLUMNS]

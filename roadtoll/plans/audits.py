@@ -7,7 +7,7 @@ from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES, Fe
 from roadtoll.functions.codes import is_killed
 from roadtoll.operators.components import connected_components
 from roadtoll.operators.counting import by_factor, count_by, union_all
-from roadtoll.operators.parsing import is_bad, read_fields
+from roadtoll.operators.parsing import first_fault
 from roadtoll.operators.skew import salted_join
 from roadtoll.sources.lines import Source, read_code_labels, read_lines
 from roadtoll.sources.storage import stash
@@ -53,11 +53,10 @@ def office_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """
 
     def texts(feed: Feed) -> DataFrame:
-        fields = read_fields(read_lines(spark, source, feed), feed, ["office", "raw_line"])
-        return fields.selectExpr(
+        return read_lines(spark, source, feed).selectExpr(
             f"'{feed.line_table}' AS source_table",
             "office",
-            f"if({is_bad(feed)}, NULL, raw_line) AS good_text",
+            f"if({first_fault(feed)} IS NULL, raw_line, NULL) AS good_text",
         )
 
     return (

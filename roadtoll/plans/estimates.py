@@ -10,11 +10,15 @@ from roadtoll.functions.measures import running_total, total
 from roadtoll.operators.counting import add_up, by_factor
 from roadtoll.operators.tally import count_details
 from roadtoll.operators.wide import details
+from roadtoll.settings import unless_set
 from roadtoll.sources.lines import Source
+from roadtoll.sources.storage import stash
 from roadtoll.sources.tables import read_table, read_tables
 
 # 2^14 buckets give a HyperLogLog sketch a standard error of 0.8 percent.
 SKETCH_LOG_BUCKETS = 14
+# A task sorts its rows once it has more sketches than this, by default 128. These take 64 MB.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 QUARTILES = {"age_p25": 0.25, "age_p50": 0.5, "age_p75": 0.75}
 
@@ -30,14 +34,15 @@ MERGE_GROUPS = 256
 
 def approx_accident_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the number of different accidents behind every code of every factor."""
-    return by_factor(
+    accidents = F.hll_sketch_estimate(F.hll_sketch_agg("num_acc", SKETCH_LOG_BUCKETS))
+    estimates = by_factor(
         details(read_tables(spark, source)),
         CODED_COLUMNS,
         F.count("*").alias("person_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("num_acc", SKETCH_LOG_BUCKETS)).alias(
-            "approx_accidents"
-        ),
+        accidents.alias("approx_accidents"),
     )
+    with unless_set(spark, _SKETCHES_IN_MEMORY):
+        return stash(estimates, "accident_estimates")
 
 
 def approx_age_quantiles(spark: SparkSession, source: Source) -> DataFrame:

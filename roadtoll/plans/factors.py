@@ -94,8 +94,9 @@ def factor_association(spark: SparkSession, source: Source) -> DataFrame:
 def fatality_logistic_odds(
     spark: SparkSession, source: Source, penalty: float = ODDS_PENALTY
 ) -> DataFrame:
-    """How each role, equipment, vehicle, light and road code changes the odds of death, with the
-    others held equal.
+    """How each role, equipment, vehicle, light and road code changes the odds of death.
+
+    The odds ratios come from one ridge logistic regression, so each holds the other codes equal.
     """
     cells = _death_counts(spark, source, ODDS_FACTORS).withColumnRenamed("killed", "events")
     return fit_logistic(cells, ODDS_FACTORS, penalty).select(

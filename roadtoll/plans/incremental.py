@@ -10,11 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.columns import DETAIL_COLUMNS, DETAIL_SCHEMA
+from roadtoll.columns import DETAIL_SCHEMA
 from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.accidents import RECENCY, RECENCY_SCHEMA, ROLLUP_SCHEMA, latest, roll_up
-from roadtoll.operators.counting import count_by, union_all
+from roadtoll.operators.counting import union_all
 from roadtoll.operators.parsing import good_rows
 from roadtoll.operators.skew import salted_join
 from roadtoll.operators.wide import details
@@ -132,7 +132,7 @@ def refresh_details(
     table = refreshed_details(spark, output_dir)
     for period in open_periods(table, end, [cutoff]):
         table.write(period.name, details(_touched_accidents(received, period)))
-    return _monthly_changes(table, first_load_after(table, cutoff))
+    return _monthly_changes(table.read(before=first_load_after(table, cutoff)), table.read())
 
 
 def refreshed_details(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -162,25 +162,22 @@ def _touched_accidents(received: Tables, period: Period) -> Tables:
     return known.with_table(PERSONS, stash(persons, "touched_persons"))
 
 
-def _monthly_changes(table: KeyedTable, load: str | None) -> DataFrame:
-    """Rows before ``load`` and now. Only rewritten accidents are compared row by row."""
-    month = ["year", "month"]
-    before, written = table.read(before=load), table.changed_since(load)
-    replaced = salted_join(before, written.select("num_acc").distinct(), ["num_acc"], "semi")
-    changes = (
-        written.withColumn("gain", F.lit(1))
-        .unionByName(replaced.withColumn("gain", F.lit(-1)))
-        .groupBy(*DETAIL_COLUMNS)
-        .agg(F.sum("gain").alias("gain"))
-        .groupBy(*month)
+def _monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How the rows of each month differ between two states of the wide table.
+
+    Four columns decide this for all 42, because lines are only ever added. An accident with the
+    same ``ct`` has kept every row that it had, and one with a new ``ct`` has kept none.
+    """
+    keys = ["year", "month", "num_acc", "ct"]
+    states = before.selectExpr(*keys, "false AS is_new").union(after.selectExpr(*keys, "true"))
+    return (
+        states.groupBy(*keys)
+        .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
+        .groupBy("year", "month")
         .agg(
-            F.expr("sum(greatest(gain, 0)) AS rows_added"),
-            F.expr("sum(greatest(-gain, 0)) AS rows_removed"),
+            F.sum("old").alias("rows_before"),
+            F.sum("new").alias("rows_after"),
+            F.expr("sum(greatest(new - old, 0)) AS rows_added"),
+            F.expr("sum(greatest(old - new, 0)) AS rows_removed"),
         )
     )
-    return (
-        count_by(before, month, "rows_before")
-        .join(count_by(table.read(), month, "rows_after"), month, "full")
-        .join(changes, month, "left")
-        .fillna(0)
-    )

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.concurrency import side_by_side, together
-from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, TEXT, VEHICLES, Feed, Field
-from roadtoll.functions.cleaning import split_outside_quotes
+from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES, Feed
+from roadtoll.functions.binding import computed_once
+from roadtoll.functions.cleaning import split_outside_quotes, without_quotes
 from roadtoll.operators import parsing
 from roadtoll.operators.counting import union_all
 from roadtoll.operators.skew import salted_join
@@ -20,11 +21,7 @@ from roadtoll.sources.lines import Source, read_lines
 from roadtoll.sources.storage import new_folder, publish
 from roadtoll.sources.tables import Tables
 
-_PLACES_WITH_ROAD = Feed(
-    PLACES.name,
-    PLACES.line_table,
-    (PLACES.fields[0], Field("road", 2, TEXT), *PLACES.fields[1:]),
-)
+_ROAD_POSITION = 2
 
 
 def ingest_persons(
@@ -133,14 +130,22 @@ def ingest_places_quoted(spark: SparkSession, source: Source) -> DataFrame:
     ``plain_reading`` says what splitting at every comma makes of the same line: the 'same'
     numbers, 'different' ones because the fields have shifted, or 'rejected'.
     """
-    numbers = f"struct({', '.join(PLACES.columns)})"
-    lines = parsing.read_fields(read_lines(spark, source, PLACES), PLACES, ["raw_line"]).selectExpr(
-        "raw_line", f"if({parsing.is_bad(PLACES)}, NULL, {numbers}) AS plain"
+    # With the commas inside its fields masked, a line can be read in the ordinary way.
+    masked = "array_join(transform(quoted, field -> replace(field, ',', ';')), ',')"
+    road = without_quotes(f"get(quoted, {_ROAD_POSITION})")
+    lines = (
+        read_lines(spark, source, PLACES)
+        .selectExpr("raw_line AS sent", f"{split_outside_quotes('raw_line')} AS quoted")
+        .selectExpr("sent", f"{road} AS road", f"{computed_once(masked)} AS raw_line")
     )
-    return parsing.good_rows(lines, _PLACES_WITH_ROAD, ["plain"], split_outside_quotes).selectExpr(
-        *_PLACES_WITH_ROAD.columns,
-        f"""CASE WHEN plain IS NULL THEN 'rejected'
-                 WHEN plain = {numbers} THEN 'same'
+    values = f"struct({', '.join(PLACES.columns)})"
+    return parsing.good_rows(lines, PLACES, ["sent", "road", "raw_line"]).selectExpr(
+        "num_acc",
+        "road",
+        *PLACES.attributes,
+        f"""CASE WHEN sent = raw_line THEN 'same'
+                 WHEN {parsing.first_fault(PLACES, "sent")} IS NOT NULL THEN 'rejected'
+                 WHEN {parsing.line_values(PLACES, "sent")} = {values} THEN 'same'
                  ELSE 'different' END AS plain_reading""",
     )
 

@@ -83,11 +83,6 @@ class KeyedTable(AppendTable):
             super().write(f"{_COMPACTED}{_name_of(needed[-1])}", self.read())
         return stored
 
-    def changed_since(self, name: str | None) -> DataFrame:
-        """The current rows of the keys that the named load or a later one wrote."""
-        later = self._folders()[len(self._folders(before=name)) :]
-        return self._combine([f for f in later if not _is_compaction(f)]).drop("load")
-
     def _combine(self, folders: list[str]) -> DataFrame:
         folders = _from_last_compaction(folders)
         if len(folders) <= 1:

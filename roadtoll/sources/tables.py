@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import FEEDS, Feed
 from roadtoll.operators.parsing import good_rows
-from roadtoll.operators.sizing import is_small
+from roadtoll.operators.sizing import is_small, some_files
 from roadtoll.operators.skew import HotKeys, find_hot_keys
 from roadtoll.sources.lines import Source, find_lines, read_lines
 from roadtoll.sources.storage import exists, stash
@@ -18,7 +18,8 @@ from roadtoll.sources.storage import exists, stash
 class Tables:
     """Typed rows by feed: ``tables[PERSONS]`` and so on.
 
-    ``lines`` holds the raw lines behind those tables that are parsed anew whenever they are read.
+    For the tables that are parsed anew whenever they are read, ``lines`` holds the raw lines in
+    which to look for hot keys.
     """
 
     typed: Mapping[Feed, DataFrame] = field(default_factory=dict)
@@ -37,9 +38,10 @@ class Tables:
         lines = {other: raw for other, raw in self.lines.items() if other != feed}
         return Tables({**self.typed, feed: rows}, lines)
 
-    def with_lines(self, feed: Feed, lines: DataFrame) -> "Tables":
-        """The same tables with one feed read from other raw lines."""
-        return Tables({**self.typed, feed: good_rows(lines, feed)}, {**self.lines, feed: lines})
+    def with_lines(self, feed: Feed, lines: DataFrame, probe: DataFrame | None = None) -> "Tables":
+        """The same tables with one feed read from raw lines; ``probe`` is a part of those."""
+        searched = lines if probe is None else probe
+        return Tables({**self.typed, feed: good_rows(lines, feed)}, {**self.lines, feed: searched})
 
     def where(self, conditions: Mapping[Feed, Column | str]) -> "Tables":
         """The same tables, each filtered by its condition if it has one."""
@@ -79,7 +81,8 @@ def read_tables(spark: SparkSession, source: Source, feeds: tuple[Feed, ...] = F
             stored = spark.read.schema(feed.schema).parquet(f"{source}/{feed.name}")
             tables = tables.with_table(feed, stored.selectExpr(*feed.columns))
         else:
-            tables = tables.with_lines(feed, read_lines(spark, source, feed))
+            lines = read_lines(spark, source, feed)
+            tables = tables.with_lines(feed, lines, some_files(lines))
     return tables
 
 

@@ -1,11 +1,11 @@
 """Running a streaming query into stored tables, each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from roadtoll.settings import unless_set
 from roadtoll.sources.loads import AppendTable
 
 # State with a row per accident outgrows the executors' heaps, so it goes to RocksDB on their disks.
@@ -48,7 +48,7 @@ def run_stream(
         .foreachBatch(lambda batch, batch_id: store(f"batch-{batch_id}", batch))
         .trigger(**trigger)
     )
-    with _unless_set(stream.sparkSession, {} if output_mode == "append" else _STATE_SETTINGS):
+    with unless_set(stream.sparkSession, {} if output_mode == "append" else _STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -78,16 +78,3 @@ def maintain(
 def checkpoint_of(table: AppendTable) -> str:
     """Where the stream that fills ``table`` records its progress: hidden inside the table."""
     return f"{table.path}/_checkpoint"
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Supply settings that the session lacks. A query keeps those that it was started with."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

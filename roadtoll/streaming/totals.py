@@ -17,8 +17,8 @@ from roadtoll.operators.counting import add_up, count_by
 from roadtoll.operators.parsing import good_rows
 from roadtoll.operators.skew import salted_join
 from roadtoll.sources.lines import Source, stream_lines
-from roadtoll.sources.loads import KeyedTable, SnapshotTable
-from roadtoll.sources.storage import new_folder, stash
+from roadtoll.sources.loads import AppendTable, KeyedTable, SnapshotTable
+from roadtoll.sources.storage import cached, new_folder, stash
 from roadtoll.sources.tables import Tables, read_tables
 from roadtoll.streaming.runner import Pace, checkpoint_of, maintain, run_stream
 
@@ -65,43 +65,35 @@ def stream_daily_accidents(
 ) -> DataFrame:
     """Count accidents by the day they happened, and how many of them were reported late.
 
-    An accident counts once when it is first seen, and once more as on time when its first timely
-    line is. The late ones are the difference, which is the same in whatever order lines are read.
+    An accident gets the mark 'seen' with its first line for a day, and 'on_time' with its first
+    timely one. The late ones are the difference, which is the same in whatever order lines are
+    read. Marks are kept in a table, of which a micro-batch reads only the days that it spans.
     """
     output_dir = output_dir or new_folder(spark, "stream_daily_accidents")
-    schema = "accident_date date, accidents bigint, late_accidents bigint"
-    table = SnapshotTable(spark, f"{output_dir}/daily_accidents", schema)
-    lines = stream_lines(spark, source, CHARACTERISTICS, pace.batch_bytes)
-    reports = (
-        good_rows(lines, CHARACTERISTICS, ["received_at"])
-        .where(F.col("year").between(*CALENDAR_YEARS))
-        .withColumn(
-            "accident_date", F.expr("date(try_make_timestamp_ntz(year, month, day, 0, 0, 0))")
-        )
-        .where("accident_date IS NOT NULL")
-        .selectExpr(
-            "accident_date",
-            "num_acc",
-            f"datediff(date(received_at), accident_date) <= {LATE_AFTER_DAYS} AS on_time",
-        )
-    )
-    # Dropping duplicates combines nothing before its shuffle. Doing it per input partition first
-    # keeps the lines of a much repeated accident from all going to one task.
-    marks = (
-        reports.withColumn("part", F.spark_partition_id())
-        .dropDuplicates()
-        .selectExpr(
-            "accident_date",
-            "num_acc",
-            "explode(if(on_time, array('seen', 'on_time'), array('seen'))) AS mark",
-        )
-        .dropDuplicates()
+    daily = SnapshotTable(
+        spark,
+        f"{output_dir}/daily_accidents",
+        "accident_date date, accidents bigint, late_accidents bigint",
     )
-    daily = marks.groupBy("accident_date").agg(
-        F.expr("count_if(mark = 'seen') AS accidents"),
-        F.expr("count_if(mark = 'seen') - count_if(mark = 'on_time') AS late_accidents"),
+    marks = AppendTable(
+        spark, f"{output_dir}/accident_marks", "accident_date date, num_acc bigint, mark string"
     )
-    return maintain(table, daily, "complete", pace)
+
+    def store(name: str, batch: DataFrame) -> None:
+        with cached(batch.distinct()) as arrived:
+            first, last = arrived.agg(F.min("accident_date"), F.max("accident_date")).first()
+            known = marks.read(before=name).where(F.col("accident_date").between(first, last))
+            new = marks.write(name, arrived.join(known, arrived.columns, "anti"))
+        changes = new.selectExpr(
+            "accident_date", "if(mark = 'seen', 1, 0)", "if(mark = 'seen', 1, -1)"
+        )
+        sums = (F.sum(count).alias(count) for count in ("accidents", "late_accidents"))
+        totals = daily.read(before=name).union(changes).groupBy("accident_date").agg(*sums)
+        daily.write(name, totals)
+
+    lines = stream_lines(spark, source, CHARACTERISTICS, pace.batch_bytes)
+    run_stream(_accident_marks(lines), checkpoint_of(daily), store, pace)
+    return daily.read()
 
 
 def stream_light_severity(
@@ -156,6 +148,22 @@ def stream_light_severity(
     return cells.read()
 
 
+def _accident_marks(lines: DataFrame) -> DataFrame:
+    """The marks that each good characteristics line with a real date gives its accident."""
+    on_time = f"datediff(date(received_at), accident_date) <= {LATE_AFTER_DAYS}"
+    return (
+        good_rows(lines, CHARACTERISTICS, ["received_at"])
+        .where(F.col("year").between(*CALENDAR_YEARS))
+        .selectExpr("*", "date(try_make_timestamp_ntz(year, month, day, 0, 0, 0)) AS accident_date")
+        .where("accident_date IS NOT NULL")
+        .selectExpr(
+            "accident_date",
+            "num_acc",
+            f"explode(if({on_time}, array('seen', 'on_time'), array('seen'))) AS mark",
+        )
+    )
+
+
 def _partner_counts(spark: SparkSession, source: Source) -> list[DataFrame]:
     """Stored counts of the feeds at rest: vehicles per id, and rows per accident and light."""
     at_rest = read_tables(spark, source, (CHARACTERISTICS, PLACES, VEHICLES))
