@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtoll.concurrency import side_by_side
 from roadtoll.functions.measures import place
-from roadtoll.model.sampling import SEED
+from roadtoll.storage import cached
+
+# K-means finds a local optimum, so the best of several starts is kept.
+STARTS = 3
 
 
 def cluster_codes(points: DataFrame, columns: Sequence[str], clusters: int) -> DataFrame:
@@ -18,19 +21,30 @@ def cluster_codes(points: DataFrame, columns: Sequence[str], clusters: int) -> D
     Each code is a 0/1 coordinate. Clustering the weighted combinations has the same cost function
     as clustering the rows behind them, and its work doesn't grow with those rows.
     """
-    if points.count() <= clusters:
+    n_points, mean_weight = points.agg(F.count("*"), F.avg("n")).first()
+    if n_points <= clusters:
         return points.withColumn("cluster_id", place(columns) - 1)
     items = ", ".join(f"concat('{column}=', {column})" for column in columns)
     described = points.withColumn("items", F.expr(f"array({items})"))
-    steps = [
-        CountVectorizer(inputCol="items", outputCol="features", vocabSize=2**31 - 1),
-        KMeans(k=clusters, weightCol="n", predictionCol="cluster_id", seed=SEED),
-    ]
-    assigned = Pipeline(stages=steps).fit(described).transform(described)
-    return fill_empty_clusters(assigned.select(*columns, "n", "cluster_id"), columns, clusters)
+    encoder = CountVectorizer(inputCol="items", outputCol="features", vocabSize=2**31 - 1)
+    vectors = encoder.fit(described).transform(described)
+
+    # MLlib ignores weights when it draws the first centres. Cutting heavy points into pieces of
+    # about the mean weight gives them their due chance, and leaves the cost as it is.
+    pieces = f"int(ceil(n / {mean_weight}))"
+    cut = vectors.selectExpr("features", f"explode(array_repeat(n / {pieces}, {pieces})) AS n")
+    with cached(cut):
+
+        def fit(seed: int) -> KMeansModel:
+            return KMeans(k=clusters, weightCol="n", predictionCol="cluster_id", seed=seed).fit(cut)
+
+        models = side_by_side(points.sparkSession, fit, range(STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    assigned = best.transform(vectors).select(*columns, "n", "cluster_id")
+    return _fill_empty_clusters(assigned, columns, clusters)
 
 
-def fill_empty_clusters(assigned: DataFrame, columns: Sequence[str], clusters: int) -> DataFrame:
+def _fill_empty_clusters(assigned: DataFrame, columns: Sequence[str], clusters: int) -> DataFrame:
     """Give each empty cluster a heavy point from one that can spare it, which lowers the cost."""
     heaviest = (
         assigned.withColumn("rank", place([F.desc("n"), *columns], ["cluster_id"]))

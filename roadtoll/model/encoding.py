@@ -13,7 +13,7 @@ from roadtoll.columns import CODED_COLUMNS, FEATURES, INJURIES
 from roadtoll.functions.measures import place, running_total, total
 from roadtoll.model.sampling import class_weight
 from roadtoll.operators.counting import by_factor, count_by
-from roadtoll.sources.storage import stash
+from roadtoll.storage import stash
 
 # The one feature that enters the vector as a number.
 COUNT_FEATURE = "ct"

@@ -6,7 +6,6 @@ that MLlib's quasi-Newton solver needs many hundred passes for what these steps
 It takes over only where there are too many codes for the linear system.
 """
 
-import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.operators.counting import by_factor
-from roadtoll.sources.storage import cached, small_table
+from roadtoll.storage import cached, small_table
 
 MAX_NEWTON_TERMS = 1_000
 MAX_TERMS = 1_000_000
@@ -87,10 +86,6 @@ def _derivatives(
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean log loss at ``coefficients`` with its gradient and Hessian, from one aggregation."""
     margin = " + ".join(f"coefficients[terms[{k}]]" for k in range(n_factors))
-    entries = ", ".join(
-        f"(terms[{i}] AS i, terms[{j}] AS j)"
-        for i, j in itertools.combinations_with_replacement(range(n_factors), 2)
-    )
     sums = (
         design.withColumn("coefficients", F.lit(coefficients))
         .selectExpr("terms", "weight", "rate", f"{margin} AS z")
@@ -100,7 +95,9 @@ def _derivatives(
             "weight * (1 / (1 + exp(-z)) - rate) AS slope",
             "weight / (2 + 2 * cosh(z)) AS curvature",
         )
-        .selectExpr(f"inline(array({entries}))", "loss", "slope", "curvature")
+        .withColumn("i", F.explode("terms"))
+        .withColumn("j", F.explode("terms"))
+        .where("i <= j")
         .groupBy("i", "j")
         .sum("loss", "slope", "curvature")
     )

@@ -9,11 +9,12 @@ from roadtoll.columns import CODED_COLUMNS, FEATURES
 from roadtoll.feeds import FEEDS, PERSONS, Feed
 from roadtoll.functions.codes import has_injury_class
 from roadtoll.operators.counting import add_up
+from roadtoll.operators.tables import Tables
 from roadtoll.operators.tally import count_details
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source
-from roadtoll.sources.storage import stash
-from roadtoll.sources.tables import Tables, read_tables
+from roadtoll.sources.tables import read_tables
+from roadtoll.storage import stash
 
 # Carried beside the features, so that a prediction can be traced to its person.
 TRACE_COLUMNS = ("num_acc", "vehicle_id", "injury")

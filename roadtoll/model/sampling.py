@@ -62,8 +62,12 @@ def _stream_seed(seed: int, stream: int) -> int:
 
 
 def _poisson_quantile(uniform: str, mean: float) -> Column:
-    """The Poisson count for a uniform draw. The table ends where the tail is below 1e-16."""
+    """The Poisson count for a uniform draw: how many cumulative probabilities lie below it.
+
+    They are listed until the remaining tail is below 1e-16.
+    """
     counts = range(math.ceil(mean + 10 * math.sqrt(mean) + 10))
     chances = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in counts)
     steps = ", ".join(f"{cumulative!r}D" for cumulative in itertools.accumulate(chances))
-    return F.expr(f"size(filter(array({steps}), step -> step <= {uniform}))")
+    merged = f"sort_array(concat(array({steps}), array({uniform})))"
+    return F.expr(f"int(array_position({merged}, {uniform})) - 1")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.operators.skew import find_hot_keys, salted_join
-from roadtoll.sources.storage import stash
+from roadtoll.storage import stash
 
 # A task holds this many edges in memory at a time, about 200 MB with all working arrays.
 CHUNK_EDGES = 1_000_000

@@ -9,7 +9,7 @@ from roadtoll.columns import ID_COLUMNS
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.counting import count_by
 from roadtoll.operators.skew import salted_join
-from roadtoll.sources.tables import Tables
+from roadtoll.operators.tables import Tables
 
 
 def count_details(

@@ -7,7 +7,7 @@ from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.accidents import roll_up
 from roadtoll.operators.skew import Side, salt_sides
-from roadtoll.sources.tables import Tables
+from roadtoll.operators.tables import Tables
 
 _JOIN_KEYS = (
     (PERSONS, "num_acc"),
@@ -33,8 +33,9 @@ def details(tables: Tables) -> DataFrame:
 def join_feeds(tables: Tables, *per_accident: DataFrame) -> DataFrame:
     """The inner join of the four feeds, and of further tables with one row per accident.
 
-    The accident-level tables are joined first, on the partitioning that the persons then join.
-    Persons are shuffled twice, by accident and by vehicle; all other rows once.
+    Persons are shuffled twice, by vehicle and by accident; all other rows once. The vehicles come
+    first, so that the many columns of the accident never travel with the persons. They come last
+    only if they have hot ids, whose many matches would crowd accidents that no sample foresaw.
     """
     found = side_by_side(tables.spark, lambda key: tables.hot_keys(*key), _JOIN_KEYS)
     hot = dict(zip(_JOIN_KEYS, found))
@@ -53,5 +54,8 @@ def join_feeds(tables: Tables, *per_accident: DataFrame) -> DataFrame:
     )
     for table in further:
         accidents = accidents.join(table, by_accident)
-    joined = persons.join(accidents, by_accident).join(vehicles, by_vehicle)
+    if hot[VEHICLES, "vehicle_id"]:
+        joined = persons.join(accidents, by_accident).join(vehicles, by_vehicle)
+    else:
+        joined = persons.join(vehicles, by_vehicle).join(accidents, by_accident)
     return joined.drop(*by_accident[1:], *by_vehicle[1:])

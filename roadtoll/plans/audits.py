@@ -1,17 +1,36 @@
 """Data-quality reports: what the offices send, and what the joins make of it."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES, Feed
+from roadtoll.columns import CALENDAR_YEARS
+from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, TEXT, VEHICLES, Feed, Field
 from roadtoll.functions.codes import is_killed
+from roadtoll.functions.measures import total
 from roadtoll.operators.components import connected_components
 from roadtoll.operators.counting import by_factor, count_by, union_all
-from roadtoll.operators.parsing import first_fault
+from roadtoll.operators.parsing import first_fault, good_rows
 from roadtoll.operators.skew import salted_join
 from roadtoll.sources.lines import Source, read_code_labels, read_lines
-from roadtoll.sources.storage import stash
 from roadtoll.sources.tables import read_table, read_tables
+from roadtoll.storage import stash
+
+_YEARS_SO_FAR = f"BETWEEN {CALENDAR_YEARS[0]} AND year(received_at)"
+_IMPLAUSIBLE = {
+    CHARACTERISTICS: {
+        "impossible_hour": "hr NOT BETWEEN 0 AND 23",
+        "impossible_date": (
+            f"0 NOT IN (year, month, day) AND (year NOT {_YEARS_SO_FAR}"
+            " OR try_make_timestamp_ntz(year, month, day, 0, 0, 0) IS NULL)"
+        ),
+    },
+    PERSONS: {"impossible_birth_year": f"year_born != 0 AND year_born NOT {_YEARS_SO_FAR}"},
+}
+
+_VEHICLES_WITH_SENT_ID = replace(VEHICLES, fields=(*VEHICLES.fields, Field("sent_id", 1, TEXT)))
 
 
 def severity_recode_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,6 +65,27 @@ def unlisted_code_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def implausible_value_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Dates, hours and birth years that can be read but can't be true, by sending office.
+
+    The code list doesn't cover these fields, and the reports take them as they are: a time sent as
+    '830' counts as hour 83. Returns the good lines (``n``) with each ``problem`` and their
+    percentage of the office's good lines in that feed. Unknown values (0) are no problem.
+    """
+
+    def problems(feed: Feed, conditions: Mapping[str, str]) -> DataFrame:
+        rows = good_rows(read_lines(spark, source, feed), feed, ["office", "received_at"])
+        counts = ", ".join(f"'{name}', count_if({test})" for name, test in conditions.items())
+        return (
+            rows.groupBy("office")
+            .agg(F.expr(f"map({counts}) AS counts"), F.count("*").alias("n_lines"))
+            .selectExpr("office", "explode(counts) AS (problem, n)", "n_lines")
+        )
+
+    found = union_all(problems(feed, conditions) for feed, conditions in _IMPLAUSIBLE.items())
+    return found.where("n > 0").selectExpr("office", "problem", "n", "n * 100D / n_lines AS pct")
+
+
 def office_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """For each feed and office, the bad lines and the good lines that repeat an earlier text.
 
@@ -126,6 +166,23 @@ def vehicle_id_fanout(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def merged_vehicle_ids(spark: SparkSession, source: Source) -> DataFrame:
+    """Vehicle ids that were sent as different texts and became one by cleaning.
+
+    '-1' turns into '0' even inside an id, so the wide table takes 'K7-15' and 'K705' for the same
+    vehicle. Returns one row per text as sent, with its vehicle rows and their accidents.
+    """
+    lines = read_lines(spark, source, VEHICLES)
+    spellings = (
+        good_rows(lines, _VEHICLES_WITH_SENT_ID)
+        .where("contains(vehicle_id, '0')")
+        .groupBy("vehicle_id", "sent_id")
+        .agg(F.count("*").alias("vehicle_rows"), F.count_distinct("num_acc_d").alias("accidents"))
+    )
+    several = total(F.lit(1), ["vehicle_id"]) > 1
+    return spellings.withColumn("merged", several).where("merged").drop("merged")
+
+
 def linked_accident_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group accidents that share vehicle ids, directly or through a chain of any length.
 

@@ -11,11 +11,12 @@ from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.accidents import RECENCY, latest, roll_up
 from roadtoll.operators.parsing import good_rows
 from roadtoll.operators.skew import salted_join
+from roadtoll.operators.tables import Tables
 from roadtoll.operators.wide import details
 from roadtoll.plans.ingest import ingest_all
 from roadtoll.sources.lines import Source, read_lines
-from roadtoll.sources.storage import new_folder, publish
-from roadtoll.sources.tables import Tables, read_table, read_tables
+from roadtoll.sources.tables import read_table, read_tables
+from roadtoll.storage import new_folder, publish
 
 log = logging.getLogger(__name__)
 

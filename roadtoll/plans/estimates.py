@@ -12,8 +12,8 @@ from roadtoll.operators.tally import count_details
 from roadtoll.operators.wide import details
 from roadtoll.settings import unless_set
 from roadtoll.sources.lines import Source
-from roadtoll.sources.storage import stash
 from roadtoll.sources.tables import read_table, read_tables
+from roadtoll.storage import stash
 
 # 2^14 buckets give a HyperLogLog sketch a standard error of 0.8 percent.
 SKETCH_LOG_BUCKETS = 14

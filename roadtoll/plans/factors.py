@@ -16,8 +16,8 @@ from roadtoll.model.logistic import fit_logistic
 from roadtoll.model.rows import count_model_rows, read_model_rows
 from roadtoll.operators.counting import by_factor, count_by
 from roadtoll.sources.lines import Source
-from roadtoll.sources.storage import stash
 from roadtoll.sources.tables import read_table, read_tables
+from roadtoll.storage import stash
 
 ODDS_FACTORS = (
     "victim",

@@ -22,8 +22,8 @@ from roadtoll.operators.counting import count_by
 from roadtoll.operators.tally import count_details
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source
-from roadtoll.sources.storage import new_folder, publish, stash
 from roadtoll.sources.tables import read_tables
+from roadtoll.storage import new_folder, publish, stash
 
 log = logging.getLogger(__name__)
 

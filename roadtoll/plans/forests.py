@@ -23,8 +23,8 @@ from roadtoll.model.study_forest import StudyForest
 from roadtoll.operators.counting import count_by
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source
-from roadtoll.sources.storage import exists, new_folder, publish, small_table, stash
 from roadtoll.sources.tables import read_tables
+from roadtoll.storage import exists, new_folder, publish, small_table, stash
 
 log = logging.getLogger(__name__)
 

@@ -17,12 +17,12 @@ from roadtoll.operators.accidents import RECENCY, RECENCY_SCHEMA, ROLLUP_SCHEMA,
 from roadtoll.operators.counting import union_all
 from roadtoll.operators.parsing import good_rows
 from roadtoll.operators.skew import salted_join
+from roadtoll.operators.tables import Tables
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source, read_lines
 from roadtoll.sources.loads import AppendTable, KeyedTable
 from roadtoll.sources.periods import Period, end_of_input, first_load_after, open_periods
-from roadtoll.sources.storage import new_folder, stash
-from roadtoll.sources.tables import Tables
+from roadtoll.storage import new_folder, stash
 
 # By default, lines received before this moment form the stored table and the rest the new load.
 CUTOFF = datetime(2021, 7, 1)

@@ -17,9 +17,9 @@ from roadtoll.functions.cleaning import split_outside_quotes, without_quotes
 from roadtoll.operators import parsing
 from roadtoll.operators.counting import union_all
 from roadtoll.operators.skew import salted_join
+from roadtoll.operators.tables import Tables
 from roadtoll.sources.lines import Source, read_lines
-from roadtoll.sources.storage import new_folder, publish
-from roadtoll.sources.tables import Tables
+from roadtoll.storage import new_folder, publish
 
 _ROAD_POSITION = 2
 

@@ -13,7 +13,7 @@ from roadtoll.plans.forests import publish_forest_scores
 from roadtoll.plans.frequencies import FREQUENCY_REPORTS
 from roadtoll.plans.ingest import ingest_all
 from roadtoll.sources.lines import Source
-from roadtoll.sources.storage import new_folder, publish
+from roadtoll.storage import new_folder, publish
 
 
 def run_severity_study(

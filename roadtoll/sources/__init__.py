@@ -1 +1 @@
-"""Reading the raw feeds, and writing tables so that a stopped job can start again."""
+"""Reading the raw feeds and typed tables, and keeping tables that grow load by load."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.feeds import Feed
 from roadtoll.operators.sizing import spread_if_small
-from roadtoll.sources.storage import exists
+from roadtoll.storage import exists
 
 Source = str | Mapping[str, str]
 

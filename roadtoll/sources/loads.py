@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.operators.skew import salted_join
-from roadtoll.sources.storage import list_folder, write_once
+from roadtoll.storage import list_folder, write_once
 
 _PARTITION = "load="
+_LOAD_NUMBER = "int(substring_index(load, '-', 1))"
 _COMPACTED = "compacted-after-"
 
 
@@ -87,11 +88,12 @@ class KeyedTable(AppendTable):
         folders = _from_last_compaction(folders)
         if len(folders) <= 1:
             return self._scan(folders)
-        rewritten = self._scan(folders[1:]).groupBy(self.key).agg(F.max("load").alias("last_load"))
+        last_load = F.expr(f"max({_LOAD_NUMBER}) AS last_load")
+        rewritten = self._scan(folders[1:]).groupBy(self.key).agg(last_load)
         older, newest = self._scan(folders[:-1]), self._scan(folders[-1:])
         return (
             salted_join(older, rewritten, [self.key], "left")
-            .where("last_load IS NULL OR load = last_load")
+            .where(f"last_load IS NULL OR last_load = {_LOAD_NUMBER}")
             .selectExpr(*newest.columns)
             .union(newest)
         )

@@ -1,72 +1,14 @@
 """The typed tables of a source."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import FEEDS, Feed
-from roadtoll.operators.parsing import good_rows
-from roadtoll.operators.sizing import is_small, some_files
-from roadtoll.operators.skew import HotKeys, find_hot_keys
+from roadtoll.operators.sizing import some_files
+from roadtoll.operators.tables import Tables
 from roadtoll.sources.lines import Source, find_lines, read_lines
-from roadtoll.sources.storage import exists, stash
-
-
-@dataclass(frozen=True)
-class Tables:
-    """Typed rows by feed: ``tables[PERSONS]`` and so on.
-
-    For the tables that are parsed anew whenever they are read, ``lines`` holds the raw lines in
-    which to look for hot keys.
-    """
-
-    typed: Mapping[Feed, DataFrame] = field(default_factory=dict)
-    lines: Mapping[Feed, DataFrame] = field(default_factory=dict)
-
-    def __getitem__(self, feed: Feed) -> DataFrame:
-        return self.typed[feed]
-
-    @property
-    def spark(self) -> SparkSession:
-        """The session that the tables belong to."""
-        return next(iter(self.typed.values())).sparkSession
-
-    def with_table(self, feed: Feed, rows: DataFrame) -> "Tables":
-        """The same tables with other rows for one feed."""
-        lines = {other: raw for other, raw in self.lines.items() if other != feed}
-        return Tables({**self.typed, feed: rows}, lines)
-
-    def with_lines(self, feed: Feed, lines: DataFrame, probe: DataFrame | None = None) -> "Tables":
-        """The same tables with one feed read from raw lines; ``probe`` is a part of those."""
-        searched = lines if probe is None else probe
-        return Tables({**self.typed, feed: good_rows(lines, feed)}, {**self.lines, feed: searched})
-
-    def where(self, conditions: Mapping[Feed, Column | str]) -> "Tables":
-        """The same tables, each filtered by its condition if it has one."""
-        filtered = {feed: self[feed].where(condition) for feed, condition in conditions.items()}
-        return Tables({**self.typed, **filtered}, self.lines)
-
-    def with_columns(self, feed: Feed, **columns: Column) -> "Tables":
-        """The same tables with derived columns added to one feed."""
-        return Tables({**self.typed, feed: self[feed].withColumns(columns)}, self.lines)
-
-    def stored(self, *feeds: Feed) -> "Tables":
-        """The same tables with some feeds parsed now and stored, for reading many times."""
-        stashed = side_by_side(self.spark, lambda feed: stash(self[feed], feed.name), feeds)
-        lines = {feed: raw for feed, raw in self.lines.items() if feed not in feeds}
-        return Tables({**self.typed, **dict(zip(feeds, stashed))}, lines)
-
-    def parsed_once(self, feed: Feed) -> "Tables":
-        """Store a feed that a job reads twice, unless parsing it again is cheaper."""
-        return self.stored(feed) if feed in self.lines and not is_small(self.lines[feed]) else self
-
-    def hot_keys(self, feed: Feed, *keys: str) -> HotKeys:
-        """The values of ``keys`` that hold very many rows of a feed."""
-        if feed in self.lines:
-            return find_hot_keys(self.lines[feed], keys, lambda sample: good_rows(sample, feed))
-        return find_hot_keys(self[feed], keys)
+from roadtoll.storage import exists
 
 
 def read_tables(spark: SparkSession, source: Source, feeds: tuple[Feed, ...] = FEEDS) -> Tables:

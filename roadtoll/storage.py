@@ -5,6 +5,7 @@ whole. That relies on an atomic rename, as Spark's own streaming checkpoints do.
 overwritten, and only folders that this application created itself are deleted.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 
 def _open(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -62,6 +65,7 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     """Let ``write`` fill a new folder and give it the name ``path``, unless that already exists."""
     file_system, target = _open(spark, path)
     if file_system.exists(target):
+        log.info("Keeping %s, which an earlier run completed", path)
         return
     draft_path = f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}"
     _, draft = _open(spark, draft_path)

@@ -9,7 +9,7 @@ from roadtoll.operators import parsing
 from roadtoll.operators.counting import union_all
 from roadtoll.sources.lines import Source, stream_lines
 from roadtoll.sources.loads import AppendTable
-from roadtoll.sources.storage import new_folder
+from roadtoll.storage import new_folder
 from roadtoll.streaming.runner import Pace, checkpoint_of, run_stream
 
 _ORIGIN = ("delivery_id", "received_at")

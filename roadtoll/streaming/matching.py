@@ -13,8 +13,8 @@ from roadtoll.operators.skew import Side, find_hot_keys, salt_sides
 from roadtoll.operators.wide import details, join_feeds
 from roadtoll.sources.lines import Source, stream_lines
 from roadtoll.sources.loads import AppendTable
-from roadtoll.sources.storage import new_folder
 from roadtoll.sources.tables import read_tables
+from roadtoll.storage import new_folder
 from roadtoll.streaming.runner import Pace, checkpoint_of, run_stream
 
 # Two lines are matched if they were received at most this far apart.

@@ -48,7 +48,7 @@ def run_stream(
         .foreachBatch(lambda batch, batch_id: store(f"batch-{batch_id}", batch))
         .trigger(**trigger)
     )
-    with unless_set(stream.sparkSession, {} if output_mode == "append" else _STATE_SETTINGS):
+    with unless_set(stream.sparkSession, _STATE_SETTINGS if output_mode == "update" else {}):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -16,10 +16,11 @@ from roadtoll.operators.accidents import ROLLUP_SCHEMA, roll_up
 from roadtoll.operators.counting import add_up, count_by
 from roadtoll.operators.parsing import good_rows
 from roadtoll.operators.skew import salted_join
+from roadtoll.operators.tables import Tables
 from roadtoll.sources.lines import Source, stream_lines
 from roadtoll.sources.loads import AppendTable, KeyedTable, SnapshotTable
-from roadtoll.sources.storage import cached, new_folder, stash
-from roadtoll.sources.tables import Tables, read_tables
+from roadtoll.sources.tables import read_tables
+from roadtoll.storage import cached, new_folder, stash
 from roadtoll.streaming.runner import Pace, checkpoint_of, maintain, run_stream
 
 # An accident is reported late if its first line arrives more than this many days after it.

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from roadtoll.operators.components import connected_components
-from roadtoll.sources.storage import small_table
+from roadtoll.storage import small_table
 from tests.compare import rows_of
 
 

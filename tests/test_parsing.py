@@ -9,7 +9,7 @@ import pytest
 from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES
 from roadtoll.operators.parsing import bad_lines, good_rows, strict_rows
 from roadtoll.plans.ingest import ingest_places_quoted
-from roadtoll.sources.storage import small_table
+from roadtoll.storage import small_table
 from tests.compare import assert_same_rows, defined, rows_of
 from tests.inputs import text, write_source
 

@@ -3,7 +3,7 @@
 import pytest
 
 from roadtoll.sources.loads import AppendTable, KeyedTable, SnapshotTable
-from roadtoll.sources.storage import new_folder, publish, small_table, stash
+from roadtoll.storage import new_folder, publish, small_table, stash
 from tests.compare import rows_of
 from tests.stops import stop_at_write
 
