@@ -55,4 +55,4 @@ def whole_number(text: str, sql_type: str) -> str:
 
     A cast alone would forgive blanks around the digits.
     """
-    return f"if({text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS {sql_type}), NULL)"
+    return f"try_cast(get(regexp_extract_all({text}, r'{_WHOLE_NUMBER}', 0), 0) AS {sql_type})"

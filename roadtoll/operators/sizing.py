@@ -1,6 +1,9 @@
 """Choices that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadtoll.functions.binding import computed_once
 
 # A table below this size is light work for one task.
 SMALL_TABLE_BYTES = 8 << 20
@@ -15,11 +18,15 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= SMALL_TABLE_BYTES
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small file's rows out to idle cores. Spark itself splits only larger files."""
-    size = _estimated_bytes(rows)
-    tasks = min(size // MIN_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size <= SMALL_TABLE_BYTES else rows
+def spread_if_small(lines: DataFrame) -> DataFrame:
+    """Deal a small line table out to idle cores. Spark itself splits only larger files."""
+    size = _estimated_bytes(lines)
+    tasks = min(size // MIN_TASK_BYTES, lines.sparkSession.sparkContext.defaultParallelism)
+    if tasks < 2 or size > SMALL_TABLE_BYTES:
+        return lines
+    # The lines are to be judged after they have been dealt out, not by the one task that reads.
+    dealt_out = F.expr(computed_once("raw_line"))
+    return lines.repartition(tasks, "delivery_id").withColumn("raw_line", dealt_out)
 
 
 def some_files(scan: DataFrame, about_bytes: int = PROBE_BYTES) -> DataFrame:
