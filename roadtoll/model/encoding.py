@@ -4,16 +4,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roadtoll.columns import CODED_COLUMNS, FEATURES, INJURIES
 from roadtoll.functions.measures import place, running_total, total
 from roadtoll.model.sampling import class_weight
+from roadtoll.model.vectors import store_sparse
 from roadtoll.operators.counting import by_factor, count_by
-from roadtoll.storage import stash
 
 # The one feature that enters the vector as a number.
 COUNT_FEATURE = "ct"
@@ -23,9 +21,6 @@ CODED_FEATURES = tuple(feature for feature in FEATURES if feature != COUNT_FEATU
 MAX_CODES = 100_000
 
 _NO_SLOT = -1
-_SPARSE_VECTOR = (
-    "0Y AS type, int(dimension) AS size, slot_indices AS indices, slot_values AS values"
-)
 
 
 def layout_table(rows: DataFrame) -> DataFrame:
@@ -113,14 +108,9 @@ class Layout:
         )
 
     def store_vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """A stored table of the ``keep`` columns and the MLlib vector ``features``.
-
-        The vector's parts are written in MLlib's Parquet layout and read back as a vector. That
-        keeps the encoding in generated code, several times faster than MLlib's transformers.
-        """
-        parts = self.encode(rows, keep).selectExpr(*keep, f"struct({_SPARSE_VECTOR}) AS features")
-        with_vector = StructType(parts.schema.fields[:-1]).add("features", VectorUDT())
-        return stash(parts, "vectors", read_as=with_vector)
+        """A stored table of the ``keep`` columns and the MLlib vector ``features``."""
+        encoded = self.encode(rows, keep)
+        return store_sparse(encoded, keep, self.dimension, "slot_indices", "slot_values")
 
     def _slot_of(self, feature: str) -> str:
         """SQL for the slot that a row's feature sets."""

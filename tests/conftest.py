@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from roadtoll.feeds import FEEDS
-from roadtoll.operators import sizing, skew
-from roadtoll.settings import unless_set
 from tests.awkward import awkward_lines
 from tests.inputs import write_source
+from tests.scale import treated_as_large
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +18,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -53,10 +53,6 @@ def empty(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small inputs the way of large ones: shuffled joins with salted hot keys."""
-    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", -1)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 8)
-    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with treated_as_large(spark):
         yield

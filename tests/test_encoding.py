@@ -8,6 +8,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
 from roadtoll.columns import FEATURES
 from roadtoll.model.encoding import CODED_FEATURES, COUNT_FEATURE, Layout, learn_classes
+from roadtoll.model.forest import code_points
 from roadtoll.model.metrics import confusion_counts, overall_scores
 from roadtoll.model.rows import store_model_rows
 from roadtoll.model.sampling import copy_killed
@@ -39,6 +40,12 @@ def test_the_compact_vector_lacks_only_slots_that_are_never_set(rows):
     np.testing.assert_array_equal(found, expected[:, expected.any(axis=0)])
 
 
+def test_the_vector_of_plain_codes(rows):
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="codes").transform(rows)
+    for point in code_points(assembled, FEATURES, ["codes"]).collect():
+        assert point.features == point.codes
+
+
 def test_labels(rows):
     indexer = StringIndexer(inputCol="injury", outputCol="label").fit(copy_killed(rows))
     assert list(map(str, learn_classes(rows))) == indexer.labels

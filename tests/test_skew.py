@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from roadtoll.feeds import FEEDS
 from roadtoll.operators import sizing
 from roadtoll.operators.skew import Side, find_hot_keys, salt_sides, salted_join
+from roadtoll.operators.wide import details
 from roadtoll.plans.audits import join_loss_audit
 from roadtoll.plans.frequencies import freq_month
-from tests.compare import rows_of
+from roadtoll.sources.tables import read_tables
+from tests.compare import assert_same_rows, defined, rows_of
 from tests.inputs import text, write_source
 
 
@@ -44,6 +46,21 @@ def test_each_key_is_scattered_by_the_side_that_holds_most_of_it(spark, as_if_la
     assert rows_of(joined, "key", "a", "b") == rows_of(left.join(right, "key"))
 
 
+@pytest.mark.parametrize("crowded", FEEDS, ids=lambda feed: feed.name)
+def test_the_wide_table_with_hot_keys_in_each_feed(spark, as_if_large, tmp_path, crowded):
+    def lines(feed):
+        hot = [text(feed, **{feed.attributes[0]: n % 7}) for n in range(40)]
+        return [*(hot if feed == crowded else hot[:2]), text(feed, **{feed.columns[0]: 2})]
+
+    source = write_source(tmp_path, {feed: lines(feed) for feed in FEEDS})
+    assert_same_rows(details(read_tables(spark, source)), defined("build_details", source))
+
+
+def test_a_small_file_is_dealt_out_without_loss(spark, small, monkeypatch):
+    monkeypatch.setattr(sizing, "MIN_TASK_BYTES", 1)
+    assert_same_rows(details(read_tables(spark, small)), defined("build_details", small))
+
+
 def test_reports_count_copies_without_pairing_them(spark, tmp_path):
     copies = 5_000
     source = write_source(tmp_path, {feed: [text(feed)] * copies for feed in FEEDS})
