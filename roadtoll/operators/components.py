@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     ``edges`` has two bigint columns without nulls; direction, repeats and loops don't matter.
     Every pass is stored in the shared folder, so a lost executor costs at most one pass.
     """
-    edges = edges.toDF("a", "b")
+    edges = stash(edges.toDF("a", "b"), "edges")
     passes = []
     while True:
         merged_into = stash(_choose_leaders(edges, len(passes), chunk_edges), "merged_nodes")

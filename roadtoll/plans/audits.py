@@ -197,12 +197,12 @@ def linked_accident_groups(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("num_acc").alias("smallest"), F.max("num_acc").alias("greatest"))
         .where("smallest < greatest")
     )
-    links = salted_join(uses, shared_ids, ["vehicle_id"]).select("num_acc", "smallest")
-    groups = connected_components(links).withColumnRenamed("node", "num_acc")
+    links = salted_join(uses, shared_ids, ["vehicle_id"]).where("num_acc != smallest")
+    groups = connected_components(links.select("num_acc", "smallest"))
     return (
         uses.select("num_acc")
         .distinct()
-        .join(groups, "num_acc", "left")
+        .join(groups.withColumnRenamed("node", "num_acc"), "num_acc", "left")
         .selectExpr(
             "num_acc",
             "coalesce(component, num_acc) AS group_id",

@@ -26,6 +26,10 @@ from roadtoll.streaming.runner import Pace, checkpoint_of, maintain, run_stream
 # An accident is reported late if its first line arrives more than this many days after it.
 LATE_AFTER_DAYS = 30
 
+_INTO_NEW_AND_OUT_OF_OLD_CELL = (
+    "stack(2, max_severity, matches * n, old_severity, -old_matches * n) AS (max_severity, n)"
+)
+
 
 def stream_rollup_accident(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = Pace()
@@ -86,7 +90,9 @@ def stream_daily_accidents(
             known = marks.read(before=name).where(F.col("accident_date").between(first, last))
             new = marks.write(name, arrived.join(known, arrived.columns, "anti"))
         changes = new.selectExpr(
-            "accident_date", "if(mark = 'seen', 1, 0)", "if(mark = 'seen', 1, -1)"
+            "accident_date",
+            "if(mark = 'seen', 1, 0) AS accidents",
+            "if(mark = 'seen', 1, -1) AS late_accidents",
         )
         sums = (F.sum(count).alias(count) for count in ("accidents", "late_accidents"))
         totals = daily.read(before=name).union(changes).groupBy("accident_date").agg(*sums)
@@ -118,29 +124,9 @@ def stream_light_severity(
     vehicles, lights = _partner_counts(spark, source)
 
     def store(name: str, lines: DataFrame) -> None:
-        known = accidents.read(before=name).selectExpr(
-            "num_acc", "matches AS old_matches", "max_severity AS old_severity"
-        )
-        merged = (
-            _vehicle_matches(Tables().with_lines(PERSONS, lines), vehicles)
-            .join(known, "num_acc", "left")
-            .selectExpr(
-                "num_acc",
-                "matches + coalesce(old_matches, 0) AS matches",
-                "greatest(max_severity, old_severity) AS max_severity",
-                "old_matches",
-                "old_severity",
-            )
-        )
-        moves = (
-            accidents.write(name, merged)
-            .join(lights, "num_acc")
-            .selectExpr(
-                "light",
-                "stack(2, max_severity, matches * n, old_severity, -old_matches * n)"
-                " AS (max_severity, n)",
-            )
-        )
+        arrived = _vehicle_matches(Tables().with_lines(PERSONS, lines), vehicles)
+        changed = accidents.write(name, _beside_old_values(arrived, accidents.read(before=name)))
+        moves = changed.join(lights, "num_acc").selectExpr("light", _INTO_NEW_AND_OUT_OF_OLD_CELL)
         totals = add_up(moves.union(cells.read(before=name)), ["light", "max_severity"], "ct")
         cells.write(name, totals.where("ct > 0"))
 
@@ -189,3 +175,15 @@ def _vehicle_matches(arrived: Tables, vehicles: DataFrame) -> DataFrame:
             F.max("severity").alias("max_severity"),
         )
     )
+
+
+def _beside_old_values(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new totals of the arrived accidents, with their stored ones; null for a new accident."""
+    old = stored.selectExpr("num_acc", "matches AS old_matches", "max_severity AS old_severity")
+    return arrived.join(old, "num_acc", "left").selectExpr(
+        "num_acc",
+        "matches + coalesce(old_matches, 0) AS matches",
+        "greatest(max_severity, old_severity) AS max_severity",
+        "old_matches",
+        "old_severity",
+    )

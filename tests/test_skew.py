@@ -23,6 +23,16 @@ def test_a_third_of_the_rows_on_one_key_is_spread_evenly(spark):
     assert sizes.agg(F.max("count") / F.avg("count")).first()[0] < 1.5
 
 
+def test_salts_do_not_depend_on_row_order(spark, as_if_large):
+    def salts(value):
+        rows = spark.range(100, numPartitions=1).selectExpr("1 AS key", f"{value} AS value")
+        _, (salted,) = salt_sides(["key"], Side(rows, find_hot_keys(rows, ["key"])))
+        return dict(rows_of(salted, "value", "salt_key"))
+
+    forwards = salts("id")
+    assert forwards == salts("99 - id") and len(set(forwards.values())) > 8
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(spark, as_if_large, how):
     left = spark.range(300).selectExpr("if(id % 3 = 0, 1, id % 50) AS key", "id % 9 AS a")

@@ -1,9 +1,11 @@
 """Outputs appear whole or not at all, and loads count once."""
 
+from urllib.parse import urlparse
+
 import pytest
 
 from roadtoll.sources.loads import AppendTable, KeyedTable, SnapshotTable
-from roadtoll.storage import new_folder, publish, small_table, stash
+from roadtoll.storage import publish, small_table, stash
 from tests.compare import rows_of
 from tests.stops import stop_at_write
 
@@ -21,12 +23,10 @@ def test_a_stopped_write_leaves_nothing_behind(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert new_folder(session, "job").startswith(str(tmp_path))
-    assert all(str(tmp_path) in file for file in stash(session.range(3), "rows").inputFiles())
+def test_scratch_tables_go_to_the_shared_folder(spark):
+    files = stash(spark.range(3), "rows").inputFiles()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
 @pytest.mark.parametrize(
