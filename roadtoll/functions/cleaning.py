@@ -50,9 +50,11 @@ def hour_of_time(text: str) -> str:
     return f"replace(substring({text}, 1, 2), '.', '')"
 
 
-def whole_number(text: str, sql_type: str) -> str:
-    """The number in ``text``, or null unless it is a sign and ASCII digits that fit the type.
+def whole_number(name: str, sql_type: str) -> str:
+    """The number in the named text, or null unless it is a sign and ASCII digits that fit the type.
 
-    A cast alone would forgive blanks around the digits.
+    A cast alone would forgive blanks around the digits. Most codes are one byte long and have no
+    room for a blank, which spares them the regular expression.
     """
-    return f"try_cast(get(regexp_extract_all({text}, r'{_WHOLE_NUMBER}', 0), 0) AS {sql_type})"
+    no_blanks = f"octet_length({name}) = 1 OR {name} RLIKE r'{_WHOLE_NUMBER}'"
+    return f"if({no_blanks}, try_cast({name} AS {sql_type}), NULL)"

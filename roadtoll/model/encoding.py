@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.columns import CODED_COLUMNS, FEATURES, INJURIES
+from roadtoll.functions.binding import columns_computed_once
 from roadtoll.functions.measures import place, running_total, total
 from roadtoll.model.sampling import class_weight
 from roadtoll.model.vectors import store_sparse
@@ -100,7 +101,7 @@ class Layout:
         columns = ", ".join([*keep, COUNT_FEATURE, f"{indices} AS slot_indices"])
         ones = "array_repeat(1D, size(slot_indices) - 1)"
         count_at = f"int(array_position(slot_indices, {self._slot_of(COUNT_FEATURE)}))"
-        return rows.selectExpr(f"inline(array(struct({columns})))").selectExpr(
+        return rows.selectExpr(columns_computed_once(columns)).selectExpr(
             *keep,
             f"{self.dimension}L AS dimension",
             "slot_indices",

@@ -1,8 +1,7 @@
 """From raw lines to typed rows, and to the reasons why a line gives none.
 
 A line is *good* if all its fields can be read, whichever of them a job uses, so all jobs agree on
-which lines count. Judging a line is kept apart from reading it: one regular expression clears the
-lines of the usual form, and the optimizer is then free to drop the fields that nobody asks for.
+which lines count.
 """
 
 from collections.abc import Sequence
@@ -11,29 +10,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from roadtoll.feeds import TEXT, Feed, Field
-from roadtoll.functions.binding import computed_once, let
+from roadtoll.functions.binding import columns_computed_once, computed_once, let
 from roadtoll.functions.cleaning import split_at_every_comma, whole_number, without_quotes
+from roadtoll.operators.sizing import is_large
 
 _FIELDS = split_at_every_comma("raw_line")
 
 
-def first_fault(feed: Feed, line: str = "raw_line") -> str:
-    """SQL for the first position of a line that can't be read; null for a good line."""
-    by_position = sorted(feed.fields, key=lambda field: field.position)
-    faults = " ".join(f"WHEN {_checked_value(f)} IS NULL THEN {f.position}" for f in by_position)
-    field_by_field = let("fields", split_at_every_comma(line), f"CASE {faults} END")
-    return f"if({line} RLIKE r'{_usual_line(feed)}', NULL, {field_by_field})"
-
-
-def line_values(feed: Feed, line: str) -> str:
-    """SQL for a struct of a good line's typed values."""
-    values = ", ".join(map(_named_value, feed.fields))
-    return let("fields", split_at_every_comma(line), f"struct({values})")
-
-
 def good_rows(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    """The typed rows of the good lines, with the ``keep`` columns; other lines give no row."""
-    return _typed(lines.where(f"{first_fault(feed)} IS NULL"), feed, keep)
+    """The typed rows of the good lines, with the ``keep`` columns; other lines give no row.
+
+    Checking each field while converting it is up to a third faster than judging the line first.
+    But the JVM takes a second to compile that much code, which only a large table repays.
+    """
+    if is_large(lines):
+        return _convert_and_check(lines, feed, keep)
+    return _convert(lines.where(f"{first_fault(feed)} IS NULL"), feed, keep)
 
 
 def bad_lines(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,23 +49,53 @@ def strict_rows(lines: DataFrame, feed: Feed) -> DataFrame:
         f"format_string('Bad line in {feed.line_table}, delivery %d (%s at position %d): %s',"
         f" delivery_id, {_reason(feed)}, {fault}, raw_line)"
     )
-    return _typed(lines.where(f"assert_true({fault} IS NULL, {message}) IS NULL"), feed)
+    return _convert(lines.where(f"assert_true({fault} IS NULL, {message}) IS NULL"), feed)
+
+
+def first_fault(feed: Feed, line: str = "raw_line") -> str:
+    """SQL for the first position of a line that can't be read; null for a good line.
+
+    One regular expression clears the lines of the usual form. Only the few others are split.
+    """
+
+    def fault(field: Field) -> str:
+        value = let("text", _cleaned_text(field), _checked_value(field, "text"))
+        return f"WHEN {value} IS NULL THEN {field.position}"
+
+    faults = " ".join(map(fault, sorted(feed.fields, key=lambda field: field.position)))
+    field_by_field = let("fields", split_at_every_comma(line), f"CASE {faults} END")
+    return f"if({line} RLIKE r'{_usual_line(feed)}', NULL, {field_by_field})"
+
+
+def line_values(feed: Feed, line: str) -> str:
+    """SQL for a struct of a good line's typed values."""
+    values = ", ".join(map(_named_value, feed.fields))
+    return let("fields", split_at_every_comma(line), f"struct({values})")
 
 
-def _typed(good_lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+def _convert(good_lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     split = good_lines.selectExpr(f"{computed_once(_FIELDS)} AS fields", *keep)
     return split.selectExpr(*map(_named_value, feed.fields), *keep)
 
 
+def _convert_and_check(lines: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
+    values = ", ".join(f"{_checked_value(f, f.name)} AS {f.name}" for f in feed.fields)
+    return (
+        lines.selectExpr(f"{_FIELDS} AS fields", *keep)
+        .selectExpr(*(f"{_cleaned_text(f)} AS {f.name}" for f in feed.fields), *keep)
+        .selectExpr(columns_computed_once(values), *keep)
+        .dropna(subset=feed.columns)
+    )
+
+
 def _named_value(field: Field) -> str:
     """A good line's value. The default never applies; it spares joins their checks for null."""
     value = f"try_cast({_cleaned_text(field)} AS {field.sql_type})"
     return f"coalesce({value}, CAST(0 AS {field.sql_type})) AS {field.name}"
 
 
-def _checked_value(field: Field) -> str:
-    """Any line's value: null if the field is missing or unreadable."""
-    text = _cleaned_text(field)
+def _checked_value(field: Field, text: str) -> str:
+    """The value of a field's cleaned text: null if it is missing or unreadable."""
     return text if field.sql_type == "string" else whole_number(text, field.sql_type)
 
 

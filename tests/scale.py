@@ -12,10 +12,11 @@ from roadtoll.settings import unless_set
 
 @contextmanager
 def treated_as_large(spark: SparkSession) -> Iterator[None]:
-    """Within the block all joins are shuffled, and a key with a few rows is salted as hot."""
+    """Within the block every table is large, joins are shuffled, and a few rows make a key hot."""
     no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     with pytest.MonkeyPatch.context() as patch, unless_set(spark, no_broadcast):
         patch.setattr(sizing, "SMALL_TABLE_BYTES", -1)
+        patch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
         patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
         patch.setattr(skew, "MIN_SAMPLED_ROWS", 8)
         yield
