@@ -10,11 +10,6 @@ def computed_once(value: str) -> str:
     return f"explode(array({value}))"
 
 
-def columns_computed_once(columns: str) -> str:
-    """Like ``computed_once``, for a comma-separated list of named values."""
-    return f"inline(array(struct({columns})))"
-
-
 def let(name: str, value: str, body: str) -> str:
     """``body``, in which ``name`` stands for ``value``. It is interpreted: use it for rare rows."""
     return f"transform(array({value}), {name} -> {body})[0]"

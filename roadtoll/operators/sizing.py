@@ -7,8 +7,6 @@ from roadtoll.functions.binding import computed_once
 
 # A table below this size is light work for one task.
 SMALL_TABLE_BYTES = 8 << 20
-# From this size on, a job's time goes into the rows and hardly any into starting up.
-LARGE_TABLE_BYTES = 128 << 20
 # Parsing less than this much of a compressed file isn't worth a task of its own.
 MIN_TASK_BYTES = 384 << 10
 # This much of a table, some thousand files, shows which keys hold a notable share of it.
@@ -20,11 +18,6 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= SMALL_TABLE_BYTES
 
 
-def is_large(rows: DataFrame) -> bool:
-    """Whether a table is known to be so large that only the cost per row matters."""
-    return not rows.isStreaming and _estimated_bytes(rows) >= LARGE_TABLE_BYTES
-
-
 def spread_if_small(lines: DataFrame) -> DataFrame:
     """Deal a small line table out to idle cores. Spark itself splits only larger files."""
     size = _estimated_bytes(lines)

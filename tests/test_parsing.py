@@ -30,13 +30,6 @@ READINGS = {
 }
 
 
-@pytest.fixture(autouse=True, params=["small", "large"])
-def table_size(request):
-    """Small and large tables are parsed in different ways, so every test runs with both."""
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
-
-
 def lines_of(spark, texts):
     return small_table(spark, list(enumerate(texts)), "delivery_id bigint, raw_line string")
 
