@@ -21,7 +21,7 @@ from roadtoll.operators.tables import Tables
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source, read_lines
 from roadtoll.sources.loads import AppendTable, KeyedTable
-from roadtoll.sources.periods import Period, end_of_input, first_load_after, open_periods
+from roadtoll.sources.periods import Period, first_load_from, last_arrival, open_periods
 from roadtoll.storage import new_folder, stash
 
 # By default, lines received before this moment form the stored table and the rest the new load.
@@ -41,7 +41,7 @@ def upsert_characteristics(
     output_dir = output_dir or new_folder(spark, "upsert_characteristics")
     table = current_characteristics(spark, output_dir)
     lines = read_lines(spark, source, CHARACTERISTICS)
-    for period in open_periods(table, end_of_input([lines]), cutoffs):
+    for period in open_periods(table, last_arrival([lines]), cutoffs):
         upsert_lines(table, period.name, lines.where(period.within()))
     return table.read().selectExpr(*CHARACTERISTICS.columns, "delivery_id")
 
@@ -78,9 +78,9 @@ def merge_accident_rollup(
     output_dir = output_dir or new_folder(spark, "merge_accident_rollup")
     table = KeyedTable(spark, f"{output_dir}/merged_rollup", ROLLUP_SCHEMA, "num_acc")
     lines = read_lines(spark, source, PERSONS)
-    for period in open_periods(table, end_of_input([lines]), [cutoff]):
+    for period in open_periods(table, last_arrival([lines]), [cutoff]):
         merge_lines(table, period.name, lines.where(period.within()))
-    old = table.read(before=first_load_after(table, cutoff))
+    old = table.read(before=first_load_from(table, cutoff))
     action = (
         F.when(F.isnull("old_ct"), "inserted")
         .when(F.col("ct") > F.col("old_ct"), "updated")
@@ -118,21 +118,21 @@ def refresh_details(
     """
     output_dir = output_dir or new_folder(spark, "refresh_details")
     lines = {feed: read_lines(spark, source, feed) for feed in FEEDS}
-    end = end_of_input(lines.values())
+    last = last_arrival(lines.values())
 
     def land(feed: Feed) -> DataFrame:
         schema = f"{feed.schema}, received_at timestamp_ntz"
         typed = AppendTable(spark, f"{output_dir}/received_{feed.name}", schema)
-        for period in open_periods(typed, end):
+        for period in open_periods(typed, last):
             arrived = lines[feed].where(period.within())
             typed.write(period.name, good_rows(arrived, feed, ["received_at"]))
         return typed.read()
 
     received = Tables(dict(zip(FEEDS, side_by_side(spark, land, FEEDS))))
     table = refreshed_details(spark, output_dir)
-    for period in open_periods(table, end, [cutoff]):
+    for period in open_periods(table, last, [cutoff]):
         table.write(period.name, details(_touched_accidents(received, period)))
-    return _monthly_changes(table.read(before=first_load_after(table, cutoff)), table.read())
+    return _monthly_changes(table.read(before=first_load_from(table, cutoff)), table.read())
 
 
 def refreshed_details(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -147,7 +147,7 @@ def _touched_accidents(received: Tables, period: Period) -> Tables:
     """
     known = received.where({feed: period.by_its_end() for feed in FEEDS})
     known = Tables({feed: known[feed].drop("received_at") for feed in FEEDS})
-    if period.start is None:
+    if period.after is None:
         return known
     new = received.where({feed: period.within() for feed in FEEDS})
     by_vehicle = salted_join(

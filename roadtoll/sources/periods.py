@@ -1,9 +1,11 @@
 """Cutting lines into loads by the time they were received.
 
-A load is named after the end of its period, so a table's load names tell how far it has got, and
-the next run starts there.
+A load is named after the last moment of its period, so a table's load names tell how far it has
+got, and the next run starts after that. This relies on ``received_at`` being the time of arrival:
+a line that is added with an earlier time than one already loaded isn't picked up.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -14,60 +16,64 @@ from pyspark.sql import functions as F
 from roadtoll.operators.counting import union_all
 from roadtoll.sources.loads import AppendTable
 
-_PREFIX = "until-"
-_NAME_FORMAT = f"{_PREFIX}%Y%m%dT%H%M%S.%f"
+log = logging.getLogger(__name__)
+
+_PREFIX = "through-"
 
 
 @dataclass(frozen=True)
 class Period:
-    """The lines received from ``start`` (None: from the beginning) until just before ``end``."""
+    """The lines received later than ``after`` (None: from the beginning) and up to ``last``."""
 
-    start: datetime | None
-    end: datetime
+    after: datetime | None
+    last: datetime
 
     @property
     def name(self) -> str:
         """The name of this period's load."""
-        return self.end.strftime(_NAME_FORMAT)
+        return _PREFIX + self.last.isoformat(timespec="microseconds").replace(":", "_")
 
     def by_its_end(self) -> Column:
         """Condition on a line: it was received in this period or earlier."""
-        return _received_before(self.end)
+        return _received_by(self.last)
 
     def within(self) -> Column:
         """Condition on a line: it was received in this period."""
-        if self.start is None:
+        if self.after is None:
             return self.by_its_end()
-        return self.by_its_end() & ~_received_before(self.start)
+        return self.by_its_end() & ~_received_by(self.after)
 
 
-def end_of_input(feeds: Iterable[DataFrame]) -> datetime | None:
-    """The moment just after the last line was received; None if there is no line."""
+def last_arrival(feeds: Iterable[DataFrame]) -> datetime | None:
+    """When the last line was received; None if there is no line."""
     times = union_all(lines.select("received_at") for lines in feeds)
     last = times.agg(F.max("received_at")).first()[0]
-    return last and last + timedelta(microseconds=1)
+    if last and last > datetime.now() + timedelta(days=1):
+        log.warning("A line is dated %s. Later runs won't load lines received before then.", last)
+    return last
 
 
 def open_periods(
-    table: AppendTable, end: datetime | None, cutoffs: Sequence[datetime] = ()
+    table: AppendTable, last: datetime | None, cutoffs: Sequence[datetime] = ()
 ) -> list[Period]:
-    """The time up to ``end`` that ``table`` hasn't loaded yet, divided at the ``cutoffs``."""
-    if end is None:
+    """The time up to ``last`` that ``table`` hasn't loaded yet; each cutoff starts a new period."""
+    if last is None:
         return []
-    done = max(_loaded_ends(table), default=None)
-    ends = sorted(e for e in {*cutoffs, end} if e <= end and (done is None or e > done))
-    return [Period(start, end) for start, end in zip([done, *ends], ends)]
+    done = max(_loaded_through(table), default=None)
+    candidates = {last, *(cutoff - timedelta.resolution for cutoff in cutoffs)}
+    ends = sorted(end for end in candidates if end <= last and (done is None or end > done))
+    return [Period(after, end) for after, end in zip([done, *ends], ends)]
 
 
-def first_load_after(table: AppendTable, cutoff: datetime) -> str | None:
-    """The name of the first load that reaches beyond ``cutoff``, if there is one."""
-    return next((Period(None, end).name for end in _loaded_ends(table) if end > cutoff), None)
+def first_load_from(table: AppendTable, cutoff: datetime) -> str | None:
+    """The name of the first load that reaches ``cutoff``, if there is one."""
+    return next((Period(None, end).name for end in _loaded_through(table) if end >= cutoff), None)
 
 
-def _loaded_ends(table: AppendTable) -> list[datetime]:
-    names = [name for name in table.loads() if name.startswith(_PREFIX)]
-    return [datetime.strptime(name, _NAME_FORMAT) for name in names]
+def _loaded_through(table: AppendTable) -> list[datetime]:
+    moments = [name.removeprefix(_PREFIX) for name in table.loads() if name.startswith(_PREFIX)]
+    return [datetime.fromisoformat(moment.replace("_", ":")) for moment in moments]
 
 
-def _received_before(moment: datetime) -> Column:
-    return F.expr(f"received_at < TIMESTAMP_NTZ '{moment.isoformat()}'")
+def _received_by(moment: datetime) -> Column:
+    return F.expr(f"received_at <= TIMESTAMP_NTZ '{moment.isoformat()}'")

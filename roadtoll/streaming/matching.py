@@ -1,7 +1,5 @@
 """Enriching persons as they arrive: with their accident's conditions, or with a prediction."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ _OF_ACCIDENT = ("year", "month", "day", "hr", "light", "atmospheric_condition")
 _PAIR_SCHEMA = "num_acc bigint, vehicle_id string, " + ", ".join(
     f"{column} int" for column in (*_OF_PERSON[1:], *_OF_ACCIDENT)
 )
-_ARRIVAL_SCHEMA = f"{_PAIR_SCHEMA}, feed string, received_at timestamp_ntz, received_date date"
+_ARRIVAL_SCHEMA = f"{_PAIR_SCHEMA}, feed string, received_at timestamp_ntz, received_day int"
 
 
 def stream_person_conditions(
@@ -52,16 +50,15 @@ def stream_person_conditions(
             *columns,
             f"'{feed.name}' AS feed",
             "received_at",
-            "date(received_at) AS received_date",
+            "unix_date(date(received_at)) AS received_day",
         )
 
     def store(name: str, batch: DataFrame) -> None:
         new = arrivals.write(name, batch)
-        first, last = new.agg(F.min("received_date"), F.max("received_date")).first()
+        first, last = new.agg(F.min("received_day"), F.max("received_day")).first()
         if first is None:
             return
-        reach = timedelta(days=MATCH_DAYS)
-        near = F.col("received_date").between(first - reach, last + reach)
+        near = F.col("received_day").between(first - MATCH_DAYS, last + MATCH_DAYS)
         earlier = arrivals.read(before=name).where(near)
         pairs.write(name, _match(new, new.union(earlier)).union(_match(earlier, new)))
 

@@ -1,10 +1,10 @@
 """Stored tables end up the same however their lines were loaded, stopped and repeated."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
-from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES
+from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES
 from roadtoll.jobs import JOBS
 from roadtoll.plans import incremental
 from roadtoll.sources.lines import read_lines
@@ -37,6 +37,23 @@ def test_stop_then_more_lines_then_a_needless_run(spark, tmp_path, job, table):
     assert_same_rows(JOBS[job](spark, source, output), defined(job, source))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "upsert_characteristics",
+        "merge_accident_rollup",
+        "refresh_details",
+        "stream_person_conditions",
+    ],
+)
+def test_lines_received_at_the_cutoff_and_at_the_ends_of_time(spark, tmp_path, job):
+    cutoff = incremental.CUTOFF
+    moments = [datetime.min, cutoff - timedelta.resolution, cutoff, datetime.max]
+    lines = {feed: [Line(text(feed), at, n) for n, at in enumerate(moments)] for feed in FEEDS}
+    source = write_source(tmp_path, lines)
+    assert_same_rows(JOBS[job](spark, source), defined(job, source))
+
+
 def test_upserts_may_overlap_and_come_in_any_order(spark, awkward, tmp_path):
     table = incremental.current_characteristics(spark, str(tmp_path))
     lines = read_lines(spark, awkward, CHARACTERISTICS)
