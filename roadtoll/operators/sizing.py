@@ -29,6 +29,17 @@ def spread_if_small(lines: DataFrame) -> DataFrame:
     return lines.repartition(tasks, "delivery_id").withColumn("raw_line", dealt_out)
 
 
+def narrowed_to(table: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """At least those rows of a stored table whose ``key`` is among newly arrived rows.
+
+    If the arrived rows are few, Spark broadcasts their keys, and the table is only scanned before
+    the join that follows. Otherwise it comes back whole, for that join to shuffle.
+    """
+    if is_small(table) or not is_small(arrived):
+        return table
+    return table.join(arrived.select(key), key, "semi").select(*table.columns)
+
+
 def some_files(scan: DataFrame, about_bytes: int = PROBE_BYTES) -> DataFrame:
     """The rows of a random choice of a very large table's files, or all rows of a lesser one.
 

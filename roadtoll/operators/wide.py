@@ -6,16 +6,12 @@ from roadtoll.columns import DETAIL_COLUMNS, ID_COLUMNS
 from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.accidents import roll_up
+from roadtoll.operators.sizing import narrowed_to
 from roadtoll.operators.skew import Side, salt_sides
 from roadtoll.operators.tables import Tables
 
-_JOIN_KEYS = (
-    (PERSONS, "num_acc"),
-    (CHARACTERISTICS, "num_acc"),
-    (PLACES, "num_acc"),
-    (PERSONS, "vehicle_id"),
-    (VEHICLES, "vehicle_id"),
-)
+_PARTNER_KEYS = ((CHARACTERISTICS, "num_acc"), (PLACES, "num_acc"), (VEHICLES, "vehicle_id"))
+_JOIN_KEYS = ((PERSONS, "num_acc"), (PERSONS, "vehicle_id"), *_PARTNER_KEYS)
 
 
 def details(tables: Tables) -> DataFrame:
@@ -59,3 +55,10 @@ def join_feeds(tables: Tables, *per_accident: DataFrame) -> DataFrame:
     else:
         joined = persons.join(vehicles, by_vehicle).join(accidents, by_accident)
     return joined.drop(*by_accident[1:], *by_vehicle[1:])
+
+
+def with_partners_narrowed(tables: Tables) -> Tables:
+    """Tables that join to the same rows, without shuffling all partners for a few persons."""
+    for feed, key in _PARTNER_KEYS:
+        tables = tables.with_table(feed, narrowed_to(tables[feed], tables[PERSONS], key))
+    return tables

@@ -8,7 +8,7 @@ from roadtoll.model.forest import LEAK_FREE_FEATURES, predict, saved_forest
 from roadtoll.model.rows import select_model_rows
 from roadtoll.operators.parsing import good_rows
 from roadtoll.operators.skew import Side, find_hot_keys, salt_sides
-from roadtoll.operators.wide import details, join_feeds
+from roadtoll.operators.wide import details, join_feeds, with_partners_narrowed
 from roadtoll.sources.lines import Source, stream_lines
 from roadtoll.sources.loads import AppendTable
 from roadtoll.sources.tables import read_tables
@@ -109,7 +109,8 @@ def stream_score_persons(
     model = saved_forest(spark, path, ARRIVAL_FEATURES, lambda: select_model_rows(details(tables)))
 
     def store(name: str, lines: DataFrame) -> None:
-        scored = predict(model, join_feeds(tables.with_lines(PERSONS, lines)), keep)
+        arrived = tables.with_lines(PERSONS, lines)
+        scored = predict(model, join_feeds(with_partners_narrowed(arrived)), keep)
         predictions.write(name, scored.select(*keep, "predicted_injury"))
 
     arriving = stream_lines(spark, source, PERSONS, pace.batch_bytes)

@@ -15,6 +15,7 @@ from roadtoll.functions.measures import percent
 from roadtoll.operators.accidents import ROLLUP_SCHEMA, roll_up
 from roadtoll.operators.counting import add_up, count_by
 from roadtoll.operators.parsing import good_rows
+from roadtoll.operators.sizing import narrowed_to
 from roadtoll.operators.skew import salted_join
 from roadtoll.operators.tables import Tables
 from roadtoll.sources.lines import Source, stream_lines
@@ -124,8 +125,10 @@ def stream_light_severity(
     vehicles, lights = _partner_counts(spark, source)
 
     def store(name: str, lines: DataFrame) -> None:
-        arrived = _vehicle_matches(Tables().with_lines(PERSONS, lines), vehicles)
-        changed = accidents.write(name, _beside_old_values(arrived, accidents.read(before=name)))
+        arrived = Tables().with_lines(PERSONS, lines)
+        stored = narrowed_to(accidents.read(before=name), arrived[PERSONS], "num_acc")
+        matches = _vehicle_matches(arrived, vehicles)
+        changed = accidents.write(name, _beside_old_values(matches, stored))
         moves = changed.join(lights, "num_acc").selectExpr("light", _INTO_NEW_AND_OUT_OF_OLD_CELL)
         totals = add_up(moves.union(cells.read(before=name)), ["light", "max_severity"], "ct")
         cells.write(name, totals.where("ct > 0"))
@@ -166,9 +169,10 @@ def _partner_counts(spark: SparkSession, source: Source) -> list[DataFrame]:
 def _vehicle_matches(arrived: Tables, vehicles: DataFrame) -> DataFrame:
     """Per accident, the pairs of an arrived person and a vehicle, and the worst arrived outcome."""
     persons = arrived[PERSONS].select("num_acc", "vehicle_id", "severity")
+    theirs = narrowed_to(vehicles, persons, "vehicle_id")
     hot = arrived.hot_keys(PERSONS, "vehicle_id")
     return (
-        salted_join(persons, vehicles, ["vehicle_id"], "left", hot)
+        salted_join(persons, theirs, ["vehicle_id"], "left", hot)
         .groupBy("num_acc")
         .agg(
             F.expr("coalesce(sum(n_vehicles), 0) AS matches"),

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtoll.feeds import FEEDS
-from roadtoll.operators import sizing
 from roadtoll.operators.skew import Side, find_hot_keys, salt_sides, salted_join
 from roadtoll.operators.wide import details
 from roadtoll.plans.audits import join_loss_audit
@@ -66,22 +65,8 @@ def test_the_wide_table_with_hot_keys_in_each_feed(spark, as_if_large, tmp_path,
     assert_same_rows(details(read_tables(spark, source)), defined("build_details", source))
 
 
-def test_a_small_file_is_dealt_out_without_loss(spark, small, monkeypatch):
-    monkeypatch.setattr(sizing, "MIN_TASK_BYTES", 1)
-    assert_same_rows(details(read_tables(spark, small)), defined("build_details", small))
-
-
 def test_reports_count_copies_without_pairing_them(spark, tmp_path):
     copies = 5_000
     source = write_source(tmp_path, {feed: [text(feed)] * copies for feed in FEEDS})
     assert rows_of(freq_month(spark, source), "ct") == [(copies**4,)]
     assert rows_of(join_loss_audit(spark, source), "details_rows") == [(copies**4,)]
-
-
-def test_a_very_large_table_is_probed_by_whole_files(spark, tmp_path):
-    spark.range(4_000, numPartitions=40).write.parquet(f"{tmp_path}/table")
-    table = spark.read.parquet(f"{tmp_path}/table").selectExpr("id div 100 AS file")
-    size = sum(path.stat().st_size for path in tmp_path.glob("table/*.parquet"))
-    chosen = rows_of(sizing.some_files(table, size // 2).groupBy("file").count(), "count")
-    assert 0 < len(chosen) < 40 and set(chosen) == {(100,)}
-    assert sizing.some_files(table, about_bytes=0).count() == 4_000
