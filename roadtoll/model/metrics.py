@@ -1,7 +1,5 @@
 """Recall and precision from confusion counts: ``injury``, ``predicted_injury`` and ``n``."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +17,16 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
     return add_up(scored.selectExpr(*_CELL, "1 AS n").union(zeros), _CELL)
 
 
-def class_scores(confusion: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def class_scores(confusion: DataFrame) -> DataFrame:
     """Each class's true, predicted and correct rows, with its recall and precision."""
     both_ways = confusion.selectExpr(
-        *within,
         "n",
         "injury = predicted_injury AS hit",
         "stack(2, injury, true, predicted_injury, false) AS (class, is_truth)",
     )
     is_truth = F.col("is_truth")
     return (
-        both_ways.groupBy(*within, F.col("class").alias("injury"))
+        both_ways.groupBy(F.col("class").alias("injury"))
         .agg(
             n_where(is_truth).alias("support"),
             n_where(~is_truth).alias("predicted"),
@@ -40,17 +37,13 @@ def class_scores(confusion: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def overall_scores(confusion: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def overall_scores(confusion: DataFrame) -> DataFrame:
     """The test rows, the commonest class's share of them, and weighted recall and precision."""
-    return (
-        class_scores(confusion, within)
-        .groupBy(*within)
-        .agg(
-            F.sum("support").alias("n_test"),
-            F.try_divide(F.max("support"), F.sum("support")).alias("majority_share"),
-            _mean_by_support("class_recall").alias("weighted_recall"),
-            _mean_by_support("class_precision").alias("weighted_precision"),
-        )
+    return class_scores(confusion).agg(
+        F.sum("support").alias("n_test"),
+        F.try_divide(F.max("support"), F.sum("support")).alias("majority_share"),
+        _mean_by_support("class_recall").alias("weighted_recall"),
+        _mean_by_support("class_precision").alias("weighted_precision"),
     )
 
 

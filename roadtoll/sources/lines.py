@@ -47,7 +47,8 @@ def read_lines(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
 def stream_lines(spark: SparkSession, source: Source, feed: Feed, batch_bytes: int) -> DataFrame:
     """A feed as a stream of its files, taking about ``batch_bytes`` of them per micro-batch."""
     path = _require_lines(spark, source, feed)
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    # By default a stream ignores a new file that is dated over a week before the latest one.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     folder, slash, name = path.rpartition("/")
     pattern = f"{folder}{slash}{{{name}}}"

@@ -17,9 +17,19 @@ def test_a_very_large_table_is_probed_by_whole_files(spark, tmp_path):
     spark.range(4_000, numPartitions=40).write.parquet(f"{tmp_path}/table")
     table = spark.read.parquet(f"{tmp_path}/table").selectExpr("id div 100 AS file")
     size = sum(path.stat().st_size for path in tmp_path.glob("table/*.parquet"))
-    chosen = rows_of(sizing.some_files(table, size // 2).groupBy("file").count(), "count")
-    assert 0 < len(chosen) < 40 and set(chosen) == {(100,)}
     assert sizing.some_files(table, about_bytes=0).count() == 4_000
+    probe = sizing.some_files(table, size // 2)
+    chosen = dict(rows_of(probe.groupBy("file").count()))
+    assert 0 < len(chosen) < 40 and set(chosen.values()) == {100}
+    for number, path in enumerate(sorted(tmp_path.glob("table/*.parquet"))):
+        if number not in chosen:
+            path.write_text("made unreadable by the test")
+    assert probe.count() == 100 * len(chosen)
+
+
+@pytest.mark.parametrize("rows", [10**9, 10**13, 10**18])
+def test_sizes_beyond_32_and_64_bits(spark, rows):
+    assert not sizing.is_small(spark.range(rows).selectExpr("id", "string(id) AS text"))
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of lines, the batches and the stops."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -82,6 +83,15 @@ def test_lines_pair_up_to_exactly_thirty_days_apart_either_way(spark, tmp_path):
     assert rows_of(pairs, "vehicle_id") == [("early",), ("late",)]
 
 
+def test_a_file_that_turns_up_with_an_old_date_still_counts(spark, tmp_path):
+    source = write_source(tmp_path / "in", {})
+    stream_equipment_shares(spark, source, f"{tmp_path}/out")
+    add_file(source, PERSONS, [text(PERSONS)])
+    last_year = time.time() - timedelta(days=365).total_seconds()
+    os.utime(f"{source}/person_lines.parquet/part-1.parquet", (last_year, last_year))
+    assert rows_of(stream_equipment_shares(spark, source, f"{tmp_path}/out"), "n") == [(2,)]
+
+
 def test_a_watching_stream_picks_up_new_text_files(spark, tmp_path):
     def deliver(number):
         (tmp_path / f"{number}.csv").write_text(text(PERSONS))
