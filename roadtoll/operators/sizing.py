@@ -29,6 +29,15 @@ def spread_if_small(lines: DataFrame) -> DataFrame:
     return lines.repartition(tasks, "delivery_id").withColumn("raw_line", dealt_out)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join between two tables that both grow with the input.
+
+    Spark judges a table by its files, and these compress so well that it would broadcast some
+    hundred megabytes. Shuffling both sides is no slower, even for small inputs.
+    """
+    return rows.hint("merge")
+
+
 def narrowed_to(table: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
     """At least those rows of a stored table whose ``key`` is among newly arrived rows.
 

@@ -42,6 +42,10 @@ class Tables:
         searched = lines if probe is None else probe
         return Tables({**self.typed, feed: good_rows(lines, feed)}, {**self.lines, feed: searched})
 
+    def with_derived(self, feed: Feed, rows: DataFrame) -> "Tables":
+        """The same tables with one feed filtered or extended, which gives it no new hot keys."""
+        return Tables({**self.typed, feed: rows}, self.lines)
+
     def where(self, conditions: Mapping[Feed, Column | str]) -> "Tables":
         """The same tables, each filtered by its condition if it has one."""
         filtered = {feed: self[feed].where(condition) for feed, condition in conditions.items()}
@@ -49,7 +53,7 @@ class Tables:
 
     def with_columns(self, feed: Feed, **columns: Column) -> "Tables":
         """The same tables with derived columns added to one feed."""
-        return Tables({**self.typed, feed: self[feed].withColumns(columns)}, self.lines)
+        return self.with_derived(feed, self[feed].withColumns(columns))
 
     def stored(self, *feeds: Feed) -> "Tables":
         """The same tables with some feeds parsed now and stored, for reading many times."""

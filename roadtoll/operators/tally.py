@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from roadtoll.columns import ID_COLUMNS
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.counting import count_by
+from roadtoll.operators.sizing import never_broadcast
 from roadtoll.operators.skew import salted_join
 from roadtoll.operators.tables import Tables
 
@@ -26,48 +27,47 @@ def count_details(
     chosen = F.lit(True) if persons_where is None else persons_where
     return (
         _vehicle_matches(tables, columns, chosen)
-        .join(_counted(tables, CHARACTERISTICS, "num_acc", columns), "num_acc")
-        .join(_counted(tables, PLACES, "num_acc", columns), "num_acc")
+        .where("n_matches > 0")
+        .join(partner_counts(tables, CHARACTERISTICS, "num_acc", columns), "num_acc")
+        .join(partner_counts(tables, PLACES, "num_acc", columns), "num_acc")
         .groupBy(*columns)
         .agg(F.expr("sum(n_matches * n_characteristics * n_places) AS n"))
     )
 
 
+def partner_counts(tables: Tables, feed: Feed, key: str, columns: Sequence[str] = ()) -> DataFrame:
+    """A feed's rows (``n_<feed>``) per ``key`` and those of ``columns`` that it has, for a join."""
+    counts = count_by(tables[feed], [key, *_wanted(tables, feed, columns)], f"n_{feed.name}")
+    return never_broadcast(counts)
+
+
 def _vehicle_matches(tables: Tables, columns: Sequence[str], chosen: Column) -> DataFrame:
     """The pairs of a chosen person and a vehicle (``n_matches``) per accident and wanted codes."""
     of_person = _wanted(tables, PERSONS, columns)
     cell = ["num_acc", *of_person, *_wanted(tables, VEHICLES, columns)]
 
-    def with_vehicles(persons: DataFrame, *also: str | Column) -> DataFrame:
+    def with_vehicles(persons: DataFrame, *also: str | Column) -> GroupedData:
         return salted_join(
             persons.select("num_acc", "vehicle_id", *of_person, *also),
-            _counted(tables, VEHICLES, "vehicle_id", columns),
+            partner_counts(tables, VEHICLES, "vehicle_id", columns),
             ["vehicle_id"],
             "left",
             tables.hot_keys(PERSONS, "vehicle_id"),
-        )
+        ).groupBy(*cell)
 
     if "max_severity" not in columns:
-        matched = with_vehicles(tables[PERSONS].where(chosen)).where("n_vehicles IS NOT NULL")
-        return matched.groupBy(*cell).agg(F.sum("n_vehicles").alias("n_matches"))
+        matches = F.sum("n_vehicles").alias("n_matches")
+        return with_vehicles(tables[PERSONS].where(chosen)).agg(matches)
 
     # Persons who aren't chosen or have no vehicle stay until the worst outcome is known.
-    cells = (
-        with_vehicles(tables[PERSONS], "severity", chosen.alias("chosen"))
-        .groupBy(*cell)
-        .agg(
-            F.expr("sum(if(chosen, n_vehicles, 0)) AS n_matches"),
-            F.max("severity").alias("max_severity"),
-        )
+    cells = with_vehicles(tables[PERSONS], "severity", chosen.alias("chosen")).agg(
+        F.expr("sum(if(chosen, n_vehicles, 0)) AS n_matches"),
+        F.max("severity").alias("max_severity"),
     )
-    if cell != ["num_acc"]:
-        worst = F.max("max_severity").over(Window.partitionBy("num_acc"))
-        cells = cells.withColumn("max_severity", worst)
-    return cells.where("n_matches > 0")
-
-
-def _counted(tables: Tables, feed: Feed, key: str, columns: Sequence[str]) -> DataFrame:
-    return count_by(tables[feed], [key, *_wanted(tables, feed, columns)], f"n_{feed.name}")
+    if cell == ["num_acc"]:
+        return cells
+    worst = F.max("max_severity").over(Window.partitionBy("num_acc"))
+    return cells.withColumn("max_severity", worst)
 
 
 def _wanted(tables: Tables, feed: Feed, columns: Sequence[str]) -> list[str]:

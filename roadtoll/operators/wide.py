@@ -6,7 +6,7 @@ from roadtoll.columns import DETAIL_COLUMNS, ID_COLUMNS
 from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.accidents import roll_up
-from roadtoll.operators.sizing import narrowed_to
+from roadtoll.operators.sizing import narrowed_to, never_broadcast
 from roadtoll.operators.skew import Side, salt_sides
 from roadtoll.operators.tables import Tables
 
@@ -49,7 +49,8 @@ def join_feeds(tables: Tables, *per_accident: DataFrame) -> DataFrame:
         *map(Side, per_accident),
     )
     for table in further:
-        accidents = accidents.join(table, by_accident)
+        accidents = accidents.join(never_broadcast(table), by_accident)
+    accidents, vehicles = never_broadcast(accidents), never_broadcast(vehicles)
     if hot[VEHICLES, "vehicle_id"]:
         joined = persons.join(accidents, by_accident).join(vehicles, by_vehicle)
     else:
@@ -60,5 +61,5 @@ def join_feeds(tables: Tables, *per_accident: DataFrame) -> DataFrame:
 def with_partners_narrowed(tables: Tables) -> Tables:
     """Tables that join to the same rows, without shuffling all partners for a few persons."""
     for feed, key in _PARTNER_KEYS:
-        tables = tables.with_table(feed, narrowed_to(tables[feed], tables[PERSONS], key))
+        tables = tables.with_derived(feed, narrowed_to(tables[feed], tables[PERSONS], key))
     return tables

@@ -13,7 +13,9 @@ from roadtoll.functions.measures import total
 from roadtoll.operators.components import connected_components
 from roadtoll.operators.counting import by_factor, count_by, union_all
 from roadtoll.operators.parsing import first_fault, good_rows
+from roadtoll.operators.sizing import never_broadcast
 from roadtoll.operators.skew import salted_join
+from roadtoll.operators.tally import partner_counts
 from roadtoll.sources.lines import Source, read_code_labels, read_lines
 from roadtoll.sources.tables import read_table, read_tables
 from roadtoll.storage import stash
@@ -116,7 +118,7 @@ def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = read_tables(spark, source)
     matched = salted_join(
         tables[PERSONS].select("num_acc", "vehicle_id", "injury"),
-        count_by(tables[VEHICLES], ["vehicle_id"], "n_vehicles"),
+        partner_counts(tables, VEHICLES, "vehicle_id"),
         ["vehicle_id"],
         "left",
         tables.hot_keys(PERSONS, "vehicle_id"),
@@ -128,17 +130,17 @@ def join_loss_audit(spark: SparkSession, source: Source) -> DataFrame:
             F.count_if(is_killed()).alias("killed"),
             F.sum("n_vehicles").alias("n_matches"),
         )
-        .join(count_by(tables[CHARACTERISTICS], ["num_acc"], "n_described"), "num_acc", "left")
-        .join(count_by(tables[PLACES], ["num_acc"], "n_places"), "num_acc", "left")
+        .join(partner_counts(tables, CHARACTERISTICS, "num_acc"), "num_acc", "left")
+        .join(partner_counts(tables, PLACES, "num_acc"), "num_acc", "left")
         .groupBy(
-            F.isnotnull("n_described").alias("has_characteristics"),
+            F.isnotnull("n_characteristics").alias("has_characteristics"),
             F.isnotnull("n_places").alias("has_place"),
             "has_vehicle",
         )
         .agg(
             F.sum("n_persons").alias("n_persons"),
             F.sum("killed").alias("killed"),
-            F.expr("coalesce(sum(n_matches * n_described * n_places), 0) AS details_rows"),
+            F.expr("coalesce(sum(n_matches * n_characteristics * n_places), 0) AS details_rows"),
         )
     )
 
@@ -173,6 +175,7 @@ def merged_vehicle_ids(spark: SparkSession, source: Source) -> DataFrame:
     vehicle. Returns one row per text as sent, with its vehicle rows and their accidents.
     """
     lines = read_lines(spark, source, VEHICLES)
+    # Each 0 in an id can have been sent in two ways, so an id without one has a single spelling.
     spellings = (
         good_rows(lines, _VEHICLES_WITH_SENT_ID)
         .where("contains(vehicle_id, '0')")
@@ -192,7 +195,7 @@ def linked_accident_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     vehicles = read_table(spark, source, VEHICLES)
     uses = stash(vehicles.selectExpr("vehicle_id", "num_acc_d AS num_acc"), "vehicle_uses")
-    shared_ids = (
+    shared_ids = never_broadcast(
         uses.groupBy("vehicle_id")
         .agg(F.min("num_acc").alias("smallest"), F.max("num_acc").alias("greatest"))
         .where("smallest < greatest")

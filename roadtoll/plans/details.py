@@ -10,9 +10,10 @@ from roadtoll.columns import DETAIL_COLUMNS, SAFETY_COLUMNS
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.accidents import RECENCY, latest, roll_up
 from roadtoll.operators.parsing import good_rows
+from roadtoll.operators.sizing import never_broadcast
 from roadtoll.operators.skew import salted_join
 from roadtoll.operators.tables import Tables
-from roadtoll.operators.wide import details
+from roadtoll.operators.wide import details, with_partners_narrowed
 from roadtoll.plans.ingest import ingest_all
 from roadtoll.sources.lines import Source, read_lines
 from roadtoll.sources.tables import read_table, read_tables
@@ -125,7 +126,8 @@ def accident_lookup(
     tables = read_tables(spark, source).where(
         {feed: named for feed in (PERSONS, CHARACTERISTICS, PLACES)}
     )
-    return details(tables).select("num_acc", "ct", "max_severity").distinct()
+    wide = details(with_partners_narrowed(tables.parsed_once(PERSONS)))
+    return wide.select("num_acc", "ct", "max_severity").distinct()
 
 
 def person_details_current(spark: SparkSession, source: Source) -> DataFrame:
@@ -136,10 +138,11 @@ def person_details_current(spark: SparkSession, source: Source) -> DataFrame:
 
     def current(feed: Feed, *keys: str) -> DataFrame:
         rows = good_rows(read_lines(spark, source, feed), feed, RECENCY)
-        return latest(rows.withColumnRenamed("num_acc_d", "num_acc"), keys).drop(*RECENCY)
+        newest = latest(rows.withColumnRenamed("num_acc_d", "num_acc"), keys)
+        return never_broadcast(newest.drop(*RECENCY))
 
     tables = read_tables(spark, source, (PERSONS,)).parsed_once(PERSONS)
-    accidents = (
+    accidents = never_broadcast(
         roll_up(tables[PERSONS])
         .join(current(CHARACTERISTICS, "num_acc"), "num_acc", "left")
         .join(current(PLACES, "num_acc"), "num_acc", "left")

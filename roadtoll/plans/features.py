@@ -50,9 +50,12 @@ def model_rows(spark: SparkSession, source: Source, output_dir: str | None = Non
 def oversample_killed(
     spark: SparkSession, source: Source, mean_copies: float = KILLED_COPIES, seed: int = SEED
 ) -> DataFrame:
-    """Rebalance the model rows by sampling the killed twelvefold with replacement."""
-    balanced = sampling.sample_killed(read_model_rows(spark, source), mean_copies, seed)
-    return balanced.selectExpr(*MODEL_COLUMNS)
+    """Rebalance the model rows by sampling the killed twelvefold with replacement.
+
+    The draw is stored, so every reading agrees on it, even after an executor is lost.
+    """
+    rows = read_model_rows(spark, source).selectExpr(*MODEL_COLUMNS)
+    return stash(sampling.sample_killed(rows, mean_copies, seed), "balanced")
 
 
 def oversample_exact(spark: SparkSession, source: Source, copies: int = KILLED_COPIES) -> DataFrame:

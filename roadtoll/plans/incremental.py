@@ -16,6 +16,7 @@ from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES, Fe
 from roadtoll.operators.accidents import RECENCY, RECENCY_SCHEMA, ROLLUP_SCHEMA, latest, roll_up
 from roadtoll.operators.counting import union_all
 from roadtoll.operators.parsing import good_rows
+from roadtoll.operators.sizing import never_broadcast
 from roadtoll.operators.skew import salted_join
 from roadtoll.operators.tables import Tables
 from roadtoll.operators.wide import details
@@ -61,7 +62,7 @@ def upsert_lines(table: KeyedTable, name: str, lines: DataFrame) -> None:
     stored = table.read(before=name).select("num_acc", recency.alias("stored"))
     winners = (
         latest(good_rows(lines, CHARACTERISTICS, RECENCY), ["num_acc"])
-        .join(stored, "num_acc", "left")
+        .join(never_broadcast(stored), "num_acc", "left")
         .where(F.isnull("stored") | (recency > F.col("stored")))
     )
     table.write(name, winners.drop("stored"))
@@ -80,7 +81,7 @@ def merge_accident_rollup(
     lines = read_lines(spark, source, PERSONS)
     for period in open_periods(table, last_arrival([lines]), [cutoff]):
         merge_lines(table, period.name, lines.where(period.within()))
-    old = table.read(before=first_load_from(table, cutoff))
+    old = never_broadcast(table.read(before=first_load_from(table, cutoff)))
     action = (
         F.when(F.isnull("old_ct"), "inserted")
         .when(F.col("ct") > F.col("old_ct"), "updated")
@@ -98,7 +99,7 @@ def merge_lines(table: KeyedTable, name: str, lines: DataFrame) -> None:
     stored = table.read(before=name).toDF("num_acc", "old_ct", "old_max_severity")
     merged = (
         roll_up(good_rows(lines, PERSONS))
-        .join(stored, "num_acc", "left")
+        .join(never_broadcast(stored), "num_acc", "left")
         .selectExpr(
             "num_acc",
             "ct + coalesce(old_ct, 0) AS ct",

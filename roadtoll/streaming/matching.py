@@ -7,6 +7,7 @@ from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.model.forest import LEAK_FREE_FEATURES, predict, saved_forest
 from roadtoll.model.rows import select_model_rows
 from roadtoll.operators.parsing import good_rows
+from roadtoll.operators.sizing import never_broadcast
 from roadtoll.operators.skew import Side, find_hot_keys, salt_sides
 from roadtoll.operators.wide import details, join_feeds, with_partners_narrowed
 from roadtoll.sources.lines import Source, stream_lines
@@ -83,7 +84,7 @@ def _match(with_persons: DataFrame, with_accidents: DataFrame) -> DataFrame:
         ["num_acc"], *(Side(rows, find_hot_keys(rows, ["num_acc"])) for rows in sides)
     )
     return (
-        persons.join(accidents, on)
+        persons.join(never_broadcast(accidents), on)
         .where(f"abs(person_at - accident_at) <= INTERVAL {MATCH_DAYS} DAYS")
         .select("num_acc", *_OF_PERSON, *_OF_ACCIDENT)
     )

@@ -15,9 +15,10 @@ from roadtoll.functions.measures import percent
 from roadtoll.operators.accidents import ROLLUP_SCHEMA, roll_up
 from roadtoll.operators.counting import add_up, count_by
 from roadtoll.operators.parsing import good_rows
-from roadtoll.operators.sizing import narrowed_to
+from roadtoll.operators.sizing import narrowed_to, never_broadcast
 from roadtoll.operators.skew import salted_join
 from roadtoll.operators.tables import Tables
+from roadtoll.operators.tally import partner_counts
 from roadtoll.sources.lines import Source, stream_lines
 from roadtoll.sources.loads import AppendTable, KeyedTable, SnapshotTable
 from roadtoll.sources.tables import read_tables
@@ -27,9 +28,8 @@ from roadtoll.streaming.runner import Pace, checkpoint_of, maintain, run_stream
 # An accident is reported late if its first line arrives more than this many days after it.
 LATE_AFTER_DAYS = 30
 
-_INTO_NEW_AND_OUT_OF_OLD_CELL = (
-    "stack(2, max_severity, matches * n, old_severity, -old_matches * n) AS (max_severity, n)"
-)
+# An accident's rows enter their new cell, and its earlier rows leave the old one.
+_MOVES = "stack(2, max_severity, matches * n, old_severity, -old_matches * n) AS (max_severity, n)"
 
 
 def stream_rollup_accident(
@@ -122,14 +122,17 @@ def stream_light_severity(
         "num_acc bigint, matches bigint, max_severity int, old_matches bigint, old_severity int",
         "num_acc",
     )
-    vehicles, lights = _partner_counts(spark, source)
+    vehicles, lights = _counts_at_rest(spark, source)
 
     def store(name: str, lines: DataFrame) -> None:
         arrived = Tables().with_lines(PERSONS, lines)
-        stored = narrowed_to(accidents.read(before=name), arrived[PERSONS], "num_acc")
+        stored, their_lights = (
+            never_broadcast(narrowed_to(table, arrived[PERSONS], "num_acc"))
+            for table in (accidents.read(before=name), lights)
+        )
         matches = _vehicle_matches(arrived, vehicles)
         changed = accidents.write(name, _beside_old_values(matches, stored))
-        moves = changed.join(lights, "num_acc").selectExpr("light", _INTO_NEW_AND_OUT_OF_OLD_CELL)
+        moves = changed.join(their_lights, "num_acc").selectExpr("light", _MOVES)
         totals = add_up(moves.union(cells.read(before=name)), ["light", "max_severity"], "ct")
         cells.write(name, totals.where("ct > 0"))
 
@@ -154,14 +157,14 @@ def _accident_marks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _partner_counts(spark: SparkSession, source: Source) -> list[DataFrame]:
+def _counts_at_rest(spark: SparkSession, source: Source) -> list[DataFrame]:
     """Stored counts of the feeds at rest: vehicles per id, and rows per accident and light."""
     at_rest = read_tables(spark, source, (CHARACTERISTICS, PLACES, VEHICLES))
     vehicles = count_by(at_rest[VEHICLES], ["vehicle_id"], "n_vehicles")
     lights = (
-        count_by(at_rest[CHARACTERISTICS], ["num_acc", "light"], "n_described")
-        .join(count_by(at_rest[PLACES], ["num_acc"], "n_places"), "num_acc")
-        .selectExpr("num_acc", "light", "n_described * n_places AS n")
+        partner_counts(at_rest, CHARACTERISTICS, "num_acc", ["light"])
+        .join(partner_counts(at_rest, PLACES, "num_acc"), "num_acc")
+        .selectExpr("num_acc", "light", "n_characteristics * n_places AS n")
     )
     return side_by_side(spark, lambda counts: stash(counts, "partners"), [vehicles, lights])
 
@@ -169,7 +172,7 @@ def _partner_counts(spark: SparkSession, source: Source) -> list[DataFrame]:
 def _vehicle_matches(arrived: Tables, vehicles: DataFrame) -> DataFrame:
     """Per accident, the pairs of an arrived person and a vehicle, and the worst arrived outcome."""
     persons = arrived[PERSONS].select("num_acc", "vehicle_id", "severity")
-    theirs = narrowed_to(vehicles, persons, "vehicle_id")
+    theirs = never_broadcast(narrowed_to(vehicles, persons, "vehicle_id"))
     hot = arrived.hot_keys(PERSONS, "vehicle_id")
     return (
         salted_join(persons, theirs, ["vehicle_id"], "left", hot)

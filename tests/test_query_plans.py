@@ -42,6 +42,13 @@ def test_reports_read_each_feed_once_and_stay_in_the_jvm(plan_of, awkward, as_if
     assert not re.search("Python|Arrow|Cartesian|Broadcast", plan)
 
 
+@pytest.mark.parametrize(
+    "job", ["freq_month", "oversample_exact", "join_loss_audit", "person_details_current"]
+)
+def test_no_feed_is_broadcast_however_small_its_files(plan_of, awkward, job):
+    assert "Broadcast" not in plan_of(job, awkward)
+
+
 def test_reports_read_only_their_columns_of_typed_tables(plan_of, typed, as_if_large):
     read = {column for scan in columns_read(plan_of("freq_month", typed)) for column in scan}
     assert read == {"num_acc", "vehicle_id", "month"}
