@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.operators.skew import find_hot_keys, salted_join
-from roadtoll.storage import stash
+from roadtoll.storage import release, stash
 
 # A task holds this many edges in memory at a time, about 200 MB with all working arrays.
 CHUNK_EDGES = 1_000_000
@@ -34,7 +34,10 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         passes.append(merged_into)
         if merged_into.where("disputed").isEmpty():
             break
-        edges = stash(_contract(edges, merged_into.select("node", "leader")), "contracted_edges")
+        contracted = stash(_contract(edges, merged_into.select("node", "leader")), "edges")
+        release(edges)
+        edges = contracted
+    release(edges)
 
     labels = passes.pop().select("node", "leader")
     for earlier in reversed(passes):
@@ -53,6 +56,8 @@ def _choose_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     )
     return (
         ranked.hint("rebalance", "a")
+        # The fuller its chunks, the more a pass merges.
+        .coalesce(edges.count() // chunk_edges + 1)
         .mapInArrow(_leaders_by_chunk(chunk_edges), "node bigint, leader bigint")
         .groupBy("node")
         .agg(

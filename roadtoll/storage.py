@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+# The folder behind each table that ``stash`` has returned.
+_stashed: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _open(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -78,18 +82,46 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty shared folder that is deleted when the application ends."""
+    path = new_folder(spark, name)
+    file_system, location = _open(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; it must not exist yet."""
+    file_system, location = _open(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def stash(rows: DataFrame, name: str, read_as: StructType | None = None) -> DataFrame:
-    """Compute ``rows`` once into a shared scratch table that lasts until the application ends.
+    """Compute ``rows`` once into a shared scratch table, kept until ``release`` or the run's end.
 
     Unlike a cache this cuts the lineage, outlives executors, lets later steps read single
     columns and fixes the row order, so that seeded random draws repeat when a task is retried.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, name)
-    rows.write.parquet(path)
-    file_system, location = _open(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(read_as or rows.schema).parquet(path)
+    path = scratch_folder(spark, name)
+    rows.write.parquet(path, mode="append")
+    stored = spark.read.schema(read_as or rows.schema).parquet(path)
+    _stashed[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables made by ``stash`` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if path := _stashed.pop(table, None):
+            file_system, location = _open(table.sparkSession, path)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
