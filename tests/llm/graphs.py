@@ -1,0 +1,11 @@
+"""Connected components the plain way."""
+
+
+def least_reachable(nodes, links) -> dict:
+    """The smallest node that each node is connected to."""
+    group_of = {node: {node} for node in nodes}
+    for a, b in links:
+        if group_of[a] is not group_of[b]:
+            joined = group_of[a] | group_of[b]
+            group_of.update(dict.fromkeys(joined, joined))
+    return {node: min(group) for node, group in group_of.items()}
