@@ -22,7 +22,16 @@ CHUNK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """For each ``node`` of a graph, its ``component``'s smallest node and ``size``.
+    """For each ``node`` of a graph, its ``component``'s smallest node and ``size``."""
+    labels = component_leaders(edges, chunk_edges)
+    totals = labels.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return salted_join(labels, totals, ["leader"]).drop("leader")
+
+
+def component_leaders(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """For each ``node`` of a graph, the ``leader`` that stands for its whole component.
 
     ``edges`` has two bigint columns without nulls; direction, repeats and loops don't matter.
     Every pass is stored in the shared folder, so a lost executor costs at most one pass.
@@ -43,10 +52,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     for earlier in reversed(passes):
         followed = salted_join(earlier, labels.toDF("leader", "last"), ["leader"], "left")
         labels = stash(followed.selectExpr("node", "coalesce(last, leader) AS leader"), "labels")
-    totals = labels.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return salted_join(labels, totals, ["leader"]).drop("leader")
+    return labels
 
 
 def _choose_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:

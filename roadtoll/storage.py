@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -17,8 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roadtoll.settings import unless_set
+
 log = logging.getLogger(__name__)
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The folder behind each table that ``stash`` has returned.
 _stashed: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -50,7 +55,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadtoll-"))
+    own = Path(tempfile.mkdtemp(prefix="roadtoll-")).as_uri()
+    file_system, location = _open(spark, own)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -60,7 +68,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Let ``write`` fill a new folder and give it the name ``path``, unless that already exists."""
+    """Let ``write`` make a new folder or file and name it ``path``, unless that already exists."""
     file_system, target = _open(spark, path)
     if file_system.exists(target):
         log.info("Keeping %s, which an earlier run completed", path)
@@ -84,11 +92,11 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, empty shared folder that is deleted when the application ends."""
-    path = new_folder(spark, name)
-    file_system, location = _open(spark, path)
+    file_system, location = _open(spark, new_folder(spark, name))
+    location = file_system.makeQualified(location)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return path
+    return location.toString()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -101,6 +109,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> str:
+    """Store a short text as the file ``path`` unless it exists, and return the stored text."""
+    write_once(spark, path, lambda draft: write_bytes(spark, draft, text.encode()))
+    file_system, location = _open(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def stash(rows: DataFrame, name: str, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table, kept until ``release`` or the run's end.
 
@@ -115,6 +134,15 @@ def stash(rows: DataFrame, name: str, read_as: StructType | None = None) -> Data
     return stored
 
 
+def stash_and_free(rows: DataFrame, name: str) -> DataFrame:
+    """``stash``, deleting the shuffle files behind the table at once.
+
+    Spark would keep them until its next garbage collection, so large steps would add up on disk.
+    """
+    with unless_set(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        return stash(rows, name)
+
+
 def release(*tables: DataFrame) -> None:
     """Delete tables made by ``stash`` that nothing will read again. Others are left alone."""
     for table in tables:
