@@ -21,19 +21,20 @@ from roadtoll.sources.tables import read_table, read_tables
 from roadtoll.storage import stash
 
 _YEARS_SO_FAR = f"BETWEEN {CALENDAR_YEARS[0]} AND year(received_at)"
+# The first day that fits a date's known parts. An unknown year is taken for an early leap year.
+_EARLIEST_READING = """try_make_timestamp_ntz(
+    if(year = 0, 1904, year), if(month = 0, 1, month), if(day = 0, 1, day), 0, 0, 0)"""
 _IMPLAUSIBLE = {
     CHARACTERISTICS: {
         "impossible_hour": "hr NOT BETWEEN 0 AND 23",
         "impossible_date": (
-            f"0 NOT IN (year, month, day) AND (year NOT {_YEARS_SO_FAR}"
-            " OR try_make_timestamp_ntz(year, month, day, 0, 0, 0) IS NULL)"
+            f"(year != 0 AND year NOT {_YEARS_SO_FAR})"
+            f" OR coalesce({_EARLIEST_READING} > received_at, true)"
         ),
     },
     PERSONS: {"impossible_birth_year": f"year_born != 0 AND year_born NOT {_YEARS_SO_FAR}"},
 }
 
-_VEHICLES_WITH_SENT_ID = replace(VEHICLES, fields=(*VEHICLES.fields, Field("sent_id", 1, TEXT)))
-
 
 def severity_recode_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How the outcome codes as sent map to the ordinal scale, and how many people each touches."""
@@ -72,7 +73,8 @@ def implausible_value_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     The code list doesn't cover these fields, and the reports take them as they are: a time sent as
     '830' counts as hour 83. Returns the good lines (``n``) with each ``problem`` and their
-    percentage of the office's good lines in that feed. Unknown values (0) are no problem.
+    percentage of the office's good lines in that feed. Unknown values (0) are no problem, but a
+    date is one if its known parts fit no day up to that on which the line was received.
     """
 
     def problems(feed: Feed, conditions: Mapping[str, str]) -> DataFrame:
@@ -172,15 +174,26 @@ def merged_vehicle_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Vehicle ids that were sent as different texts and became one by cleaning.
 
     '-1' turns into '0' even inside an id, so the wide table takes 'K7-15' and 'K705' for the same
-    vehicle. Returns one row per text as sent, with its vehicle rows and their accidents.
+    vehicle. Returns one row per text as sent in either feed, with its vehicle rows, its person rows
+    and their accidents.
     """
-    lines = read_lines(spark, source, VEHICLES)
+
+    def mentions(feed: Feed) -> DataFrame:
+        with_sent_id = replace(feed, fields=(*feed.fields, Field("sent_id", 1, TEXT)))
+        return good_rows(read_lines(spark, source, feed), with_sent_id).selectExpr(
+            "vehicle_id", "sent_id", f"{feed.columns[0]} AS num_acc", f"{feed == PERSONS} AS person"
+        )
+
     # Each 0 in an id can have been sent in two ways, so an id without one has a single spelling.
     spellings = (
-        good_rows(lines, _VEHICLES_WITH_SENT_ID)
+        union_all(map(mentions, (VEHICLES, PERSONS)))
         .where("contains(vehicle_id, '0')")
         .groupBy("vehicle_id", "sent_id")
-        .agg(F.count("*").alias("vehicle_rows"), F.count_distinct("num_acc_d").alias("accidents"))
+        .agg(
+            F.expr("count_if(NOT person) AS vehicle_rows"),
+            F.expr("count_if(person) AS person_rows"),
+            F.count_distinct("num_acc").alias("accidents"),
+        )
     )
     several = total(F.lit(1), ["vehicle_id"]) > 1
     return spellings.withColumn("merged", several).where("merged").drop("merged")

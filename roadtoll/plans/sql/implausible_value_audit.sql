@@ -1,12 +1,16 @@
-WITH tested AS (
+WITH earliest AS (
+    SELECT office, received_at, if(year = 0, 1904, year) AS y, if(month = 0, 1, month) AS m,
+           if(day = 0, 1, day) AS d
+    FROM characteristic_fields WHERE fault IS NULL
+), tested AS (
     SELECT office, 'impossible_hour' AS problem, hr < 0 OR hr > 23 AS found
     FROM characteristic_fields WHERE fault IS NULL
     UNION ALL
     SELECT office, 'impossible_date',
-           CASE WHEN year = 0 OR month = 0 OR day = 0 THEN false
-                WHEN year < 1900 OR year > year(received_at) OR month NOT BETWEEN 1 AND 12 THEN true
-                ELSE day NOT BETWEEN 1 AND day(last_day(make_date(year, month, 1))) END
-    FROM characteristic_fields WHERE fault IS NULL
+           CASE WHEN y < 1900 OR y > year(received_at) OR m NOT BETWEEN 1 AND 12 THEN true
+                WHEN d NOT BETWEEN 1 AND day(last_day(make_date(y, m, 1))) THEN true
+                ELSE make_date(y, m, d) > received_at END
+    FROM earliest
     UNION ALL
     SELECT office, 'impossible_birth_year',
            year_born <> 0 AND (year_born < 1900 OR year_born > year(received_at))
