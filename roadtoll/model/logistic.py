@@ -1,29 +1,30 @@
 """Ridge logistic regression on coded factors, by Newton's method.
 
 Each step is one Spark aggregation, whose result has a row for every two codes that occur together,
-and a linear system with one unknown per code. Rare codes make the problem so badly conditioned
-that MLlib's quasi-Newton solver needs many hundred passes for what these steps reach in under ten.
-It takes over only where there are too many codes for the linear system.
+and a sparse linear system with one unknown per code. Rare codes make the problem so badly
+conditioned that MLlib's solver needs many hundred passes for what these steps reach in under ten.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.operators.counting import by_factor
 from roadtoll.storage import cached, small_table
 
-MAX_NEWTON_TERMS = 1_000
+# The coefficients are held in one process; an input with more different codes is refused.
 MAX_TERMS = 1_000_000
 MAX_STEPS = 100
 STEP_TOLERANCE = 1e-6
 
 _RESULT_SCHEMA = "factor string, code int, n bigint, coefficient double"
 
+# The rows, columns and values of the entries in the upper half of a symmetric matrix.
+_Triangle = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def fit_logistic(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
     """One row per code of each factor, and one for 'intercept', with its rows and coefficient.
@@ -53,17 +54,23 @@ def fit_logistic(cells: DataFrame, factors: Sequence[str], penalty: float) -> Da
         f"n / {terms[0].n} AS weight",
         "events / n AS rate",
     )
-    if len(terms) <= MAX_NEWTON_TERMS:
-        start = np.zeros(len(terms))
-        start[0] = np.log(terms[0].events / (terms[0].n - terms[0].events))
-        with cached(design):
-            coefficients = _newton(design, len(factors), start, penalty)
-    else:
-        coefficients = _quasi_newton(design, len(terms), penalty)
+    start = np.zeros(len(terms))
+    start[0] = np.log(terms[0].events / (terms[0].n - terms[0].events))
+    with cached(design):
+        coefficients = _newton(design, len(factors), start, penalty)
     rows = [(t.factor, t.code, t.n, value) for t, value in zip(terms, coefficients.tolist())]
     return small_table(spark, rows, _RESULT_SCHEMA)
 
 
+def probability(model: DataFrame) -> Column:
+    """The outcome's probability by a model from ``fit_logistic``; an unseen code adds nothing."""
+    effects = defaultdict(list)
+    for factor, code, _, coefficient in sorted(model.collect()):
+        effects["0" if factor == "intercept" else factor].append(f"{code}, {coefficient!r}D")
+    terms = (f"coalesce(map({', '.join(pairs)})[{key}], 0)" for key, pairs in effects.items())
+    return 1 / (1 + F.exp(-F.expr(" + ".join(["0D", *terms]))))
+
+
 def _newton(design: DataFrame, n_factors: int, start: np.ndarray, penalty: float) -> np.ndarray:
     ridge = np.r_[0.0, np.full(len(start) - 1, penalty)]
     best, lowest, step = start, np.inf, np.zeros(len(start))
@@ -75,7 +82,7 @@ def _newton(design: DataFrame, n_factors: int, start: np.ndarray, penalty: float
             step /= 2
             continue
         best, lowest = trial, objective
-        step = -np.linalg.solve(hessian + np.diag(2 * ridge), gradient + 2 * ridge * best)
+        step = -_solve(hessian, 2 * ridge, gradient + 2 * ridge * best)
         if np.abs(step).max() < STEP_TOLERANCE:
             return best + step
     raise RuntimeError(f"The logistic model didn't converge in {MAX_STEPS} steps.")
@@ -83,7 +90,7 @@ def _newton(design: DataFrame, n_factors: int, start: np.ndarray, penalty: float
 
 def _derivatives(
     design: DataFrame, n_factors: int, coefficients: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
+) -> tuple[float, np.ndarray, _Triangle]:
     """The mean log loss at ``coefficients`` with its gradient and Hessian, from one aggregation."""
     margin = " + ".join(f"coefficients[terms[{k}]]" for k in range(n_factors))
     sums = (
@@ -101,22 +108,28 @@ def _derivatives(
         .groupBy("i", "j")
         .sum("loss", "slope", "curvature")
     )
-    size = len(coefficients)
-    loss, slope, hessian = np.zeros((3, size, size))
-    for i, j, *values in sums.collect():
-        loss[i, j], slope[i, j], hessian[i, j] = values
-    return loss[0, 0], slope.diagonal(), hessian + np.triu(hessian, 1).T
-
-
-def _quasi_newton(design: DataFrame, n_terms: int, penalty: float) -> np.ndarray:
-    outcomes = design.selectExpr(
-        "CAST(terms AS array<string>) AS terms",
-        "stack(2, 1D, weight * rate, 0D, weight * (1 - rate)) AS (label, share)",
-    )
-    indicators = [str(term) for term in range(1, n_terms)]
-    encoder = CountVectorizerModel.from_vocabulary(indicators, "terms", "features")
-    learner = LogisticRegression(
-        regParam=2 * penalty, standardization=False, weightCol="share", tol=1e-13, maxIter=5_000
-    )
-    model = learner.fit(encoder.transform(outcomes))
-    return np.r_[model.intercept, model.coefficients.toArray()]
+    entries = sums.toArrow().sort_by([("i", "ascending"), ("j", "ascending")])
+    i, j, loss, slope, curvature = (column.to_numpy() for column in entries)
+    return loss[0], slope[i == j], (i, j, curvature)
+
+
+def _solve(matrix: _Triangle, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The x for which (matrix + diag(ridge)) x = target, by preconditioned conjugate gradients."""
+    i, j, values = matrix
+    size, diagonal, beside = len(target), values[i == j] + ridge, values * (i != j)
+
+    def times(x: np.ndarray) -> np.ndarray:
+        upper, lower = np.bincount(i, beside * x[j], size), np.bincount(j, beside * x[i], size)
+        return diagonal * x + upper + lower
+
+    solution, residual, direction = np.zeros(size), target, target / diagonal
+    error = first_error = residual @ direction
+    for _ in range(10 * size):
+        if error <= 1e-20 * first_error:
+            break
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        error, before = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / before * direction
+    return solution
