@@ -5,14 +5,17 @@ which lines count. Judging a line is kept apart from reading it: one regular exp
 lines of the usual form, and the optimizer is then free to drop the fields that nobody asks for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadtoll.feeds import TEXT, Feed, Field
 from roadtoll.functions.binding import computed_once, let
 from roadtoll.functions.cleaning import split_at_every_comma, whole_number, without_quotes
+from roadtoll.storage import cached
 
 _FIELDS = split_at_every_comma("raw_line")
 
@@ -43,11 +46,28 @@ def bad_lines(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFra
     first position at fault.
     """
     fault = first_fault(feed)
-    return (
-        lines.where(f"{fault} IS NOT NULL")
-        .selectExpr(*keep, "raw_line", f"{_reason(feed)} AS reason")
-        .selectExpr("*", f"if(reason = 'bad_number', {fault}, NULL) AS bad_position")
-    )
+    return _with_verdict(lines.where(f"{fault} IS NOT NULL"), feed, keep, fault)
+
+
+@contextmanager
+def sorted_out(
+    lines: DataFrame, feed: Feed, keep: Sequence[str] = ()
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``good_rows`` and ``bad_lines`` from one reading of the lines, for a ``with`` block."""
+    judged = lines.selectExpr(*keep, "raw_line", f"{computed_once(first_fault(feed))} AS fault")
+    both = _typed(judged, feed, judged.columns)
+    both = both.withColumn("raw_line", F.expr("if(fault IS NULL, NULL, raw_line)"))
+    with cached(both):
+        yield (
+            both.where("fault IS NULL").selectExpr(*feed.columns, *keep),
+            _with_verdict(both.where("fault IS NOT NULL"), feed, keep, "fault"),
+        )
+
+
+def about_accidents(lines: DataFrame, accidents: Sequence[int]) -> DataFrame:
+    """The lines that start with one of some accident numbers, found without judging any line."""
+    first_field = without_quotes("substring_index(raw_line, ',', 1)")
+    return lines.where(F.expr(f"try_cast({first_field} AS bigint)").isin(list(accidents)))
 
 
 def strict_rows(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -60,8 +80,13 @@ def strict_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     return _typed(lines.where(f"assert_true({fault} IS NULL, {message}) IS NULL"), feed)
 
 
-def _typed(good_lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    split = good_lines.selectExpr(f"{computed_once(_FIELDS)} AS fields", *keep)
+def _with_verdict(bad: DataFrame, feed: Feed, keep: Sequence[str], fault: str) -> DataFrame:
+    position = f"if({_reason(feed)} = 'bad_number', {fault}, NULL) AS bad_position"
+    return bad.selectExpr(*keep, "raw_line", f"{_reason(feed)} AS reason", position)
+
+
+def _typed(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    split = lines.selectExpr(f"{computed_once(_FIELDS)} AS fields", *keep)
     return split.selectExpr(*map(_named_value, feed.fields), *keep)
 
 

@@ -1,34 +1,14 @@
-"""Choices that depend on how large a table is."""
+"""Keeping the cost of joins and probes apart from the size of the tables behind them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.functions.binding import computed_once
-
-# A table below this size is light work for one task.
-SMALL_TABLE_BYTES = 8 << 20
-# Parsing less than this much of a compressed file isn't worth a task of its own.
-MIN_TASK_BYTES = 384 << 10
+# A key filter has at most this many 64-bit words, which tell some twenty million keys from the rest.
+FILTER_WORDS = 1 << 21
 # This much of a table, some thousand files, shows which keys hold a notable share of it.
 PROBE_BYTES = 256 << 30
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a table is too small to hold a hot key or to be worth storing for reuse."""
-    return _estimated_bytes(rows) <= SMALL_TABLE_BYTES
-
-
-def spread_if_small(lines: DataFrame) -> DataFrame:
-    """Deal a small line table out to idle cores. Spark itself splits only larger files."""
-    size = _estimated_bytes(lines)
-    tasks = min(size // MIN_TASK_BYTES, lines.sparkSession.sparkContext.defaultParallelism)
-    if tasks < 2 or size > SMALL_TABLE_BYTES:
-        return lines
-    # The lines are to be judged after they have been dealt out, not by the one task that reads.
-    dealt_out = F.expr(computed_once("raw_line"))
-    return lines.repartition(tasks, "delivery_id").withColumn("raw_line", dealt_out)
-
-
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark one side of a join between two tables that both grow with the input.
 
@@ -39,14 +19,20 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 
 def narrowed_to(table: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
-    """At least those rows of a stored table whose ``key`` is among newly arrived rows.
+    """All rows of a stored table whose ``key`` is among newly arrived rows, and few others.
 
-    If the arrived rows are few, Spark broadcasts their keys, and the table is only scanned before
-    the join that follows. Otherwise it comes back whole, for that join to shuffle.
+    The arrived keys are hashed into a Bloom filter of bounded size, which is broadcast. So the
+    table is only scanned, and the join that follows shuffles about as much as has arrived.
     """
-    if is_small(table) or not is_small(arrived):
-        return table
-    return table.join(arrived.select(key), key, "semi").select(*table.columns)
+    hashed = f"xxhash64({key})"
+    word = f"pmod({hashed}, {FILTER_WORDS})"
+    bits = f"(shiftleft(1L, int({hashed} >> 32)) | shiftleft(1L, int({hashed} >> 40)))"
+    keys = arrived.select(F.col(key).cast(table.schema[key].dataType))
+    words = keys.groupBy(F.expr(f"{word} AS filter_word")).agg(
+        F.expr(f"bit_or({bits}) AS filter_bits")
+    )
+    passes = F.expr(f"{word} = filter_word AND filter_bits & {bits} = {bits}")
+    return table.join(F.broadcast(words), passes, "semi")
 
 
 def some_files(scan: DataFrame, about_bytes: int = PROBE_BYTES) -> DataFrame:

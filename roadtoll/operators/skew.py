@@ -13,8 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.operators.sizing import is_small
-
 # Hash of a key -> its rows in the sample. A hash collision merely salts one more key.
 HotKeys = Mapping[int, int]
 
@@ -30,7 +28,7 @@ SALTS_PER_PARTITION = 8
 class Side:
     """One input of a join, with its hot keys.
 
-    A hot key's rows are scattered by their input partition and the ``spread_by`` columns. These
+    A hot key's rows are scattered by their place in the input and the ``spread_by`` columns. These
     are all columns by default; naming a few lets the optimizer prune the others.
     """
 
@@ -48,8 +46,6 @@ def find_hot_keys(
 
     ``prepare`` is applied after sampling, so raw lines can be searched without parsing them all.
     """
-    if is_small(rows):
-        return {}
     heaviest = (
         prepare(rows.sample(SAMPLE_FRACTION, seed=0))
         .groupBy(F.xxhash64(*keys))
@@ -123,11 +119,21 @@ def _salt(
 
     salt = "0"
     if scattered:
-        # The partition number parts equal rows. Unlike a random number, the salt doesn't depend
-        # on row order, so a task that is run again sends each row to the same place.
-        row_hash = f"hash(spark_partition_id(), {', '.join(side.spread_by or side.rows.columns)})"
+        columns = ", ".join(side.spread_by or side.rows.columns)
+        row_hash = f"hash({_place_in_input(side.rows)}, {columns})"
         salt = f"if({is_among(scattered)}, pmod({row_hash}, {number_of(scattered)}), 0)"
     if repeated:
         every_salt = f"sequence(0, {number_of(repeated)} - 1)"
         salt = f"explode(if({is_among(repeated)}, {every_salt}, array({salt})))"
     return salt
+
+
+def _place_in_input(rows: DataFrame) -> str:
+    """SQL that parts equal rows and, unlike a random number, is the same when a task is run again.
+
+    The row's number in its Parquet file is best, as the optimizer can move filters past it.
+    """
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    if hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString():
+        return "_metadata.row_index"
+    return "spark_partition_id()"

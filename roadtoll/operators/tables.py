@@ -1,14 +1,13 @@
 """The typed tables of the feeds, as the joins take them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import Feed
 from roadtoll.operators.parsing import good_rows
-from roadtoll.operators.sizing import is_small
 from roadtoll.operators.skew import HotKeys, find_hot_keys
 from roadtoll.storage import stash
 
@@ -18,11 +17,12 @@ class Tables:
     """Typed rows by feed: ``tables[PERSONS]`` and so on.
 
     For the tables that are parsed anew whenever they are read, ``lines`` holds the raw lines in
-    which to look for hot keys.
+    which to look for hot keys. ``hot`` holds those already found, by feed and key.
     """
 
     typed: Mapping[Feed, DataFrame] = field(default_factory=dict)
     lines: Mapping[Feed, DataFrame] = field(default_factory=dict)
+    hot: Mapping[tuple[Feed, str], HotKeys] = field(default_factory=dict)
 
     def __getitem__(self, feed: Feed) -> DataFrame:
         return self.typed[feed]
@@ -35,21 +35,23 @@ class Tables:
     def with_table(self, feed: Feed, rows: DataFrame) -> "Tables":
         """The same tables with other rows for one feed."""
         lines = {other: raw for other, raw in self.lines.items() if other != feed}
-        return Tables({**self.typed, feed: rows}, lines)
+        hot = {key: found for key, found in self.hot.items() if key[0] != feed}
+        return Tables({**self.typed, feed: rows}, lines, hot)
 
     def with_lines(self, feed: Feed, lines: DataFrame, probe: DataFrame | None = None) -> "Tables":
         """The same tables with one feed read from raw lines; ``probe`` is a part of those."""
         searched = lines if probe is None else probe
-        return Tables({**self.typed, feed: good_rows(lines, feed)}, {**self.lines, feed: searched})
+        parsed = self.with_table(feed, good_rows(lines, feed))
+        return replace(parsed, lines={**self.lines, feed: searched})
 
     def with_derived(self, feed: Feed, rows: DataFrame) -> "Tables":
         """The same tables with one feed filtered or extended, which gives it no new hot keys."""
-        return Tables({**self.typed, feed: rows}, self.lines)
+        return replace(self, typed={**self.typed, feed: rows})
 
     def where(self, conditions: Mapping[Feed, Column | str]) -> "Tables":
         """The same tables, each filtered by its condition if it has one."""
         filtered = {feed: self[feed].where(condition) for feed, condition in conditions.items()}
-        return Tables({**self.typed, **filtered}, self.lines)
+        return replace(self, typed={**self.typed, **filtered})
 
     def with_columns(self, feed: Feed, **columns: Column) -> "Tables":
         """The same tables with derived columns added to one feed."""
@@ -59,14 +61,21 @@ class Tables:
         """The same tables with some feeds parsed now and stored, for reading many times."""
         stashed = side_by_side(self.spark, lambda feed: stash(self[feed], feed.name), feeds)
         lines = {feed: raw for feed, raw in self.lines.items() if feed not in feeds}
-        return Tables({**self.typed, **dict(zip(feeds, stashed))}, lines)
+        return Tables({**self.typed, **dict(zip(feeds, stashed))}, lines, self.hot)
 
     def parsed_once(self, feed: Feed) -> "Tables":
-        """Store a feed that a job reads twice, unless parsing it again is cheaper."""
-        return self.stored(feed) if feed in self.lines and not is_small(self.lines[feed]) else self
+        """Store a feed that a job reads twice, unless it is a typed table already."""
+        return self.stored(feed) if feed in self.lines else self
+
+    def probed(self, *keys: tuple[Feed, str]) -> "Tables":
+        """The same tables with the hot values of some feeds' keys found now, for all later joins."""
+        found = side_by_side(self.spark, lambda key: self.hot_keys(*key), keys)
+        return replace(self, hot={**self.hot, **dict(zip(keys, found))})
 
     def hot_keys(self, feed: Feed, *keys: str) -> HotKeys:
         """The values of ``keys`` that hold very many rows of a feed."""
+        if (feed, *keys) in self.hot:
+            return self.hot[(feed, *keys)]
         if feed in self.lines:
             return find_hot_keys(self.lines[feed], keys, lambda sample: good_rows(sample, feed))
         return find_hot_keys(self[feed], keys)

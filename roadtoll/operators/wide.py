@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 
 from roadtoll.columns import DETAIL_COLUMNS, ID_COLUMNS
-from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.accidents import roll_up
 from roadtoll.operators.sizing import narrowed_to, never_broadcast
 from roadtoll.operators.skew import Side, salt_sides
 from roadtoll.operators.tables import Tables
 
-_PARTNER_KEYS = ((CHARACTERISTICS, "num_acc"), (PLACES, "num_acc"), (VEHICLES, "vehicle_id"))
-_JOIN_KEYS = ((PERSONS, "num_acc"), (PERSONS, "vehicle_id"), *_PARTNER_KEYS)
+PARTNER_KEYS = ((CHARACTERISTICS, "num_acc"), (PLACES, "num_acc"), (VEHICLES, "vehicle_id"))
+_JOIN_KEYS = ((PERSONS, "num_acc"), (PERSONS, "vehicle_id"), *PARTNER_KEYS)
 
 
 def details(tables: Tables) -> DataFrame:
@@ -33,8 +32,7 @@ def join_feeds(tables: Tables, *per_accident: DataFrame) -> DataFrame:
     first, so that the many columns of the accident never travel with the persons. They come last
     only if they have hot ids, whose many matches would crowd accidents that no sample foresaw.
     """
-    found = side_by_side(tables.spark, lambda key: tables.hot_keys(*key), _JOIN_KEYS)
-    hot = dict(zip(_JOIN_KEYS, found))
+    hot = tables.probed(*_JOIN_KEYS).hot
 
     def side(rows: DataFrame, feed: Feed, key: str) -> Side:
         return Side(rows, hot[feed, key], [c for c in ID_COLUMNS if c in feed.columns])
@@ -42,24 +40,23 @@ def join_feeds(tables: Tables, *per_accident: DataFrame) -> DataFrame:
     by_vehicle, (persons, vehicles) = salt_sides(
         ["vehicle_id"], *(side(tables[feed], feed, "vehicle_id") for feed in (PERSONS, VEHICLES))
     )
-    by_accident, (persons, accidents, *further) = salt_sides(
+    by_accident, (persons, *of_accident) = salt_sides(
         ["num_acc"],
         side(persons, PERSONS, "num_acc"),
         *(side(tables[feed], feed, "num_acc") for feed in (CHARACTERISTICS, PLACES)),
         *map(Side, per_accident),
     )
-    for table in further:
-        accidents = accidents.join(never_broadcast(table), by_accident)
-    accidents, vehicles = never_broadcast(accidents), never_broadcast(vehicles)
-    if hot[VEHICLES, "vehicle_id"]:
-        joined = persons.join(accidents, by_accident).join(vehicles, by_vehicle)
-    else:
-        joined = persons.join(vehicles, by_vehicle).join(accidents, by_accident)
+    # Each table is joined to the persons themselves, so a filter on the accident reaches them all.
+    joins = [(table, by_accident) for table in of_accident]
+    joins.insert(len(joins) if hot[VEHICLES, "vehicle_id"] else 0, (vehicles, by_vehicle))
+    joined = persons
+    for table, on in joins:
+        joined = joined.join(never_broadcast(table), on)
     return joined.drop(*by_accident[1:], *by_vehicle[1:])
 
 
 def with_partners_narrowed(tables: Tables) -> Tables:
     """Tables that join to the same rows, without shuffling all partners for a few persons."""
-    for feed, key in _PARTNER_KEYS:
+    for feed, key in PARTNER_KEYS:
         tables = tables.with_derived(feed, narrowed_to(tables[feed], tables[PERSONS], key))
     return tables

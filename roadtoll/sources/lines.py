@@ -10,7 +10,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.feeds import Feed
-from roadtoll.operators.sizing import spread_if_small
 from roadtoll.storage import exists
 
 Source = str | Mapping[str, str]
@@ -38,15 +37,15 @@ def find_lines(spark: SparkSession, source: Source, feed: Feed) -> str | None:
 
 def read_lines(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     """All lines of a feed, with the columns of ``LINE_SCHEMA``."""
-    path = _require_lines(spark, source, feed)
+    path = require_lines(spark, source, feed)
     if _is_line_table(path):
-        return spread_if_small(spark.read.schema(LINE_SCHEMA).parquet(path))
+        return spark.read.schema(LINE_SCHEMA).parquet(path)
     return spark.read.text(path).selectExpr(*_ENVELOPE_OF_TEXT)
 
 
 def stream_lines(spark: SparkSession, source: Source, feed: Feed, batch_bytes: int) -> DataFrame:
     """A feed as a stream of its files, taking about ``batch_bytes`` of them per micro-batch."""
-    path = _require_lines(spark, source, feed)
+    path = require_lines(spark, source, feed)
     # By default a stream ignores a new file that is dated over a week before the latest one.
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
@@ -63,7 +62,8 @@ def read_code_labels(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.schema(CODE_LABEL_SCHEMA).parquet(path)
 
 
-def _require_lines(spark: SparkSession, source: Source, feed: Feed) -> str:
+def require_lines(spark: SparkSession, source: Source, feed: Feed) -> str:
+    """The path of the feed's raw lines, which the source must have."""
     path = find_lines(spark, source, feed)
     if path is None:
         raise FileNotFoundError(f"No raw lines of the {feed.name} feed in {source}.")

@@ -1,13 +1,15 @@
 """The typed tables of a source."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtoll.feeds import FEEDS, Feed
+from roadtoll.operators.parsing import about_accidents, good_rows
 from roadtoll.operators.sizing import some_files
 from roadtoll.operators.tables import Tables
-from roadtoll.sources.lines import Source, find_lines, read_lines
+from roadtoll.sources.lines import Source, find_lines, read_lines, require_lines
 from roadtoll.storage import exists
 
 
@@ -33,6 +35,22 @@ def read_table(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     return read_tables(spark, source, (feed,))[feed]
 
 
+def read_accidents(
+    spark: SparkSession, source: Source, feed: Feed, accidents: Sequence[int]
+) -> DataFrame:
+    """The good rows of one feed about the named accidents. No other line is parsed."""
+    if _is_ingested(spark, source, feed):
+        return read_table(spark, source, feed).where(F.col(feed.columns[0]).isin(list(accidents)))
+    return good_rows(about_accidents(read_lines(spark, source, feed), accidents), feed)
+
+
+def feed_path(spark: SparkSession, source: Source, feed: Feed) -> str:
+    """The file, folder or pattern from which ``read_tables`` takes a feed."""
+    if _is_ingested(spark, source, feed):
+        return f"{source}/{feed.name}"
+    return require_lines(spark, source, feed)
+
+
 def _is_ingested(spark: SparkSession, source: Source, feed: Feed) -> bool:
     if isinstance(source, Mapping) or find_lines(spark, source, feed):
         return False

@@ -28,16 +28,28 @@ def spark():
     session.stop()
 
 
+def sample_source(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small():
     """Some 800 accidents."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_source("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
     """Some 8,000 accidents, enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_source("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large():
+    """Some 80,000 accidents, one of them crowded enough to be salted."""
+    return sample_source("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from roadtoll.operators import sizing, skew
+from roadtoll.operators import skew
 from roadtoll.settings import unless_set
 
 
@@ -15,7 +15,6 @@ def treated_as_large(spark: SparkSession) -> Iterator[None]:
     """Within the block all joins are shuffled, and a key with a few rows is salted as hot."""
     no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     with pytest.MonkeyPatch.context() as patch, unless_set(spark, no_broadcast):
-        patch.setattr(sizing, "SMALL_TABLE_BYTES", -1)
         patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
         patch.setattr(skew, "MIN_SAMPLED_ROWS", 8)
         yield

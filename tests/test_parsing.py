@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES
-from roadtoll.operators.parsing import bad_lines, good_rows, strict_rows
+from roadtoll.operators.parsing import bad_lines, good_rows, sorted_out, strict_rows
 from roadtoll.plans.ingest import ingest_places_quoted
 from roadtoll.storage import small_table
 from tests.compare import assert_same_rows, defined, rows_of
@@ -88,6 +88,18 @@ def test_mangled_lines_are_read_as_by_hand(spark, feed):
     unreadable = [(line,) for line, values in zip(texts, by_hand) if values is None]
     assert rows_of(bad_lines(lines, feed), "raw_line") == sorted(unreadable)
     assert 500 < len(unreadable) < len(texts) - 500
+    with sorted_out(lines, feed) as (good, bad):
+        assert rows_of(good) == rows_of(good_rows(lines, feed))
+        assert rows_of(bad) == rows_of(bad_lines(lines, feed))
+
+
+def test_one_reading_gives_both_the_good_and_the_bad_lines(spark, tmp_path):
+    path = tmp_path / "vehicles.csv"
+    path.write_text(f"{text(VEHICLES)}\nx,y\n")
+    with sorted_out(spark.read.text(str(path)).toDF("raw_line"), VEHICLES) as (good, bad):
+        assert good.count() == 1
+        path.unlink()
+        assert rows_of(bad) == [("x,y", "too_short", None)]
 
 
 def test_bad_lines_get_the_first_reason_that_applies(spark):

@@ -10,8 +10,8 @@ from roadtoll.plans.ingest import ingest_all
 
 @pytest.fixture
 def plan_of(spark, capsys):
-    def explain(job, source):
-        JOBS[job](spark, source).explain("formatted")
+    def explain(job, source, **settings):
+        JOBS[job](spark, source, **settings).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -25,8 +25,9 @@ def typed(spark, awkward, tmp_path_factory):
 
 
 def columns_read(plan):
+    """The stored columns of each scan; a name that starts with an underscore is a row's number."""
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    return sorted(re.findall(r"(\w+):", schema) for schema in schemas)
+    return sorted(re.findall(r"\b([a-z]\w*):", schema) for schema in schemas)
 
 
 def test_the_rollup_takes_one_scan_and_one_shuffle(plan_of, awkward):
@@ -62,3 +63,15 @@ def test_the_salted_wide_table_is_pruned_too(plan_of, typed, as_if_large):
 
 def test_a_lookup_is_pushed_down_to_typed_tables(plan_of, typed):
     assert len(re.findall(r"PushedFilters: .*In\(num_acc", plan_of("accident_lookup", typed))) >= 3
+
+
+def test_a_filter_in_own_sql_passes_the_salts_and_reaches_every_scan(plan_of, typed, as_if_large):
+    sql = "SELECT DISTINCT num_acc, ct FROM details WHERE num_acc IN (201900000000, 201900000004)"
+    plan = plan_of("adhoc_sql_reports", typed, sql=sql)
+    assert "salt_num_acc" in plan
+    filtered = re.findall(r"Location: .*/(\w+)\]\nPushedFilters: .*In\(num_acc,", plan)
+    assert sorted(filtered) == ["characteristics", "persons", "persons", "places"]
+
+
+def test_the_crowded_accident_is_salted_with_the_usual_settings(plan_of, large):
+    assert "salt_num_acc" in plan_of("recon_person_count", large)

@@ -1,16 +1,9 @@
-"""Choices by size change how rows are read, never which rows a job finds."""
+"""Probing and narrowing spare work, and never lose a row that a job needs."""
 
 import pytest
 
 from roadtoll.operators import sizing
-from roadtoll.operators.wide import details
-from roadtoll.sources.tables import read_tables
-from tests.compare import assert_same_rows, defined, rows_of
-
-
-def test_a_small_file_is_dealt_out_without_loss(spark, small, monkeypatch):
-    monkeypatch.setattr(sizing, "MIN_TASK_BYTES", 1)
-    assert_same_rows(details(read_tables(spark, small)), defined("build_details", small))
+from tests.compare import rows_of
 
 
 def test_a_very_large_table_is_probed_by_whole_files(spark, tmp_path):
@@ -27,11 +20,6 @@ def test_a_very_large_table_is_probed_by_whole_files(spark, tmp_path):
     assert probe.count() == 100 * len(chosen)
 
 
-@pytest.mark.parametrize("rows", [10**9, 10**13, 10**18])
-def test_sizes_beyond_32_and_64_bits(spark, rows):
-    assert not sizing.is_small(spark.range(rows).selectExpr("id", "string(id) AS text"))
-
-
 @pytest.fixture
 def large_table(spark):
     return spark.range(2_000_000).selectExpr("id AS value", "id div 2 AS key")
@@ -42,5 +30,8 @@ def test_a_large_table_is_narrowed_to_a_few_arrived_keys(spark, large_table):
     assert rows_of(sizing.narrowed_to(large_table, arrived, "key")) == [(10, 5), (11, 5)]
 
 
-def test_many_arrived_keys_leave_the_table_whole(large_table):
-    assert sizing.narrowed_to(large_table, large_table, "key") is large_table
+def test_an_overfull_filter_loses_no_row_and_splits_no_key(large_table, monkeypatch):
+    monkeypatch.setattr(sizing, "FILTER_WORDS", 64)
+    narrowed = sizing.narrowed_to(large_table, large_table.where("key % 500 = 0"), "key")
+    assert narrowed.where("key % 500 = 0").count() == 4_000
+    assert rows_of(narrowed.groupBy("key").count().select("count").distinct()) == [(2,)]

@@ -22,6 +22,13 @@ def test_a_third_of_the_rows_on_one_key_is_spread_evenly(spark):
     assert sizes.agg(F.max("count") / F.avg("count")).first()[0] < 1.5
 
 
+def test_identical_rows_of_one_file_are_spread(spark, tmp_path):
+    spark.range(50_000, numPartitions=1).selectExpr("1 AS key").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    _, (salted,) = salt_sides(["key"], Side(rows, find_hot_keys(rows, ["key"])))
+    assert salted.groupBy("salt_key").count().agg(F.max("count")).first()[0] < 2_000
+
+
 def test_salts_do_not_depend_on_row_order(spark, as_if_large):
     def salts(value):
         rows = spark.range(100, numPartitions=1).selectExpr("1 AS key", f"{value} AS value")
