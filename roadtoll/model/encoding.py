@@ -11,15 +11,14 @@ from roadtoll.columns import CODED_COLUMNS, FEATURES, INJURIES
 from roadtoll.functions.measures import place, running_total, total
 from roadtoll.model.sampling import class_weight
 from roadtoll.model.vectors import store_sparse
-from roadtoll.operators.counting import by_factor, count_by
+from roadtoll.operators.counting import count_by
 
 # The one feature that enters the vector as a number.
 COUNT_FEATURE = "ct"
 CODED_FEATURES = tuple(feature for feature in FEATURES if feature != COUNT_FEATURE)
 
-# Far more different codes than any code list has; an input with more is refused as corrupt.
-MAX_CODES = 100_000
-
+# MLlib numbers a vector's slots with 32-bit integers.
+_LONGEST_VECTOR = 2**31 - 1
 _NO_SLOT = -1
 
 
@@ -54,34 +53,20 @@ def layout_table(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Layout:
-    """A one-hot vector: for each coded feature, the codes that have a slot, in ascending order."""
+    """The one-hot vector that ``layout_table`` describes, given each feature's greatest code."""
 
-    codes: Mapping[str, Sequence[int]]
+    greatest: Mapping[str, int]
 
     @classmethod
-    def full(cls, rows: DataFrame) -> "Layout":
-        """The vector that ``layout_table`` describes, from one pass over model rows."""
+    def learn(cls, rows: DataFrame) -> "Layout":
+        """The layout for some model rows, from one pass over them."""
         greatest = rows.selectExpr(*(f"max({feature})" for feature in CODED_FEATURES)).first()
-        return cls({feature: range(top or 0) for feature, top in zip(CODED_FEATURES, greatest)})
-
-    @classmethod
-    def compact(cls, rows: DataFrame) -> "Layout":
-        """The full vector less the slots that none of the model rows sets.
-
-        No tree could split on such a slot, yet they are most of the vector (birth years alone
-        reserve 2,000) and each costs a forest as much memory and time as a useful one.
-        """
-        found = by_factor(rows, CODED_FEATURES, F.count("*")).take(MAX_CODES + 1)
-        if len(found) > MAX_CODES:
-            raise ValueError(f"More than {MAX_CODES} different codes; see unlisted_code_audit.")
-        return cls(
-            {f: sorted(row.code for row in found if row.factor == f)[:-1] for f in CODED_FEATURES}
-        )
+        return cls({feature: top or 0 for feature, top in zip(CODED_FEATURES, greatest)})
 
     @property
     def slots(self) -> dict[str, range]:
         """The slots that each feature takes up."""
-        widths = (1 if f == COUNT_FEATURE else len(self.codes[f]) for f in FEATURES)
+        widths = (1 if f == COUNT_FEATURE else self.greatest[f] for f in FEATURES)
         bounds = pairwise(accumulate(widths, initial=0))
         return {feature: range(*span) for feature, span in zip(FEATURES, bounds)}
 
@@ -109,22 +94,21 @@ class Layout:
 
     def store_vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """A stored table of the ``keep`` columns and the MLlib vector ``features``."""
-        encoded = self.encode(rows, keep)
-        return store_sparse(encoded, keep, self.dimension, "slot_indices", "slot_values")
+        if self.dimension > _LONGEST_VECTOR:
+            widest = max(self.greatest, key=self.greatest.get)
+            raise ValueError(
+                f"The code {self.greatest[widest]} in column {widest} makes the one-hot vector too"
+                " long for a model; see unlisted_code_audit."
+            )
+        indices = "CAST(slot_indices AS array<int>)"
+        return store_sparse(self.encode(rows, keep), keep, self.dimension, indices, "slot_values")
 
     def _slot_of(self, feature: str) -> str:
         """SQL for the slot that a row's feature sets."""
-        slots, codes = self.slots[feature], self.codes.get(feature)
+        slots = self.slots[feature]
         if feature == COUNT_FEATURE:
-            return str(slots.start)
-        if not codes:
-            return str(_NO_SLOT)
-        first, last = codes[0], codes[-1]
-        if last - first + 1 == len(codes):
-            slot = f"{feature} + {slots.start - first}"
-            return f"if({feature} >= {first} AND {feature} <= {last}, {slot}, {_NO_SLOT})"
-        pairs = ", ".join(f"{code}, {slot}" for code, slot in zip(codes, slots))
-        return f"coalesce(map({pairs})[{feature}], {_NO_SLOT})"
+            return f"{slots.start}L"
+        return f"if({feature} < {len(slots)}, {feature} + {slots.start}L, {_NO_SLOT}L)"
 
 
 def label_table(class_counts: DataFrame) -> DataFrame:

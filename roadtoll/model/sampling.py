@@ -44,6 +44,13 @@ def sample_killed(rows: DataFrame, mean: float = KILLED_COPIES, seed: int = SEED
     )
 
 
+def sample_down(rows: DataFrame, n_rows: int, at_most: int, seed: int = SEED) -> DataFrame:
+    """Each of ``n_rows`` rows with the same chance, so that ``at_most`` are expected to remain."""
+    if at_most < 1:
+        raise ValueError("A sample needs at least one row.")
+    return rows.sample(min(at_most / n_rows, 1.0), _stream_seed(seed, 2))
+
+
 def random_side(train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
     """'train' or 'test', drawn independently for each row."""
     return F.when(F.rand(_stream_seed(seed, 0)) < train_share, "train").otherwise("test")

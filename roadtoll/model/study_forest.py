@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from roadtoll.concurrency import together
 from roadtoll.model.encoding import Layout, learn_classes
-from roadtoll.model.forest import fit_forest, predict, slot_importances
+from roadtoll.model.forest import MAX_FIT_ROWS, fit_forest, predict, slot_importances
 from roadtoll.model.rows import TRACE_COLUMNS
 from roadtoll.model.sampling import random_side, sample_killed
 
@@ -26,17 +26,20 @@ class StudyForest:
     held_out: DataFrame
 
     @classmethod
-    def fit(cls, model_rows: DataFrame) -> "StudyForest":
-        """Learn the encoding and labels of stored model rows, over-sample, split and fit."""
+    def fit(cls, model_rows: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> "StudyForest":
+        """Learn the encoding and labels of stored model rows, over-sample, split and fit.
+
+        ``max_fit_rows`` bounds only what the trees learn from; all else covers every row.
+        """
         layout, classes = together(
             model_rows.sparkSession,
-            lambda: Layout.compact(model_rows),
+            lambda: Layout.learn(model_rows),
             lambda: learn_classes(model_rows),
         )
         balanced = sample_killed(model_rows).withColumn("side", random_side())
         points = layout.store_vectors(balanced, [*TRACE_COLUMNS, "side"])
         training, held_out = points.where("side = 'train'"), points.where("side = 'test'")
-        model = fit_forest(training, classes, killed_weight=1)
+        model = fit_forest(training, classes, killed_weight=1, max_fit_rows=max_fit_rows)
         return cls(model, layout, training, held_out)
 
     def predictions(self) -> DataFrame:

@@ -22,8 +22,9 @@ from roadtoll.operators.counting import count_by
 from roadtoll.operators.tally import count_details
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source
+from roadtoll.sources.provenance import claim, folder_for
 from roadtoll.sources.tables import read_tables
-from roadtoll.storage import new_folder, publish, stash
+from roadtoll.storage import publish, stash
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def model_rows(spark: SparkSession, source: Source, output_dir: str | None = Non
 
     Rows with a negative code can't be encoded. They are written to ``set_aside`` and counted.
     """
-    output_dir = output_dir or new_folder(spark, "model_rows")
+    output_dir = folder_for(spark, "model_rows", source, output_dir)
     candidates = stash(details(read_tables(spark, source)).where(has_injury_class()), "candidates")
     path = f"{output_dir}/set_aside"
     set_aside = publish(candidates.where(~is_encodable()), path)
@@ -83,7 +84,8 @@ def split_by_accident(
     They are ``split/side=train`` and ``split/side=test``, written in one pass. Returns each
     accident's side and number of rows, as found in them.
     """
-    output_dir = output_dir or new_folder(spark, "split_by_accident")
+    output_dir = folder_for(spark, "split_by_accident", source, output_dir)
+    claim(spark, output_dir, "split", train_share=train_share, seed=seed)
     rows = read_model_rows(spark, source).selectExpr("num_acc", *MODEL_COLUMNS)
     sided = rows.withColumn("side", sampling.accident_side(train_share, seed))
     stored = publish(sided, f"{output_dir}/split", partition_by="side")
@@ -103,7 +105,7 @@ def label_index(spark: SparkSession, source: Source) -> DataFrame:
 def feature_vectors(spark: SparkSession, source: Source) -> DataFrame:
     """Every model row as its label and its sparse one-hot feature vector."""
     rows = store_model_rows(spark, source)
-    layout, classes = together(spark, lambda: Layout.full(rows), lambda: learn_classes(rows))
+    layout, classes = together(spark, lambda: Layout.learn(rows), lambda: learn_classes(rows))
     return layout.encode(rows, TRACE_COLUMNS).select(
         "num_acc", "vehicle_id", label_of(classes), "dimension", "slot_indices", "slot_values"
     )

@@ -1,8 +1,13 @@
-"""Training, judging and applying the injury forest."""
+"""Training, judging and applying the injury forest.
+
+A forest learns from a uniform sample of about ``max_fit_rows`` of its training rows if there are
+more. The encoding, the labels, all counts and all scores cover every row.
+"""
 
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +15,14 @@ from pyspark.sql import functions as F
 from roadtoll.columns import UNKNOWN_INJURY
 from roadtoll.concurrency import side_by_side, together
 from roadtoll.functions.measures import percent, place, total
-from roadtoll.model.forest import LEAK_FREE_FEATURES, code_points, fit_forest, predict, saved_forest
+from roadtoll.model.forest import (
+    LEAK_FREE_FEATURES,
+    MAX_FIT_ROWS,
+    code_points,
+    fit_forest,
+    predict,
+    saved_forest,
+)
 from roadtoll.model.metrics import class_scores, confusion_counts, overall_scores
 from roadtoll.model.rows import (
     count_model_rows,
@@ -23,6 +35,7 @@ from roadtoll.model.study_forest import StudyForest
 from roadtoll.operators.counting import count_by
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source
+from roadtoll.sources.provenance import claim, folder_for
 from roadtoll.sources.tables import read_tables
 from roadtoll.storage import exists, new_folder, publish, small_table, stash
 
@@ -38,27 +51,31 @@ _SCORES = "n_test bigint, majority_share double, weighted_recall double, weighte
 
 
 def train_severity_forest(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train and evaluate the study's forest, from raw lines to weighted recall and precision."""
-    output_dir = output_dir or new_folder(spark, "train_severity_forest")
-    scores = publish_forest_scores(spark, lambda: store_model_rows(spark, source), output_dir)
-    return scores.drop("seconds")
+    output_dir = folder_for(spark, "train_severity_forest", source, output_dir)
+    rows = partial(store_model_rows, spark, source)
+    return publish_forest_scores(spark, rows, output_dir, max_fit_rows).drop("seconds")
 
 
 def publish_forest_scores(
-    spark: SparkSession, model_rows: Callable[[], DataFrame], output_dir: str
+    spark: SparkSession, model_rows: Callable[[], DataFrame], output_dir: str, max_fit_rows: int
 ) -> DataFrame:
     """Write ``forest_scores``: one row of row counts, test scores and the seconds it all took.
 
     ``model_rows`` gives the stored rows to learn from. It isn't called if the scores exist.
     """
+    claim(spark, output_dir, "forest_scores", max_fit_rows=max_fit_rows)
     path = f"{output_dir}/forest_scores"
     if exists(spark, path):
         return spark.read.parquet(path)
     started = time.monotonic()
     rows = model_rows()
-    study = StudyForest.fit(rows)
+    study = StudyForest.fit(rows, max_fit_rows)
     tested = overall_scores(confusion_counts(study.predictions()))
     *sizes, scores = together(spark, rows.count, study.training.count, tested.first)
     seconds = time.monotonic() - started
@@ -67,20 +84,26 @@ def publish_forest_scores(
     return publish(small_table(spark, [(*sizes, *scores, seconds)], schema), path)
 
 
-def forest_test_predictions(spark: SparkSession, source: Source) -> DataFrame:
+def forest_test_predictions(
+    spark: SparkSession, source: Source, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """The study forest's predicted injury and class probabilities for every held-out row."""
-    return StudyForest.fit(store_model_rows(spark, source)).predictions()
+    return StudyForest.fit(store_model_rows(spark, source), max_fit_rows).predictions()
 
 
-def forest_confusion(spark: SparkSession, source: Source) -> DataFrame:
+def forest_confusion(
+    spark: SparkSession, source: Source, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Which injury classes the study forest mistakes for which on held-out rows."""
-    counts = confusion_counts(forest_test_predictions(spark, source))
+    counts = confusion_counts(forest_test_predictions(spark, source, max_fit_rows))
     return counts.withColumn("row_pct", percent("n", ["injury"]))
 
 
-def forest_feature_importance(spark: SparkSession, source: Source) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, source: Source, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Rank the features by how much the study forest relies on them."""
-    importances = StudyForest.fit(store_model_rows(spark, source)).importances()
+    importances = StudyForest.fit(store_model_rows(spark, source), max_fit_rows).importances()
     ranked = small_table(spark, list(importances.items()), "feature string, importance double")
     return ranked.withColumn("rn", place([F.desc("importance"), "feature"]))
 
@@ -96,7 +119,9 @@ def baseline_weighted_metrics(spark: SparkSession, source: Source) -> DataFrame:
     return classes.where("support > 0").withColumns(weighted)
 
 
-def forest_leak_free(spark: SparkSession, source: Source) -> DataFrame:
+def forest_leak_free(
+    spark: SparkSession, source: Source, max_fit_rows: int = MAX_FIT_ROWS
+) -> DataFrame:
     """Score a forest per injury class without the leaks that flatter the study's own.
 
     Whole accidents are held out, only the training side is rebalanced, and the worst outcome isn't
@@ -105,7 +130,7 @@ def forest_leak_free(spark: SparkSession, source: Source) -> DataFrame:
     rows = read_model_rows(spark, source).withColumn("side", accident_side())
     points = code_points(rows, LEAK_FREE_FEATURES, ["side"])
     training, test_rows = points.where("side = 'train'"), points.where("side = 'test'")
-    model = fit_forest(training)
+    model = fit_forest(training, max_fit_rows=max_fit_rows)
     scores = class_scores(confusion_counts(predict(model, test_rows, ["injury"])))
     return count_by(training, ["injury"], "n_train").join(scores, "injury", "right").fillna(0)
 
@@ -116,6 +141,7 @@ def forest_tuning(
     trees: Sequence[int] = TUNING_TREES,
     depths: Sequence[int] = TUNING_DEPTHS,
     folds: int = FOLDS,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Cross-validate the leak-free forest's size and depth, keeping each accident in one fold.
 
@@ -130,7 +156,7 @@ def forest_tuning(
         if fold not in fold_sizes or len(fold_sizes) == 1:
             return (*trial, fold_sizes.get(fold, 0), None, None, None)
         training, held_out = points.where(points.fold != fold), points.where(points.fold == fold)
-        model = fit_forest(training, trees=n_trees, max_depth=max_depth)
+        model = fit_forest(training, trees=n_trees, max_depth=max_depth, max_fit_rows=max_fit_rows)
         confusion = confusion_counts(predict(model, held_out, ["injury"]))
         return (*trial, *overall_scores(confusion).first())
 
@@ -147,7 +173,10 @@ def forest_tuning(
 
 
 def score_unknown_injuries(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Estimate the injury of the people whose outcome wasn't recorded, with a saved forest.
 

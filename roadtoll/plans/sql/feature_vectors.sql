@@ -2,7 +2,7 @@ WITH numbered AS (
     SELECT row_number() OVER () AS row_id, * FROM usable_rows
 ), entries AS (
     SELECT row_id, num_acc, vehicle_id, injury, dimension,
-           (first_slot + if(feature = 'ct', 0, code))::INTEGER AS slot,
+           (first_slot + if(feature = 'ct', 0, code))::BIGINT AS slot,
            if(feature = 'ct', code, 1)::DOUBLE AS slot_value
     FROM (UNPIVOT numbered ON COLUMNS(* EXCLUDE (row_id, num_acc, vehicle_id, injury, num_acc_d))
           INTO NAME feature VALUE code)

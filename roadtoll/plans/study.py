@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.concurrency import side_by_side, together
 from roadtoll.feeds import PERSONS
+from roadtoll.model.forest import MAX_FIT_ROWS
 from roadtoll.model.rows import select_model_rows
 from roadtoll.operators.counting import union_all
 from roadtoll.plans import reconcile
@@ -13,27 +14,32 @@ from roadtoll.plans.forests import publish_forest_scores
 from roadtoll.plans.frequencies import FREQUENCY_REPORTS
 from roadtoll.plans.ingest import ingest_all
 from roadtoll.sources.lines import Source
-from roadtoll.storage import new_folder, publish
+from roadtoll.sources.provenance import folder_for
+from roadtoll.storage import publish
 
 
 def run_severity_study(
-    spark: SparkSession, source: Source, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    strict: bool = False,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Run everything from the four raw inputs to reports, cross-checks and model scores.
 
     The output folder gets the four typed tables, ``quarantine``, ``details``, ``details_schema``,
     three tables under ``checks``, twelve under ``reports``, ``forest_scores`` and ``summary``.
     Each appears only when it is complete, and a restart with the same folder builds just those
-    that are missing.
+    that are missing. A restart with other input or settings is refused.
 
     Returns the summary: every row of every report as a ``value``, and the forest's two scores.
     """
-    output_dir = output_dir or new_folder(spark, "run_severity_study")
+    output_dir = folder_for(spark, "run_severity_study", source, output_dir)
     tables = ingest_all(spark, source, output_dir, strict)
     persons, wide = tables[PERSONS], publish_details(tables, output_dir)
     scores, values, _ = together(
         spark,
-        lambda: _train_forest(wide, output_dir),
+        lambda: _train_forest(wide, output_dir, max_fit_rows),
         lambda: _write_reports(persons, wide, output_dir),
         lambda: _write_checks(persons, wide, output_dir),
     )
@@ -68,10 +74,11 @@ def _write_reports(persons: DataFrame, wide: DataFrame, output_dir: str) -> Data
     return union_all(side_by_side(wide.sparkSession, write, [*SHARE_REPORTS, *FREQUENCY_REPORTS]))
 
 
-def _train_forest(wide: DataFrame, output_dir: str) -> DataFrame:
+def _train_forest(wide: DataFrame, output_dir: str, max_fit_rows: int) -> DataFrame:
     """Write the forest's scores and return them as ``report``, ``item`` and ``score``."""
+    rows = select_model_rows(wide)
     return (
-        publish_forest_scores(wide.sparkSession, lambda: select_model_rows(wide), output_dir)
+        publish_forest_scores(wide.sparkSession, lambda: rows, output_dir, max_fit_rows)
         .unpivot([], ["weighted_recall", "weighted_precision"], "item", "score")
         .selectExpr("'train_severity_forest' AS report", "item", "score")
     )

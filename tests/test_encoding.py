@@ -7,11 +7,16 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
 from roadtoll.columns import FEATURES
+from roadtoll.feeds import PERSONS
 from roadtoll.model.encoding import CODED_FEATURES, COUNT_FEATURE, Layout, learn_classes
 from roadtoll.model.forest import code_points
 from roadtoll.model.metrics import confusion_counts, overall_scores
 from roadtoll.model.rows import store_model_rows
 from roadtoll.model.sampling import copy_killed
+from roadtoll.model.study_forest import StudyForest
+from roadtoll.plans.features import feature_vectors
+from tests.compare import assert_same_rows, defined
+from tests.inputs import text, write_source
 
 
 @pytest.fixture(scope="module")
@@ -32,12 +37,23 @@ def matrices(layout, rows):
 
 
 def test_the_full_vector(rows):
-    np.testing.assert_array_equal(*matrices(Layout.full(rows), rows))
+    np.testing.assert_array_equal(*matrices(Layout.learn(rows), rows))
 
 
-def test_the_compact_vector_lacks_only_slots_that_are_never_set(rows):
-    found, expected = matrices(Layout.compact(rows), rows)
-    np.testing.assert_array_equal(found, expected[:, expected.any(axis=0)])
+def test_the_study_forest_gets_the_published_feature_vectors(spark, awkward):
+    published = {
+        (row.num_acc, row.vehicle_id, row.dimension, *row.slot_indices, *row.slot_values)
+        for row in feature_vectors(spark, awkward).collect()
+    }
+    study = StudyForest.fit(store_model_rows(spark, awkward))
+    points = study.training.union(study.held_out).select("num_acc", "vehicle_id", "features")
+    assert {(*ids, v.size, *v.indices, *v.values) for *ids, v in points.collect()} == published
+
+
+def test_slots_beyond_32_bits(spark, tmp_path):
+    persons = [text(PERSONS, gender=code, victim=code) for code in (1, 2**31 - 2, 2**31 - 1)]
+    source = write_source(tmp_path, {PERSONS: persons})
+    assert_same_rows(feature_vectors(spark, source), defined("feature_vectors", source))
 
 
 def test_the_vector_of_plain_codes(rows):

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from roadtoll.columns import DRIVER, FEATURES, INJURIES, PEDESTRIAN
 from roadtoll.feeds import PERSONS
@@ -62,8 +63,28 @@ def test_importances_favour_the_factors_that_matter(spark, medium):
     assert importance[strong].sum() > importance[weak].sum()
 
 
-def test_one_class_and_huge_codes_give_a_forest_without_splits(spark, tmp_path):
-    persons = [text(PERSONS, gender=code) for code in (1, 2**31 - 2, 2**31 - 1)] * 10
+def test_a_bound_on_the_fit_leaves_all_counts_whole(spark, small, monkeypatch):
+    fit, fitted_on = RandomForestClassifier.fit, []
+
+    def counting_fit(learner, rows):
+        fitted_on.append(rows.count())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counting_fit)
+    whole = forests.train_severity_forest(spark, small).first()
+    bounded = forests.train_severity_forest(spark, small, max_fit_rows=200).first()
+    assert fitted_on == [whole.n_train, about(200)]
+    assert bounded[:4] == whole[:4]
+
+
+def test_a_code_too_large_for_any_vector_is_named(spark, tmp_path):
+    source = write_source(tmp_path, {PERSONS: [text(PERSONS, gender=2**31 - 1)]})
+    with pytest.raises(ValueError, match="2147483647 in column gender"):
+        forests.forest_feature_importance(spark, source)
+
+
+def test_one_class_gives_a_forest_without_splits(spark, tmp_path):
+    persons = [text(PERSONS, gender=code) for code in (1, 2, 3)] * 10
     ranked = forests.forest_feature_importance(spark, write_source(tmp_path, {PERSONS: persons}))
     assert rows_of(ranked) == [(f, 0.0, rn) for rn, f in enumerate(sorted(FEATURES), start=1)]
 
