@@ -10,14 +10,16 @@ from roadtoll.columns import DETAIL_COLUMNS, SAFETY_COLUMNS
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.accidents import RECENCY, latest, roll_up
 from roadtoll.operators.parsing import good_rows
-from roadtoll.operators.sizing import never_broadcast
+from roadtoll.operators.sizing import narrowed_to, never_broadcast
 from roadtoll.operators.skew import salted_join
 from roadtoll.operators.tables import Tables
-from roadtoll.operators.wide import details, with_partners_narrowed
+from roadtoll.operators.tally import count_details
+from roadtoll.operators.wide import details
 from roadtoll.plans.ingest import ingest_all
 from roadtoll.sources.lines import Source, read_lines
-from roadtoll.sources.tables import read_table, read_tables
-from roadtoll.storage import new_folder, publish
+from roadtoll.sources.provenance import folder_for
+from roadtoll.sources.tables import read_accidents, read_table, read_tables
+from roadtoll.storage import publish
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +67,7 @@ def build_details(
 
     Afterwards the session's SQL knows the views ``details``, ``safety`` and ``injury``.
     """
-    output_dir = output_dir or new_folder(spark, "build_details")
+    output_dir = folder_for(spark, "build_details", source, output_dir)
     return publish_details(ingest_all(spark, source, output_dir, strict), output_dir)
 
 
@@ -122,12 +124,13 @@ def accident_lookup(
     spark: SparkSession, source: Source, accidents: Sequence[int] = SPOT_CHECK_ACCIDENTS
 ) -> DataFrame:
     """The person count and worst outcome that the wide table holds for the named accidents."""
-    named = F.col("num_acc").isin(list(accidents))
-    tables = read_tables(spark, source).where(
-        {feed: named for feed in (PERSONS, CHARACTERISTICS, PLACES)}
-    )
-    wide = details(with_partners_narrowed(tables.parsed_once(PERSONS)))
-    return wide.select("num_acc", "ct", "max_severity").distinct()
+    tables = read_tables(spark, source, (VEHICLES,))
+    for feed in (PERSONS, CHARACTERISTICS, PLACES):
+        tables = tables.with_table(feed, read_accidents(spark, source, feed, accidents))
+    tables = tables.stored(PERSONS)
+    their_vehicles = narrowed_to(tables[VEHICLES], tables[PERSONS], "vehicle_id")
+    in_wide_table = count_details(tables.with_derived(VEHICLES, their_vehicles), ["num_acc"])
+    return roll_up(tables[PERSONS]).join(in_wide_table, "num_acc", "semi")
 
 
 def person_details_current(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.concurrency import side_by_side, together
+from roadtoll.concurrency import side_by_side
 from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.functions.binding import computed_once
 from roadtoll.functions.cleaning import split_outside_quotes, without_quotes
@@ -19,7 +19,8 @@ from roadtoll.operators.counting import union_all
 from roadtoll.operators.skew import salted_join
 from roadtoll.operators.tables import Tables
 from roadtoll.sources.lines import Source, read_lines
-from roadtoll.storage import new_folder, publish
+from roadtoll.sources.provenance import claim, folder_for
+from roadtoll.storage import publish
 
 _ROAD_POSITION = 2
 
@@ -65,35 +66,30 @@ def ingest(
 ) -> DataFrame:
     """Write a feed's typed table and its quarantine, and return the typed table.
 
-    With ``strict`` a bad line fails the job instead, and nothing is stored.
+    With ``strict`` a bad line fails the job instead, and no table is stored.
     """
-    output_dir = output_dir or new_folder(spark, f"ingest_{feed.name}")
-    lines = read_lines(spark, source, feed)
-    table = f"{output_dir}/{feed.name}"
-    if strict:
-        return publish(parsing.strict_rows(lines, feed), table)
-    typed, _ = together(
-        spark,
-        lambda: publish(parsing.good_rows(lines, feed), table),
-        lambda: _quarantine(lines, feed, output_dir),
-    )
-    return typed
+    output_dir = folder_for(spark, f"ingest_{feed.name}", source, output_dir, [feed])
+    return _store_feed(read_lines(spark, source, feed), feed, output_dir, strict)
 
 
 def ingest_all(
     spark: SparkSession, source: Source, output_dir: str, strict: bool = False
 ) -> Tables:
-    """Ingest the four feeds into one folder, which other jobs can then take as their source."""
-    typed = side_by_side(spark, lambda feed: ingest(spark, source, feed, output_dir, strict), FEEDS)
-    return Tables(dict(zip(FEEDS, typed)))
+    """Ingest the four feeds into a job's folder, which other jobs can then take as their source."""
+
+    def store(feed: Feed) -> DataFrame:
+        return _store_feed(read_lines(spark, source, feed), feed, output_dir, strict)
+
+    return Tables(dict(zip(FEEDS, side_by_side(spark, store, FEEDS))))
 
 
 def ingest_rejects(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Quarantine every bad line of the four feeds, untouched and with its reason, for repair."""
-    output_dir = output_dir or new_folder(spark, "ingest_rejects")
+    output_dir = folder_for(spark, "ingest_rejects", source, output_dir)
 
     def quarantine(feed: Feed) -> DataFrame:
-        return _quarantine(read_lines(spark, source, feed), feed, output_dir)
+        bad = parsing.bad_lines(read_lines(spark, source, feed), feed, ["delivery_id"])
+        return _quarantine(bad, feed, output_dir)
 
     return union_all(side_by_side(spark, quarantine, FEEDS))
 
@@ -105,7 +101,9 @@ def strict_delivery_load(
 
     Returns one row per delivery with its verdict and the rows found for it in the stored tables.
     """
-    output_dir = output_dir or new_folder(spark, "strict_delivery_load")
+    output_dir = folder_for(spark, "strict_delivery_load", source, output_dir)
+    for feed in FEEDS:
+        claim(spark, output_dir, feed.name, whole_deliveries=True)
     lines = {feed: read_lines(spark, source, feed) for feed in FEEDS}
     verdicts = publish(_judge_deliveries(lines), f"{output_dir}/deliveries")
     accepted = verdicts.where("accepted").select("delivery_id")
@@ -150,22 +148,31 @@ def ingest_places_quoted(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _quarantine(lines: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
-    partition = f"{output_dir}/quarantine/source_table={feed.line_table}"
-    stored = publish(parsing.bad_lines(lines, feed, ["delivery_id"]), partition)
+def _store_feed(lines: DataFrame, feed: Feed, output_dir: str, strict: bool) -> DataFrame:
+    claim(lines.sparkSession, output_dir, feed.name, strict=strict)
+    table = f"{output_dir}/{feed.name}"
+    if strict:
+        return publish(parsing.strict_rows(lines, feed), table)
+    with parsing.sorted_out(lines, feed, ["delivery_id"]) as (good, bad):
+        typed = publish(good.drop("delivery_id"), table)
+        _quarantine(bad, feed, output_dir)
+    return typed
+
+
+def _quarantine(bad: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
+    stored = publish(bad, f"{output_dir}/quarantine/source_table={feed.line_table}")
     return stored.select(F.lit(feed.line_table).alias("source_table"), "*")
 
 
 def _judge_deliveries(lines: Mapping[Feed, DataFrame]) -> DataFrame:
     """Each delivery's lines and bad lines in all feeds, and whether it is ``accepted``."""
-    sent = [raw.selectExpr("delivery_id", "false AS bad") for raw in lines.values()]
-    bad = [
-        parsing.bad_lines(raw, feed, ["delivery_id"]).selectExpr("delivery_id", "true AS bad")
+    judged = (
+        raw.selectExpr("delivery_id", f"{parsing.first_fault(feed)} AS fault")
         for feed, raw in lines.items()
-    ]
+    )
     return (
-        union_all(sent + bad)
+        union_all(judged)
         .groupBy("delivery_id")
-        .agg(F.expr("count_if(NOT bad) AS n_lines"), F.expr("count_if(bad) AS n_bad"))
+        .agg(F.count("*").alias("n_lines"), F.count("fault").alias("n_bad"))
         .withColumn("accepted", F.col("n_bad") == 0)
     )

@@ -34,8 +34,9 @@ def stream_ingest_lines(
         )
 
         def store(name: str, lines: DataFrame) -> None:
-            typed.write(name, parsing.good_rows(lines, feed, _ORIGIN))
-            quarantine.write(name, parsing.bad_lines(lines, feed, _ORIGIN))
+            with parsing.sorted_out(lines, feed, _ORIGIN) as (good, bad):
+                typed.write(name, good)
+                quarantine.write(name, bad)
 
         arriving = stream_lines(spark, source, feed, pace.batch_bytes)
         run_stream(arriving.select("raw_line", *_ORIGIN), checkpoint_of(typed), store, pace)

@@ -5,12 +5,14 @@ import gzip
 import pytest
 
 from roadtoll.feeds import FEEDS, PERSONS, PLACES
+from roadtoll.jobs import JOBS
 from roadtoll.plans.details import adhoc_sql_reports, build_details
 from roadtoll.plans.frequencies import freq_light_severity
 from roadtoll.plans.ingest import ingest_persons, strict_delivery_load
+from roadtoll.sources.provenance import FolderInUse
 from tests.awkward import awkward_lines
 from tests.compare import assert_same_rows, defined, rows_of
-from tests.inputs import text, write_source
+from tests.inputs import add_file, text, write_source
 
 
 def test_headerless_text_files_give_the_same_wide_table(spark, awkward, tmp_path):
@@ -55,7 +57,22 @@ def test_strict_ingest_stores_all_or_nothing(spark, tmp_path):
     faulty = write_source(tmp_path / "faulty", {PERSONS: [text(PERSONS), None]})
     with pytest.raises(Exception, match="Bad line in person_lines"):
         ingest_persons(spark, faulty, f"{tmp_path}/out", strict=True)
-    assert not list((tmp_path / "out").iterdir())
+    assert [entry.name for entry in (tmp_path / "out").iterdir()] == ["_made_from"]
+
+
+def test_a_used_folder_is_resumed_only_with_the_same_input_and_settings(spark, tmp_path):
+    source = write_source(tmp_path / "in", {PERSONS: [text(PERSONS), None]})
+    output = f"{tmp_path}/out"
+    files = ingest_persons(spark, source, output).inputFiles()
+    assert ingest_persons(spark, source, output).inputFiles() == files
+    with pytest.raises(FolderInUse, match="strict"):
+        ingest_persons(spark, source, output, strict=True)
+    with pytest.raises(FolderInUse, match="whole_deliveries"):
+        strict_delivery_load(spark, source, output)
+    add_file(source, PERSONS, [text(PERSONS)])
+    for job in ("ingest_persons", "build_details", "train_severity_forest", "run_severity_study"):
+        with pytest.raises(FolderInUse, match="person_lines"):
+            JOBS[job](spark, source, output)
 
 
 def test_a_refused_delivery_leaves_no_row_in_any_table(spark, tmp_path):
