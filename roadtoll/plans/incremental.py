@@ -1,13 +1,15 @@
 """Keeping stored tables current as new, late and corrected lines arrive.
 
-Each job loads the lines that its table hasn't seen, judged by ``received_at``. Run again with the
-same ``output_dir``, it finishes a load that was cut off and adds what has arrived since.
+Each job loads the files that its table hasn't seen, whatever times their lines carry; Spark's file
+stream keeps the list of those already read. Run again with the same ``output_dir``, a job finishes a
+load that was cut off and adds the files that are new. A file must not change once it is in place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.columns import DETAIL_SCHEMA
@@ -16,20 +18,22 @@ from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES, Fe
 from roadtoll.operators.accidents import RECENCY, RECENCY_SCHEMA, ROLLUP_SCHEMA, latest, roll_up
 from roadtoll.operators.counting import union_all
 from roadtoll.operators.parsing import good_rows
-from roadtoll.operators.sizing import never_broadcast
+from roadtoll.operators.sizing import narrowed_to, never_broadcast
 from roadtoll.operators.skew import salted_join
 from roadtoll.operators.tables import Tables
-from roadtoll.operators.wide import details
-from roadtoll.sources.lines import Source, read_lines
-from roadtoll.sources.loads import AppendTable, KeyedTable
-from roadtoll.sources.periods import Period, first_load_from, last_arrival, open_periods
-from roadtoll.storage import new_folder, stash
+from roadtoll.operators.wide import details, with_partners_narrowed
+from roadtoll.sources.lines import Source, stream_lines
+from roadtoll.sources.loads import AppendTable, CompactedTable, KeyedTable
+from roadtoll.sources.provenance import claim
+from roadtoll.storage import cached, new_folder, release, stash
+from roadtoll.streaming.runner import Pace, batch_number, checkpoint_of, run_stream
 
 # By default, lines received before this moment form the stored table and the rest the new load.
 CUTOFF = datetime(2021, 7, 1)
 YEARLY_CUTOFFS = (datetime(2020, 7, 1), CUTOFF)
 
 _BY_ACCIDENT = (PERSONS, CHARACTERISTICS, PLACES)
+_MERGED_SCHEMA = f"{ROLLUP_SCHEMA}, old_ct int, old_max_severity int"
 
 
 def upsert_characteristics(
@@ -38,19 +42,27 @@ def upsert_characteristics(
     output_dir: str | None = None,
     cutoffs: Sequence[datetime] = YEARLY_CUTOFFS,
 ) -> DataFrame:
-    """Keep a table with the latest good description of each accident, and return it."""
+    """Keep a table with the latest good description of each accident, and return it.
+
+    New lines are applied in several loads, cut where their time of receipt passes a cutoff.
+    """
     output_dir = output_dir or new_folder(spark, "upsert_characteristics")
     table = current_characteristics(spark, output_dir)
-    lines = read_lines(spark, source, CHARACTERISTICS)
-    for period in open_periods(table, last_arrival([lines]), cutoffs):
-        upsert_lines(table, period.name, lines.where(period.within()))
+
+    def store(name: str, lines: DataFrame) -> None:
+        for number, period in enumerate(_periods(cutoffs)):
+            upsert_lines(table, f"{name}-period-{number}", lines.where(period))
+
+    claim(spark, output_dir, "current_characteristics", cutoffs=sorted(cutoffs))
+    _load_new_files(source, CHARACTERISTICS, table, store)
     return table.read().selectExpr(*CHARACTERISTICS.columns, "delivery_id")
 
 
 def current_characteristics(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table of current descriptions. It keeps what is needed to judge the next correction."""
     schema = f"{CHARACTERISTICS.schema}, {RECENCY_SCHEMA}"
-    return KeyedTable(spark, f"{output_dir}/current_characteristics", schema, "num_acc")
+    path = f"{output_dir}/current_characteristics"
+    return KeyedTable(spark, path, schema, "num_acc", unique=True)
 
 
 def upsert_lines(table: KeyedTable, name: str, lines: DataFrame) -> None:
@@ -59,13 +71,11 @@ def upsert_lines(table: KeyedTable, name: str, lines: DataFrame) -> None:
     An older line never wins, so loads may come in any order, overlap or repeat.
     """
     recency = F.struct(*RECENCY)
-    stored = table.read(before=name).select("num_acc", recency.alias("stored"))
-    winners = (
-        latest(good_rows(lines, CHARACTERISTICS, RECENCY), ["num_acc"])
-        .join(never_broadcast(stored), "num_acc", "left")
-        .where(F.isnull("stored") | (recency > F.col("stored")))
-    )
-    table.write(name, winners.drop("stored"))
+    with cached(latest(good_rows(lines, CHARACTERISTICS, RECENCY), ["num_acc"])) as arrived:
+        stored = table.read_for(arrived, before=name).select("num_acc", recency.alias("stored"))
+        beside = arrived.join(never_broadcast(stored), "num_acc", "left")
+        winners = beside.where(F.isnull("stored") | (recency > F.col("stored")))
+        table.write(name, winners.drop("stored"))
 
 
 def merge_accident_rollup(
@@ -73,40 +83,38 @@ def merge_accident_rollup(
 ) -> DataFrame:
     """Merge newly received persons into the stored rollup, without recounting the old ones.
 
-    Returns the merged table beside its values at ``cutoff``, and whether each accident has been
-    'inserted', 'updated' or 'kept' since.
+    Returns the merged table beside its values for the lines received before ``cutoff``, and whether
+    each accident has been 'inserted', 'updated' or 'kept' by the others.
     """
     output_dir = output_dir or new_folder(spark, "merge_accident_rollup")
-    table = KeyedTable(spark, f"{output_dir}/merged_rollup", ROLLUP_SCHEMA, "num_acc")
-    lines = read_lines(spark, source, PERSONS)
-    for period in open_periods(table, last_arrival([lines]), [cutoff]):
-        merge_lines(table, period.name, lines.where(period.within()))
-    old = never_broadcast(table.read(before=first_load_from(table, cutoff)))
+    table = KeyedTable(spark, f"{output_dir}/merged_rollup", _MERGED_SCHEMA, "num_acc", unique=True)
+
+    def store(name: str, lines: DataFrame) -> None:
+        earlier, later = _periods([cutoff])
+        merge_lines(table, f"{name}-earlier", lines.where(earlier), are_old=True)
+        merge_lines(table, f"{name}-later", lines.where(later), are_old=False)
+
+    claim(spark, output_dir, "merged_rollup", cutoff=cutoff)
+    _load_new_files(source, PERSONS, table, store)
     action = (
         F.when(F.isnull("old_ct"), "inserted")
         .when(F.col("ct") > F.col("old_ct"), "updated")
         .otherwise("kept")
     )
-    return (
-        table.read()
-        .join(old.toDF("num_acc", "old_ct", "old_max_severity"), "num_acc", "left")
-        .withColumn("merge_action", action)
-    )
+    return table.read().withColumn("merge_action", action)
 
 
-def merge_lines(table: KeyedTable, name: str, lines: DataFrame) -> None:
+def merge_lines(table: KeyedTable, name: str, lines: DataFrame, are_old: bool) -> None:
     """Add person lines to a stored rollup. The name keeps a repeated load from counting twice."""
-    stored = table.read(before=name).toDF("num_acc", "old_ct", "old_max_severity")
-    merged = (
-        roll_up(good_rows(lines, PERSONS))
-        .join(never_broadcast(stored), "num_acc", "left")
-        .selectExpr(
-            "num_acc",
-            "ct + coalesce(old_ct, 0) AS ct",
-            "greatest(max_severity, old_max_severity) AS max_severity",
+    old = ["old_ct", "old_max_severity"]
+    if are_old:
+        old = ["n + coalesce(old_ct, 0)", "greatest(worst, old_max_severity)"]
+    with cached(roll_up(good_rows(lines, PERSONS)).toDF("num_acc", "n", "worst")) as arrived:
+        stored = table.read_for(arrived, before=name)
+        merged = arrived.join(never_broadcast(stored), "num_acc", "left").selectExpr(
+            "num_acc", "n + coalesce(ct, 0)", "greatest(worst, max_severity)", *old
         )
-    )
-    table.write(name, merged)
+        table.write(name, merged.toDF(*stored.columns))
 
 
 def refresh_details(
@@ -114,53 +122,88 @@ def refresh_details(
 ) -> DataFrame:
     """Bring the stored wide table up to date, rebuilding only the accidents that new lines touch.
 
-    Lines are parsed once, into typed tables that are kept beside it. Returns how the rows of each
-    accident month have changed since ``cutoff``.
+    Lines are parsed once, into typed tables that are kept beside it. The wide table is stored in
+    two layers, that of the lines received before ``cutoff`` and the accidents rebuilt since, and is
+    read with ``refreshed_details``. Returns how the second changes the rows of each accident month.
     """
     output_dir = output_dir or new_folder(spark, "refresh_details")
-    lines = {feed: read_lines(spark, source, feed) for feed in FEEDS}
-    last = last_arrival(lines.values())
+    claim(spark, output_dir, "refreshed_details", cutoff=cutoff)
+
+    def land(feed: Feed) -> CompactedTable:
+        schema = f"{feed.schema}, received_at timestamp_ntz, batch int"
+        typed = CompactedTable(spark, f"{output_dir}/received_{feed.name}", schema)
 
-    def land(feed: Feed) -> DataFrame:
-        schema = f"{feed.schema}, received_at timestamp_ntz"
-        typed = AppendTable(spark, f"{output_dir}/received_{feed.name}", schema)
-        for period in open_periods(typed, last):
-            arrived = lines[feed].where(period.within())
-            typed.write(period.name, good_rows(arrived, feed, ["received_at"]))
-        return typed.read()
+        def store(name: str, lines: DataFrame) -> None:
+            rows = good_rows(lines, feed, ["received_at"])
+            typed.write(name, rows.withColumn("batch", F.lit(batch_number(name))))
 
-    received = Tables(dict(zip(FEEDS, side_by_side(spark, land, FEEDS))))
-    table = refreshed_details(spark, output_dir)
-    for period in open_periods(table, last, [cutoff]):
-        table.write(period.name, details(_touched_accidents(received, period)))
-    return _monthly_changes(table.read(before=first_load_from(table, cutoff)), table.read())
+        _load_new_files(source, feed, typed, store)
+        return typed
 
+    landed = dict(zip(FEEDS, side_by_side(spark, land, FEEDS)))
+    at_cutoff, rebuilt = _detail_layers(spark, output_dir)
+    earlier, later = _periods([cutoff])
+    everything = F.lit(True)
+    _rebuild_touched(at_cutoff, landed, covered=earlier, touching=earlier)
+    # Once there are rebuilt accidents, a straggler from before the cutoff may change them too.
+    touching = everything if rebuilt.loads() else later
+    _rebuild_touched(rebuilt, landed, covered=everything, touching=touching)
+    return _monthly_changes(at_cutoff.read(), refreshed_details(spark, output_dir))
 
-def refreshed_details(spark: SparkSession, output_dir: str) -> KeyedTable:
+
+def refreshed_details(spark: SparkSession, output_dir: str) -> DataFrame:
     """The wide table that ``refresh_details`` maintains."""
-    return KeyedTable(spark, f"{output_dir}/refreshed_details", DETAIL_SCHEMA, "num_acc")
+    at_cutoff, rebuilt = (layer.read() for layer in _detail_layers(spark, output_dir))
+    unchanged = salted_join(at_cutoff, rebuilt.select("num_acc").distinct(), ["num_acc"], "anti")
+    return rebuilt.unionByName(unchanged)
+
+
+def _load_new_files(
+    source: Source, feed: Feed, table: AppendTable, store: Callable[[str, DataFrame], None]
+) -> None:
+    lines = stream_lines(table.spark, source, feed, Pace().batch_bytes)
+    run_stream(lines, checkpoint_of(table), store, Pace())
+
+
+def _periods(cutoffs: Sequence[datetime]) -> list[Column]:
+    """Conditions of which each line meets one: it came before, between or from the cutoffs on."""
+    before = [F.expr(f"received_at < TIMESTAMP_NTZ '{at.isoformat()}'") for at in sorted(cutoffs)]
+    return [~start & end for start, end in pairwise([F.lit(False), *before, F.lit(True)])]
 
 
-def _touched_accidents(received: Tables, period: Period) -> Tables:
-    """The tables at the period's end, with the persons of only those accidents that it changes.
+def _detail_layers(spark: SparkSession, output_dir: str) -> list[KeyedTable]:
+    names = ("details_at_cutoff", "refreshed_details")
+    return [KeyedTable(spark, f"{output_dir}/{name}", DETAIL_SCHEMA, "num_acc") for name in names]
+
+
+def _rebuild_touched(
+    layer: KeyedTable, landed: Mapping[Feed, CompactedTable], covered: Column, touching: Column
+) -> None:
+    """Rebuild, from the ``covered`` lines, the accidents changed by new lines that are ``touching``.
+
+    A load is named after the number of batches of each feed that it includes, such as 3_2_2_1.
+    """
+    batches = [batch_number(last) + 1 if (last := landed[f].last_load()) else 0 for f in FEEDS]
+    name = "_".join(map(str, batches))
+    if name == layer.last_load():
+        return
+    applied = map(int, (layer.last_load() or "0_0_0_0").split("_"))
+    known = {feed: landed[feed].read().where(covered) for feed in FEEDS}
+    new = {f: known[f].where(touching & (F.col("batch") >= n)) for f, n in zip(FEEDS, applied)}
+    tables = Tables({feed: rows.selectExpr(*feed.columns) for feed, rows in known.items()})
+    persons = stash(_touched_persons(tables[PERSONS], new), "touched_persons")
+    layer.write(name, details(with_partners_narrowed(tables.with_table(PERSONS, persons))))
+    release(persons)
+
+
+def _touched_persons(persons: DataFrame, new: Mapping[Feed, DataFrame]) -> DataFrame:
+    """All persons of the accidents that new rows change, and of few others, without a shuffle.
 
     A new vehicle line changes every accident in which a person has its id, not just its own.
     """
-    known = received.where({feed: period.by_its_end() for feed in FEEDS})
-    known = Tables({feed: known[feed].drop("received_at") for feed in FEEDS})
-    if period.after is None:
-        return known
-    new = received.where({feed: period.within() for feed in FEEDS})
-    by_vehicle = salted_join(
-        known[PERSONS].select("num_acc", "vehicle_id"),
-        new[VEHICLES].select("vehicle_id").distinct(),
-        ["vehicle_id"],
-        "semi",
-    )
+    by_vehicle = narrowed_to(persons, new[VEHICLES], "vehicle_id")
     mentions = [by_vehicle, *(new[feed] for feed in _BY_ACCIDENT)]
-    touched = union_all(rows.select("num_acc") for rows in mentions).distinct()
-    persons = salted_join(known[PERSONS], touched, ["num_acc"], "semi")
-    return known.with_table(PERSONS, stash(persons, "touched_persons"))
+    return narrowed_to(persons, union_all(rows.select("num_acc") for rows in mentions), "num_acc")
 
 
 def _monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:

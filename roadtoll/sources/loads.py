@@ -9,6 +9,7 @@ updates several tables repeat its work exactly. A table has one writer at a time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtoll.operators.sizing import narrowed_to
 from roadtoll.operators.skew import salted_join
 from roadtoll.storage import list_folder, write_once
 
@@ -32,13 +33,16 @@ class AppendTable:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the load ``name`` unless there is one, and return the stored load."""
         folder = f"{_PARTITION}{len(self._folders(before=name)):08d}-{name}"
-        write_once(self.spark, f"{self.path}/{folder}", rows.write.parquet)
+        write_once(self.spark, f"{self.path}/{folder}", lambda draft: self._write_files(rows, draft))
         return self._scan([folder]).drop("load")
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows, now or as they were before the named load."""
         return self._combine(self._folders(before)).drop("load")
 
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
     def _combine(self, folders: list[str]) -> DataFrame:
         return self._scan(folders)
 
@@ -61,38 +65,77 @@ class SnapshotTable(AppendTable):
         return self._scan(folders[-1:])
 
 
-class KeyedTable(AppendTable):
-    """A large table in which a load replaces all rows of the keys that it holds.
+class CompactedTable(AppendTable):
+    """A table that later loads keep reading, so that its folders must stay few.
 
-    A load writes only its own rows. After ``compact_after`` loads the table is written out whole
-    as one more load, which bounds the work of reading. Earlier loads are then needed only to read
-    older states: their files may be archived, but their folders record what has been applied.
+    After ``compact_after`` loads it is written out whole as one more load, from which reading then
+    starts. Earlier loads are needed only to read older states: their files may be archived, but
+    their folders record what has been applied.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, compact_after: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_after: int = 16):
         super().__init__(spark, path, schema)
-        self.key = key
         self.compact_after = compact_after
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the rows of the keys in ``rows``, once, and return the stored load."""
+        """Store a load once, compact the table if that is due, and return the stored load."""
         stored = super().write(name, rows)
         needed = _from_last_compaction(self._folders())
         if len(needed) > self.compact_after:
             super().write(f"{_COMPACTED}{_name_of(needed[-1])}", self.read())
         return stored
 
+    def last_load(self) -> str | None:
+        """The name of the newest load that brought changes, if there is one."""
+        return next((name.removeprefix(_COMPACTED) for name in reversed(self.loads())), None)
+
     def _combine(self, folders: list[str]) -> DataFrame:
+        return self._scan(_from_last_compaction(folders))
+
+
+class HistoryTable(CompactedTable):
+    """A table with a folder per value of its column ``period``, so that a filter opens only some."""
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        rows.hint("rebalance", "period").write.parquet(path, partitionBy="period")
+
+
+class KeyedTable(CompactedTable):
+    """A large table in which a load replaces all rows of the keys that it holds, and no others.
+
+    Where ``unique`` promises one row per key, reading needn't look for hot keys.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        compact_after: int = 16,
+        unique: bool = False,
+    ):
+        super().__init__(spark, path, schema, compact_after)
+        self.key = key
+        self.unique = unique
+
+    def read_for(self, arrived: DataFrame, before: str | None = None) -> DataFrame:
+        """At least the rows of the keys in ``arrived``, without shuffling the rest of the table."""
+        return self._combine(self._folders(before), arrived).drop("load")
+
+    def _combine(self, folders: list[str], arrived: DataFrame | None = None) -> DataFrame:
+        def scan(some: list[str]) -> DataFrame:
+            rows = self._scan(some)
+            return rows if arrived is None else narrowed_to(rows, arrived, self.key)
+
         folders = _from_last_compaction(folders)
         if len(folders) <= 1:
-            return self._scan(folders)
+            return scan(folders)
         last_load = F.expr(f"max({_LOAD_NUMBER}) AS last_load")
-        rewritten = self._scan(folders[1:]).groupBy(self.key).agg(last_load)
-        older, newest = self._scan(folders[:-1]), self._scan(folders[-1:])
+        rewritten = scan(folders[1:]).groupBy(self.key).agg(last_load)
+        older, newest = scan(folders[:-1]), scan(folders[-1:])
         return (
-            salted_join(older, rewritten, [self.key], "left")
+            salted_join(older, rewritten, [self.key], "left", {} if self.unique else None)
             .where(f"last_load IS NULL OR last_load = {_LOAD_NUMBER}")
             .selectExpr(*newest.columns)
             .union(newest)

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
-from roadtoll.model.forest import LEAK_FREE_FEATURES, predict, saved_forest
+from roadtoll.model.forest import LEAK_FREE_FEATURES, MAX_FIT_ROWS, predict, saved_forest
 from roadtoll.model.rows import select_model_rows
 from roadtoll.operators.parsing import good_rows
-from roadtoll.operators.sizing import never_broadcast
+from roadtoll.operators.sizing import narrowed_to, never_broadcast
 from roadtoll.operators.skew import Side, find_hot_keys, salt_sides
-from roadtoll.operators.wide import details, join_feeds, with_partners_narrowed
+from roadtoll.operators.wide import PARTNER_KEYS, details, join_feeds, with_partners_narrowed
 from roadtoll.sources.lines import Source, stream_lines
-from roadtoll.sources.loads import AppendTable
+from roadtoll.sources.loads import AppendTable, HistoryTable
 from roadtoll.sources.tables import read_tables
-from roadtoll.storage import new_folder
+from roadtoll.storage import new_folder, release
 from roadtoll.streaming.runner import Pace, checkpoint_of, run_stream
 
 # Two lines are matched if they were received at most this far apart.
@@ -22,12 +22,13 @@ MATCH_DAYS = 30
 # An accident's worst outcome and person count aren't known while its persons are still arriving.
 ARRIVAL_FEATURES = tuple(feature for feature in LEAK_FREE_FEATURES if feature != "ct")
 
+_NEARBY_PERIODS = "explode(sequence(period - 1, period + 1)) AS period"
 _OF_PERSON = ("vehicle_id", "victim", "injury")
 _OF_ACCIDENT = ("year", "month", "day", "hr", "light", "atmospheric_condition")
 _PAIR_SCHEMA = "num_acc bigint, vehicle_id string, " + ", ".join(
     f"{column} int" for column in (*_OF_PERSON[1:], *_OF_ACCIDENT)
 )
-_ARRIVAL_SCHEMA = f"{_PAIR_SCHEMA}, feed string, received_at timestamp_ntz, received_day int"
+_ARRIVAL_SCHEMA = f"{_PAIR_SCHEMA}, feed string, received_at timestamp_ntz, period int"
 
 
 def stream_person_conditions(
@@ -37,12 +38,12 @@ def stream_person_conditions(
 
     Files needn't come in order of ``received_at``, so a watermark would lose pairs, and a join of
     two streams without one would hold a crowded accident in one task's state for ever. Instead
-    arrivals are appended to a table, and each micro-batch is joined with itself and with the
-    earlier arrivals near it in time. Every pair is thus formed once, by its later line.
+    arrivals are kept by periods of 30 days, and each micro-batch is joined with itself and with the
+    earlier arrivals in the periods around its own. Every pair is formed once, by its later line.
     """
     output_dir = output_dir or new_folder(spark, "stream_person_conditions")
     pairs = AppendTable(spark, f"{output_dir}/person_conditions", _PAIR_SCHEMA)
-    arrivals = AppendTable(spark, f"{output_dir}/person_conditions_arrivals", _ARRIVAL_SCHEMA)
+    arrivals = HistoryTable(spark, f"{output_dir}/person_conditions_arrivals", _ARRIVAL_SCHEMA)
 
     def arriving(feed: Feed, columns: tuple[str, ...]) -> DataFrame:
         rows = good_rows(stream_lines(spark, source, feed, pace.batch_bytes), feed, ["received_at"])
@@ -51,16 +52,14 @@ def stream_person_conditions(
             *columns,
             f"'{feed.name}' AS feed",
             "received_at",
-            "unix_date(date(received_at)) AS received_day",
+            f"int(floor(unix_date(date(received_at)) / {MATCH_DAYS})) AS period",
         )
 
     def store(name: str, batch: DataFrame) -> None:
         new = arrivals.write(name, batch)
-        first, last = new.agg(F.min("received_day"), F.max("received_day")).first()
-        if first is None:
-            return
-        near = F.col("received_day").between(first - MATCH_DAYS, last + MATCH_DAYS)
-        earlier = arrivals.read(before=name).where(near)
+        near = [row[0] for row in new.selectExpr(_NEARBY_PERIODS).distinct().collect()]
+        earlier = arrivals.read(before=name).where(F.col("period").isin(near))
+        earlier = narrowed_to(earlier, new, "num_acc")
         pairs.write(name, _match(new, new.union(earlier)).union(_match(earlier, new)))
 
     both = arriving(PERSONS, _OF_PERSON).unionByName(
@@ -74,24 +73,28 @@ def _match(with_persons: DataFrame, with_accidents: DataFrame) -> DataFrame:
     """Pair the persons among some arrivals with the characteristics among others."""
     sides = (
         with_persons.where(F.col("feed") == PERSONS.name).selectExpr(
-            "num_acc", *_OF_PERSON, "received_at AS person_at"
+            "num_acc", *_OF_PERSON, "received_at AS person_at", "period"
         ),
         with_accidents.where(F.col("feed") == CHARACTERISTICS.name).selectExpr(
-            "num_acc", *_OF_ACCIDENT, "received_at AS accident_at"
+            "num_acc", *_OF_ACCIDENT, "received_at AS accident_at", _NEARBY_PERIODS
         ),
     )
     on, (persons, accidents) = salt_sides(
         ["num_acc"], *(Side(rows, find_hot_keys(rows, ["num_acc"])) for rows in sides)
     )
     return (
-        persons.join(never_broadcast(accidents), on)
+        persons.join(never_broadcast(accidents), [*on, "period"])
         .where(f"abs(person_at - accident_at) <= INTERVAL {MATCH_DAYS} DAYS")
         .select("num_acc", *_OF_PERSON, *_OF_ACCIDENT)
     )
 
 
 def stream_score_persons(
-    spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Predict each arriving person's injury from the accident, place and vehicle at rest.
 
@@ -106,14 +109,19 @@ def stream_score_persons(
         "num_acc bigint, vehicle_id string, injury int, predicted_injury int",
     )
     tables = read_tables(spark, source).stored(CHARACTERISTICS, PLACES, VEHICLES)
+    tables = tables.probed(*PARTNER_KEYS)
     path = f"{output_dir}/arrival_model"
-    model = saved_forest(spark, path, ARRIVAL_FEATURES, lambda: select_model_rows(details(tables)))
+    model = saved_forest(
+        spark, path, ARRIVAL_FEATURES, lambda: select_model_rows(details(tables)), max_fit_rows
+    )
 
     def store(name: str, lines: DataFrame) -> None:
-        arrived = tables.with_lines(PERSONS, lines)
+        arrived = tables.with_lines(PERSONS, lines).stored(PERSONS)
         scored = predict(model, join_feeds(with_partners_narrowed(arrived)), keep)
         predictions.write(name, scored.select(*keep, "predicted_injury"))
+        release(arrived[PERSONS])
 
     arriving = stream_lines(spark, source, PERSONS, pace.batch_bytes)
     run_stream(arriving.select("raw_line"), checkpoint_of(predictions), store, pace)
+    release(*tables.typed.values())
     return predictions.read()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from roadtoll.settings import unless_set
 from roadtoll.sources.loads import AppendTable
 
+_BATCH = "batch-"
+
 # State with a row per accident outgrows the executors' heaps, so it goes to RocksDB on their disks.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,7 +47,7 @@ def run_stream(
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: store(f"batch-{batch_id}", batch))
+        .foreachBatch(lambda batch, batch_id: store(f"{_BATCH}{batch_id}", batch))
         .trigger(**trigger)
     )
     with unless_set(stream.sparkSession, _STATE_SETTINGS if output_mode == "update" else {}):
@@ -56,6 +58,11 @@ def run_stream(
         query.stop()
 
 
+def batch_number(name: str) -> int:
+    """The number, from 0, of the micro-batch that ``run_stream`` gave a name."""
+    return int(name.removeprefix(_BATCH))
+
+
 def maintain(
     table: AppendTable,
     aggregate: DataFrame,

@@ -20,9 +20,9 @@ from roadtoll.operators.skew import salted_join
 from roadtoll.operators.tables import Tables
 from roadtoll.operators.tally import partner_counts
 from roadtoll.sources.lines import Source, stream_lines
-from roadtoll.sources.loads import AppendTable, KeyedTable, SnapshotTable
+from roadtoll.sources.loads import HistoryTable, KeyedTable, SnapshotTable
 from roadtoll.sources.tables import read_tables
-from roadtoll.storage import cached, new_folder, stash
+from roadtoll.storage import cached, new_folder, release, stash
 from roadtoll.streaming.runner import Pace, checkpoint_of, maintain, run_stream
 
 # An accident is reported late if its first line arrives more than this many days after it.
@@ -40,7 +40,8 @@ def stream_rollup_accident(
     A micro-batch writes only the accidents that it changed.
     """
     output_dir = output_dir or new_folder(spark, "stream_rollup_accident")
-    table = KeyedTable(spark, f"{output_dir}/accident_rollup", ROLLUP_SCHEMA, "num_acc")
+    path = f"{output_dir}/accident_rollup"
+    table = KeyedTable(spark, path, ROLLUP_SCHEMA, "num_acc", unique=True)
     persons = good_rows(stream_lines(spark, source, PERSONS, pace.batch_bytes), PERSONS)
     return maintain(table, roll_up(persons), "update", pace)
 
@@ -73,7 +74,7 @@ def stream_daily_accidents(
 
     An accident gets the mark 'seen' with its first line for a day, and 'on_time' with its first
     timely one. The late ones are the difference, which is the same in whatever order lines are
-    read. Marks are kept in a table, of which a micro-batch reads only the days that it spans.
+    read. Marks are kept by month, and a micro-batch reads only the months that it mentions.
     """
     output_dir = output_dir or new_folder(spark, "stream_daily_accidents")
     daily = SnapshotTable(
@@ -81,14 +82,17 @@ def stream_daily_accidents(
         f"{output_dir}/daily_accidents",
         "accident_date date, accidents bigint, late_accidents bigint",
     )
-    marks = AppendTable(
-        spark, f"{output_dir}/accident_marks", "accident_date date, num_acc bigint, mark string"
+    marks = HistoryTable(
+        spark,
+        f"{output_dir}/accident_marks",
+        "accident_date date, num_acc bigint, mark string, period int",
     )
 
     def store(name: str, batch: DataFrame) -> None:
         with cached(batch.distinct()) as arrived:
-            first, last = arrived.agg(F.min("accident_date"), F.max("accident_date")).first()
-            known = marks.read(before=name).where(F.col("accident_date").between(first, last))
+            months = [row.period for row in arrived.select("period").distinct().collect()]
+            known = marks.read(before=name).where(F.col("period").isin(months))
+            known = narrowed_to(known, arrived, "num_acc")
             new = marks.write(name, arrived.join(known, arrived.columns, "anti"))
         changes = new.selectExpr(
             "accident_date",
@@ -121,23 +125,24 @@ def stream_light_severity(
         f"{output_dir}/light_severity_accidents",
         "num_acc bigint, matches bigint, max_severity int, old_matches bigint, old_severity int",
         "num_acc",
+        unique=True,
     )
     vehicles, lights = _counts_at_rest(spark, source)
 
     def store(name: str, lines: DataFrame) -> None:
-        arrived = Tables().with_lines(PERSONS, lines)
-        stored, their_lights = (
-            never_broadcast(narrowed_to(table, arrived[PERSONS], "num_acc"))
-            for table in (accidents.read(before=name), lights)
-        )
+        arrived = Tables().with_lines(PERSONS, lines).stored(PERSONS)
+        stored = never_broadcast(accidents.read_for(arrived[PERSONS], before=name))
         matches = _vehicle_matches(arrived, vehicles)
         changed = accidents.write(name, _beside_old_values(matches, stored))
+        release(arrived[PERSONS])
+        their_lights = never_broadcast(narrowed_to(lights, changed, "num_acc"))
         moves = changed.join(their_lights, "num_acc").selectExpr("light", _MOVES)
         totals = add_up(moves.union(cells.read(before=name)), ["light", "max_severity"], "ct")
         cells.write(name, totals.where("ct > 0"))
 
     arriving = stream_lines(spark, source, PERSONS, pace.batch_bytes)
     run_stream(arriving.select("raw_line"), checkpoint_of(cells), store, pace)
+    release(vehicles, lights)
     return cells.read()
 
 
@@ -153,6 +158,7 @@ def _accident_marks(lines: DataFrame) -> DataFrame:
             "accident_date",
             "num_acc",
             f"explode(if({on_time}, array('seen', 'on_time'), array('seen'))) AS mark",
+            "year * 100 + month AS period",
         )
     )
 

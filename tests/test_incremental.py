@@ -1,5 +1,6 @@
 """Stored tables end up the same however their lines were loaded, stopped and repeated."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -15,8 +16,7 @@ from tests.stops import stop_at_write
 
 LATER = datetime(2021, 10, 1)
 
-
-@pytest.mark.parametrize(
+each_job = pytest.mark.parametrize(
     "job, table",
     [
         ("upsert_characteristics", "current_characteristics"),
@@ -24,11 +24,47 @@ LATER = datetime(2021, 10, 1)
         ("refresh_details", "refreshed_details"),
     ],
 )
+
+
+@each_job
+def test_files_count_whatever_times_their_lines_carry(spark, tmp_path, job, table):
+    lines, output = awkward_lines(), f"{tmp_path}/out"
+    from_the_future = Line("unreadable", datetime(2099, 1, 1))
+    source = write_source(tmp_path / "in", {f: [*lines[f][::3], from_the_future] for f in FEEDS})
+    JOBS[job](spark, source, output)
+    for feed in FEEDS:
+        add_file(source, feed, lines[feed][1::3])
+    with stop_at_write(f"{output}/{table}"):
+        JOBS[job](spark, source, output)
+    for feed in FEEDS:
+        add_file(source, feed, lines[feed][2::3])
+    assert_same_rows(JOBS[job](spark, source, output), defined(job, source))
+
+
+def test_a_vehicle_received_before_its_person_but_filed_after_it(spark, tmp_path):
+    lines = {feed: [Line(text(feed), LATER)] for feed in FEEDS} | {VEHICLES: []}
+    source, output = write_source(tmp_path / "in", lines), f"{tmp_path}/out"
+    assert incremental.refresh_details(spark, source, output).isEmpty()
+    add_file(source, VEHICLES, [Line(text(VEHICLES), incremental.CUTOFF - timedelta(hours=1))])
+    assert rows_of(incremental.refresh_details(spark, source, output)) == [(2020, 6, 0, 1, 1, 0)]
+    assert_same_rows(incremental.refreshed_details(spark, output), defined("build_details", source))
+
+
+def test_a_touched_file_is_not_counted_again(spark, tmp_path):
+    path = tmp_path / "people.csv"
+    path.write_text(f"{text(PERSONS)}\n{text(PERSONS)}\n")
+    for moment in (LATER, LATER + timedelta(days=1)):
+        os.utime(path, (moment.timestamp(), moment.timestamp()))
+        merged = incremental.merge_accident_rollup(spark, {"persons": str(path)}, f"{tmp_path}/out")
+        assert rows_of(merged, "ct") == [(2,)]
+
+
+@each_job
 def test_stop_then_more_lines_then_a_needless_run(spark, tmp_path, job, table):
     lines, output = awkward_lines(), f"{tmp_path}/out"
     early = {feed: [line for line in lines[feed] if line.received_at < LATER] for feed in lines}
     source = write_source(tmp_path / "in", early)
-    with stop_at_write(f"{output}/{table}", 2):
+    with stop_at_write(f"{output}/{table}", 1 if job == "refresh_details" else 2):
         JOBS[job](spark, source, output)
     JOBS[job](spark, source, output)
     for feed in lines:
@@ -77,7 +113,7 @@ def test_ties_go_to_the_greater_delivery_and_then_the_greater_text(spark, tmp_pa
 
 def test_the_refreshed_table_equals_a_full_build(spark, awkward, tmp_path):
     incremental.refresh_details(spark, awkward, str(tmp_path))
-    stored = incremental.refreshed_details(spark, str(tmp_path)).read()
+    stored = incremental.refreshed_details(spark, str(tmp_path))
     assert_same_rows(stored, defined("build_details", awkward))
 
 

@@ -1,11 +1,12 @@
 """Outputs appear whole or not at all, and loads count once."""
 
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from roadtoll.sources.loads import AppendTable, KeyedTable, SnapshotTable
-from roadtoll.storage import publish, small_table, stash
+from roadtoll.sources.loads import AppendTable, HistoryTable, KeyedTable, SnapshotTable
+from roadtoll.storage import publish, release, small_table, stash
 from tests.compare import rows_of
 from tests.stops import stop_at_write
 
@@ -51,3 +52,28 @@ def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, tmp_path):
         states.append(sorted(rows + [row for row in states[-1] if row[0] not in keys]))
     assert len(table.loads()) > 5
     assert [rows_of(table.read(before=f"day-{load}")) for load in range(6)] == states
+
+
+def test_a_keyed_table_is_read_for_the_arrived_keys_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key", unique=True)
+    for load, step in enumerate((1, 2, 3)):
+        table.write(f"day-{load}", spark.range(0, 9_000, step).selectExpr("id key", f"{load} value"))
+    arrived = spark.range(4, 7).toDF("key")
+    assert rows_of(table.read_for(arrived)) == [(4, 1), (5, 0), (6, 2)]
+
+
+def test_a_long_history_is_read_from_few_folders(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path), "key bigint, period int", compact_after=8)
+    for batch in range(30):
+        table.write(f"batch-{batch}", small_table(spark, [(batch, batch % 3)], table.schema))
+        assert len({Path(file).parents[1] for file in table.read().inputFiles()}) <= 8
+    for path in tmp_path.glob("load=*/period=[02]/*.parquet"):
+        path.write_text("made unreadable by the test")
+    assert rows_of(table.read().where("period = 1"), "key") == [(n,) for n in range(1, 30, 3)]
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    scratch, published = stash(spark.range(3), "rows"), publish(spark.range(3), f"{tmp_path}/table")
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in (scratch, published)]
+    release(scratch, published)
+    assert [file.exists() for file in files] == [False, True]
