@@ -6,14 +6,17 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.feeds import FEEDS
 from roadtoll.jobs import JOBS
+from roadtoll.plans.report import print_study_report
 from roadtoll.sources.lines import Source
 from roadtoll.streaming.runner import Pace
 
 _INPUTS = (*(feed.name for feed in FEEDS), "code_labels")
+# Enough for every report, and for the study's summary, to be printed whole.
+_SHOWN_ROWS = 1000
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,8 +33,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(spark, source, **{p.name: options[p.name] for p in _settings_of(job)})
     if options["save"]:
         result.write.format(options["format"]).option("header", True).save(options["save"])
-    else:
-        result.show(options["show"], truncate=False)
+    elif job is not print_study_report:
+        _in_reading_order(result).show(options["show"], truncate=False)
+
+
+def _in_reading_order(result: DataFrame) -> DataFrame:
+    """A ranking by its rank, and any other result by its columns from the left.
+
+    Showing the first rows of this takes a top-k selection, not a sort of the whole result.
+    """
+    if "rn" not in result.columns:
+        return result.orderBy(*result.columns)
+    return result.orderBy(*(column for column in ("max_severity", "rn") if column in result.columns))
 
 
 def _source(options: dict) -> Source | None:
@@ -48,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("source", nargs="?", help="folder of raw lines or of typed tables")
         for feed in _INPUTS:
             command.add_argument(_flag(feed), metavar="PATH", help="instead of a source folder")
-        command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
+        command.add_argument("--show", type=int, default=_SHOWN_ROWS, help="most rows to print")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
         command.add_argument("--format", default="parquet", help="parquet, csv, json or orc")
         for setting in _settings_of(job):

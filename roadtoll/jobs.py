@@ -18,12 +18,15 @@ from roadtoll.plans import (
     incremental,
     ingest,
     reconcile,
+    report,
+    risk,
     study,
 )
 from roadtoll.streaming import landing, matching, totals
 
 _MODULES = (
     study,
+    report,
     ingest,
     details,
     frequencies,
@@ -35,6 +38,7 @@ _MODULES = (
     features,
     forests,
     factors,
+    risk,
     incremental,
     landing,
     totals,

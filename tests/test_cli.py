@@ -4,7 +4,7 @@ import pytest
 
 from roadtoll.cli import main
 from roadtoll.feeds import PERSONS
-from tests.compare import rows_of
+from tests.compare import defined_frame, rows_of
 from tests.inputs import text, write_source
 
 
@@ -22,6 +22,18 @@ def test_a_result_is_printed(spark, tmp_path, capsys):
     assert (tmp_path / "persons").is_dir()
 
 
+@pytest.mark.parametrize(
+    "job, column",
+    [("share_any_equipment", "severity"), ("accident_lookup", "num_acc"), ("freq_driver_age", "rn")],
+)
+def test_a_report_is_printed_sorted_and_whole(spark, medium, capsys, job, column):
+    main([job, medium])
+    printed = capsys.readouterr().out.replace(" ", "").splitlines()
+    header, *rows = (line.split("|") for line in printed if line.startswith("|"))
+    expected = sorted(defined_frame(job, medium)[column])
+    assert [int(row[header.index(column)]) for row in rows] == expected
+
+
 @pytest.mark.parametrize("inputs", [[], ["folder", "--persons", "people.csv"]])
 def test_the_source_is_given_in_exactly_one_way(inputs, capsys):
     with pytest.raises(SystemExit):

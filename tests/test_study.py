@@ -4,6 +4,7 @@ import pytest
 
 from roadtoll.plans.equipment import SHARE_REPORTS
 from roadtoll.plans.frequencies import FREQUENCY_REPORTS
+from roadtoll.plans.report import print_study_report
 from roadtoll.plans.study import run_severity_study
 from tests.compare import assert_same_rows, defined, defined_frame, rows_of
 from tests.stops import stop_at_write
@@ -55,3 +56,29 @@ def test_the_summary_holds_the_two_scores(summary):
         ("train_severity_forest", "weighted_recall", None),
     ]
     assert all(0 < row[3] <= 1 for row in scores)
+
+
+def test_the_printed_report_is_whole_and_in_order(spark, awkward, output, summary, capsys):
+    lines = rows_of(print_study_report(spark, awkward, str(output)))
+    counts = defined_frame("recon_person_count", awkward).set_index("num_acc").sort_index()
+    spot_checks = [
+        (column, str(accident), value, None)
+        for column in ("details_ct", "source_ct")
+        for accident, value in counts.loc[201900000001:201900000004, column].dropna().items()
+    ]
+    order = []
+    for name in REPORTS:
+        report = defined_frame(name, awkward)
+        keys = [column for column in report if column not in ("n", "pct", "ct", "rn")]
+        in_order = report.sort_values("rn" if "rn" in report else keys)[keys].values
+        order += [(name, "/".join(map(str, item))) for item in in_order]
+    order += [("train_severity_forest", f"weighted_{score}") for score in ("recall", "precision")]
+    by_item = {row[:2]: row for row in rows_of(summary)}
+    expected = [*spot_checks, *map(by_item.get, order)]
+    assert lines == [(number, *line) for number, line in enumerate(expected, start=1)]
+
+    printed = capsys.readouterr().out
+    assert printed == (output / "report.txt").read_text()
+    schema, *tables, timing = (part.splitlines() for part in printed.split("\n\n"))
+    assert schema[3].split() == ["0", "vehicle_id", "string"] and "took" in timing[0]
+    assert sum(len(table) - 3 for table in tables) == len(lines)
