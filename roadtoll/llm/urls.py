@@ -20,6 +20,7 @@ BROADCAST_RULE_BYTES = 32 << 20
 
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _ADDRESS = r"^([^/?]*)([^?]*)"
+_LEADING_DOTS = r"^(?:\.\.?(?:/|$))*+"
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
 _TARGET = r"""\s*=\s*["']?\s*([^"'\s>]+)"""
 _CANONICAL = r"""(?i)<link(?=[^<>]*\srel\s*=\s*["']?canonical\b)[^<>]*\shref""" + _TARGET
@@ -106,29 +107,24 @@ def _parse(pages: DataFrame) -> DataFrame:
 
 
 def _resolve(link: Column) -> Column:
-    """The address that ``link`` names on the page at ``address``; null if it names no other page."""
+    """The address that ``link`` names on the page at ``address``; null if it names no page."""
     host, path = _host_and_path()
     own_path, query = (F.regexp_extract(link, "^([^?#]*)([^#]*)", part) for part in (1, 2))
-    folder = F.regexp_extract(path, "(?s)^(.*)/", 1)
     return (
         F.when(link.rlike(r"(?i)^(?:https?:)?//"), _address(F.regexp_replace(link, "^//", "://")))
         .when(link.rlike(r"^(?:[\w+.-]+:|#|$)"), None)
         .when(own_path == "", F.concat(host, path, query))
-        .when(link.startswith("/"), F.concat(host, _without_dots(own_path), query))
-        .otherwise(F.concat(host, _without_dots(F.concat_ws("/", folder, own_path)), query))
+        .when(link.startswith("/"), F.concat(host, own_path, query))
+        .otherwise(F.concat(host, _beside(path, own_path), query))
     )
 
 
-def _without_dots(path: Column) -> Column:
-    """An absolute path with its ``.`` and ``..`` steps taken."""
-
-    def take(steps: Column, step: Column) -> Column:
-        back = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(1)))
-        onward = F.array_append(steps, step)
-        return F.when(step == "..", back).when(step == ".", steps).otherwise(onward)
-
-    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
-    return F.array_join(F.aggregate(steps, F.array().cast("array<string>"), take), "/")
+def _beside(path: Column, relative: Column) -> Column:
+    """A relative path seen from ``path``, with its leading ``.`` and ``..`` steps taken."""
+    ups = F.regexp_count(F.regexp_extract(relative, _LEADING_DOTS, 0), F.lit(r"\.\."))
+    steps = F.split(path, "/")
+    folder = F.slice(steps, 1, F.greatest(F.size(steps) - 1 - ups, F.lit(1)))
+    return F.concat_ws("/", folder, F.regexp_replace(relative, _LEADING_DOTS, ""))
 
 
 def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

@@ -54,13 +54,13 @@ def test_a_block_reaches_all_aliases_but_those_explicitly_allowed(spark):
         (2, "http://a.test/y/z/2", canonical("../.././x/1")),
         (3, "http://b.test/", '<meta http-equiv="Refresh" content="0; URL=//a.test/y/z/2">'),
         (4, "http://www.b.test/?utm_source=mail", ""),
-        (5, "http://short.test/k", None),
+        (5, "http://tiny.test/k", None),
         (6, "http://good.example.com/", canonical("http://b.test/")),
         (7, "http://c.test/", f"<!-- {canonical('http://b.test/')} -->"),
         (8, "http://c.test/8", canonical("/")),
         (9, None, canonical("http://b.test/")),
     ]
-    log = [("http://short.test/k", "/hop"), ("http://short.test/hop", "http://b.test/"), (None, "/")]
+    log = [("http://tiny.test/k", "/hop"), ("http://tiny.test/hop", "http://b.test/"), (None, "/")]
     result = judged(spark, rows, redirects=log).select("page_id", "verdict", "blocked_via")
     assert in_order(result.collect()) == [
         *((n, "block", "spam.example.net/fr/?a=1&b=2") for n in range(1, 6)),
@@ -68,6 +68,17 @@ def test_a_block_reaches_all_aliases_but_those_explicitly_allowed(spark):
     ]
 
 
+def test_very_long_paths_and_broken_markup(spark):
+    rows = [
+        (1, "http://a.test/" + "x/" * 200_000, '<link rel=canonical href="../a">'),
+        (2, "http://a.test/2", "<link " * 200_000),
+        (3, "http://a.test/3", "<!--" * 200_000),
+        (4, "http://a.test/4", "<meta http-equiv=refresh " + "url " * 200_000),
+    ]
+    groups = dict(judged(spark, rows).select("page_id", "alias_group").collect())
+    assert groups == {1: "a.test/" + "x/" * 199_999 + "a"} | {n: f"a.test/{n}" for n in (2, 3, 4)}
+
+
 def test_empty_tables(spark):
     assert judged(spark, []).collect() == []
     assert judged(spark, [(1, "http://a.test/", "")], rules=[]).first().verdict == "allow"
