@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ SLICE_BYTES = 2 << 20
 OUTPUT_ROWS = 1024
 
 _contexts_with_package = WeakSet()
+_shipping = Lock()
 
 
 def map_partitions(
@@ -78,8 +80,15 @@ def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def _ship_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so they needn't install it."""
-    if spark.sparkContext in _contexts_with_package:
-        return
+    with _shipping:
+        if spark.sparkContext not in _contexts_with_package:
+            path = f"{scratch_folder(spark, 'code')}/roadtoll-tasks.zip"
+            write_bytes(spark, path, _zipped_package())
+            spark.sparkContext.addPyFile(path)
+            _contexts_with_package.add(spark.sparkContext)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         pending = [("roadtoll", resources.files("roadtoll"))]
@@ -88,7 +97,4 @@ def _ship_package(spark: SparkSession) -> None:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/roadtoll-tasks.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _contexts_with_package.add(spark.sparkContext)
+    return content.getvalue()
