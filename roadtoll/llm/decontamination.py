@@ -35,8 +35,8 @@ def find_benchmark_items(
     """``docs`` with the ``leaks`` of each, ordered by item, and whether it is ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. Texts are compared as words, without regard to case,
-    punctuation or Unicode form. An item of n words leaks if at most ``error_rate * n`` words must be
-    inserted, deleted or replaced to turn it into a passage of the document. A leak gives the
+    punctuation or Unicode form. An item of n words leaks if at most ``error_rate * n`` words must
+    be inserted, deleted or replaced to turn it into a passage of the document. A leak gives the
     ``item_id``, the least such ``distance``, and the ``end_word`` of the first passage that has it.
 
     Items of fewer than ``min_words`` words, null ones too, would occur by chance and match nothing.

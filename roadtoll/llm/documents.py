@@ -54,7 +54,8 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
 
 def unpack(rows: DataFrame, **added: Column) -> DataFrame:
     """The fields of the struct ``row`` as columns, with ``added`` replacing or following them."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.select("row.*").columns}
+    fields = rows.select("row.*").columns
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in fields}
     columns |= {name: column.alias(name) for name, column in added.items()}
     return rows.select(*columns.values())
 

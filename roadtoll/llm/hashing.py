@@ -15,7 +15,7 @@ def string_hashes(strings: Sequence[bytes]) -> np.ndarray:
 
 
 def ngram_hashes(values: np.ndarray, n: int) -> np.ndarray:
-    """A hash of each run of ``n`` consecutive unsigned 64-bit values; its high bits are the best."""
+    """A hash of each run of ``n`` consecutive unsigned 64-bit values; its high bits are best."""
     count = max(len(values) - n + 1, 0)
     hashes = values[:count] * _MULTIPLIER
     for shift in range(1, n):

@@ -38,7 +38,8 @@ def pack_sequences(
 
     A document is its token ids followed by ``end_id``, ``doc_tokens`` in all. A piece holds
     ``length`` of them from ``start`` on, in ``ids`` as little-endian unsigned 32-bit integers. It
-    lies at ``offset`` in sequence ``sequence_id`` and adds ``cost`` to it. Every id is in one piece.
+    lies at ``offset`` in sequence ``sequence_id`` and adds ``cost`` to it. Every id is in one
+    piece.
 
     Documents are dealt by hash into pools of about ``pool_bytes`` of text, which is the only
     shuffle. A pool gets just enough sequences, so it leaves less than one sequence of padding.

@@ -9,7 +9,8 @@ def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]
     """Pairs of positions with equal items, ascending in both sequences.
 
     Equal starts and ends are matched first. Of the items between them that are unique on both
-    sides, the longest series in the same order is matched, and the gaps are aligned in the same way.
+    sides, the longest series in the same order is matched, and the gaps are aligned in the same
+    way.
     """
     matched, gaps = [], [(0, len(a), 0, len(b))]
     while gaps:

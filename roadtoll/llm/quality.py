@@ -87,15 +87,16 @@ def train_quality_model(
 def judge_quality(
     docs: DataFrame, model: QualityModel, keep_from: float = 0.5, high_from: float = 0.9
 ) -> DataFrame:
-    """``docs`` with their measures, the probability ``p_good``, a ``grade`` and the verdict ``kept``.
+    """``docs`` with their measures, the probability ``p_good``, a ``grade`` and ``kept``.
 
     Words are parted by ASCII white space. The measures are ``n_words``, their code points
     (``word_chars``), ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line)
     and ``n_repeat_words`` (words in any run of five that occurs twice). ``base_failed`` marks texts
     of under ten words or with over a fifth of them repeated, so null and empty texts fail.
 
-    The grade is low, medium from ``keep_from`` on, or high from ``high_from`` on. A document is kept
-    if it passes the rules and isn't low. Each row is judged on its own, and nothing is shuffled.
+    The grade is low, medium from ``keep_from`` on, or high from ``high_from`` on. A document is
+    kept if it passes the rules and isn't low. Each row is judged on its own, and nothing is
+    shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

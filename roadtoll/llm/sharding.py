@@ -44,8 +44,8 @@ def assign_shards(
     document, or rows equal in id and text, are too large for that; the cut then falls on their
     nearer side, and a shard may stay empty. The result doesn't depend on the input's partitions.
 
-    A shard is sorted as many ranges, each by its own task. The histogram tells how many rows precede
-    a range, so slots are gapless without any task seeing a whole shard.
+    A shard is sorted as many ranges, each by its own task. The histogram tells how many rows
+    precede a range, so slots are gapless without any task seeing a whole shard.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("There must be at least one shard, and the tolerance can't be negative.")

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 from roadtoll.llm.groups import look_up, with_group_totals
 from roadtoll.settings import unless_set
 
-PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+PLAIN_SHUFFLES = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def skewed(spark):

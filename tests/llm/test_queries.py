@@ -45,7 +45,8 @@ def test_shard_manifest(spark, small, texts):
     manifest = queries.shard_manifest(spark, small).collect()
     assert {row.shard for row in manifest} == set(range(8))
     assert in_order(row[:3] for row in manifest) == in_order(
-        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()))
+        for doc_id, text in texts.items()
     )
 
 
