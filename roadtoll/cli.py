@@ -42,9 +42,8 @@ def _in_reading_order(result: DataFrame) -> DataFrame:
 
     Showing the first rows of this takes a top-k selection, not a sort of the whole result.
     """
-    if "rn" not in result.columns:
-        return result.orderBy(*result.columns)
-    return result.orderBy(*(column for column in ("max_severity", "rn") if column in result.columns))
+    ranking = [column for column in ("max_severity", "rn") if column in result.columns]
+    return result.orderBy(*(ranking if "rn" in ranking else result.columns))
 
 
 def _source(options: dict) -> Source | None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key filter has at most this many 64-bit words, which tell some twenty million keys from the rest.
+# A key filter has at most this many 64-bit words, enough for some twenty million keys.
 FILTER_WORDS = 1 << 21
 # This much of a table, some thousand files, shows which keys hold a notable share of it.
 PROBE_BYTES = 256 << 30

@@ -68,7 +68,7 @@ class Tables:
         return self.stored(feed) if feed in self.lines else self
 
     def probed(self, *keys: tuple[Feed, str]) -> "Tables":
-        """The same tables with the hot values of some feeds' keys found now, for all later joins."""
+        """The same tables with the hot values of some feeds' keys found now, for later joins."""
         found = side_by_side(self.spark, lambda key: self.hot_keys(*key), keys)
         return replace(self, hot={**self.hot, **dict(zip(keys, found))})
 

@@ -1,8 +1,8 @@
 """Keeping stored tables current as new, late and corrected lines arrive.
 
 Each job loads the files that its table hasn't seen, whatever times their lines carry; Spark's file
-stream keeps the list of those already read. Run again with the same ``output_dir``, a job finishes a
-load that was cut off and adds the files that are new. A file must not change once it is in place.
+stream keeps the list of those already read. Run again with the same ``output_dir``, a job finishes
+a load that was cut off and adds the files that are new. A file must not change once it is in place.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -179,7 +179,7 @@ def _detail_layers(spark: SparkSession, output_dir: str) -> list[KeyedTable]:
 def _rebuild_touched(
     layer: KeyedTable, landed: Mapping[Feed, CompactedTable], covered: Column, touching: Column
 ) -> None:
-    """Rebuild, from the ``covered`` lines, the accidents changed by new lines that are ``touching``.
+    """Rebuild, from the ``covered`` lines, the accidents changed by new ``touching`` lines.
 
     A load is named after the number of batches of each feed that it includes, such as 3_2_2_1.
     """

@@ -6,6 +6,8 @@ takes each name once, so repeating a load or a micro-batch after a stop changes
 updates several tables repeat its work exactly. A table has one writer at a time.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ class AppendTable:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the load ``name`` unless there is one, and return the stored load."""
         folder = f"{_PARTITION}{len(self._folders(before=name)):08d}-{name}"
-        write_once(self.spark, f"{self.path}/{folder}", lambda draft: self._write_files(rows, draft))
+        write_once(self.spark, f"{self.path}/{folder}", partial(self._write_files, rows))
         return self._scan([folder]).drop("load")
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -94,7 +96,7 @@ class CompactedTable(AppendTable):
 
 
 class HistoryTable(CompactedTable):
-    """A table with a folder per value of its column ``period``, so that a filter opens only some."""
+    """A table with a folder per value of its column ``period``, so a filter opens only some."""
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         rows.hint("rebalance", "period").write.parquet(path, partitionBy="period")

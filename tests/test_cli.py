@@ -24,7 +24,11 @@ def test_a_result_is_printed(spark, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     "job, column",
-    [("share_any_equipment", "severity"), ("accident_lookup", "num_acc"), ("freq_driver_age", "rn")],
+    [
+        ("share_any_equipment", "severity"),
+        ("accident_lookup", "num_acc"),
+        ("freq_driver_age", "rn"),
+    ],
 )
 def test_a_report_is_printed_sorted_and_whole(spark, medium, capsys, job, column):
     main([job, medium])

@@ -57,7 +57,8 @@ def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, tmp_path):
 def test_a_keyed_table_is_read_for_the_arrived_keys_alone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, "key", unique=True)
     for load, step in enumerate((1, 2, 3)):
-        table.write(f"day-{load}", spark.range(0, 9_000, step).selectExpr("id key", f"{load} value"))
+        rows = spark.range(0, 9_000, step).selectExpr("id AS key", f"{load} AS value")
+        table.write(f"day-{load}", rows)
     arrived = spark.range(4, 7).toDF("key")
     assert rows_of(table.read_for(arrived)) == [(4, 1), (5, 0), (6, 2)]
 
