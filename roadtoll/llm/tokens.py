@@ -12,8 +12,6 @@ doubled until it has one or reaches the end of the text.
 """
 
 import os
-import re
-from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,19 +22,13 @@ from tokenizers import Encoding, Tokenizer
 
 from roadtoll.llm.documents import text_of, with_findings
 from roadtoll.llm.tasks import struct_function
+from roadtoll.llm.word_cache import ID_BYTES, PROBE, WordCache, packed
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-ID_BYTES = 4
-# A worker remembers this many words, in about 120 MB.
-CACHED_WORDS = 650_000
-MAX_CACHED_CHARS = 32
 
-# A space that follows something other than white space. It always ends a pre-token.
-_WORD_GAP = re.compile(r" (?<=\S )")
 # The split patterns look this far ahead for a contraction such as 'll.
 _LOOKAHEAD_CHARS = 3
-_PROBE = "It's 12 o'clock ,  we'll\n see: naïve   (東京) é \t x. "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -69,12 +61,8 @@ def count_tokens(
     )
 
 
-class Encoder(dict):
-    """Turns texts into token ids, packed as little-endian unsigned 32-bit integers.
-
-    As a dictionary it maps a word to its ids after a space. Most words of a corpus recur, and
-    looking one up is some thirty times faster than encoding it.
-    """
+class Encoder:
+    """Turns texts into token ids, packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_file(vocabulary)
@@ -83,14 +71,13 @@ class Encoder(dict):
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         # This close to a chunk's end, a special token or a contraction may have been cut.
         self._margin = max(map(len, special), default=0) + _LOOKAHEAD_CHARS
-        probe = _PROBE.join(["", *special, ""])
-        if self.ids(probe) != _packed(self._encode(probe).ids):
-            raise ValueError(f"{vocabulary} doesn't encode words independently of each other.")
+        self._words = WordCache(self._tokenizer, self._uncached)
+        probe = PROBE.join(["", *special, ""])
+        self._by_words = self._words.ids(probe) == self._uncached(probe)
 
     def ids(self, text: str) -> bytes:
-        """The ids of a text, word by word."""
-        first, *others = _WORD_GAP.split(text)
-        return self._encode_word(first) + b"".join(map(self.__getitem__, others))
+        """The ids of a text; word by word, unless the vocabulary's tokens reach across words."""
+        return self._words.ids(text) if self._by_words else self._uncached(text)
 
     def chunks(self, text: str, chunk_chars: int, overlap_chars: int) -> Iterator[bytes]:
         """The ids of a text, chunk by chunk. A text that is one chunk needs no offsets."""
@@ -99,20 +86,8 @@ class Encoder(dict):
         else:
             yield from self._spliced(text, chunk_chars, overlap_chars)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_word(f" {word}")
-        if len(self) >= CACHED_WORDS:
-            # Frequent words were met early, so the newest entries are the ones to give up.
-            for _ in range(CACHED_WORDS // 8):
-                self.popitem()
-        if len(word) <= MAX_CACHED_CHARS:
-            self[word] = ids
-        return ids
-
-    def _encode_word(self, word: str) -> bytes:
-        if len(word) > CHUNK_CHARS:
-            return b"".join(self._spliced(word, CHUNK_CHARS, OVERLAP_CHARS))
-        return _packed(self._encode(word).ids)
+    def _uncached(self, text: str) -> bytes:
+        return b"".join(self._spliced(text, CHUNK_CHARS, OVERLAP_CHARS))
 
     def _encode(self, text: str) -> Encoding:
         return self._tokenizer.encode(text, add_special_tokens=False)
@@ -128,13 +103,13 @@ class Encoder(dict):
             low, high = seam + self._margin, end - self._margin
             left_edges, right_edges = _edges(left, start, low, high), _edges(right, seam, low, high)
             if common := left_edges.keys() & right_edges.keys():
-                yield _packed(left.ids[taken : left_edges[min(common)]])
+                yield packed(left.ids[taken : left_edges[min(common)]])
                 left, start, end, taken = right, seam, next_end, right_edges[min(common)]
                 seam = end - overlap_chars
             else:
                 end += end - seam
                 left = self._encode(text[start:end])
-        yield _packed(left.ids[taken:])
+        yield packed(left.ids[taken:])
 
 
 @lru_cache(maxsize=1)
@@ -156,7 +131,3 @@ def _edges(chunk: Encoding, start: int, low: int, high: int) -> dict[int, int]:
         for token in reversed(inside)
         if chunk.token_to_word(token) != chunk.token_to_word(token - 1)
     }
-
-
-def _packed(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()

@@ -8,12 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
+from roadtoll.llm import word_cache
 from roadtoll.llm.tokens import Encoder, count_tokens, vocabulary_path
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 VOCABULARIES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 FRAGMENTS = (
-    *" \n\t\r\x1c\u00a0\u2003'.,<|>7é\u0301Σ東\U0001f600",
+    *" \n\t\r\x1c\u00a0\u2003'.,<|>7éßÜ!\u0301Σ東\U0001f600",
     *("  ", "'ll", "'s", "the", " cat", "<|endoftext|>", "<|startoftext|>", "a" * 70, " " * 50),
 )
 
@@ -62,9 +63,17 @@ def test_an_empty_table(spark):
     assert counted.select("n_tokens").collect() == []
 
 
-def test_a_vocabulary_that_merges_across_words_is_refused(tmp_path):
-    tokenizer = Tokenizer.from_file(vocabulary_path(VOCABULARIES[1]))
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(use_regex=False)
-    tokenizer.save(str(tmp_path / "across.json"))
-    with pytest.raises(ValueError, match="independently"):
-        Encoder(str(tmp_path / "across.json"))
+def test_a_vocabulary_whose_tokens_reach_across_words(tmp_path):
+    library = Tokenizer.from_file(vocabulary_path(VOCABULARIES[1]))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(use_regex=False)
+    library.save(str(tmp_path / "across.json"))
+    encoder, text = Encoder(str(tmp_path / "across.json")), prose(1, 200)
+    assert unpacked(encoder.ids(text)) == library.encode(text).ids
+    assert unpacked(b"".join(encoder.chunks(text, 300, 60))) == library.encode(text).ids
+
+
+def test_a_full_cache_changes_nothing(monkeypatch):
+    monkeypatch.setattr(word_cache, "CACHED_WORDS", 40)
+    library, _ = both(VOCABULARIES[0])
+    text = ".\n".join(prose(line, 20) for line in range(50))
+    assert unpacked(Encoder(vocabulary_path(VOCABULARIES[0])).ids(text)) == library.encode(text).ids
