@@ -31,7 +31,7 @@ from roadtoll.llm.groups import with_group_totals
 from roadtoll.llm.hashing import ngram_hashes, string_hashes
 from roadtoll.llm.spans import merged_spans
 from roadtoll.llm.tasks import in_parts, map_partitions, struct_function
-from roadtoll.storage import release, stash
+from roadtoll.storage import release, stash, stash_and_free
 
 _IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
 _REMOVAL_FIELDS = """text binary, n_words bigint, n_removed bigint,
@@ -81,10 +81,12 @@ def _occurrences(texts: DataFrame, window: int, shard_stretches: int) -> DataFra
     places = stash(_anchored_places(texts, window), "anchors")
     spread_by = [*KEY, "first_word"]
     shared = with_group_totals(places, ["anchor"], spread_by, weight=F.col("weight"), min_size=2)
+    shared = stash_and_free(shared, "shared_anchors")
+    release(places)
     stretches, rounds = _with_text(shared, texts), []
     while True:
-        scanned = stash(_scan_shards(stretches, window, shard_stretches), "occurrences")
-        release(places)
+        scanned = stash_and_free(_scan_shards(stretches, window, shard_stretches), "occurrences")
+        release(shared)
         rounds.append(scanned.where("text IS NULL"))
         passed_on = scanned.where("text IS NOT NULL").withColumn("anchor", F.xxhash64("text"))
         if passed_on.isEmpty():
