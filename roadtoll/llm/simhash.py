@@ -23,8 +23,8 @@ from xxhash import xxh64_intdigest
 from roadtoll.llm.documents import KEY, keyed, text_of
 from roadtoll.llm.groups import look_up, with_group_totals
 from roadtoll.llm.tasks import map_partitions, struct_function
-from roadtoll.operators.components import connected_components
-from roadtoll.storage import release, small_table, stash
+from roadtoll.operators.components import component_leaders
+from roadtoll.storage import release, stash
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -98,9 +98,9 @@ def linked_fingerprints(
         for level in levels
     ]
     links = map_partitions(reduce(DataFrame.union, buckets), link, "a bigint, b bigint")
-    components = connected_components(links)
+    components = component_leaders(links)
     release(*levels)
-    return components.selectExpr("node AS fingerprint", "component")
+    return components.selectExpr("node AS fingerprint", "leader AS component")
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_bits: int, bucket_limit: int) -> DataFrame:
@@ -125,15 +125,14 @@ def _groups(docs: DataFrame, shingle_words: int, max_bits: int, bucket_limit: in
 
 
 def _buckets(members: DataFrame, rings: list[int], max_bits: int) -> DataFrame:
-    """Put each fingerprint in one bucket per segment of its ring, unless it would be alone there."""
-    starts = [
-        (ring, start, ring & ~segment)
-        for ring in rings
-        for start, segment in enumerate(_segments(ring, max_bits + 1))
-    ]
-    # One row per way of cutting up 64 bits, however many fingerprints there are.
-    starts = small_table(members.sparkSession, starts, "ring bigint, start int, rest bigint")
-    placed = members.join(F.broadcast(starts), "ring")
+    """Put each fingerprint in one bucket per segment of its ring, unless it is alone there."""
+
+    def other_bits(ring: int) -> str:
+        return ", ".join(f"{ring & ~segment}L" for segment in _segments(ring, max_bits + 1))
+
+    # The rings are ways of cutting up 64 bits, so their number doesn't depend on the corpus.
+    rests = ", ".join(f"{ring}L, array({other_bits(ring)})" for ring in rings)
+    placed = members.selectExpr("*", f"posexplode(map({rests})[ring]) AS (start, rest)")
     placed = placed.withColumn("shared_bits", F.expr("fingerprint & ~rest"))
     return with_group_totals(placed, ["ring", "start", "shared_bits"], ["fingerprint"], min_size=2)
 
@@ -146,7 +145,7 @@ def _segments(ring: int, count: int) -> list[int]:
 
 @cache
 def _chain_budgets(ring: int, start: int, max_bits: int) -> list[tuple[int, int]]:
-    """The mask and the allowed differences of each chain from ``start``, short of the whole ring."""
+    """The mask and allowed differences of each chain from ``start``, short of the whole ring."""
     segments = _segments(ring, max_bits + 1)
     chains = enumerate(accumulate(segments[start:] + segments[:start], or_), 1)
     return [(mask, length * max_bits // len(segments)) for length, mask in chains][1:-1]

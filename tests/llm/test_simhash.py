@@ -56,7 +56,8 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, max_bits, bucket_
         values.append(((draw.choice(values) ^ flips) + 2**63) % 2**64 - 2**63)
     table = small_table(spark, [(value,) for value in set(values)], "fingerprint bigint")
     found = dict(linked_fingerprints(table, max_bits, bucket_limit).collect())
-    assert {v: found.get(v, v) for v in values} == by_all_pairs(set(values), max_bits)
+    least = {found.get(value, value): value for value in sorted(values, reverse=True)}
+    assert {v: least[found.get(v, v)] for v in values} == by_all_pairs(set(values), max_bits)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
