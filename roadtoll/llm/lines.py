@@ -1,8 +1,9 @@
 """Deleting blocks of lines that a document has in common with an earlier one.
 
-Documents that share a line hash are paired, each pair is aligned with patience diff, and the aligned
-blocks are deleted from the later document. A document is paired only with the *first* holder of each
-of its lines, so the pairs grow with the lines, and never with the square of a group of copies.
+Documents that share a line hash are paired, each pair is aligned with patience diff, and the
+aligned blocks are deleted from the later document. A document is paired only with the *first*
+holder of each of its lines, so the pairs grow with the lines, and never with the square of a group
+of copies. A long document takes part in overlapping sections, which bounds the cost of a pair.
 
 Rare lines come first, since they point at real overlap, and one alignment settles all lines of a
 pair. The shared lines left after that are frequent ones: boilerplate, or the lines of a large group
@@ -21,11 +22,18 @@ from roadtoll.llm.documents import KEY, KEY_FIELDS, keyed, keyed_bytes, text_of,
 from roadtoll.llm.groups import look_up, with_group_totals
 from roadtoll.llm.hashing import string_hashes
 from roadtoll.llm.patience import align
-from roadtoll.llm.tasks import map_partitions, struct_function
-from roadtoll.storage import release, stash
+from roadtoll.llm.tasks import map_partitions
+from roadtoll.storage import release, stash_and_free
 
-_EARLIER = ["earlier_doc", "earlier_digest"]
-_OUTLINE_FIELDS = "hashes binary, widths binary, line array<int>, signature array<bigint>"
+SECTION_LINES = 256
+# A section is aligned together with this many lines on either side.
+CONTEXT_LINES = 64
+
+_SECTION = [*KEY, "first_line"]
+_EARLIER = [f"earlier_{column}" for column in _SECTION]
+_SECTION_FIELDS = f"""{KEY_FIELDS}, first_line int, hashes binary, widths binary,
+    line array<int>, signature array<bigint>"""
+_WHOLE_TEXT = -1
 
 
 def delete_common_blocks(
@@ -33,94 +41,93 @@ def delete_common_blocks(
 ) -> DataFrame:
     """``docs`` without the blocks of lines that align with a document of smaller id.
 
-    Lines end at a line feed and are compared without the white space around them. A block is deleted
-    if its lines have ``min_block_bytes`` together or are the whole document, so short lines that are
-    equal by chance stay. A line's first holder always keeps it. Like any diff, the alignment keeps
-    the order: of two blocks that have changed places, one stays.
+    Lines end at a line feed and are compared without the white space around them. A block is
+    deleted if its lines have ``min_block_bytes`` together or are the whole document, so short lines
+    that are equal by chance stay. A line's first holder always keeps it. Like any diff, the
+    alignment keeps the order: of two nearby blocks that have changed places, one stays.
 
-    A line is rare if at most ``rare_up_to`` documents have it. Without ``frequent_too``, only rare
+    A line is rare if at most ``rare_up_to`` sections have it. Without ``frequent_too``, only rare
     lines pair documents, which leaves boilerplate in texts that are otherwise unrelated.
 
     ``text`` is what remains. Added are the input's ``n_lines`` and the ``deleted_lines``, counted
     from 0. Null and blank texts stay as they are. Of rows equal in id and text none is the earlier,
     so they are treated alike; different texts with one id are ordered by their hash.
     """
-    outline = struct_function(
-        docs.sparkSession, lambda text: _outline(text, min_block_bytes), _OUTLINE_FIELDS
-    )
-    outlines = keyed_bytes(docs).select(*KEY, outline("text").alias("outline"))
-    outlines = stash(outlines.dropDuplicates(KEY).select(*KEY, "outline.*"), "line_hashes")
-    shared = stash(_lines_seen_earlier(outlines), "shared_lines")
+
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc, digest, text in rows:
+            yield from ((doc, digest, *section) for section in _sections(text, min_block_bytes))
+
+    sections = map_partitions(keyed_bytes(docs), cut, _SECTION_FIELDS).dropDuplicates(_SECTION)
+    sections = stash_and_free(sections, "line_hashes")
+    shared = stash_and_free(_lines_seen_earlier(sections), "shared_lines")
     rare = F.col("group_size") <= rare_up_to
-    deleted = stash(_aligned_lines(shared.where(rare), outlines, min_block_bytes), "deleted_lines")
+    deleted = _aligned_lines(shared.where(rare), sections, min_block_bytes)
     if frequent_too:
         left = shared.where(~rare).join(deleted, [*KEY, "line"], "anti")
-        more = stash(_aligned_lines(left, outlines, min_block_bytes), "deleted_lines")
-        deleted = deleted.union(more)
-    release(outlines, shared)
+        deleted = deleted.union(_aligned_lines(left, sections, min_block_bytes))
+    release(sections, shared)
     return _delete(docs, deleted)
 
 
-def _outline(text: bytes, min_block_bytes: int) -> tuple:
-    """A text's line hashes and widths, and the distinct signatures by which it finds partners.
+def _sections(text: bytes, min_block_bytes: int) -> Iterator[tuple]:
+    """Each section's line hashes and widths, and the signatures by which it finds partners.
 
     A line's signature covers as many following lines as a block needs, which for most is none. The
-    whole text has one too, at line -1. Signatures are hashed apart from the lines, so a wrong
-    deletion would take two 64-bit collisions.
+    whole text has one too. Signatures are hashed apart from the lines, so pairing and aligning
+    unrelated texts would take two 64-bit collisions.
     """
     lines = [line.strip() for line in text.split(b"\n")]
-    widths = np.fromiter(map(len, lines), np.int32, len(lines))
+    hashes, widths = string_hashes(lines), np.fromiter(map(len, lines), np.int32, len(lines))
     reached = np.cumsum(widths)
     last_lines = reached.searchsorted(reached - widths + max(min_block_bytes, 1)).tolist()
-    starts = {}
-    for first, last in enumerate(last_lines):
-        if lines[first] and last < len(lines):
-            starts.setdefault(b"\n".join([b"block", *lines[first : last + 1]]), first)
-    if reached[-1]:
-        starts[b"\n".join([b"whole", *lines])] = -1
-    signatures = string_hashes(list(starts)).view(np.int64)
-    return string_hashes(lines).tobytes(), widths.tobytes(), list(starts.values()), signatures
-
-
-def _lines_seen_earlier(outlines: DataFrame) -> DataFrame:
+    for start in range(0, len(lines), SECTION_LINES):
+        line_of = {b"\n".join([b"whole", *lines]): _WHOLE_TEXT} if reached[-1] and not start else {}
+        for first, last in enumerate(last_lines[start : start + SECTION_LINES], start):
+            if lines[first] and last < len(lines):
+                line_of.setdefault(b"\n".join([b"block", *lines[first : last + 1]]), first)
+        signatures = string_hashes(list(line_of)).view(np.int64)
+        shown = slice(max(start - CONTEXT_LINES, 0), start + SECTION_LINES + CONTEXT_LINES)
+        content = hashes[shown].tobytes(), widths[shown].tobytes()
+        yield shown.start, *content, list(line_of.values()), signatures
+
+
+def _lines_seen_earlier(sections: DataFrame) -> DataFrame:
     """Each line that an earlier document has too, with its first holder and number of holders."""
-    held = outlines.select(*KEY, F.inline(F.arrays_zip("line", "signature")))
-    shared = with_group_totals(held, ["signature"], KEY, least=F.struct(*KEY), min_size=2)
-    first_holder = (F.col("group_least")[part].alias(name) for part, name in zip(KEY, _EARLIER))
-    later = shared.where(F.struct(*KEY) != F.col("group_least"))
-    return later.select(*KEY, "line", "group_size", *first_holder)
+    held = sections.select(*_SECTION, F.inline(F.arrays_zip("line", "signature")))
+    shared = with_group_totals(held, ["signature"], _SECTION, least=F.struct(*_SECTION), min_size=2)
+    first_holder = (F.col("group_least")[column].alias(f"earlier_{column}") for column in _SECTION)
+    return shared.select(*_SECTION, "line", "group_size", *first_holder).where(
+        "doc != earlier_doc OR digest != earlier_digest"
+    )
 
 
-def _aligned_lines(shared: DataFrame, outlines: DataFrame, min_block_bytes: int) -> DataFrame:
-    """The lines to delete from the later documents of the pairs that ``shared`` names."""
+def _aligned_lines(shared: DataFrame, sections: DataFrame, min_block_bytes: int) -> DataFrame:
+    """The stored lines to delete from the later documents of the pairs that ``shared`` names."""
 
     def compare(pairs: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, digest, hashes, widths, earlier in pairs:
-            later, earlier = (np.frombuffer(side, np.int64).tolist() for side in (hashes, earlier))
-            widths = np.frombuffer(widths, np.int32).tolist()
-            lines = []
+        for doc, digest, first_line, widths, *sides in pairs:
+            later, earlier = (np.frombuffer(hashes, np.int64).tolist() for hashes in sides)
+            widths, lines = np.frombuffer(widths, np.int32).tolist(), []
             for block in _blocks(align(later, earlier)):
-                size = sum(widths[block.start : block.stop])
+                size = sum(widths[line] for line in block)
                 if size >= min_block_bytes or len(block) == len(later):
                     lines += block
-            yield doc, digest, lines
+            yield doc, digest, [first_line + line for line in lines]
 
-    pairs = shared.select(*KEY, *_EARLIER).distinct()
-    earlier = outlines.select(*KEY, "hashes").toDF(*_EARLIER, "earlier_hashes")
-    both = look_up(pairs, earlier, _EARLIER, KEY).join(outlines, KEY)
-    both = both.select(*KEY, "hashes", "widths", "earlier_hashes")
+    pairs = shared.select(*_SECTION, *_EARLIER).distinct()
+    earlier = sections.select(*_SECTION, "hashes").toDF(*_EARLIER, "earlier_hashes")
+    both = look_up(pairs, earlier, _EARLIER, _SECTION).join(sections, _SECTION)
+    both = both.select(*_SECTION, "widths", "hashes", "earlier_hashes")
     aligned = map_partitions(both, compare, f"{KEY_FIELDS}, lines array<int>")
-    return aligned.select(*KEY, F.explode("lines").alias("line"))
+    return stash_and_free(aligned.select(*KEY, F.explode("lines").alias("line")), "deleted_lines")
 
 
-def _blocks(matched: list[tuple[int, int]]) -> Iterator[range]:
+def _blocks(matched: list[tuple[int, int]]) -> Iterator[list[int]]:
     """The runs of an alignment that are consecutive on both sides, as positions on the first."""
-    runs = groupby((here - n, there - n) for n, (here, there) in enumerate(matched))
-    before = 0
-    for (shift, _), run in runs:
-        length = sum(1 for _ in run)
-        yield range(before + shift, before + shift + length)
-        before += length
+    shifted = (((here - n, there - n), here) for n, (here, there) in enumerate(matched))
+    for _, run in groupby(shifted, lambda match: match[0]):
+        yield [here for _, here in run]
 
 
 def _delete(docs: DataFrame, deleted: DataFrame) -> DataFrame:

@@ -79,5 +79,13 @@ def test_large_groups_and_boilerplate_take_the_second_round(spark):
     assert rest(spark, rows, frequent_too=False) == in_order(rows)
 
 
+def test_blocks_across_the_sections_of_long_documents(spark):
+    chapters = [text(*(f"verse {n} {verse}" for verse in range(7))) for n in range(400)]
+    first, second = "\n".join(chapters[:200]), "\n".join(chapters[200:])
+    rows = [(-1, first), *enumerate(chapters), (1000, text(1, second, 2)), (1001, first)]
+    kept = [(-1, first), *enumerate([""] * 200 + chapters[200:]), (1000, text(1, 2)), (1001, "")]
+    assert rest(spark, rows) == in_order(kept)
+
+
 def test_an_empty_table(spark):
     assert rest(spark, []) == []
