@@ -21,7 +21,7 @@ from roadtoll.llm.quality import judge_quality, train_quality_model
 from roadtoll.llm.queries import END_OF_DOCUMENT, PACKING_VOCABULARY, read_table
 from roadtoll.llm.simhash import drop_near_duplicates
 from roadtoll.llm.tokens import vocabulary_path
-from roadtoll.storage import release, stash
+from roadtoll.storage import release, stash_and_free
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each one's result in the shared folder."""
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        result = stash(stage(spark, docs, sf_dir), name)
+        result = stash_and_free(stage(spark, docs, sf_dir), name)
         release(docs)
         docs = result
     return docs
