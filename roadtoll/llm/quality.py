@@ -138,13 +138,13 @@ def _repeated_words(words: Sequence[bytes]) -> int:
 
 
 def _features(text: bytes, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A sparse unit vector: the square root of each slot's share of the text's n-grams."""
+    """The slots and values of a sparse vector: the text's n-gram counts, scaled to length 1."""
     points = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), "<u4")
     by_word, by_character = string_hashes(words), points.astype(np.uint64)
     sources = [(by_word, n) for n in WORD_GRAMS] + [(by_character, n) for n in CHARACTER_GRAMS]
     grams = [(ngram_hashes(*source) >> (64 - FEATURE_BITS)).astype(np.int32) for source in sources]
     slots, counts = np.unique(np.concatenate(grams), return_counts=True)
-    return slots, np.sqrt(counts / max(counts.sum(), 1), dtype=np.float32)
+    return slots, (counts / np.sqrt(np.square(counts, dtype=float).sum())).astype(np.float32)
 
 
 def _sigmoid(log_odds):
