@@ -128,7 +128,10 @@ def _beside(path: Column, relative: Column) -> Column:
 
 
 def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """``addresses`` with the winning ``rule`` and its ``ruling``, both null where none fits."""
+    """``addresses`` with the winning ``rule`` and its ``ruling``, both null where none fits.
+
+    An address is looked up once per length that its domain's rules have, not once per rule.
+    """
     rules = rules.select(
         lower_ascii(F.col("host")).alias("domain"), text_of("path").alias("prefix"), "verdict"
     ).where("domain != '' AND verdict IN ('allow', 'block')")
@@ -136,19 +139,23 @@ def _with_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         "coalesce(sum(octet_length(domain || prefix) + 64), 0)",
         "coalesce(max(size(split(domain, '[.]'))), 1)",
     ).first()
+
+    def consult(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        if size <= BROADCAST_RULE_BYTES:
+            return rows.join(F.broadcast(table), keys, "left")
+        return look_up(rows, table, keys, ["address"], keep_unmatched=True)
+
     host, path = _host_and_path()
     domains = [F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)]
     tried = addresses.withColumns({"host": host, "path": path}).withColumn(
         "domain", F.explode(F.array_distinct(F.array(*domains)))
     )
-    if size <= BROADCAST_RULE_BYTES:
-        tried = tried.join(F.broadcast(rules), "domain", "left")
-    else:
-        tried = look_up(tried, rules, ["domain"], ["address"], keep_unmatched=True)
-    fitting = """if(startswith(path, prefix), struct(
-        -length(domain || prefix) AS rank, verdict AS ruling, domain || prefix AS rule), NULL)"""
+    lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
+    tried = consult(tried, lengths, ["domain"]).withColumn("prefix", F.left("path", "length"))
+    merit = "struct(-length(rule) AS rank, verdict AS ruling, rule)"
     return (
-        tried.groupBy("address", "alias_group")
-        .agg(F.min(F.expr(fitting)).alias("best"))
+        consult(tried, rules.withColumn("rule", F.concat("domain", "prefix")), ["domain", "prefix"])
+        .groupBy("address", "alias_group")
+        .agg(F.expr(f"min({merit}) FILTER (WHERE rule IS NOT NULL) AS best"))
         .select("address", "alias_group", "best.rule", "best.ruling")
     )
