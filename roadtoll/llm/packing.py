@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm.documents import text_of
 from roadtoll.llm.tasks import in_parts, map_partitions
-from roadtoll.llm.tokens import ID_BYTES, encoder
+from roadtoll.llm.tokens import encoder
+from roadtoll.llm.word_cache import ID_BYTES, packed
 
 # Attention against all other work per token, 1 / (6 * width), for a transformer of width 768.
 ATTENTION_WEIGHT = 1 / 4608
@@ -53,7 +54,7 @@ def pack_sequences(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     total = texts.select(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0]
     pools = (total or 0) // pool_bytes + 1
-    end = end_id.to_bytes(ID_BYTES, "little")
+    end = packed([end_id])
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
         encode = encoder(vocabulary).ids
@@ -73,6 +74,21 @@ def pack_sequences(
     return pieces.withColumn("cost", _cost(F.col("length"), attention_weight))
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
+    """One row per sequence of ``pack_sequences``, as a trainer reads it.
+
+    ``ids`` is padded to ``capacity``. ``piece_lengths`` tells where attention must stop, and
+    ``cost`` lets sequences of like cost be put in one step.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    gathered = pieces.groupBy("sequence_id").agg(in_order.alias("own"), F.sum("cost").alias("cost"))
+    ids = F.aggregate("own.ids", F.lit(b""), lambda before, more: F.concat(before, more))
+    padded = F.rpad(ids, capacity * ID_BYTES, F.lit(packed([pad_id])))
+    return gathered.select(
+        "sequence_id", padded.alias("ids"), F.col("own.length").alias("piece_lengths"), "cost"
+    )
+
+
 def balance(
     lengths: Sequence[int], capacity: int, attention_weight: float
 ) -> list[list[tuple[int, int, int]]]:

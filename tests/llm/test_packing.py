@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from roadtoll.llm.packing import ATTENTION_WEIGHT, balance, pack_sequences
+from roadtoll.llm.packing import ATTENTION_WEIGHT, assemble_sequences, balance, pack_sequences
 from roadtoll.llm.tokens import vocabulary_path
 from tests.llm.corpus import documents, in_order, odd_rows, prose, shuffle_partitions
 
@@ -48,6 +48,19 @@ def test_very_many_copies_of_a_row(spark):
     assert_sound(packed(spark, rows, capacity=256, pool_bytes=2000), rows, 256)
 
 
+def test_assembled_sequences_are_their_pieces_and_then_padding(spark):
+    docs = documents(spark, [(n, prose(n, 3 * n)) for n in range(20)])
+    pieces = pack_sequences(docs, vocabulary_path("word_bpe_49k.json"), 1, capacity=128)
+    in_place = sorted(pieces.collect(), key=lambda piece: piece.offset)
+    sequences = assemble_sequences(pieces, pad_id=300, capacity=128).collect()
+    assert len(sequences) == len({piece.sequence_id for piece in in_place})
+    for sequence in sequences:
+        own = [piece for piece in in_place if piece.sequence_id == sequence.sequence_id]
+        ids = np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist()
+        assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + [300] * (128 - len(ids))
+        assert sequence.piece_lengths == [piece.length for piece in own]
+
+
 def test_an_empty_table(spark):
     assert packed(spark, []) == []
 
