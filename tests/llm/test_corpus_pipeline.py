@@ -7,6 +7,7 @@ from corpus_pipeline import STAGES, run
 from roadtoll.storage import small_table, stash
 from tests.llm.corpus import documents, odd_rows, prose
 
+# All texts, the deliberately corrupted ones too, are made up.
 CLEAN = [(n, f"{prose(n, 30)}\n{prose(500 + n, 900)}") for n in range(60)]
 JUNK = [(100 + n, prose(100 + n, 60).replace(" ", "### ")) for n in range(40)]
 # What each filtering stage is to drop.

@@ -1,43 +1,18 @@
 """The filtered similarity join finds what comparing every block with every template finds."""
 
 import random
-import re
 
 import pytest
 
 from roadtoll.llm import licenses
-from roadtoll.llm.license_texts import PHRASES, TEMPLATES
+from tests.llm.brute_force import licenses_found
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 
-def tokens(text):
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text)
-    return re.findall("[0-9a-z\x80-\U0010ffff]+", lowered)
-
-
-def by_all_pairs(text, templates=TEMPLATES, threshold=0.9):
-    """A text's number of words, mentions and matches."""
-    words = tokens(text or "")
-    mentions = [
-        (at, label)
-        for label, phrase in ((label, tokens(phrase)) for label, phrase in PHRASES)
-        for at in range(len(words))
-        if words[at : at + len(phrase)] == phrase
-    ]
-    wanted = [(label, set(tokens(wording))) for label, wording in templates]
-    matches = [
-        (block, template, label, share)
-        for block, content in enumerate(map(tokens, re.split(licenses.BLOCK_END, text or "")))
-        for template, (label, own) in enumerate(wanted)
-        if (share := len(own.intersection(content)) / len(own)) >= threshold
-    ]
-    return len(words), sorted(mentions), matches
-
-
 def scanned(spark, rows, **settings):
     result = licenses.scan_licenses(documents(spark, rows), **settings).collect()
     found = [(d, n, list(map(tuple, at)), list(map(tuple, like))) for d, n, at, like in result]
-    assert in_order(found) == in_order((d, *by_all_pairs(text, **settings)) for d, text in rows)
+    assert in_order(found) == in_order((d, *licenses_found(text, **settings)) for d, text in rows)
     return {row.doc_id: {match.label for match in row.matches} for row in result}
 
 

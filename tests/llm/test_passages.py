@@ -1,32 +1,18 @@
 """Repeated passages are removed exactly as a count of all windows would have it."""
 
 import random
-from collections import Counter
 
 import pytest
 
 from roadtoll.llm.passages import remove_repeated_passages
+from tests.llm.brute_force import passages_removed
 from tests.llm.corpus import documents, in_order, odd_rows, prose, words_of
 
 
-def by_counting(rows, window):
-    """Each row's id, number of words, number removed and kept words."""
-
-    def windows(words):
-        return [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
-
-    counts = Counter(run for _, text in rows for run in windows(words_of(text)))
-    for doc_id, text in rows:
-        words = words_of(text)
-        starts = [at for at, run in enumerate(windows(words)) if counts[run] > 1]
-        gone = {at + n for at in starts for n in range(window)}
-        yield doc_id, len(words), len(gone), [w for at, w in enumerate(words) if at not in gone]
-
-
 def assert_exact(spark, rows, window, **settings):
     result = remove_repeated_passages(documents(spark, rows), window, **settings).collect()
     found = ((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result)
-    assert in_order(found) == in_order(by_counting(rows, window))
+    assert in_order(found) == in_order(passages_removed(rows, window))
     assert all(row.n_removed == sum(end - first for first, end in row.removed) for row in result)
 
 

@@ -1,32 +1,13 @@
 """The quality measures are exact, and the classifier is right and calibrated on unseen rows."""
 
-from collections import Counter
-
 import numpy as np
 import pytest
 
 from roadtoll.llm.quality import judge_quality, train_quality_model
 from roadtoll.llm.queries import read_table
 from roadtoll.storage import small_table
-from tests.llm.corpus import documents, in_order, odd_rows, prose, words_of
-
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
-
-
-def by_definition(text):
-    """A text's values of ``MEASURES``."""
-    words, lines = words_of(text), (text or "").split("\n")
-    runs = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
-    counts = Counter(runs)
-    repeated = len({at + n for at, run in enumerate(runs) if counts[run] > 1 for n in range(5)})
-    return (
-        len(words),
-        sum(map(len, words)),
-        sum(character in "#*$%&|<>" for character in text or ""),
-        sum(bool(words_of(line)) and line in lines[:at] for at, line in enumerate(lines)),
-        repeated,
-        len(words) < 10 or 100 * repeated > 20 * len(words),
-    )
+from tests.llm.brute_force import MEASURES, quality_measures
+from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 
 def labels(spark, rows):
@@ -43,7 +24,7 @@ def test_measures_of_odd_rows_without_any_label(spark):
     ]
     docs = documents(spark, rows)
     judged = judge_quality(docs, train_quality_model(docs, labels(spark, [])))
-    expected = ((doc_id, *by_definition(text)) for doc_id, text in rows)
+    expected = ((doc_id, *quality_measures(text)) for doc_id, text in rows)
     assert in_order(judged.select("doc_id", *MEASURES).collect()) == in_order(expected)
     assert judged.where("kept = base_failed OR p_good != 0.5").isEmpty()
 

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from roadtoll.llm import queries
 from roadtoll.llm.tokens import vocabulary_path
-from tests.llm import test_licenses, test_passages, test_quality, test_simhash
+from tests.llm import brute_force
 from tests.llm.corpus import in_order
 
 
@@ -30,14 +30,14 @@ def test_packed_pieces(spark, small, texts):
 def test_repeated_passage_report(spark, small, texts):
     assert in_order(queries.repeated_passage_report(spark, small).collect()) == in_order(
         (*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest())
-        for *counts, kept in test_passages.by_counting(texts.items(), 35)
+        for *counts, kept in brute_force.passages_removed(texts.items(), 35)
     )
 
 
 def test_near_duplicate_report(spark, small, texts):
     assert in_order(queries.near_duplicate_report(spark, small).collect()) == in_order(
         (doc_id, f"{value:016x}", first)
-        for doc_id, value, first in test_simhash.expected_groups(texts.items())
+        for doc_id, value, first in brute_force.simhash_groups(texts.items())
     )
 
 
@@ -55,7 +55,7 @@ def test_license_report(spark, small, texts):
     assert len(report) == len(texts)
     assert any(row.labels != row.base_labels for row in report)
     for row in report:
-        n_words, mentions, matches = test_licenses.by_all_pairs(texts[row.doc_id])
+        n_words, mentions, matches = brute_force.licenses_found(texts[row.doc_id])
         starts, named = [at for at, _ in mentions] or [None], {label for _, label in mentions}
         assert row[1:6] == (n_words, len(mentions), starts[0], starts[-1], ",".join(sorted(named)))
         assert row.labels == ",".join(sorted(named | {match[2] for match in matches}))
@@ -70,9 +70,9 @@ def test_token_report(spark, small, texts):
 
 
 def test_quality_report(spark, small, texts):
-    report = queries.quality_report(spark, small).select("doc_id", *test_quality.MEASURES)
+    report = queries.quality_report(spark, small).select("doc_id", *brute_force.MEASURES)
     assert in_order(report.collect()) == in_order(
-        (doc_id, *test_quality.by_definition(text)) for doc_id, text in texts.items()
+        (doc_id, *brute_force.quality_measures(text)) for doc_id, text in texts.items()
     )
 
 

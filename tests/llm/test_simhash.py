@@ -1,38 +1,13 @@
 """SimHash groups equal those of comparing all pairs."""
 
 import random
-import re
-from itertools import combinations
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from roadtoll.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicate_groups
 from roadtoll.storage import small_table
-from tests.llm.corpus import documents, in_order, odd_rows, prose, words_of
-from tests.llm.graphs import least_reachable
-
-
-def by_voting(text):
-    """The unsigned fingerprint, bit by bit."""
-    words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [words[at : at + 3] for at in range(max(len(words) - 2, min(len(words), 1)))]
-    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-
-
-def by_all_pairs(values, max_bits):
-    close = (p for p in combinations(values, 2) if ((p[0] ^ p[1]) % 2**64).bit_count() <= max_bits)
-    return least_reachable(values, close)
-
-
-def expected_groups(rows):
-    """Each row's id, unsigned fingerprint and the smallest id in its group."""
-    signed = [(doc_id, by_voting(text)) for doc_id, text in rows]
-    group_of, first = by_all_pairs({value for _, value in signed}, 3), {}
-    for doc_id, value in sorted(row for row in signed if row[0] is not None):
-        first.setdefault(group_of[value], doc_id)
-    return [(doc_id, value, first.get(group_of[value])) for doc_id, value in signed]
+from tests.llm.brute_force import fingerprint, linked_values, simhash_groups
+from tests.llm.corpus import documents, in_order, odd_rows, prose
 
 
 def near_copies():
@@ -43,7 +18,7 @@ def near_copies():
 def test_fingerprints_and_groups(spark):
     found = near_duplicate_groups(documents(spark, near_copies())).collect()
     assert in_order((d, value % 2**64, c) for d, value, c in found) == in_order(
-        expected_groups(near_copies())
+        simhash_groups(near_copies())
     )
     assert len({row.fingerprint for row in found if row.component_id == 0}) > 2
 
@@ -57,17 +32,17 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, max_bits, bucket_
     table = small_table(spark, [(value,) for value in set(values)], "fingerprint bigint")
     found = dict(linked_fingerprints(table, max_bits, bucket_limit).collect())
     least = {found.get(value, value): value for value in sorted(values, reverse=True)}
-    assert {v: least[found.get(v, v)] for v in values} == by_all_pairs(set(values), max_bits)
+    assert {v: least[found.get(v, v)] for v in values} == linked_values(set(values), max_bits)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = documents(spark, near_copies())
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    expected = expected_groups(near_copies())
-    group_of = by_all_pairs({value for _, value, _ in expected}, 3)
+    expected = simhash_groups(near_copies())
+    group_of = linked_values({value for _, value, _ in expected}, 3)
     leaders = {(group_of[value], first) for _, value, first in expected}
-    found = ((group_of[by_voting(row.text)], row.doc_id) for row in kept.collect())
+    found = ((group_of[fingerprint(row.text)], row.doc_id) for row in kept.collect())
     assert in_order(found) == in_order(leaders)
 
 

@@ -1,4 +1,4 @@
-"""URL rules, and blocks that spread over redirects and canonical links."""
+"""URL rules, and blocks that spread over redirects and canonical links. The pages are made up."""
 
 import random
 
@@ -9,8 +9,8 @@ from roadtoll.llm import urls
 from roadtoll.llm.queries import URL_RULES
 from roadtoll.llm.stars import star_components
 from roadtoll.storage import small_table
+from tests.llm.brute_force import least_reachable
 from tests.llm.corpus import CLASHING_NAMES, in_order
-from tests.llm.graphs import least_reachable
 
 
 def judged(spark, rows, rules=URL_RULES, redirects=None):
