@@ -22,6 +22,7 @@ class StudyForest:
 
     model: PipelineModel
     layout: Layout
+    points: DataFrame
     training: DataFrame
     held_out: DataFrame
 
@@ -40,7 +41,7 @@ class StudyForest:
         points = layout.store_vectors(balanced, [*TRACE_COLUMNS, "side"])
         training, held_out = points.where("side = 'train'"), points.where("side = 'test'")
         model = fit_forest(training, classes, killed_weight=1, max_fit_rows=max_fit_rows)
-        return cls(model, layout, training, held_out)
+        return cls(model, layout, points, training, held_out)
 
     def predictions(self) -> DataFrame:
         """Every held-out row with its true and predicted injury and the four probabilities."""

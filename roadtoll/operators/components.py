@@ -48,11 +48,14 @@ def component_leaders(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataF
         edges = contracted
     release(edges)
 
-    labels = passes.pop().select("node", "leader")
+    labels = passes.pop()
     for earlier in reversed(passes):
-        followed = salted_join(earlier, labels.toDF("leader", "last"), ["leader"], "left")
-        labels = stash(followed.selectExpr("node", "coalesce(last, leader) AS leader"), "labels")
-    return labels
+        later = labels.selectExpr("node AS leader", "leader AS last")
+        followed = salted_join(earlier, later, ["leader"], "left")
+        followed = stash(followed.selectExpr("node", "coalesce(last, leader) AS leader"), "labels")
+        release(earlier, labels)
+        labels = followed
+    return labels.select("node", "leader")
 
 
 def _choose_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:

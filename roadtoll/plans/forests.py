@@ -37,7 +37,7 @@ from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source
 from roadtoll.sources.provenance import claim, folder_for
 from roadtoll.sources.tables import read_tables
-from roadtoll.storage import exists, new_folder, publish, small_table, stash
+from roadtoll.storage import exists, new_folder, publish, release, small_table, stash
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +79,7 @@ def publish_forest_scores(
     tested = overall_scores(confusion_counts(study.predictions()))
     *sizes, scores = together(spark, rows.count, study.training.count, tested.first)
     seconds = time.monotonic() - started
+    release(rows, study.points)
     log.info("Preparing, fitting and testing the forest took %.1f s: %s", seconds, scores.asDict())
     schema = f"n_model_rows bigint, n_train bigint, {_SCORES}, seconds double"
     return publish(small_table(spark, [(*sizes, *scores, seconds)], schema), path)
@@ -88,7 +89,7 @@ def forest_test_predictions(
     spark: SparkSession, source: Source, max_fit_rows: int = MAX_FIT_ROWS
 ) -> DataFrame:
     """The study forest's predicted injury and class probabilities for every held-out row."""
-    return StudyForest.fit(store_model_rows(spark, source), max_fit_rows).predictions()
+    return _study_forest(spark, source, max_fit_rows).predictions()
 
 
 def forest_confusion(
@@ -103,7 +104,9 @@ def forest_feature_importance(
     spark: SparkSession, source: Source, max_fit_rows: int = MAX_FIT_ROWS
 ) -> DataFrame:
     """Rank the features by how much the study forest relies on them."""
-    importances = StudyForest.fit(store_model_rows(spark, source), max_fit_rows).importances()
+    study = _study_forest(spark, source, max_fit_rows)
+    release(study.points)
+    importances = study.importances()
     ranked = small_table(spark, list(importances.items()), "feature string, importance double")
     return ranked.withColumn("rn", place([F.desc("importance"), "feature"]))
 
@@ -162,6 +165,7 @@ def forest_tuning(
 
     trials = [(n, depth, fold) for n in trees for depth in depths for fold in range(folds)]
     results = side_by_side(spark, validate, trials, FITS_AT_ONCE)
+    release(points)
     setting = ["n_trees", "max_depth"]
     best_first = Window.orderBy(F.desc_nulls_last("mean_recall"), *setting)
     return (
@@ -185,6 +189,14 @@ def score_unknown_injuries(
     output_dir = output_dir or new_folder(spark, "score_unknown_injuries")
     wide = stash(details(read_tables(spark, source)), "details")
     path = f"{output_dir}/injury_model"
-    model = saved_forest(spark, path, LEAK_FREE_FEATURES, lambda: select_model_rows(wide))
+    rows = partial(select_model_rows, wide)
+    model = saved_forest(spark, path, LEAK_FREE_FEATURES, rows, max_fit_rows)
     unknown = wide.where(F.col("injury") == UNKNOWN_INJURY)
     return predict(model, unknown, ["num_acc", "vehicle_id", "victim"])
+
+
+def _study_forest(spark: SparkSession, source: Source, max_fit_rows: int) -> StudyForest:
+    rows = store_model_rows(spark, source)
+    study = StudyForest.fit(rows, max_fit_rows)
+    release(rows)
+    return study
