@@ -17,12 +17,14 @@ CACHED_WORDS = 650_000
 MAX_CACHED_CHARS = 32
 
 _LATIN = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f"([{_LATIN}]+)([.,;:!?]*)")
+_PLAIN_WORD = re.compile(f"([{_LATIN}]+)([{re.escape(string.punctuation)}]*)")
 _WORD_GAP = re.compile(r" (?<=\S )")
+_OTHER_SPACE = re.compile(r" (?<!\S )")
 _BEFORE_LINE_FEED = re.compile(r"(?<=\S)(?=\n)")
 
 # A text that takes every route below, to tell whether a vocabulary splits as they assume.
 PROBE = f"It's 12 o'clock ,  we'll\n see: naïve   (東京) it.\nSo\n\nit \t is!? {_LATIN}. "
+PROBE += " ".join(f"so{mark}{mark}" for mark in string.punctuation)
 
 
 def packed(ids: Iterable[int]) -> bytes:
@@ -63,8 +65,8 @@ class WordCache:
 
     def ids(self, text: str) -> bytes:
         """The packed ids of a text."""
-        first, *others = _WORD_GAP.split(text)
-        return self._fragments[first] + b"".join(map(self._after_space.__getitem__, others))
+        words = iter(_WORD_GAP.split(text) if _OTHER_SPACE.search(text) else text.split(" "))
+        return self._fragments[next(words)] + b"".join(map(self._after_space.__getitem__, words))
 
     def _encode_after_space(self, word: str) -> bytes:
         if plain := _PLAIN_WORD.fullmatch(word):
