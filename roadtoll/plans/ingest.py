@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.concurrency import side_by_side
+from roadtoll.concurrency import side_by_side, together
 from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.functions.binding import computed_once
 from roadtoll.functions.cleaning import split_outside_quotes, without_quotes
@@ -153,9 +153,12 @@ def _store_feed(lines: DataFrame, feed: Feed, output_dir: str, strict: bool) ->
     table = f"{output_dir}/{feed.name}"
     if strict:
         return publish(parsing.strict_rows(lines, feed), table)
-    with parsing.sorted_out(lines, feed, ["delivery_id"]) as (good, bad):
-        typed = publish(good.drop("delivery_id"), table)
-        _quarantine(bad, feed, output_dir)
+    # The second scan only tests one pattern, which costs less than keeping a whole feed for it.
+    typed, _ = together(
+        lines.sparkSession,
+        lambda: publish(parsing.good_rows(lines, feed), table),
+        lambda: _quarantine(parsing.bad_lines(lines, feed, ["delivery_id"]), feed, output_dir),
+    )
     return typed
 
 
