@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from roadtoll.columns import DRIVER, INJURIES, KILLED
 
-_EQUIPMENT = ("safety_equipment_1", "safety_equipment_2", "safety_equipment_3")
+EQUIPMENT = ("safety_equipment_1", "safety_equipment_2", "safety_equipment_3")
 _OLDEST_AGE = 119
 
 
 def any_equipment() -> Column:
     """At least one of the three equipment fields names some equipment."""
-    return F.greatest(*_EQUIPMENT) > 0
+    return F.greatest(*EQUIPMENT) > 0
 
 
 def no_equipment() -> Column:
     """All three equipment fields are 0. A stray negative code is neither this nor equipment."""
-    return (F.greatest(*_EQUIPMENT) == 0) & (F.least(*_EQUIPMENT) == 0)
+    return (F.greatest(*EQUIPMENT) == 0) & (F.least(*EQUIPMENT) == 0)
 
 
 def first_equipment() -> Column:

@@ -1,8 +1,11 @@
 """The wide table: persons joined with their accident, place and vehicle."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from roadtoll.columns import DETAIL_COLUMNS, ID_COLUMNS
+from roadtoll.concurrency import together
 from roadtoll.feeds import CHARACTERISTICS, PERSONS, PLACES, VEHICLES, Feed
 from roadtoll.operators.accidents import roll_up
 from roadtoll.operators.sizing import narrowed_to, never_broadcast
@@ -21,10 +24,18 @@ def details(tables: Tables) -> DataFrame:
     multiply rows, and a person without one of the partners gives none but still counts in ``ct``
     and ``max_severity``.
     """
-    tables = tables.parsed_once(PERSONS)
+    tables = prepared(tables)
     return join_feeds(tables, roll_up(tables[PERSONS])).selectExpr(*DETAIL_COLUMNS)
 
 
+def prepared(tables: Tables) -> Tables:
+    """Store the persons, which the joins read twice, and meanwhile probe the other feeds."""
+    parsed, probed = together(
+        tables.spark, lambda: tables.parsed_once(PERSONS), lambda: tables.probed(*PARTNER_KEYS)
+    )
+    return replace(parsed, hot=probed.hot)
+
+
 def join_feeds(tables: Tables, *per_accident: DataFrame) -> DataFrame:
     """The inner join of the four feeds, and of further tables with one row per accident.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.feeds import PERSONS
 from roadtoll.functions.codes import (
+    EQUIPMENT,
     any_equipment,
     equipment_group,
     first_equipment,
@@ -12,7 +13,9 @@ from roadtoll.functions.codes import (
     no_first_equipment,
 )
 from roadtoll.functions.measures import percent
-from roadtoll.operators.wide import details
+from roadtoll.operators.accidents import roll_up
+from roadtoll.operators.counting import count_by
+from roadtoll.operators.wide import join_feeds, prepared
 from roadtoll.sources.lines import Source
 from roadtoll.sources.tables import read_table, read_tables
 
@@ -22,8 +25,7 @@ SHARE_TOLERANCE = 1e-6
 
 def recon_person_count(spark: SparkSession, source: Source) -> DataFrame:
     """Check every accident's person count in the wide table against a count of the person file."""
-    tables = read_tables(spark, source).parsed_once(PERSONS)
-    return compare_person_counts(tables[PERSONS], details(tables))
+    return compare_person_counts(*_both_routes(spark, source))
 
 
 def recon_max_severity(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,8 +33,7 @@ def recon_max_severity(spark: SparkSession, source: Source) -> DataFrame:
 
     The two are compared untranslated, so a mismatch shows where the codings disagree.
     """
-    tables = read_tables(spark, source).parsed_once(PERSONS)
-    return compare_worst_outcomes(tables[PERSONS], details(tables))
+    return compare_worst_outcomes(*_both_routes(spark, source, "inj_raw"))
 
 
 def recon_equipment_shares(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,20 +68,21 @@ def compare_equipment_shares(persons: DataFrame) -> DataFrame:
 
     Unknown outcomes are -1 by the three-field rule and 0 by the other, so they don't pair up.
     """
-    judged = persons.select(
+    cells = count_by(persons, [*EQUIPMENT, "severity", "injury"])
+    judged = cells.select(
+        "*",
         equipment_group(any_equipment(), no_equipment()).alias("by_three"),
         equipment_group(first_equipment(), no_first_equipment()).alias("by_first"),
-        "severity",
-        "injury",
     ).selectExpr(
-        "stack(2, true, by_three, severity, false, by_first, injury) AS (three, equipment, code)"
+        "n",
+        "stack(2, true, by_three, severity, false, by_first, injury) AS (three, equipment, code)",
     )
     counts = (
         judged.where("equipment IS NOT NULL")
         .groupBy("equipment", "code")
         .agg(
-            F.expr("nullif(count_if(three), 0) AS n_three"),
-            F.expr("nullif(count_if(NOT three), 0) AS n_first"),
+            F.expr("sum(n) FILTER (WHERE three) AS n_three"),
+            F.expr("sum(n) FILTER (WHERE NOT three) AS n_first"),
         )
     )
     close = F.abs(F.col("pct_three") - F.col("pct_first")) < SHARE_TOLERANCE
@@ -94,6 +96,14 @@ def compare_equipment_shares(persons: DataFrame) -> DataFrame:
     ).withColumn("agrees", F.coalesce(close, F.lit(False)))
 
 
+def _both_routes(spark: SparkSession, source: Source, *also: str) -> tuple[DataFrame, DataFrame]:
+    """The persons and the wide table, with only those person columns parsed that a check needs."""
+    tables = read_tables(spark, source)
+    needed = tables[PERSONS].select("num_acc", "vehicle_id", "severity", *also)
+    tables = prepared(tables.with_derived(PERSONS, needed))
+    return tables[PERSONS], join_feeds(tables, roll_up(tables[PERSONS]))
+
+
 def _status(in_source: str, in_details: str) -> Column:
     return (
         F.when(F.isnull(in_details), "missing_in_details")
