@@ -18,6 +18,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtoll.operators.sizing import never_broadcast
+
 # The columns that identify a document in working tables, and order documents from early to late.
 KEY = ["doc", "digest"]
 KEY_FIELDS = "doc bigint, digest bigint"
@@ -52,6 +54,15 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
     return keyed(docs).select(*KEY, text_of("row.text").cast("binary").alias("text"))
 
 
+def join_stored(rows: DataFrame, stored: DataFrame, how: str = "left") -> DataFrame:
+    """``rows`` with the columns of a ``stored`` table that has at most one row per ``KEY``.
+
+    The copies of a repeated row share their key. Adaptive execution spreads them over many tasks,
+    but only in a join of two plain shuffles, which is why an aggregate must be stored first.
+    """
+    return rows.join(never_broadcast(stored), KEY, how)
+
+
 def unpack(rows: DataFrame, **added: Column) -> DataFrame:
     """The fields of the struct ``row`` as columns, with ``added`` replacing or following them."""
     fields = rows.select("row.*").columns

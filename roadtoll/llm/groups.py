@@ -3,14 +3,16 @@
 A window or a plain join would bring such a group together in one task. Here each group is dealt
 out over as many salts as there are shuffle partitions, and only one row per salt meets the others.
 Salts depend on a row's content alone, so a task that is run again sends its rows the same way.
-Both functions read ``rows`` twice; pass a stored table.
+``with_group_totals`` and ``look_up`` read ``rows`` twice; pass a stored table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtoll.storage import stash
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session deals a shuffle out to."""
@@ -60,5 +62,28 @@ def look_up(
     return salted.join(wanted, [*keys, "salt"], "left" if keep_unmatched else "inner").drop("salt")
 
 
+def is_among(column: str, values: Collection[int]) -> Column:
+    """Whether a 64-bit column has one of some values; quicker to build than ``isin`` for many."""
+    listed = ", ".join(f"{value}L" for value in values)
+    return F.expr(f"{column} IN ({listed})") if values else F.lit(False)
+
+
+def with_copy_numbers(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``copy``, which counts the rows of each ``key`` from 0.
+
+    This parts rows that nothing in their content tells apart. They are stored with their places in
+    the input, so a task that is run again numbers them alike, and no task gets more rows of a key
+    than one input partition had.
+    """
+    places = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    stored = stash(rows.withColumns(places), "copies")
+    reached = F.sum("count").over(Window.partitionBy(key).orderBy("part"))
+    parts = stored.groupBy(key, "part").count()
+    parts = parts.select(key, "part", (reached - F.col("count")).alias("before"))
+    within = F.row_number().over(Window.partitionBy(key, "part").orderBy("serial")) - 1
+    copy = (F.col("before") + within).alias("copy")
+    return stored.join(parts, [key, "part"]).select(*rows.columns, copy)
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), shuffle_partitions(rows)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from roadtoll.llm.groups import look_up, with_group_totals
+from roadtoll.llm.groups import look_up, with_copy_numbers, with_group_totals
 from roadtoll.settings import unless_set
 
 PLAIN_SHUFFLES = {
@@ -28,6 +28,13 @@ def test_totals_are_exact_and_a_hot_group_is_spread(spark):
         assert largest_task(rows.where("k = -1")) < 1600
 
 
+def test_equal_rows_are_numbered_without_gaps_by_several_tasks(spark):
+    with unless_set(spark, PLAIN_SHUFFLES):
+        rows = with_copy_numbers(spark.range(0, 4000, 1, 16).selectExpr("id % 2 AS k"), "k")
+        assert sorted(map(tuple, rows.collect())) == [(k, n) for k in (0, 1) for n in range(2000)]
+        assert largest_task(rows.where("k = 0")) <= 1000
+
+
 def test_a_lookup_keeps_or_drops_unmatched_rows_and_spreads_a_hot_key(spark):
     table = spark.range(-1, 1).selectExpr("id AS k", "id * 10 AS v")
     with unless_set(spark, PLAIN_SHUFFLES):
