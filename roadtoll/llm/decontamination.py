@@ -1,26 +1,34 @@
 """Finding benchmark items in documents, even when some of their words were changed.
 
 An item that may differ by k edits is cut into k + 1 pieces. No edit touches two pieces, so a match
-contains one of them unchanged. All pieces are searched for at once, and the words around each hit
-are verified with Myers' bit-parallel edit distance. No match within the budget is missed.
+contains one of them unchanged. Pieces are looked up by their hash, and the words around each hit
+are verified with Myers' bit-parallel edit distance. No match within the budget is missed, and since
+the words themselves decide, a collision of hashes only costs time.
 """
 
 import re
 import unicodedata
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
-from functools import cached_property
+from functools import reduce
+from itertools import pairwise
 
-import ahocorasick
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.llm.documents import KEY, keyed, text_of, unpack
+from roadtoll.llm.documents import KEY, join_stored, keyed, text_of, unpack
+from roadtoll.llm.hashing import ngram_hashes, string_hashes
 from roadtoll.llm.spans import merged_spans
 from roadtoll.llm.tasks import struct_function
-from roadtoll.storage import stash
+from roadtoll.storage import release, stash
 
+# A longer piece is looked up by its first words, so that a text is hashed in only so many ways.
+SEED_WORDS = 8
+# An item counts as this much more than its text, so that blocks of short items stay small too.
+_ITEM_BYTES = 64
 _WORD = re.compile(r"\w+")
 _LEAKS = "leaks array<struct<item_id: bigint, distance: int, end_word: int>>"
 
@@ -30,7 +38,7 @@ def find_benchmark_items(
     benchmark: DataFrame,
     error_rate: float = 0.2,
     min_words: int = 5,
-    block_bytes: int = 2 << 20,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """``docs`` with the ``leaks`` of each, ordered by item, and whether it is ``contaminated``.
 
@@ -42,25 +50,36 @@ def find_benchmark_items(
     Items of fewer than ``min_words`` words, null ones too, would occur by chance and match nothing.
     Repeated items count once. Null and empty documents are clean; each row is judged on its own.
 
-    Items are sent to the executors in blocks of about ``block_bytes``, and the documents are read
-    once per block. They aren't shuffled unless there are several blocks to bring together.
+    Items are sent to the executors in blocks of about ``block_bytes``, whose index takes two to
+    three times as much memory, and the documents are read once per block. They are joined once if
+    there are several blocks to bring together, and otherwise not shuffled at all.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("The error rate must be from 0 to under 1, and min_words at least 1.")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of().alias("text")).distinct()
-    blocks = (items.select(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // block_bytes + 1
+    total = items.select(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0]
+    blocks = (total or 0) // block_bytes + 1
 
     def leaks_of(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).collect()
         return _leaks(docs.sparkSession, ItemMatcher(own, error_rate, min_words))
 
     rows = keyed(docs).withColumn("leaks", leaks_of(0))
-    for block in range(1, blocks):
-        more = keyed(docs).select(*KEY, leaks_of(block).alias("more")).where("size(more) > 0")
-        rows = rows.join(stash(more.distinct(), "leaks"), KEY, "left").select(
-            *KEY, "row", F.concat("leaks", F.coalesce("more", F.array())).alias("leaks")
-        )
-    return unpack(rows, leaks=F.sort_array("leaks"), contaminated=F.size("leaks") > 0)
+    if blocks > 1:
+        passes = (keyed(docs).select(*KEY, leaks_of(n).alias("more")) for n in range(1, blocks))
+        rows = join_stored(rows, _gathered(passes))
+        rows = rows.withColumn("leaks", F.concat("leaks", F.coalesce("more", F.array())))
+    leaks = F.sort_array(F.array_distinct("leaks"))
+    return unpack(rows, leaks=leaks, contaminated=F.size("leaks") > 0)
+
+
+def _gathered(passes: Iterable[DataFrame]) -> DataFrame:
+    """A stored row for each document with leaks in any of the passes, which run one by one."""
+    found = [stash(one.select(*KEY, F.explode("more").alias("leak")), "leaks") for one in passes]
+    merged = reduce(DataFrame.union, found).groupBy(*KEY).agg(F.collect_set("leak").alias("more"))
+    merged = stash(merged, "leaks")
+    release(*found)
+    return merged
 
 
 def _leaks(spark: SparkSession, matcher: "ItemMatcher") -> Column:
@@ -69,57 +88,77 @@ def _leaks(spark: SparkSession, matcher: "ItemMatcher") -> Column:
     return match(text_of("row.text"))["leaks"]
 
 
-def comparable_words(text: str) -> list[str]:
-    """The runs of letters and digits of a text, in one case and Unicode form."""
-    return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
+def comparable_words(text: str) -> list[bytes]:
+    """The runs of letters and digits of a text, in one case and Unicode form, as UTF-8."""
+    return " ".join(_WORD.findall(unicodedata.normalize("NFKC", text).casefold())).encode().split()
 
 
 class ItemMatcher:
-    """Finds the items of one block in a text."""
-
-    def __init__(self, items: Sequence[tuple[int, str]], error_rate: float, min_words: int):
-        worded = ((item_id, comparable_words(text)) for item_id, text in items)
-        self._items = [
-            (item_id, words, int(Fraction(str(error_rate)) * len(words)))
-            for item_id, words in worded
-            if len(words) >= min_words
-        ]
-
-    @cached_property
-    def _pieces(self) -> ahocorasick.Automaton:
-        """Maps each piece to the items that have it, and to where it ends in them."""
-        owners = defaultdict(list)
-        for number, (_, words, budget) in enumerate(self._items):
-            cuts = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
-            for first, end in zip(cuts, cuts[1:]):
-                owners[" ".join(words[first:end])].append((number, end))
-        automaton = ahocorasick.Automaton()
-        for piece, places in owners.items():
-            automaton.add_word(f" {piece} ", places)
-        automaton.make_automaton()
-        return automaton
+    """Finds the items of one block in a text. The pieces are kept in arrays, sorted by hash."""
+
+    def __init__(self, items: Iterable[tuple[int, str]], error_rate: float, min_words: int):
+        rate = Fraction(str(error_rate))
+        self._items, self._seed_lengths = [], set()
+        seeds, places = array("Q"), array("i")
+        for item_id, text in items:
+            if len(words := comparable_words(text)) >= min_words:
+                budget = int(rate * len(words))
+                for first, length, seed in _pieces(words, budget + 1):
+                    seeds.append(seed)
+                    places.extend((len(self._items), first))
+                    self._seed_lengths.add(length)
+                self._items.append((item_id, b" ".join(words), budget))
+        order = np.argsort(seeds)
+        self._seeds, self._places = np.array(seeds)[order], np.reshape(places, (-1, 2))[order]
+        # Marking the seeds' high bits spares most runs of words the binary search.
+        self._shift = 64 - max(len(seeds).bit_length() + 3, 18)
+        self._marked = np.zeros(1 << 64 - self._shift, bool)
+        self._marked[self._seeds >> self._shift] = True
 
     def matches(self, text: str) -> Iterator[tuple[int, int, int]]:
         """The id, distance and end of each item that is within its budget."""
         if not self._items:
             return
         words = comparable_words(text)
-        padded = f" {' '.join(words)} "
-        surroundings, counted_to, end = defaultdict(list), 0, 0
-        for at, places in self._pieces.iter(padded):
-            counted_to, end = at, end + padded.count(" ", counted_to, at)
-            for number, end_in_item in places:
-                _, item, budget = self._items[number]
-                start = end - end_in_item
-                surroundings[number].append((max(start - budget, 0), start + len(item) + budget))
-        for number, spans in surroundings.items():
-            item_id, item, budget = self._items[number]
-            distance, end = min(_closest(item, words, *span) for span in merged_spans(spans))
-            if distance <= budget:
-                yield item_id, distance, end
-
-
-def _closest(item: Sequence[str], words: Sequence[str], first: int, end: int) -> tuple[int, int]:
+        for number, starts in self._piece_hits(words).items():
+            item_id, wording, budget = self._items[number]
+            item = wording.split()
+            spans = merged_spans((max(at - budget, 0), at + len(item) + budget) for at in starts)
+            spans = [span for span in spans if _missing(item, words[slice(*span)]) <= budget]
+            if spans:
+                distance, end = min(_closest(item, words, *span) for span in spans)
+                if distance <= budget:
+                    yield item_id, distance, end
+
+    def _piece_hits(self, words: Sequence[bytes]) -> dict[int, set[int]]:
+        """For each item with a piece among the words, where it would start without any edit."""
+        hashes, starts = string_hashes(words), defaultdict(set)
+        for length in self._seed_lengths:
+            runs = ngram_hashes(hashes, length)
+            if len(marked := self._marked[runs >> self._shift].nonzero()[0]):
+                bounds = (self._seeds.searchsorted(runs[marked], to) for to in ("left", "right"))
+                hits = np.column_stack([marked, *bounds])
+                for at, low, high in hits[hits[:, 1] < hits[:, 2]].tolist():
+                    for number, first in self._places[low:high].tolist():
+                        starts[number].add(at - first)
+        return starts
+
+
+def _pieces(item: Sequence[bytes], count: int) -> Iterator[tuple[int, int, int]]:
+    """The start of each of ``count`` nearly equal pieces, with its seed's length and hash."""
+    cuts = [len(item) * piece // count for piece in range(count + 1)]
+    lengths = [min(end - first, SEED_WORDS) for first, end in pairwise(cuts)]
+    hashes = string_hashes(item)
+    runs = {length: ngram_hashes(hashes, length).tolist() for length in set(lengths)}
+    return ((first, length, runs[length][first]) for first, length in zip(cuts, lengths))
+
+
+def _missing(item: Sequence[bytes], passage: Sequence[bytes]) -> int:
+    """How many of the item's words the passage lacks: each costs an edit, whatever their order."""
+    return len(item) - sum(map(set(passage).__contains__, item))
+
+
+def _closest(item: list[bytes], words: list[bytes], first: int, end: int) -> tuple[int, int]:
     """The least edit distance from ``item`` to a passage of ``words[first:end]``, and its end.
 
     A column of the distance table is held as two bit vectors, which mark where it rises and where

@@ -1,5 +1,6 @@
 """Every benchmark item within its edit budget is found, and nothing else."""
 
+import pickle
 import random
 
 import pytest
@@ -62,6 +63,13 @@ def test_planted_items_among_odd_rows(spark, block_bytes):
     ]
 
 
+def test_many_items_with_a_common_opening_have_a_small_index():
+    items = [(n, f"which of the following is {prose(n, 35)}") for n in range(10_000)]
+    matcher = ItemMatcher(items, 0.2, 5)
+    assert len(pickle.dumps(matcher)) < 2 * sum(len(text.encode()) for _, text in items)
+    assert list(matcher.matches(f"{prose(20_000, 30)} {items[77][1]}")) == [(77, 0, 70)]
+
+
 def test_empty_tables(spark):
     clean = find_benchmark_items(documents(spark, [(1, "text")]), benchmark(spark, []))
     assert clean.select("contaminated").collect() == [(False,)]
