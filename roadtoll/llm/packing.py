@@ -14,14 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.llm.documents import text_of
+from roadtoll.llm.groups import is_among, with_copy_numbers
 from roadtoll.llm.tasks import in_parts, map_partitions
 from roadtoll.llm.tokens import encoder
 from roadtoll.llm.word_cache import ID_BYTES, packed
+from roadtoll.storage import release, stash
 
 # Attention against all other work per token, 1 / (6 * width), for a transformer of width 768.
 ATTENTION_WEIGHT = 1 / 4608
 # A row counts as this much more than its text, so that pools of empty texts stay small too.
 _ROW_BYTES = 64
+# A repeated row is spread if it exceeds a pool and one in so many bytes; at most so many rows can.
+CROWDED_ONE_IN = 1 << 16
 
 _PIECE_FIELDS = """doc_id bigint, doc_tokens bigint, start bigint, length bigint,
     sequence_id bigint, offset bigint, ids binary"""
@@ -42,18 +46,17 @@ def pack_sequences(
     lies at ``offset`` in sequence ``sequence_id`` and adds ``cost`` to it. Every id is in one
     piece.
 
-    Documents are dealt by hash into pools of about ``pool_bytes`` of text, which is the only
-    shuffle. A pool gets just enough sequences, so it leaves less than one sequence of padding.
-    The result doesn't depend on how the input is partitioned.
+    Texts are shuffled once, by hash, into pools of about ``pool_bytes``. The copies of a row that
+    is repeated very often are numbered first, so that they spread too. A pool gets just enough
+    sequences, so it leaves less than one sequence of padding. The result doesn't depend on how the
+    input is partitioned.
 
     A null or empty text is the end id alone. A long text fills whole sequences before its rest is
     placed. Repeated rows are each packed. Ties go to the first sequence. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    total = texts.select(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0]
-    pools = (total or 0) // pool_bytes + 1
+    pooled, pools = deal_into_pools(docs, pool_bytes)
     end = packed([end_id])
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -61,19 +64,33 @@ def pack_sequences(
         for pool, members in groupby(rows, itemgetter(0)):
             documents = ((doc_id, encode(text) + end) for _, doc_id, text in members)
             numbers = count(pool, pools)
-            # Only very many copies of one row can overfill a pool; it is then packed in parts.
+            # A pool that long or repeated rows have overfilled is packed in parts.
             for part in in_parts(documents, 4 * pool_bytes, lambda doc: len(doc[1]) + _ROW_BYTES):
                 yield from _pieces(part, numbers, capacity, attention_weight)
 
-    pooled = (
-        texts.select(F.pmod(F.xxhash64("doc_id", "text"), pools).alias("pool"), "doc_id", "text")
-        .repartition("pool")
-        .sortWithinPartitions("pool", "doc_id", "text")
-    )
+    pooled = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
     pieces = map_partitions(pooled, pack, _PIECE_FIELDS)
     return pieces.withColumn("cost", _cost(F.col("length"), attention_weight))
 
 
+def deal_into_pools(docs: DataFrame, pool_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's ``pool``, ``doc_id`` and ``text``, and the number of pools."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
+    texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    size = F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)
+    sizes = stash(texts.groupBy("key").agg(size.alias("size"), F.count("*").alias("rows")), "sizes")
+    total = sizes.select(F.sum("size")).first()[0] or 0
+    crowded = sizes.where(f"rows > 1 AND size > {max(pool_bytes, total // CROWDED_ONE_IN)}")
+    crowded = [row.key for row in crowded.collect()]
+    release(sizes)
+    if crowded:
+        copies = with_copy_numbers(texts.where(is_among("key", crowded)), "key")
+        copies = copies.withColumn("key", F.xxhash64("key", "copy")).drop("copy")
+        texts = texts.where(~is_among("key", crowded)).union(copies)
+    pools = total // pool_bytes + 1
+    return texts.select(F.pmod("key", pools).alias("pool"), "doc_id", "text"), pools
+
+
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """One row per sequence of ``pack_sequences``, as a trainer reads it.
 

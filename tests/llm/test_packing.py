@@ -6,7 +6,13 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from roadtoll.llm.packing import ATTENTION_WEIGHT, assemble_sequences, balance, pack_sequences
+from roadtoll.llm.packing import (
+    ATTENTION_WEIGHT,
+    assemble_sequences,
+    balance,
+    deal_into_pools,
+    pack_sequences,
+)
 from roadtoll.llm.tokens import vocabulary_path
 from tests.llm.corpus import documents, in_order, odd_rows, prose, shuffle_partitions
 
@@ -48,6 +54,14 @@ def test_very_many_copies_of_a_row(spark):
     assert_sound(packed(spark, rows, capacity=256, pool_bytes=2000), rows, 256)
 
 
+def test_the_copies_of_one_row_are_spread_over_the_pools(spark):
+    rows = [(n, prose(n, 10)) if n % 3 else (None, None) for n in range(6000)]
+    pooled, pools = deal_into_pools(documents(spark, rows), pool_bytes=20_000)
+    sizes = Counter(row.pool for row in pooled.collect())
+    assert sizes.total() == len(rows)
+    assert max(sizes.values()) < 2 * len(rows) / pools
+
+
 def test_assembled_sequences_are_their_pieces_and_then_padding(spark):
     docs = documents(spark, [(n, prose(n, 3 * n)) for n in range(20)])
     pieces = pack_sequences(docs, vocabulary_path("word_bpe_49k.json"), 1, capacity=128)
