@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.llm.documents import text_of, unpack
-from roadtoll.llm.groups import shuffle_partitions
+from roadtoll.llm.groups import is_among, shuffle_partitions, with_copy_numbers
 from roadtoll.storage import release, stash
 
 PROBES_PER_SPLITTER = 64
@@ -41,8 +41,9 @@ def assign_shards(
     The size is the text's UTF-8 bytes plus one, so a null or empty text has size 1. Documents are
     ordered by a seeded hash of their text, which mixes sources and keeps equal texts together,
     and then by their id. A shard's bytes are within ``tolerance`` of the mean, unless a single
-    document, or rows equal in id and text, are too large for that; the cut then falls on their
-    nearer side, and a shard may stay empty. The result doesn't depend on the input's partitions.
+    document is too large for that; the cut then falls on its nearer side, and a shard may stay
+    empty. Rows equal in id and text are numbered apart if a cut must pass through them or if they
+    are too many for one task. The result doesn't depend on the input's partitions.
 
     A shard is sorted as many ranges, each by its own task. The histogram tells how many rows
     precede a range, so slots are gapless without any task seeing a whole shard.
@@ -56,14 +57,17 @@ def assign_shards(
         F.struct("*").alias("row"),
     )
     keys = stash(rows.drop("row"), "shard_keys")
-    ranges = _histogram(keys, [])
-    total = sum(part.size for part in ranges)
-    ends = [total * number / shards for number in range(1, shards) if total]
-    slack = tolerance * total / shards / 2
-    ranges = _refine(keys, ranges, lambda found: _around_open_ends(found, ends, slack))
-    splitters = _splitters(ranges, ends)
-    usual = total // (RANGES_PER_PARTITION * shuffle_partitions(docs)) + 1
-    ranges = _refine(keys, ranges, lambda found: _too_large(found, usual))
+    ranges, splitters, crowded = _boundaries(keys, shards, tolerance)
+    if crowded:
+        is_crowded = is_among("key", crowded)
+        apart = F.col("key").bitwiseXOR(F.col("copy").bitwiseAND(_ID_BITS))
+        copies = with_copy_numbers(rows.where(is_crowded), "key")
+        copies = copies.withColumn("key", apart).drop("copy")
+        rows = rows.where(~is_crowded).union(copies)
+        copy_keys = stash(copies.drop("row"), "shard_keys")
+        all_keys = keys.where(~is_crowded).union(copy_keys)
+        ranges, splitters, _ = _boundaries(all_keys, shards, tolerance)
+        release(copy_keys)
     release(keys)
 
     shard_of, first_slots, filled = [], [], [0] * shards
@@ -86,6 +90,22 @@ def write_shards(docs: DataFrame, path: str, shards: int, **settings) -> None:
     sharded.write.parquet(path, partitionBy="shard")
 
 
+def _boundaries(
+    keys: DataFrame, shards: int, tolerance: float
+) -> tuple[list[_Range], list[int], set[int]]:
+    """The ranges to sort, the splitters, and the keys whose repeated rows still need parting."""
+    ranges = _histogram(keys, [])
+    total = sum(part.size for part in ranges)
+    ends = [total * number / shards for number in range(1, shards) if total]
+    slack = tolerance * total / shards / 2
+    ranges = _refine(keys, ranges, lambda found: _around_open_ends(found, ends, slack))
+    splitters = _splitters(ranges, ends)
+    usual = total // (RANGES_PER_PARTITION * shuffle_partitions(keys)) + 1
+    ranges = _refine(keys, ranges, lambda found: _too_large(found, usual))
+    unsplit = [*_around_open_ends(ranges, ends, slack), *_too_large(ranges, usual)]
+    return ranges, splitters, {part.lowest for part, _ in unsplit if part.rows > 1}
+
+
 def _histogram(keys: DataFrame, boundaries: Sequence[int]) -> list[_Range]:
     """The non-empty ranges between sorted boundaries: at most one more than these."""
     totals = keys.groupBy(_range_of(boundaries).alias("range")).agg(

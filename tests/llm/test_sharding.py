@@ -36,6 +36,12 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark):
         assert in_order(sharded(spark, rows[::-1], 8, 7, tolerance=0.01)) == in_order(placed)
 
 
+def test_shards_are_even_although_a_third_of_the_rows_are_one_row(spark):
+    rows = [(n, prose(n, 4)) if n % 3 else (None, prose(0, 4)) for n in range(9000)]
+    placed = sharded(spark, rows, 8, tolerance=0.01)
+    assert greatest_deviation(placed, 8) <= 0.01 * sum(row.size for row in placed) / 8
+
+
 def test_odd_rows_are_within_one_document_of_even(spark):
     placed = sharded(spark, [*odd_rows(), *((n, prose(n, 400)) for n in range(200))], 5)
     assert greatest_deviation(placed, 5) <= max(row.size for row in placed)
