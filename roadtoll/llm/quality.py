@@ -12,10 +12,11 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadtoll.llm.documents import text_of, with_findings
+from roadtoll.llm.groups import is_among
 from roadtoll.llm.hashing import ngram_hashes, string_hashes
 from roadtoll.llm.tasks import in_parts, map_partitions, struct_function
 from roadtoll.storage import release, stash
@@ -28,7 +29,7 @@ SYMBOLS = b"#*$%&|<>"
 FEATURE_BITS = 18
 WORD_GRAMS = (1, 2)
 CHARACTER_GRAMS = (2, 4)
-# One in so many sampled texts is held out for calibration.
+# One in so many sampled texts of each class is held out for calibration.
 CALIBRATION_FOLDS = 5
 # One model is fitted on about this much text, whose features take some ten times as much memory.
 PART_BYTES = 4 << 20
@@ -64,22 +65,23 @@ def train_quality_model(
 
     ``labels`` has ``doc_id`` and ``quality``, which is 1 for good and 0 for bad. Labels that are
     null, have another value or name no document are ignored; repeated rows count once. Equal texts
-    fall on the same side of the held-out split. Where fitting or calibration would lack one of the
-    two classes, the model gives every text the sample's smoothed share of good ones: 0.5 without
-    any label. The model doesn't depend on how the input is partitioned.
+    fall on the same side of the held-out split, which is made per class, so a rare class is on both
+    sides. Where a class has under two different texts, the model gives every text the sample's
+    smoothed share of good ones: 0.5 without any label. The model doesn't depend on how the input is
+    partitioned.
     """
     sample = stash(_labelled_sample(docs, labels, max_rows, seed), "labelled")
     try:
-        cells = sample.groupBy("held_out", "good").agg(
-            F.count("*").alias("rows"), F.sum(F.length("text")).alias("size")
-        )
-        cells = cells.collect()
-        if len(cells) < 4:
-            good, bad = (1 + sum(c.rows for c in cells if c.good == kind) for kind in (1, 0))
+        members = sample.select("digest", "good", F.length("text").alias("size")).collect()
+        by_class = _held_out_digests(members)
+        if not all(by_class):
+            good, bad = (1 + sum(row.good == kind for row in members) for kind in (1, 0))
             return QualityModel(np.zeros(1 << FEATURE_BITS, np.float32), 0.0, np.log(good / bad))
-        parts = sum(cell.size for cell in cells if not cell.held_out) // PART_BYTES + 1
-        raw = QualityModel(_averaged_weights(sample.where("NOT held_out"), parts))
-        return QualityModel(raw.weights, *_calibration(raw, sample.where("held_out")))
+        digests = set().union(*by_class)
+        parts = sum(row.size for row in members if row.digest not in digests) // PART_BYTES + 1
+        held_out = is_among("digest", digests)
+        raw = QualityModel(_averaged_weights(sample.where(~held_out), parts))
+        return QualityModel(raw.weights, *_calibration(raw, sample.where(held_out)))
     finally:
         release(sample)
 
@@ -167,10 +169,17 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: in
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy(draw.alias("draw"), "good")
         .agg(F.min("text").alias("text"))
-        .withColumn("held_out", F.pmod(F.xxhash64(F.lit(seed), "text"), CALIBRATION_FOLDS) == 0)
+        .withColumn("digest", F.xxhash64(F.lit(seed), "text"))
     )
 
 
+def _held_out_digests(members: Sequence[Row]) -> list[list[int]]:
+    """The texts of each class to calibrate on; a text with both labels is drawn as a bad one."""
+    bad = {row.digest for row in members if not row.good}
+    good = {row.digest for row in members} - bad
+    return [sorted(digests)[1::CALIBRATION_FOLDS] for digests in (bad, good)]
+
+
 def _averaged_weights(sample: DataFrame, parts: int) -> np.ndarray:
     def fit(rows: Iterator[tuple]) -> Iterator[tuple]:
         for number, members in groupby(rows, itemgetter(0)):

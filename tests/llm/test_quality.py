@@ -52,6 +52,15 @@ def test_odd_labels_and_the_partitioning_do_not_change_the_model(spark):
     assert sorted(row.doc_id for row in kept) == list(range(1, 200, 2))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_class_of_only_three_texts_is_still_learnt(spark, seed):
+    # The texts are made up, and the first three are deliberately corrupted.
+    rows = [(n, prose(n, 40).replace(" ", " " if n >= 3 else "$$$ ")) for n in range(40)]
+    docs, known = documents(spark, rows), labels(spark, [(n, int(n >= 3)) for n in range(40)])
+    judged = judge_quality(docs, train_quality_model(docs, known, seed=seed))
+    assert sorted(row.doc_id for row in judged.where("NOT kept").collect()) == [0, 1, 2]
+
+
 def test_labels_of_one_class_and_an_empty_table(spark):
     docs = documents(spark, [(n, prose(n, 20)) for n in range(8)])
     model = train_quality_model(docs, labels(spark, [(n, 1) for n in range(8)]))
