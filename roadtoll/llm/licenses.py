@@ -22,7 +22,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.documents import KEY, keyed, lower_ascii, text_of
+from roadtoll.llm.documents import KEY, join_stored, keyed, lower_ascii, text_of
 from roadtoll.llm.groups import look_up
 from roadtoll.llm.license_texts import PHRASES, TEMPLATES
 from roadtoll.storage import small_table, stash
@@ -65,7 +65,7 @@ def scan_licenses(
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("block", "template", "label", "containment")).alias("matches"))
     )
-    return scanned.join(matches, KEY, "left").select(
+    return join_stored(scanned, stash(matches, "license_matches")).select(
         "doc_id",
         "n_words",
         "mentions",

@@ -12,13 +12,14 @@ Only hashes are joined and aligned; the texts move once, to have their lines del
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.documents import KEY, KEY_FIELDS, keyed, keyed_bytes, text_of, unpack
+from roadtoll.llm.documents import KEY, KEY_FIELDS, join_stored, keyed, keyed_bytes, text_of, unpack
 from roadtoll.llm.groups import look_up, with_group_totals
 from roadtoll.llm.hashing import string_hashes
 from roadtoll.llm.patience import align
@@ -62,11 +63,13 @@ def delete_common_blocks(
     sections = stash_and_free(sections, "line_hashes")
     shared = stash_and_free(_lines_seen_earlier(sections), "shared_lines")
     rare = F.col("group_size") <= rare_up_to
-    deleted = _aligned_lines(shared.where(rare), sections, min_block_bytes)
+    rounds = [_aligned_lines(shared.where(rare), sections, min_block_bytes)]
     if frequent_too:
-        left = shared.where(~rare).join(deleted, [*KEY, "line"], "anti")
-        deleted = deleted.union(_aligned_lines(left, sections, min_block_bytes))
-    release(sections, shared)
+        left = shared.where(~rare).join(rounds[0], [*KEY, "line"], "anti")
+        rounds.append(_aligned_lines(left, sections, min_block_bytes))
+    in_order = F.sort_array(F.collect_set("line")).alias("deleted")
+    deleted = stash_and_free(reduce(DataFrame.union, rounds).groupBy(*KEY).agg(in_order), "deleted")
+    release(sections, shared, *rounds)
     return _delete(docs, deleted)
 
 
@@ -131,8 +134,7 @@ def _blocks(matched: list[tuple[int, int]]) -> Iterator[list[int]]:
 
 
 def _delete(docs: DataFrame, deleted: DataFrame) -> DataFrame:
-    per_document = deleted.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("deleted"))
-    rows = keyed(docs).join(per_document, KEY, "left")
+    rows = join_stored(keyed(docs), deleted)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
     rest = F.array_join(F.transform(kept, lambda line: F.get("lines", line)), "\n")
     return unpack(

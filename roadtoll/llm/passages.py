@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.documents import KEY, KEY_FIELDS, keyed, keyed_bytes, text_of, unpack
+from roadtoll.llm.documents import KEY, KEY_FIELDS, join_stored, keyed, keyed_bytes, text_of, unpack
 from roadtoll.llm.groups import with_group_totals
 from roadtoll.llm.hashing import ngram_hashes, string_hashes
 from roadtoll.llm.spans import merged_spans
@@ -34,6 +34,7 @@ from roadtoll.llm.tasks import in_parts, map_partitions, struct_function
 from roadtoll.storage import release, stash, stash_and_free
 
 _IS_SPACE = np.array([bytes([code]).isspace() for code in range(256)])
+_PLACE = ("first_word", "end_word", "anchor", "group_size")
 _REMOVAL_FIELDS = """text binary, n_words bigint, n_removed bigint,
     removed array<struct<first_word: int, end_word: int>>"""
 
@@ -62,13 +63,9 @@ def remove_repeated_passages(
     """
     if window < 1 or shard_stretches < 8:
         raise ValueError("A window needs at least one word, and a shard at least eight stretches.")
-    spans = (
-        _occurrences(keyed_bytes(docs), window, shard_stretches)
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.array("first_word", "end_word")).alias("spans"))
-    )
+    spans = _occurrences(keyed_bytes(docs), window, shard_stretches)
     remove = struct_function(docs.sparkSession, _remove, _REMOVAL_FIELDS)
-    cut = keyed(docs).join(spans, KEY, "left")
+    cut = join_stored(keyed(docs), spans)
     return unpack(
         cut.select("row", remove(text_of("row.text").cast("binary"), "spans").alias("cut")),
         text=F.coalesce(F.col("cut.text").cast("string"), "row.text"),
@@ -77,21 +74,27 @@ def remove_repeated_passages(
 
 
 def _occurrences(texts: DataFrame, window: int, shard_stretches: int) -> DataFrame:
-    """Spans of words that together cover exactly the recurring windows."""
+    """Each document's stored ``spans`` of words, which cover exactly its recurring windows."""
     places = stash(_anchored_places(texts, window), "anchors")
     spread_by = [*KEY, "first_word"]
     shared = with_group_totals(places, ["anchor"], spread_by, weight=F.col("weight"), min_size=2)
+    shared = shared.groupBy(*KEY).agg(F.collect_set(F.struct(*_PLACE)).alias("places"))
     shared = stash_and_free(shared, "shared_anchors")
     release(places)
     stretches, rounds = _with_text(shared, texts), []
     while True:
         scanned = stash_and_free(_scan_shards(stretches, window, shard_stretches), "occurrences")
         release(shared)
-        rounds.append(scanned.where("text IS NULL"))
+        rounds.append(scanned)
         passed_on = scanned.where("text IS NOT NULL").withColumn("anchor", F.xxhash64("text"))
         if passed_on.isEmpty():
-            return reduce(DataFrame.union, rounds)
+            break
         stretches = with_group_totals(passed_on, ["anchor"], spread_by, min_size=2)
+    located = reduce(DataFrame.union, rounds).where("text IS NULL").groupBy(*KEY)
+    spans = located.agg(F.collect_set(F.array("first_word", "end_word")).alias("spans"))
+    spans = stash_and_free(spans, "spans")
+    release(*rounds)
+    return spans
 
 
 def _anchored_places(texts: DataFrame, window: int) -> DataFrame:
@@ -131,16 +134,14 @@ def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """``places`` with the ``text`` of each: its words, joined by single spaces."""
-    names = ("first_word", "end_word", "anchor", "group_size")
-    per_document = places.groupBy(*KEY).agg(F.collect_set(F.struct(*names)).alias("places"))
+    """A row for each of the documents' ``places``, with its words joined by spaces as ``text``."""
     words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+"), 0)
     own = F.slice("words", F.col("first_word") + 1, F.col("end_word") - F.col("first_word"))
     return (
-        texts.join(per_document, KEY)
+        join_stored(texts, places, "inner")
         .select(*KEY, "places", words.alias("words"))
         .select(*KEY, "words", F.inline("places"))
-        .select(*KEY, *names, F.array_join(own, " ").alias("text"))
+        .select(*KEY, *_PLACE, F.array_join(own, " ").alias("text"))
     )
 
 

@@ -54,8 +54,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``: one with the smallest id."""
     groups = _groups(docs, shingle_words, max_bits, BUCKET_LIMIT)
-    leaders = groups.where("doc = leader.doc AND digest = leader.digest")
-    return keyed(docs).join(leaders, KEY, "semi").dropDuplicates(KEY).select("row.*")
+    leaders = groups.where("doc = leader.doc AND digest = leader.digest").select(*KEY).distinct()
+    # Dropping repeats first reduces them in each task, before the one shuffle that the join shares.
+    return keyed(docs).dropDuplicates(KEY).join(leaders, KEY).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
