@@ -19,12 +19,14 @@ class Notation:
     """How a kind of field is written.
 
     Quotes are always removed first; the ``cleaning`` steps follow in order. ``usual`` is a regular
-    expression for texts that are sure to be readable. It needn't match all readable texts.
+    expression for texts that are sure to be readable. It needn't match all readable texts. With
+    ``line_wide``, the steps give the same field whether they clean it alone or its whole line.
     """
 
     cleaning: tuple[Callable[[str], str], ...]
     usual: str = _SHORT_NUMBER
     sql_type: str = "int"
+    line_wide: bool = True
 
 
 ACCIDENT_NUMBER = Notation((), "[0-9]{1,18}", "bigint")
@@ -35,7 +37,7 @@ BRACKETED_CODE = Notation((without_parentheses, unknown_as_zero), rf"\(?{_SHORT_
 ACTION = Notation((action_letters_as_digits, unknown_as_zero), "-?[0-9AB]")
 INJURY = Notation((unknown_as_zero, on_ordinal_scale))
 SEVERITY = Notation((on_ordinal_scale,))
-TIME_OF_DAY = Notation((hour_of_time, unknown_as_zero), "[0-9][0-9.][0-9.:]*")
+TIME_OF_DAY = Notation((hour_of_time, unknown_as_zero), "[0-9][0-9.][0-9.:]*", line_wide=False)
 
 
 @dataclass(frozen=True)

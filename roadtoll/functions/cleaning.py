@@ -50,6 +50,18 @@ def hour_of_time(text: str) -> str:
     return f"replace(substring({text}, 1, 2), '.', '')"
 
 
+def whole_number_pattern(sql_type: str) -> str:
+    """A regular expression for a field that ``whole_number`` reads, up to a comma or the end."""
+    limit = str(1 << {"int": 31, "bigint": 63}[sql_type])
+    # A smaller number is shorter than the limit, or starts like it and then has a smaller digit.
+    smaller = [f"[0-9]{{1,{len(limit) - 1}}}"] + [
+        f"{limit[:at]}[0-{int(digit) - 1}][0-9]{{{len(limit) - at - 1}}}"
+        for at, digit in enumerate(limit)
+        if digit != "0"
+    ]
+    return f"(?>(?:[+-]?0*(?:{'|'.join(smaller)})|-0*{limit})(?![^,]))"
+
+
 def whole_number(text: str, sql_type: str) -> str:
     """The number in ``text``, or null unless it is a sign and ASCII digits that fit the type.
 

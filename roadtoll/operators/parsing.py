@@ -5,27 +5,36 @@ which lines count. Judging a line is kept apart from reading it: one regular exp
 lines of the usual form, and the optimizer is then free to drop the fields that nobody asks for.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.feeds import TEXT, Feed, Field
+from roadtoll.feeds import TEXT, Feed, Field, Notation
 from roadtoll.functions.binding import computed_once, let
-from roadtoll.functions.cleaning import split_at_every_comma, whole_number, without_quotes
+from roadtoll.functions.cleaning import (
+    split_at_every_comma,
+    whole_number,
+    whole_number_pattern,
+    without_quotes,
+)
 from roadtoll.storage import cached
 
 _FIELDS = split_at_every_comma("raw_line")
 
 
-def first_fault(feed: Feed, line: str = "raw_line") -> str:
-    """SQL for the first position of a line that can't be read; null for a good line."""
-    by_position = sorted(feed.fields, key=lambda field: field.position)
-    faults = " ".join(f"WHEN {_checked_value(f)} IS NULL THEN {f.position}" for f in by_position)
-    field_by_field = let("fields", split_at_every_comma(line), f"CASE {faults} END")
-    return f"if({line} RLIKE r'{_usual_line(feed)}', NULL, {field_by_field})"
+def is_good(feed: Feed, line: str = "raw_line") -> str:
+    """SQL for whether a line is good; never null.
+
+    An unusual line is tested once per notation instead of once per field, which keeps the test
+    short enough to be compiled together with the scan.
+    """
+    notations = dict.fromkeys(field.notation for field in _numbers(feed))
+    unusual = " AND ".join(_readable(feed, notation, line) for notation in notations)
+    usual = {field.position: f'"?{field.notation.usual}"?' for field in _numbers(feed)}
+    return f"coalesce({line} RLIKE r'{_line_pattern(feed, usual)}' OR ({unusual}), false)"
 
 
 def line_values(feed: Feed, line: str) -> str:
@@ -36,7 +45,7 @@ def line_values(feed: Feed, line: str) -> str:
 
 def good_rows(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The typed rows of the good lines, with the ``keep`` columns; other lines give no row."""
-    return _typed(lines.where(f"{first_fault(feed)} IS NULL"), feed, keep)
+    return _typed(lines.where(is_good(feed)), feed, keep)
 
 
 def bad_lines(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
@@ -45,8 +54,7 @@ def bad_lines(lines: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFra
     ``reason`` is 'empty', 'too_short' or 'bad_number', and for the last ``bad_position`` is the
     first position at fault.
     """
-    fault = first_fault(feed)
-    return _with_verdict(lines.where(f"{fault} IS NOT NULL"), feed, keep, fault)
+    return _with_verdict(lines.where(f"NOT {is_good(feed)}"), feed, keep)
 
 
 @contextmanager
@@ -54,13 +62,13 @@ def sorted_out(
     lines: DataFrame, feed: Feed, keep: Sequence[str] = ()
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """``good_rows`` and ``bad_lines`` from one reading of the lines, for a ``with`` block."""
-    judged = lines.selectExpr(*keep, "raw_line", f"{computed_once(first_fault(feed))} AS fault")
+    judged = lines.selectExpr(*keep, "raw_line", f"{computed_once(is_good(feed))} AS good")
     both = _typed(judged, feed, judged.columns)
-    both = both.withColumn("raw_line", F.expr("if(fault IS NULL, NULL, raw_line)"))
+    both = both.withColumn("raw_line", F.expr("if(good, NULL, raw_line)"))
     with cached(both):
         yield (
-            both.where("fault IS NULL").selectExpr(*feed.columns, *keep),
-            _with_verdict(both.where("fault IS NOT NULL"), feed, keep, "fault"),
+            both.where("good").selectExpr(*feed.columns, *keep),
+            _with_verdict(both.where("NOT good"), feed, keep),
         )
 
 
@@ -72,16 +80,36 @@ def about_accidents(lines: DataFrame, accidents: Sequence[int]) -> DataFrame:
 
 def strict_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """The typed rows of all lines. Computing them fails at the first bad line and names it."""
-    fault = first_fault(feed)
     message = (
         f"format_string('Bad line in {feed.line_table}, delivery %d (%s at position %d): %s',"
-        f" delivery_id, {_reason(feed)}, {fault}, raw_line)"
+        f" delivery_id, {_reason(feed)}, {_first_fault(feed)}, raw_line)"
     )
-    return _typed(lines.where(f"assert_true({fault} IS NULL, {message}) IS NULL"), feed)
+    return _typed(lines.where(f"assert_true({is_good(feed)}, {message}) IS NULL"), feed)
+
+
+def _numbers(feed: Feed) -> list[Field]:
+    return [field for field in feed.fields if field.sql_type != "string"]
+
 
+def _readable(feed: Feed, notation: Notation, line: str) -> str:
+    """Whether all of a line's numbers in one notation can be read."""
+    number = whole_number_pattern(notation.sql_type)
+    patterns = {field.position: number for field in feed.fields if field.notation == notation}
+    if notation.line_wide:
+        return f"{_cleaned(line, notation)} RLIKE r'{_line_pattern(feed, patterns)}'"
+    texts = (f"get({split_at_every_comma(line)}, {position})" for position in patterns)
+    return " AND ".join(f"{_cleaned(text, notation)} RLIKE r'^{number}'" for text in texts)
 
-def _with_verdict(bad: DataFrame, feed: Feed, keep: Sequence[str], fault: str) -> DataFrame:
-    position = f"if({_reason(feed)} = 'bad_number', {fault}, NULL) AS bad_position"
+
+def _first_fault(feed: Feed) -> str:
+    """The first position of a bad line that can't be read."""
+    by_position = sorted(feed.fields, key=lambda field: field.position)
+    faults = " ".join(f"WHEN {_checked_value(f)} IS NULL THEN {f.position}" for f in by_position)
+    return let("fields", _FIELDS, f"CASE {faults} END")
+
+
+def _with_verdict(bad: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
+    position = f"if({_reason(feed)} = 'bad_number', {_first_fault(feed)}, NULL) AS bad_position"
     return bad.selectExpr(*keep, "raw_line", f"{_reason(feed)} AS reason", position)
 
 
@@ -103,8 +131,11 @@ def _checked_value(field: Field) -> str:
 
 
 def _cleaned_text(field: Field) -> str:
-    text = without_quotes(f"get(fields, {field.position})")
-    return reduce(lambda cleaned, step: step(cleaned), field.notation.cleaning, text)
+    return _cleaned(f"get(fields, {field.position})", field.notation)
+
+
+def _cleaned(text: str, notation: Notation) -> str:
+    return reduce(lambda cleaned, step: step(cleaned), notation.cleaning, without_quotes(text))
 
 
 def _reason(feed: Feed) -> str:
@@ -114,9 +145,7 @@ def _reason(feed: Feed) -> str:
              ELSE 'bad_number' END"""
 
 
-def _usual_line(feed: Feed) -> str:
-    patterns = [TEXT.usual] * feed.min_fields
-    for field in feed.fields:
-        if field.sql_type != "string":
-            patterns[field.position] = f'"?{field.notation.usual}"?'
+def _line_pattern(feed: Feed, by_position: Mapping[int, str]) -> str:
+    """Matches a line that has enough fields, and the given patterns at their positions."""
+    patterns = (by_position.get(position, TEXT.usual) for position in range(feed.min_fields))
     return rf"^{','.join(patterns)}(?:,|\z)"

@@ -12,7 +12,7 @@ from roadtoll.functions.codes import is_killed
 from roadtoll.functions.measures import total
 from roadtoll.operators.components import connected_components
 from roadtoll.operators.counting import by_factor, count_by, union_all
-from roadtoll.operators.parsing import first_fault, good_rows
+from roadtoll.operators.parsing import good_rows, is_good
 from roadtoll.operators.sizing import never_broadcast
 from roadtoll.operators.skew import salted_join
 from roadtoll.operators.tally import partner_counts
@@ -100,7 +100,7 @@ def office_quality_report(spark: SparkSession, source: Source) -> DataFrame:
         return read_lines(spark, source, feed).selectExpr(
             f"'{feed.line_table}' AS source_table",
             "office",
-            f"if({first_fault(feed)} IS NULL, raw_line, NULL) AS good_text",
+            f"if({is_good(feed)}, raw_line, NULL) AS good_text",
         )
 
     return (

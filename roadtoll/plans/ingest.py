@@ -142,7 +142,7 @@ def ingest_places_quoted(spark: SparkSession, source: Source) -> DataFrame:
         "road",
         *PLACES.attributes,
         f"""CASE WHEN sent = raw_line THEN 'same'
-                 WHEN {parsing.first_fault(PLACES, "sent")} IS NOT NULL THEN 'rejected'
+                 WHEN NOT {parsing.is_good(PLACES, "sent")} THEN 'rejected'
                  WHEN {parsing.line_values(PLACES, "sent")} = {values} THEN 'same'
                  ELSE 'different' END AS plain_reading""",
     )
@@ -170,12 +170,12 @@ def _quarantine(bad: DataFrame, feed: Feed, output_dir: str) -> DataFrame:
 def _judge_deliveries(lines: Mapping[Feed, DataFrame]) -> DataFrame:
     """Each delivery's lines and bad lines in all feeds, and whether it is ``accepted``."""
     judged = (
-        raw.selectExpr("delivery_id", f"{parsing.first_fault(feed)} AS fault")
+        raw.selectExpr("delivery_id", f"NOT {parsing.is_good(feed)} AS bad")
         for feed, raw in lines.items()
     )
     return (
         union_all(judged)
         .groupBy("delivery_id")
-        .agg(F.count("*").alias("n_lines"), F.count("fault").alias("n_bad"))
+        .agg(F.count("*").alias("n_lines"), F.count_if("bad").alias("n_bad"))
         .withColumn("accepted", F.col("n_bad") == 0)
     )

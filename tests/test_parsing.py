@@ -93,6 +93,15 @@ def test_mangled_lines_are_read_as_by_hand(spark, feed):
         assert rows_of(bad) == rows_of(bad_lines(lines, feed))
 
 
+@pytest.mark.parametrize("column, limit", [("motor", 2**31), ("num_acc_d", 2**63)])
+def test_numbers_around_the_limits_of_their_type(spark, column, limit):
+    near = {limit + step * 10**power for step in (-1, 0, 1) for power in range(len(str(limit)))}
+    written = [f"{start}{number}" for start in ("", "+", "-", "000", "-00") for number in near]
+    texts = [text(VEHICLES, **{column: number}) for number in [*written, "0" * 50_000 + "x"]]
+    by_hand = filter(None, (read_by_hand(VEHICLES, line) for line in texts))
+    assert rows_of(good_rows(lines_of(spark, texts), VEHICLES)) == sorted(by_hand)
+
+
 def test_one_reading_gives_both_the_good_and_the_bad_lines(spark, tmp_path):
     path = tmp_path / "vehicles.csv"
     path.write_text(f"{text(VEHICLES)}\nx,y\n")

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from roadtoll.feeds import FEEDS
 from roadtoll.jobs import JOBS
+from roadtoll.operators.parsing import good_rows
 from roadtoll.plans.ingest import ingest_all
+from roadtoll.sources.lines import read_lines
 
 
 @pytest.fixture
@@ -30,6 +33,13 @@ def columns_read(plan):
     return sorted(re.findall(r"\b([a-z]\w*):", schema) for schema in schemas)
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_lines_are_judged_and_read_in_one_compiled_stage(spark, capsys, awkward, feed):
+    good_rows(read_lines(spark, awkward, feed), feed).explain()
+    *steps, scan = capsys.readouterr().out.strip().splitlines()[1:]
+    assert "FileScan" in scan and all("*(1)" in step for step in steps)
+
+
 def test_the_rollup_takes_one_scan_and_one_shuffle(plan_of, awkward):
     plan = plan_of("rollup_accident", awkward)
     assert columns_read(plan) == [["raw_line"]]
