@@ -50,9 +50,9 @@ def find_benchmark_items(
     Items of fewer than ``min_words`` words, null ones too, would occur by chance and match nothing.
     Repeated items count once. Null and empty documents are clean; each row is judged on its own.
 
-    Items are sent to the executors in blocks of about ``block_bytes``, whose index takes two to
-    three times as much memory, and the documents are read once per block. They are joined once if
-    there are several blocks to bring together, and otherwise not shuffled at all.
+    Items are sent to the executors in blocks of about ``block_bytes``, whose index takes about
+    twice as much memory, and the documents are read once per block. They are joined once if there
+    are several blocks to bring together, and otherwise not shuffled at all.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("The error rate must be from 0 to under 1, and min_words at least 1.")
