@@ -39,6 +39,11 @@ def lower_ascii(text: Column) -> Column:
     )
 
 
+def split_words(text: Column, gap: str) -> Column:
+    """The words between the matches of ``gap``; splitting is far cheaper than extracting them."""
+    return F.array_remove(F.split(text, gap), "")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Each document's ``KEY``, and all its columns out of harm's way in the struct ``row``."""
     doc_id = F.col("doc_id").cast("bigint")

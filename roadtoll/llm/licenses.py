@@ -22,13 +22,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.documents import KEY, join_stored, keyed, lower_ascii, text_of
+from roadtoll.llm.documents import KEY, join_stored, keyed, lower_ascii, split_words, text_of
 from roadtoll.llm.groups import look_up
 from roadtoll.llm.license_texts import PHRASES, TEMPLATES
 from roadtoll.storage import small_table, stash
 
-# A word is a run of digits, lower-case letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are parted by all ASCII characters but digits and lower-case letters.
+WORD_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # A block ends at a blank line or at a line that ends a sentence, so wrapped sentences stay whole.
 BLOCK_END = r"[.!?\n][ \t\r]*\n"
 # The templates' index is sent to every executor if it has at most this many word entries.
@@ -74,7 +74,7 @@ def scan_licenses(
 
 
 def _words(wording: str) -> list[str]:
-    if words := re.findall(WORD, wording.encode().lower().decode()):
+    if words := list(filter(None, re.split(WORD_GAP, wording.encode().lower().decode()))):
         return words
     raise ValueError(f"The wording {wording!r} has no words.")
 
@@ -85,7 +85,7 @@ def _scan(
     """All that is needed of each text. Of its ``blocks``, only words of the templates are kept."""
     blocks = F.transform(
         F.split(text_of("row.text"), BLOCK_END),
-        lambda block: F.regexp_extract_all(lower_ascii(block), F.lit(WORD), 0),
+        lambda block: split_words(lower_ascii(block), WORD_GAP),
     )
     none = F.array().cast("array<struct<word: bigint, label: string>>")
     mentions = [F.coalesce(_mentions(label, _words(wording)), none) for label, wording in phrases]
