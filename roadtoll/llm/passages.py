@@ -23,7 +23,7 @@ from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.llm.documents import KEY, KEY_FIELDS, join_stored, keyed, keyed_bytes, text_of, unpack
@@ -73,6 +73,16 @@ def remove_repeated_passages(
     )
 
 
+def at_most_twice(texts: DataFrame) -> DataFrame:
+    """Keyed ``texts`` with no more than two copies of a row, which show that all of it recurs.
+
+    Further copies would go to the same shards and tell nothing new; they get their spans by their
+    key. Spark applies the limit in each task too, before the shuffle.
+    """
+    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
+    return texts.withColumn("copy", copy).where("copy <= 2").drop("copy")
+
+
 def _occurrences(texts: DataFrame, window: int, shard_stretches: int) -> DataFrame:
     """Each document's stored ``spans`` of words, which cover exactly its recurring windows."""
     places = stash(_anchored_places(texts, window), "anchors")
@@ -81,7 +91,7 @@ def _occurrences(texts: DataFrame, window: int, shard_stretches: int) -> DataFra
     shared = shared.groupBy(*KEY).agg(F.collect_set(F.struct(*_PLACE)).alias("places"))
     shared = stash_and_free(shared, "shared_anchors")
     release(places)
-    stretches, rounds = _with_text(shared, texts), []
+    stretches, rounds = _with_text(shared, at_most_twice(texts)), []
     while True:
         scanned = stash_and_free(_scan_shards(stretches, window, shard_stretches), "occurrences")
         release(shared)

@@ -34,6 +34,11 @@ def test_common_anchors_are_split_without_changing_the_result(spark, window):
     assert_exact(spark, rows, window, shard_stretches=16)
 
 
+def test_every_copy_of_a_repeated_row_loses_its_words(spark):
+    rows = [(1, prose(1, 50))] * 40 + [(None, prose(2, 35))] * 3 + [(3, prose(3, 34))] * 3
+    assert_exact(spark, [*rows, (4, f"{prose(4, 20)} {prose(1, 36)}")], 35, shard_stretches=8)
+
+
 def test_the_rest_keeps_its_spacing_and_columns(spark):
     rows = [(1, "keep\tthis\na b c and  that"), (2, "a b c"), (3, None)]
     result = remove_repeated_passages(documents(spark, rows), 3).select("doc_id", "text", "cut")

@@ -5,10 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from roadtoll.llm.documents import keyed_bytes
 from roadtoll.llm.licenses import scan_licenses
 from roadtoll.llm.lines import delete_common_blocks
-from roadtoll.llm.passages import remove_repeated_passages
+from roadtoll.llm.passages import at_most_twice, remove_repeated_passages
+from roadtoll.llm.queries import URL_RULES
+from roadtoll.llm.simhash import near_duplicate_groups
+from roadtoll.llm.urls import filter_urls
 from roadtoll.settings import unless_set
+from roadtoll.storage import small_table
 from tests.llm.corpus import prose
 
 COPIES = 8000
@@ -16,18 +21,42 @@ COPIES = 8000
 SMALL_PARTITIONS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
 
+def mostly_one_row(spark):
+    text = F.lit(f"{prose(1, 40)}\nAll rights reserved.").alias("text")
+    return spark.range(-8, COPIES, 1, 8).select(F.least("id", F.lit(0)).alias("doc_id"), text)
+
+
+def filter_as_pages(docs):
+    pages = docs.selectExpr("doc_id AS page_id", "'http://a.net/es/' AS url", "text AS html")
+    rules = small_table(docs.sparkSession, URL_RULES, "host string, path string, verdict string")
+    return filter_urls(pages, rules).withColumnRenamed("page_id", "doc_id")
+
+
 @pytest.mark.parametrize(
-    "operator", [delete_common_blocks, remove_repeated_passages, scan_licenses]
+    "operator",
+    [
+        delete_common_blocks,
+        remove_repeated_passages,
+        scan_licenses,
+        near_duplicate_groups,
+        filter_as_pages,
+    ],
 )
 def test_no_task_gets_all_copies(spark, operator):
-    text = F.lit(f"{prose(1, 40)}\nAll rights reserved.").alias("text")
-    doc_id = F.least("id", F.lit(0)).alias("doc_id")
     with unless_set(spark, SMALL_PARTITIONS):
-        result = operator(spark.range(-8, COPIES, 1, 8).select(doc_id, text))
+        result = operator(mostly_one_row(spark))
         rows = result.withColumn("task", F.spark_partition_id()).collect()
     tasks = Counter(row.task for row in rows if row.doc_id == 0)
     assert tasks.total() == COPIES
     assert max(tasks.values()) <= COPIES / 2
+
+
+def test_copies_are_reduced_before_they_are_shuffled_to_the_automata(spark):
+    reduced = at_most_twice(keyed_bytes(mostly_one_row(spark)))
+    assert sorted(row.doc for row in reduced.collect()) == [*range(-8, 0), 0, 0]
+    plan = reduced._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan.rpartition("Exchange")[2]
