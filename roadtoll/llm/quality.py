@@ -8,6 +8,7 @@ averaged. Held-out documents then turn its margins into probabilities (Platt sca
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -25,10 +26,13 @@ MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 SYMBOLS = b"#*$%&|<>"
+_WHITE_SPACE = b" \t\n\v\f\r"
 
 FEATURE_BITS = 18
 WORD_GRAMS = (1, 2)
 CHARACTER_GRAMS = (2, 4)
+# N-grams are counted for so many positions at a time, so a long text needs no larger arrays.
+BLOCK_POSITIONS = 1 << 18
 # One in so many sampled texts of each class is held out for calibration.
 CALIBRATION_FOLDS = 5
 # One model is fitted on about this much text, whose features take some ten times as much memory.
@@ -119,7 +123,7 @@ def _measures(text: bytes, words: Sequence[bytes]) -> tuple[int, ...]:
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
     return (
         len(words),
-        len(b"".join(words).decode(errors="replace")),
+        len(text.translate(None, _WHITE_SPACE).decode(errors="replace")),
         len(text) - len(text.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
         _repeated_words(words),
@@ -141,14 +145,29 @@ def _repeated_words(words: Sequence[bytes]) -> int:
 
 def _features(text: bytes, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The slots and values of a sparse vector: the text's n-gram counts, scaled to length 1."""
-    points = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), "<u4")
-    by_word, by_character = string_hashes(words), points.astype(np.uint64)
-    sources = [(by_word, n) for n in WORD_GRAMS] + [(by_character, n) for n in CHARACTER_GRAMS]
-    grams = [(ngram_hashes(*source) >> (64 - FEATURE_BITS)).astype(np.int32) for source in sources]
-    slots, counts = np.unique(np.concatenate(grams), return_counts=True)
+    characters = text.decode(errors="replace")
+    starts = range(0, len(characters) + 1, BLOCK_POSITIONS)
+    slots, counts = reduce(_added, (_gram_counts(characters, words, start) for start in starts))
     return slots, (counts / np.sqrt(np.square(counts, dtype=float).sum())).astype(np.float32)
 
 
+def _gram_counts(characters: str, words: Sequence[bytes], start: int) -> tuple[np.ndarray, ...]:
+    """The slots and counts of the n-grams that begin in the block of positions from ``start``."""
+    block = slice(start, start + BLOCK_POSITIONS + max(WORD_GRAMS + CHARACTER_GRAMS))
+    by_word = string_hashes(words[block])
+    by_character = np.frombuffer(characters[block].encode("utf-32-le"), "<u4").astype(np.uint64)
+    sources = [(by_word, n) for n in WORD_GRAMS] + [(by_character, n) for n in CHARACTER_GRAMS]
+    grams = np.concatenate([ngram_hashes(*source)[:BLOCK_POSITIONS] for source in sources])
+    return np.unique((grams >> (64 - FEATURE_BITS)).astype(np.int32), return_counts=True)
+
+
+def _added(*vectors: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """The sum of sparse vectors, each given as its slots and counts."""
+    totals = np.bincount(*map(np.concatenate, zip(*vectors)))
+    slots = np.flatnonzero(totals)
+    return slots, totals[slots]
+
+
 def _sigmoid(log_odds):
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 

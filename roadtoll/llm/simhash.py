@@ -12,7 +12,7 @@ may still differ. So no link is lost and no task grows with the corpus.
 
 from collections.abc import Iterator
 from functools import cache, reduce
-from itertools import accumulate, repeat
+from itertools import accumulate, islice, repeat
 from operator import or_
 
 import numpy as np
@@ -29,6 +29,8 @@ from roadtoll.storage import release, stash
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 BUCKET_LIMIT = 1024
+# Votes are counted for so many shingles at a time, since each takes a byte per bit.
+BLOCK_SHINGLES = 1 << 15
 _SEED = 42
 
 
@@ -67,9 +69,12 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
+    shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), BLOCK_SHINGLES):
+        bits = np.unpackbits(hashes[start : start + BLOCK_SHINGLES].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 

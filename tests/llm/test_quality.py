@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from roadtoll.llm.quality import judge_quality, train_quality_model
+from roadtoll.llm import quality
+from roadtoll.llm.quality import QualityModel, judge_quality, train_quality_model
 from roadtoll.llm.queries import read_table
 from roadtoll.storage import small_table
 from tests.llm.brute_force import MEASURES, quality_measures
@@ -29,6 +30,15 @@ def test_measures_of_odd_rows_without_any_label(spark):
     assert judged.where("kept = base_failed OR p_good != 0.5").isEmpty()
 
 
+@pytest.mark.parametrize("block", [1, 3, 16])
+def test_n_grams_counted_in_blocks_give_the_same_margin(monkeypatch, block):
+    model = QualityModel(np.random.default_rng(0).normal(size=1 << quality.FEATURE_BITS))
+    texts = [text.encode() for text in ("", " ", "a b " * 8, prose(1, 20), "\U0001f600é" * 8)]
+    whole = [model.margin(text, text.split()) for text in texts]
+    monkeypatch.setattr(quality, "BLOCK_POSITIONS", block)
+    assert [model.margin(text, text.split()) for text in texts] == whole
+
+
 def test_accuracy_and_calibration_on_held_out_labels(spark, medium):
     docs, known = read_table(spark, medium), read_table(spark, medium, "labels")
     model = train_quality_model(docs, known.where("doc_id % 3 > 0"))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from roadtoll.llm import simhash
 from roadtoll.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicate_groups
 from roadtoll.storage import small_table
 from tests.llm.brute_force import fingerprint, linked_values, simhash_groups
@@ -23,6 +24,12 @@ def test_fingerprints_and_groups(spark):
     assert len({row.fingerprint for row in found if row.component_id == 0}) > 2
 
 
+def test_votes_counted_in_blocks_give_the_same_fingerprint(monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK_SHINGLES", 7)
+    for text in (prose(words, words) for words in range(40)):
+        assert simhash.fingerprint(text.encode()) % 2**64 == fingerprint(text)
+
+
 @pytest.mark.parametrize(("max_bits", "bucket_limit"), [(3, 1024), (3, 24), (5, 64)])
 def test_no_link_is_lost_when_crowded_buckets_are_split(spark, max_bits, bucket_limit):
     draw, values = random.Random(1), [0, -1]
