@@ -26,7 +26,16 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.llm.documents import KEY, KEY_FIELDS, join_stored, keyed, keyed_bytes, text_of, unpack
+from roadtoll.llm.documents import (
+    KEY,
+    KEY_FIELDS,
+    join_stored,
+    keyed,
+    keyed_bytes,
+    split_words,
+    text_of,
+    unpack,
+)
 from roadtoll.llm.groups import with_group_totals
 from roadtoll.llm.hashing import ngram_hashes, string_hashes
 from roadtoll.llm.spans import merged_spans
@@ -145,7 +154,7 @@ def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _with_text(places: DataFrame, texts: DataFrame) -> DataFrame:
     """A row for each of the documents' ``places``, with its words joined by spaces as ``text``."""
-    words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    words = split_words(F.col("text").cast("string"), r"[\x20\x09-\x0D]+")
     own = F.slice("words", F.col("first_word") + 1, F.col("end_word") - F.col("first_word"))
     return (
         join_stored(texts, places, "inner")
