@@ -14,6 +14,7 @@ Only hashes are joined and aligned; the texts move once, to have their lines del
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,20 +33,33 @@ CONTEXT_LINES = 64
 
 _SECTION = [*KEY, "first_line"]
 _EARLIER = [f"earlier_{column}" for column in _SECTION]
-_SECTION_FIELDS = f"""{KEY_FIELDS}, first_line int, hashes binary, widths binary,
+_SECTION_FIELDS = f"""{KEY_FIELDS}, first_line int, hashes binary, widths binary, words binary,
     line array<int>, signature array<bigint>"""
 _WHOLE_TEXT = -1
 
 
+class _Floor(NamedTuple):
+    """Lines that reach either size together aren't equal by chance."""
+
+    width: int
+    words: int
+
+
 def delete_common_blocks(
-    docs: DataFrame, min_block_bytes: int = 40, rare_up_to: int = 16, frequent_too: bool = True
+    docs: DataFrame,
+    min_block_bytes: int = 40,
+    rare_up_to: int = 16,
+    frequent_too: bool = True,
+    min_block_words: int = 3,
 ) -> DataFrame:
     """``docs`` without the blocks of lines that align with a document of smaller id.
 
     Lines end at a line feed and are compared without the white space around them. A block is
-    deleted if its lines have ``min_block_bytes`` together or are the whole document, so short lines
-    that are equal by chance stay. A line's first holder always keeps it. Like any diff, the
-    alignment keeps the order: of two nearby blocks that have changed places, one stays.
+    deleted if its lines have ``min_block_words`` or ``min_block_bytes`` together, or are the whole
+    document. If such blocks hold more than one line, the overlap is confirmed and the pair's
+    smaller blocks go too; otherwise these may be equal by chance, and stay. Blank lines go only
+    with the text next to them. A line's first holder always keeps it. Like any diff, the alignment
+    keeps the order: of two nearby blocks that have changed places, one stays.
 
     A line is rare if at most ``rare_up_to`` sections have it. Without ``frequent_too``, only rare
     lines pair documents, which leaves boilerplate in texts that are otherwise unrelated.
@@ -54,47 +68,55 @@ def delete_common_blocks(
     from 0. Null and blank texts stay as they are. Of rows equal in id and text none is the earlier,
     so they are treated alike; different texts with one id are ordered by their hash.
     """
+    floor = _Floor(max(min_block_bytes, 1), max(min_block_words, 1))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc, digest, text in rows:
-            yield from ((doc, digest, *section) for section in _sections(text, min_block_bytes))
+            yield from ((doc, digest, *section) for section in _sections(text, floor))
 
     sections = map_partitions(keyed_bytes(docs), cut, _SECTION_FIELDS).dropDuplicates(_SECTION)
     sections = stash_and_free(sections, "line_hashes")
     shared = stash_and_free(_lines_seen_earlier(sections), "shared_lines")
     rare = F.col("group_size") <= rare_up_to
-    rounds = [_aligned_lines(shared.where(rare), sections, min_block_bytes)]
+    rounds = [_aligned_lines(shared.where(rare), sections, floor)]
     if frequent_too:
         left = shared.where(~rare).join(rounds[0], [*KEY, "line"], "anti")
-        rounds.append(_aligned_lines(left, sections, min_block_bytes))
+        rounds.append(_aligned_lines(left, sections, floor))
     in_order = F.sort_array(F.collect_set("line")).alias("deleted")
     deleted = stash_and_free(reduce(DataFrame.union, rounds).groupBy(*KEY).agg(in_order), "deleted")
     release(sections, shared, *rounds)
     return _delete(docs, deleted)
 
 
-def _sections(text: bytes, min_block_bytes: int) -> Iterator[tuple]:
-    """Each section's line hashes and widths, and the signatures by which it finds partners.
+def _sections(text: bytes, floor: _Floor) -> Iterator[tuple]:
+    """Each section's line hashes and sizes, and the signatures by which it finds partners.
 
-    A line's signature covers as many following lines as a block needs, which for most is none. The
-    whole text has one too. Signatures are hashed apart from the lines, so pairing and aligning
-    unrelated texts would take two 64-bit collisions.
+    A line is signed with as many following lines as a block needs, by words and by bytes, which for
+    most is none. The whole text is signed too. Signatures are hashed apart from the lines, so
+    pairing and aligning unrelated texts would take two 64-bit collisions.
     """
     lines = [line.strip() for line in text.split(b"\n")]
     hashes, widths = string_hashes(lines), np.fromiter(map(len, lines), np.int32, len(lines))
-    reached = np.cumsum(widths)
-    last_lines = reached.searchsorted(reached - widths + max(min_block_bytes, 1)).tolist()
+    words = np.array([len(line.split(None, floor.words - 1)) for line in lines], np.int32)
+    last_lines = list(zip(_last_lines(words, floor.words), _last_lines(widths, floor.width)))
     for start in range(0, len(lines), SECTION_LINES):
-        line_of = {b"\n".join([b"whole", *lines]): _WHOLE_TEXT} if reached[-1] and not start else {}
-        for first, last in enumerate(last_lines[start : start + SECTION_LINES], start):
-            if lines[first] and last < len(lines):
-                line_of.setdefault(b"\n".join([b"block", *lines[first : last + 1]]), first)
+        line_of = {b"\n".join([b"whole", *lines]): _WHOLE_TEXT} if not start and any(lines) else {}
+        for first, lasts in enumerate(last_lines[start : start + SECTION_LINES], start):
+            for last in set(lasts):
+                if lines[first] and last < len(lines):
+                    line_of.setdefault(b"\n".join([b"block", *lines[first : last + 1]]), first)
         signatures = string_hashes(list(line_of)).view(np.int64)
         shown = slice(max(start - CONTEXT_LINES, 0), start + SECTION_LINES + CONTEXT_LINES)
-        content = hashes[shown].tobytes(), widths[shown].tobytes()
+        content = (values[shown].tobytes() for values in (hashes, widths, words))
         yield shown.start, *content, list(line_of.values()), signatures
 
 
+def _last_lines(sizes: np.ndarray, least: int) -> list[int]:
+    """For each line, the one at which a block that starts there reaches the size ``least``."""
+    reached = sizes.cumsum()
+    return reached.searchsorted(reached - sizes + least).tolist()
+
+
 def _lines_seen_earlier(sections: DataFrame) -> DataFrame:
     """Each line that an earlier document has too, with its first holder and number of holders."""
     held = sections.select(*_SECTION, F.inline(F.arrays_zip("line", "signature")))
@@ -105,27 +127,39 @@ def _lines_seen_earlier(sections: DataFrame) -> DataFrame:
     )
 
 
-def _aligned_lines(shared: DataFrame, sections: DataFrame, min_block_bytes: int) -> DataFrame:
+def _aligned_lines(shared: DataFrame, sections: DataFrame, floor: _Floor) -> DataFrame:
     """The stored lines to delete from the later documents of the pairs that ``shared`` names."""
 
     def compare(pairs: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, digest, first_line, widths, *sides in pairs:
+        for doc, digest, first_line, widths, words, *sides in pairs:
             later, earlier = (np.frombuffer(hashes, np.int64).tolist() for hashes in sides)
-            widths, lines = np.frombuffer(widths, np.int32).tolist(), []
-            for block in _blocks(align(later, earlier)):
-                size = sum(widths[line] for line in block)
-                if size >= min_block_bytes or len(block) == len(later):
-                    lines += block
+            widths, words = (np.frombuffer(sizes, np.int32).tolist() for sizes in (widths, words))
+            lines = _copied_lines(align(later, earlier), widths, words, floor)
             yield doc, digest, [first_line + line for line in lines]
 
     pairs = shared.select(*_SECTION, *_EARLIER).distinct()
     earlier = sections.select(*_SECTION, "hashes").toDF(*_EARLIER, "earlier_hashes")
     both = look_up(pairs, earlier, _EARLIER, _SECTION).join(sections, _SECTION)
-    both = both.select(*_SECTION, "widths", "hashes", "earlier_hashes")
+    both = both.select(*_SECTION, "widths", "words", "hashes", "earlier_hashes")
     aligned = map_partitions(both, compare, f"{KEY_FIELDS}, lines array<int>")
     return stash_and_free(aligned.select(*KEY, F.explode("lines").alias("line")), "deleted_lines")
 
 
+def _copied_lines(
+    matched: list[tuple[int, int]], widths: list[int], words: list[int], floor: _Floor
+) -> list[int]:
+    """The lines on the first side of an alignment, without those that may match by chance."""
+    certain, doubtful = [], []
+    for block in _blocks(matched):
+        width, count = (sum(sizes[line] for line in block) for sizes in (widths, words))
+        if width >= floor.width or count >= floor.words or len(block) == len(widths):
+            certain += block
+        elif count:
+            doubtful += block
+    confirmed = sum(words[line] > 0 for line in certain) > 1
+    return certain + doubtful if confirmed else certain
+
+
 def _blocks(matched: list[tuple[int, int]]) -> Iterator[list[int]]:
     """The runs of an alignment that are consecutive on both sides, as positions on the first."""
     shifted = (((here - n, there - n), here) for n, (here, there) in enumerate(matched))

@@ -53,9 +53,12 @@ def test_blocks_leave_the_later_document(spark):
         (6, "Short.", None),
         (7, "Short.", ""),
         *((10 + n, text(30 + n, f"verse number {n}"), None) for n in range(4)),
-        (20, text(40, *(f"verse number {n}" for n in range(4))), None),
+        (20, text(40, *(f"verse number {n}" for n in range(4))), text(40)),
         (21, text(*(f"verse number {n}" for n in range(4)), 41), text(41)),
         (22, text(50, 50, 50), None),
+        *((30 + n, text(70 + n, f"verse {n}"), None) for n in range(4)),
+        (40, text(80, *(f"verse {n}" for n in range(4))), None),
+        (41, text(*(f"verse {n}" for n in range(4)), 81), text(81)),
         (None, text(60, 50), text(60)),
     ]
     cases += [(doc_id, content, None) for doc_id, content in odd_rows()]
@@ -63,6 +66,22 @@ def test_blocks_leave_the_later_document(spark):
     assert rest(spark, [case[:2] for case in cases]) == in_order(expected)
 
 
+def test_a_line_of_three_words_or_many_bytes_pairs_by_itself(spark):
+    rows = [
+        (1, text(1, "All rights reserved.", 2, "Thank you.", 3, "x" * 40)),
+        (2, text(4, "All rights reserved.", 5)),
+        (3, text(6, "Thank you.", 7)),
+        (4, text(8, "x" * 40, 9)),
+    ]
+    assert rest(spark, rows) == [rows[0], (2, text(4, 5)), rows[2], (4, text(8, 9))]
+
+
+def test_a_near_copy_loses_its_short_lines_but_not_its_paragraph_breaks(spark):
+    first = text(1, 2, 3, "Yes.", 4, "So it is.", 5, "", 6)
+    second = text(1, 2, 13, "Yes.", 14, "So it is.", 15, "", 16)
+    assert rest(spark, [(1, first), (2, second)]) == [(1, first), (2, text(13, 14, 15, "", 16))]
+
+
 def test_ordered_texts_keep_just_the_first_holder_of_each_line(spark):
     draw, seen, rows, expected = random.Random(6), set(), [], []
     for doc_id in range(120):
