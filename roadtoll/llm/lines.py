@@ -3,7 +3,8 @@
 Documents that share a line hash are paired, each pair is aligned with patience diff, and the
 aligned blocks are deleted from the later document. A document is paired only with the *first*
 holder of each of its lines, so the pairs grow with the lines, and never with the square of a group
-of copies. A long document takes part in overlapping sections, which bounds the cost of a pair.
+of copies. Paired documents are always aligned whole. A long one also takes part in overlapping
+sections, which finds the blocks that have moved far.
 
 Rare lines come first, since they point at real overlap, and one alignment settles all lines of a
 pair. The shared lines left after that are frequent ones: boilerplate, or the lines of a large group
@@ -11,6 +12,7 @@ of copies. They are paired in a second round, so that frequency alone never hide
 Only hashes are joined and aligned; the texts move once, to have their lines deleted.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
@@ -30,11 +32,14 @@ from roadtoll.storage import release, stash_and_free
 SECTION_LINES = 256
 # A section is aligned together with this many lines on either side.
 CONTEXT_LINES = 64
+# A line that recurs in its document is also signed as the start of a run of this many lines.
+RUN_LINES = 8
 
-_SECTION = [*KEY, "first_line"]
+# ``whole`` is the ``first_line`` of the section that holds all of the document.
+_SECTION = [*KEY, "first_line", "whole"]
 _EARLIER = [f"earlier_{column}" for column in _SECTION]
-_SECTION_FIELDS = f"""{KEY_FIELDS}, first_line int, hashes binary, widths binary, words binary,
-    line array<int>, signature array<bigint>"""
+_SECTION_FIELDS = f"""{KEY_FIELDS}, first_line int, whole int, hashes binary, widths binary,
+    words binary, line array<int>, signature array<bigint>"""
 _WHOLE_TEXT = -1
 
 
@@ -92,23 +97,32 @@ def _sections(text: bytes, floor: _Floor) -> Iterator[tuple]:
     """Each section's line hashes and sizes, and the signatures by which it finds partners.
 
     A line is signed with as many following lines as a block needs, by words and by bytes, which for
-    most is none. The whole text is signed too. Signatures are hashed apart from the lines, so
-    pairing and aligning unrelated texts would take two 64-bit collisions.
+    most is none. A recurring line doesn't tell where it was copied from, so the run that it starts
+    is signed too, as is the whole text. Signatures are hashed apart from the lines, so pairing and
+    aligning unrelated texts would take two 64-bit collisions.
+
+    A text that doesn't fit into its first section gets one more, unsigned, with all its lines.
     """
     lines = [line.strip() for line in text.split(b"\n")]
     hashes, widths = string_hashes(lines), np.fromiter(map(len, lines), np.int32, len(lines))
     words = np.array([len(line.split(None, floor.words - 1)) for line in lines], np.int32)
     last_lines = list(zip(_last_lines(words, floor.words), _last_lines(widths, floor.width)))
+    counts = Counter(lines)
+    whole = _WHOLE_TEXT if len(lines) > SECTION_LINES + CONTEXT_LINES else 0
+    if whole == _WHOLE_TEXT:
+        yield whole, whole, hashes.tobytes(), widths.tobytes(), words.tobytes(), [], []
     for start in range(0, len(lines), SECTION_LINES):
         line_of = {b"\n".join([b"whole", *lines]): _WHOLE_TEXT} if not start and any(lines) else {}
         for first, lasts in enumerate(last_lines[start : start + SECTION_LINES], start):
+            if counts[lines[first]] > 1:
+                lasts = (*lasts, max(first + RUN_LINES - 1, min(lasts)))
             for last in set(lasts):
                 if lines[first] and last < len(lines):
                     line_of.setdefault(b"\n".join([b"block", *lines[first : last + 1]]), first)
         signatures = string_hashes(list(line_of)).view(np.int64)
         shown = slice(max(start - CONTEXT_LINES, 0), start + SECTION_LINES + CONTEXT_LINES)
         content = (values[shown].tobytes() for values in (hashes, widths, words))
-        yield shown.start, *content, list(line_of.values()), signatures
+        yield shown.start, whole, *content, list(line_of.values()), signatures
 
 
 def _last_lines(sizes: np.ndarray, least: int) -> list[int]:
@@ -135,12 +149,15 @@ def _aligned_lines(shared: DataFrame, sections: DataFrame, floor: _Floor) -> Dat
             later, earlier = (np.frombuffer(hashes, np.int64).tolist() for hashes in sides)
             widths, words = (np.frombuffer(sizes, np.int32).tolist() for sizes in (widths, words))
             lines = _copied_lines(align(later, earlier), widths, words, floor)
-            yield doc, digest, [first_line + line for line in lines]
+            yield doc, digest, [max(first_line, 0) + line for line in lines]
 
-    pairs = shared.select(*_SECTION, *_EARLIER).distinct()
+    starts = "stack(2, first_line, earlier_first_line, whole, earlier_whole) AS (here, there)"
+    pairs = shared.selectExpr("*", starts)
+    pairs = pairs.withColumns({"first_line": F.col("here"), "earlier_first_line": F.col("there")})
+    pairs = pairs.select(*_SECTION, *_EARLIER).distinct()
     earlier = sections.select(*_SECTION, "hashes").toDF(*_EARLIER, "earlier_hashes")
     both = look_up(pairs, earlier, _EARLIER, _SECTION).join(sections, _SECTION)
-    both = both.select(*_SECTION, "widths", "words", "hashes", "earlier_hashes")
+    both = both.select(*KEY, "first_line", "widths", "words", "hashes", "earlier_hashes")
     aligned = map_partitions(both, compare, f"{KEY_FIELDS}, lines array<int>")
     return stash_and_free(aligned.select(*KEY, F.explode("lines").alias("line")), "deleted_lines")
 

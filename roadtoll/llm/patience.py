@@ -4,13 +4,18 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
 
+import numpy as np
+
+# Repeated items are compared with this many others at a time, one bit for each.
+STRIP_ITEMS = 4096
+
 
 def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:
     """Pairs of positions with equal items, ascending in both sequences.
 
     Equal starts and ends are matched first. Of the items between them that are unique on both
     sides, the longest series in the same order is matched, and the gaps are aligned in the same
-    way.
+    way. A gap without such items gets a longest common subsequence.
     """
     matched, gaps = [], [(0, len(a), 0, len(b))]
     while gaps:
@@ -23,10 +28,16 @@ def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]
             matched.append((a_end, b_end))
         if a_first == a_end or b_first == b_end:
             continue
-        if anchors := _ascending(_anchors(_places(a, a_first, a_end), _places(b, b_first, b_end))):
+        in_a, in_b = _places(a, a_first, a_end), _places(b, b_first, b_end)
+        if anchors := _ascending(_anchors(in_a, in_b)):
             matched += anchors
             fences = [(a_first - 1, b_first - 1), *anchors, (a_end, b_end)]
             gaps += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(fences, fences[1:])]
+        elif not in_a.keys().isdisjoint(in_b):
+            # Read backwards, so that of equal items the first ones are matched.
+            sides = a[a_first:a_end][::-1], b[b_first:b_end][::-1]
+            common = _in_runs(_longest_common(*sides), *sides)
+            matched += [(a_end - 1 - i, b_end - 1 - j) for i, j in common]
     return sorted(matched)
 
 
@@ -38,10 +49,9 @@ def _places(items: Sequence[Hashable], first: int, end: int) -> dict[Hashable, l
 
 
 def _anchors(in_a: dict, in_b: dict) -> list[tuple[int, int]]:
-    """The unique common items; where there are none, repeated ones are paired in their order."""
+    """The positions of the items that occur once on each side."""
     common = [(places, in_b[item]) for item, places in in_a.items() if item in in_b]
-    unique = [(here, there) for here, there in common if len(here) == len(there) == 1]
-    return sorted(pair for here, there in unique or common for pair in zip(here, there))
+    return sorted((here[0], there[0]) for here, there in common if len(here) == len(there) == 1)
 
 
 def _ascending(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -56,3 +66,66 @@ def _ascending(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
         series.append(pair)
         pair = before[pair]
     return series[::-1]
+
+
+def _in_runs(
+    matched: list[tuple[int, int]], a: Sequence[Hashable], b: Sequence[Hashable]
+) -> list[tuple[int, int]]:
+    """An alignment of the same length in which each match continues the run before it if it can."""
+    joined = matched[:1]
+    for pair in matched[1:]:
+        i, j = joined[-1]
+        joined.append((i + 1, j + 1) if a[i + 1] == b[j + 1] else pair)
+    return joined
+
+
+def _longest_common(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:
+    """A longest common subsequence, from rows of bits (Crochemore and others, 2001).
+
+    A row has a zero for each item of ``b`` that lengthens the subsequence. Large inputs are halved
+    where the best alignment crosses (Hirschberg, 1975), which keeps memory in proportion to them.
+    """
+    if not a or not b:
+        return []
+    if len(b) > max(len(a), STRIP_ITEMS):
+        return [(i, j) for j, i in _longest_common(b, a)]
+    if len(a) > STRIP_ITEMS:
+        half = len(a) // 2
+        totals = _common_lengths(a[:half], b) + _common_lengths(a[half:][::-1], b[::-1])[::-1]
+        cut = int(totals.argmax())
+        after = [(half + i, cut + j) for i, j in _longest_common(a[half:], b[cut:])]
+        return _longest_common(a[:half], b[:cut]) + after
+    masks, rows = _masks(b), [(1 << len(b)) - 1]
+    for item in a:
+        hits = rows[-1] & masks.get(item, 0)
+        rows.append(((rows[-1] + hits) | (rows[-1] - hits)) & rows[0])
+    matched, i, j = [], len(a) - 1, len(b) - 1
+    while i >= 0 and j >= 0:
+        if a[i] == b[j]:
+            matched.append((i, j))
+            i, j = i - 1, j - 1
+        elif (rows[i + 1] >> j) & 1:
+            j -= 1
+        else:
+            i -= 1
+    return matched[::-1]
+
+
+def _common_lengths(a: Sequence[Hashable], b: Sequence[Hashable]) -> np.ndarray:
+    """The length of a longest common subsequence of ``a`` and each start of ``b``."""
+    gains, carries = [False], [0] * len(a)
+    for start in range(0, len(b), STRIP_ITEMS):
+        strip = b[start : start + STRIP_ITEMS]
+        masks, width = _masks(strip), len(strip)
+        row = ones = (1 << width) - 1
+        for at, item in enumerate(a):
+            hits = row & masks.get(item, 0)
+            total = row + hits + carries[at]
+            carries[at], row = total >> width, (total | (row - hits)) & ones
+        gains += [bit == "0" for bit in reversed(f"{row:0{width}b}")]
+    return np.cumsum(gains)
+
+
+def _masks(items: Sequence[Hashable]) -> dict[Hashable, int]:
+    places = _places(items, 0, len(items))
+    return {item: sum(1 << position for position in found) for item, found in places.items()}

@@ -39,6 +39,20 @@ def test_alignments_are_valid_and_the_longest_where_items_are_unique():
         assert bool(matched) == bool(set(a) & set(b))
 
 
+def test_repeated_items_get_the_longest_alignment():
+    draw = random.Random(5)
+    for _ in range(100):
+        a, b = (2 * draw.choices(range(5), k=draw.randint(0, 20)) for _ in range(2))
+        assert len(align(["start", *a, "end"], b)) == longest_common(a, b)
+    full = draw.choices(range(20), k=12_000)
+    for share in (0.99, 0.1):
+        part = [item for item in full if draw.random() < share]
+        for a, b in ((part, full), (full, part)):
+            matched = align(a, b)
+            assert [a[i] for i, _ in matched] == [b[j] for _, j in matched] == part
+            assert all(i < k and j < m for (i, j), (k, m) in pairwise(matched))
+
+
 def test_unique_lines_anchor_the_alignment():
     assert align("--x", "x--") == [(2, 0)]
 
@@ -106,5 +120,38 @@ def test_blocks_across_the_sections_of_long_documents(spark):
     assert rest(spark, rows) == in_order(kept)
 
 
+def log(seed, kinds):
+    """2,000 lines drawn from a few ``kinds``, and a near copy with new and missing lines."""
+    draw = random.Random(seed)
+    lines, new = draw.choices(kinds, k=2000), range(1000 * seed, 1000 * seed + 40)
+    near = [line for line in lines if draw.random() < 0.97]
+    for at, line in zip(sorted(draw.sample(range(len(near)), len(new))), new):
+        near.insert(at, line)
+    return lines, near, new
+
+
+def test_exact_copies_of_a_long_text_with_repeated_lines(spark):
+    first = text(*log(1, range(20))[0])
+    rows = [(n, first) for n in range(20)]
+    assert rest(spark, rows) == in_order([rows[0], *((n, "") for n in range(1, 20))])
+
+
+def test_near_copies_of_long_texts_with_repeated_lines(spark):
+    rows, kept = [], []
+    for seed, kinds in ((1, range(20)), (2, [20, 21]), (3, ["on", "off", "idle"])):
+        lines, near, new = log(seed, kinds)
+        rows += [(seed, text(*lines)), (10 + seed, text(*near))]
+        kept += [(seed, text(*lines)), (10 + seed, text(*new))]
+    assert rest(spark, rows) == in_order(kept)
+
+
+def test_copies_find_a_source_that_is_the_first_holder_of_no_line(spark):
+    lines, near, new = log(1, range(20))
+    sources = [(1, text(*range(20))), (2, text(*lines))]
+    copies = [(3, near), (4, lines[1500:1700]), (5, lines[1000:] + lines[:1000])]
+    rows = sources + [(doc_id, text(*copy)) for doc_id, copy in copies]
+    assert rest(spark, rows)[2:] == [(3, text(*new)), (4, ""), (5, "")]
+
+
 def test_an_empty_table(spark):
     assert rest(spark, []) == []
