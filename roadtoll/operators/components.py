@@ -63,10 +63,10 @@ def _choose_leaders(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     ranked = edges.selectExpr(
         "a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b"
     )
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        ranked.hint("rebalance", "a")
-        # The fuller its chunks, the more a pass merges.
-        .coalesce(edges.count() // chunk_edges + 1)
+        # Dealt out without a key, so that neither a crowded node nor a repeated edge fills a task.
+        ranked.repartition(max(partitions, edges.count() // chunk_edges + 1))
         .mapInArrow(_leaders_by_chunk(chunk_edges), "node bigint, leader bigint")
         .groupBy("node")
         .agg(

@@ -1,9 +1,11 @@
 """Connected components against a search by hand."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
+from roadtoll.operators import components
 from roadtoll.operators.components import connected_components
 from roadtoll.storage import small_table
 from tests.compare import rows_of
@@ -27,3 +29,11 @@ def test_chain_star_loops_and_random_edges(spark, as_if_large, chunk_edges):
     chance.shuffle(edges)
     found = connected_components(small_table(spark, edges, "a bigint, b bigint"), chunk_edges)
     assert rows_of(found, "node", "component", "size") == components_by_hand(edges)
+
+
+def test_a_small_graph_is_spread_over_tasks_and_contracted(spark):
+    edges = [(node, node + 1) for node in range(20)]
+    with patch.object(components, "_contract", wraps=components._contract) as contract:
+        found = connected_components(small_table(spark, edges, "a bigint, b bigint"))
+    assert contract.called
+    assert rows_of(found, "node", "component", "size") == components_by_hand(edges)
