@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from roadtoll.feeds import FEEDS
+from roadtoll.feeds import FEEDS, PERSONS
 from tests.awkward import awkward_lines
-from tests.inputs import write_source
+from tests.inputs import text, write_source
 from tests.scale import treated_as_large
 
 
@@ -58,6 +58,18 @@ def awkward(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("awkward"), awkward_lines())
 
 
+@pytest.fixture(scope="session")
+def stray_code(tmp_path_factory):
+    """200 persons whose gender tells their injury, two of them with a code in the millions."""
+    # The damaged codes are made up for the test.
+    strays = {0: 999_999_999, 1: 99_999_999}
+    persons = [
+        text(PERSONS, gender=1 + n % 2, inj_raw=1 + n % 2 * 2, alone_pedestrian=strays.get(n, 0))
+        for n in range(200)
+    ]
+    return write_source(tmp_path_factory.mktemp("stray_code"), {PERSONS: persons})
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     """Four line tables without a line."""

@@ -77,6 +77,14 @@ def test_a_bound_on_the_fit_leaves_all_counts_whole(spark, small, monkeypatch):
     assert bounded[:4] == whole[:4]
 
 
+def test_importances_reach_the_right_feature_behind_a_stray_code(spark, stray_code):
+    ranked = forests.forest_feature_importance(spark, stray_code)
+    importance = dict(rows_of(ranked, "feature", "importance"))
+    assert sorted(importance) == sorted(FEATURES)
+    assert importance["gender"] > 0.5
+    assert importance["gender"] + importance["alone_pedestrian"] == pytest.approx(1)
+
+
 def test_a_code_too_large_for_any_vector_is_named(spark, tmp_path):
     source = write_source(tmp_path, {PERSONS: [text(PERSONS, gender=2**31 - 1)]})
     with pytest.raises(ValueError, match="2147483647 in column gender"):
