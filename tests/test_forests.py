@@ -85,6 +85,12 @@ def test_importances_reach_the_right_feature_behind_a_stray_code(spark, stray_co
     assert importance["gender"] + importance["alone_pedestrian"] == pytest.approx(1)
 
 
+def test_rows_are_scored_despite_a_stray_code(spark, stray_code):
+    scored = forests.forest_test_predictions(spark, stray_code).toPandas()
+    assert_sound_probabilities(scored)
+    assert len(scored) == about(60) and (scored.injury == scored.predicted_injury).all()
+
+
 def test_a_code_too_large_for_any_vector_is_named(spark, tmp_path):
     source = write_source(tmp_path, {PERSONS: [text(PERSONS, gender=2**31 - 1)]})
     with pytest.raises(ValueError, match="2147483647 in column gender"):
