@@ -82,3 +82,9 @@ def test_the_printed_report_is_whole_and_in_order(spark, awkward, output, summar
     schema, *tables, timing = (part.splitlines() for part in printed.split("\n\n"))
     assert schema[3].split() == ["0", "vehicle_id", "string"] and "took" in timing[0]
     assert sum(len(table) - 3 for table in tables) == len(lines)
+
+
+def test_a_stray_code_does_not_stop_the_study(spark, stray_code):
+    summary = run_severity_study(spark, stray_code)
+    assert rows_of(summary.where("report = 'freq_month'"), "item", "value") == [("6", 200)]
+    assert rows_of(summary.where("score IS NOT NULL"), "score") == [(1,), (1,)]
