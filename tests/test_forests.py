@@ -91,6 +91,12 @@ def test_rows_are_scored_despite_a_stray_code(spark, stray_code):
     assert len(scored) == about(60) and (scored.injury == scored.predicted_injury).all()
 
 
+def test_the_confusion_table_is_whole_despite_a_stray_code(spark, stray_code):
+    cells = rows_of(forests.forest_confusion(spark, stray_code))
+    filled = [(injury, predicted, pct) for injury, predicted, n, pct in cells if n]
+    assert len(cells) == 16 and filled == [(1, 1, 100), (3, 3, 100)]
+
+
 def test_a_code_too_large_for_any_vector_is_named(spark, tmp_path):
     source = write_source(tmp_path, {PERSONS: [text(PERSONS, gender=2**31 - 1)]})
     with pytest.raises(ValueError, match="2147483647 in column gender"):
