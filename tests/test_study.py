@@ -88,3 +88,9 @@ def test_a_stray_code_does_not_stop_the_study(spark, stray_code):
     summary = run_severity_study(spark, stray_code)
     assert rows_of(summary.where("report = 'freq_month'"), "item", "value") == [("6", 200)]
     assert rows_of(summary.where("score IS NOT NULL"), "score") == [(1,), (1,)]
+
+
+def test_the_report_ends_with_its_scores_despite_a_stray_code(spark, stray_code, capsys):
+    lines = rows_of(print_study_report(spark, stray_code), "line_no", "item", "score")
+    assert [line[1:] for line in lines[-2:]] == [("weighted_recall", 1), ("weighted_precision", 1)]
+    assert "took" in capsys.readouterr().out.splitlines()[-1]
