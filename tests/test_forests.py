@@ -97,6 +97,23 @@ def test_the_confusion_table_is_whole_despite_a_stray_code(spark, stray_code):
     assert len(cells) == 16 and filled == [(1, 1, 100), (3, 3, 100)]
 
 
+def test_the_learner_gets_every_row_and_value_but_no_empty_slot(spark, stray_code, monkeypatch):
+    fit, fitted_on = RandomForestClassifier.fit, []
+
+    def recording_fit(learner, rows):
+        fitted_on.extend(rows.select("features", learner.getFeaturesCol()).collect())
+        filled = sorted({slot for whole, _ in fitted_on for slot in whole.indices.tolist()})
+        for whole, seen in fitted_on:
+            assert whole.size > 999_999_999 and seen.size == len(filled)
+            assert seen.toArray().tolist() == [whole[slot] for slot in filled]
+        return fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording_fit)
+    scores = forests.train_severity_forest(spark, stray_code).first()
+    assert len(fitted_on) == scores.n_train == 200 - scores.n_test
+    assert scores.weighted_recall == 1
+
+
 def test_a_code_too_large_for_any_vector_is_named(spark, tmp_path):
     source = write_source(tmp_path, {PERSONS: [text(PERSONS, gender=2**31 - 1)]})
     with pytest.raises(ValueError, match="2147483647 in column gender"):
