@@ -1,5 +1,7 @@
 """Accidents and casualties by the circumstances in which they happened."""
 
+from itertools import compress, product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from roadtoll.feeds import CHARACTERISTICS, PERSONS, VEHICLES
 from roadtoll.functions.codes import has_injury_class, is_killed
 from roadtoll.functions.measures import n_where
 from roadtoll.operators.counting import by_factor, count_by
-from roadtoll.operators.tally import count_details
+from roadtoll.operators.tally import count_details, is_first_in_accident
 from roadtoll.operators.wide import details
 from roadtoll.sources.lines import Source, read_code_labels
 from roadtoll.sources.tables import read_tables
@@ -22,11 +24,12 @@ def accident_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     counts = count_details(
         read_tables(spark, source), ["num_acc", "max_severity", *REPORTED_FACTORS]
     )
+    is_first = [is_first_in_accident(F.col(factor)) for factor in REPORTED_FACTORS]
     return by_factor(
-        counts,
+        counts.withColumn("is_first", F.array(is_first)),
         REPORTED_FACTORS,
         F.sum("n").alias("person_rows"),
-        F.count_distinct("num_acc").alias("accidents"),
+        F.expr("count_if(is_first[factor]) AS accidents"),
         also_by=["max_severity"],
     )
 
@@ -48,13 +51,17 @@ def severity_by_factor(spark: SparkSession, source: Source) -> DataFrame:
 def conditions_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Persons, deaths and accidents by light, weather and surface; null marks a subtotal."""
     tables = read_tables(spark, source).with_columns(PERSONS, died=is_killed())
+    # The conditions that each subtotal keeps, in the order of the cube's grouping ids.
+    kept = [compress(CONDITIONS, mask) for mask in product((True, False), repeat=len(CONDITIONS))]
+    is_first = [is_first_in_accident(F.struct("num_acc", *conditions)) for conditions in kept]
     return (
         count_details(tables, ["num_acc", *CONDITIONS, "died"])
+        .withColumn("is_first", F.array(is_first))
         .cube(*CONDITIONS)
         .agg(
             F.sum("n").alias("person_rows"),
             n_where(F.col("died")).alias("killed"),
-            F.count_distinct("num_acc").alias("accidents"),
+            F.expr("count_if(is_first[int(grouping_id())]) AS accidents"),
         )
     )
 

@@ -60,6 +60,15 @@ def test_no_feed_is_broadcast_however_small_its_files(plan_of, awkward, job):
     assert "Broadcast" not in plan_of(job, awkward)
 
 
+@pytest.mark.parametrize("job", ["accident_frequencies", "conditions_cube"])
+def test_accidents_are_counted_without_a_hash_table_of_them(plan_of, awkward, job):
+    plan = plan_of(job, awkward)
+    after_the_joins = plan[plan.rindex(") SortMergeJoin") :]
+    groupings = re.findall(r"^Keys \[\d+\]: (.*)", after_the_joins, re.MULTILINE)
+    assert groupings and not any("num_acc" in keys for keys in groupings)
+    assert after_the_joins.count(") Exchange") == 1 and ") Sort\n" not in after_the_joins
+
+
 def test_reports_read_only_their_columns_of_typed_tables(plan_of, typed, as_if_large):
     read = {column for scan in columns_read(plan_of("freq_month", typed)) for column in scan}
     assert read == {"num_acc", "vehicle_id", "month"}
