@@ -154,7 +154,8 @@ def refresh_details(
 def refreshed_details(spark: SparkSession, output_dir: str) -> DataFrame:
     """The wide table that ``refresh_details`` maintains."""
     at_cutoff, rebuilt = (layer.read() for layer in _detail_layers(spark, output_dir))
-    unchanged = salted_join(at_cutoff, rebuilt.select("num_acc").distinct(), ["num_acc"], "anti")
+    replaced = never_broadcast(rebuilt.select("num_acc").distinct())
+    unchanged = salted_join(at_cutoff, replaced, ["num_acc"], "anti")
     return rebuilt.unionByName(unchanged)
 
 
@@ -191,6 +192,10 @@ def _rebuild_touched(
     known = {feed: landed[feed].read().where(covered) for feed in FEEDS}
     new = {f: known[f].where(touching & (F.col("batch") >= n)) for f, n in zip(FEEDS, applied)}
     tables = Tables({feed: rows.selectExpr(*feed.columns) for feed, rows in known.items()})
+    if touching is covered and not layer.loads():
+        # Every accident is touched, so filters of the new keys would only burden the driver.
+        layer.write(name, details(tables))
+        return
     persons = stash(_touched_persons(tables[PERSONS], new), "touched_persons")
     layer.write(name, details(with_partners_narrowed(tables.with_table(PERSONS, persons))))
     release(persons)

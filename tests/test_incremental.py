@@ -4,6 +4,7 @@ import os
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES, VEHICLES
 from roadtoll.jobs import JOBS
@@ -127,3 +128,28 @@ def test_a_late_vehicle_rewrites_only_the_accidents_that_use_its_id(spark, tmp_p
     assert rows_of(changes) == [(2020, 6, 2, 3, 1, 0)]
     last_load = max(tmp_path.glob("out/refreshed_details/load=*"))
     assert rows_of(spark.read.parquet(str(last_load)), "num_acc") == [(2,), (2,)]
+
+
+def test_only_the_keys_of_late_lines_pass_through_the_driver(spark, tmp_path, monkeypatch, capsys):
+    sent, broadcast = spark.sparkContext.accumulator(0), F.broadcast
+
+    def counted(batches):
+        for batch in batches:
+            sent.add(batch.num_rows)
+            yield batch
+
+    def counting_broadcast(rows):
+        return broadcast(rows.mapInArrow(counted, rows.schema))
+
+    monkeypatch.setattr(F, "broadcast", counting_broadcast)
+    accidents = range(100)
+    lines = {feed: [text(feed, num_acc=n) for n in accidents] for feed in (CHARACTERISTICS, PLACES)}
+    lines[PERSONS] = [text(PERSONS, num_acc=n, vehicle_id=f"V{n}") for n in accidents]
+    lines[VEHICLES] = [text(VEHICLES, num_acc_d=n, vehicle_id=f"V{n}") for n in accidents]
+    lines[VEHICLES].append(Line(text(VEHICLES, vehicle_id="V2"), LATER))
+    changes = incremental.refresh_details(spark, write_source(tmp_path, lines))
+    changes.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(changes) == [(2020, 6, 100, 101, 1, 0)]
+    # The vehicle and its accident: once each to find the persons, and once to find their partners.
+    assert sent.value == 4
