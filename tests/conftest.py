@@ -4,9 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import SparkSession
 
-from roadtoll.feeds import FEEDS, PERSONS
+from roadtoll.feeds import CHARACTERISTICS, FEEDS, PERSONS, PLACES
 from tests.awkward import awkward_lines
 from tests.inputs import text, write_source
 from tests.scale import treated_as_large
@@ -70,6 +71,29 @@ def stray_code(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("stray_code"), {PERSONS: persons})
 
 
+@pytest.fixture(scope="session")
+def many_rows(tmp_path_factory):
+    """400,000 model rows that set three of some 3,950 slots; two of these tell their injury."""
+    # The impossible year of birth is made up for the test.
+    pair = [text(PERSONS), text(PERSONS, gender=2, year_born=3900, inj_raw=3)]
+    partners = {feed: [text(feed)] * 20 for feed in (CHARACTERISTICS, PLACES)}
+    return write_source(tmp_path_factory.mktemp("many_rows"), {PERSONS: pair * 500, **partners})
+
+
+@pytest.fixture
+def fitted_slots(monkeypatch):
+    """How many slots MLlib was given, for each forest that is fitted during the test."""
+    fit, counts = RandomForestClassifier.fit, []
+
+    def recording_fit(learner, rows):
+        forest = fit(learner, rows)
+        counts.append(forest.numFeatures)
+        return forest
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording_fit)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     """Four line tables without a line."""

@@ -114,6 +114,13 @@ def test_the_learner_gets_every_row_and_value_but_no_empty_slot(spark, stray_cod
     assert scores.weighted_recall == 1
 
 
+def test_a_large_fit_caches_no_empty_slot(spark, many_rows, fitted_slots):
+    scores = forests.train_severity_forest(spark, many_rows).first()
+    assert fitted_slots == [3]
+    assert scores.n_model_rows == scores.n_train + scores.n_test == 400_000
+    assert scores.weighted_recall == 1
+
+
 def test_a_code_too_large_for_any_vector_is_named(spark, tmp_path):
     source = write_source(tmp_path, {PERSONS: [text(PERSONS, gender=2**31 - 1)]})
     with pytest.raises(ValueError, match="2147483647 in column gender"):
