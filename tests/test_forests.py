@@ -121,6 +121,13 @@ def test_a_large_fit_caches_no_empty_slot(spark, many_rows, fitted_slots):
     assert scores.weighted_recall == 1
 
 
+def test_a_large_fit_scores_every_held_out_row(spark, many_rows, fitted_slots):
+    scored = forests.forest_test_predictions(spark, many_rows).toPandas()
+    assert fitted_slots == [3]
+    assert_sound_probabilities(scored)
+    assert len(scored) == about(120_000) and (scored.injury == scored.predicted_injury).all()
+
+
 def test_a_code_too_large_for_any_vector_is_named(spark, tmp_path):
     source = write_source(tmp_path, {PERSONS: [text(PERSONS, gender=2**31 - 1)]})
     with pytest.raises(ValueError, match="2147483647 in column gender"):
