@@ -128,6 +128,13 @@ def test_a_large_fit_scores_every_held_out_row(spark, many_rows, fitted_slots):
     assert len(scored) == about(120_000) and (scored.injury == scored.predicted_injury).all()
 
 
+def test_a_large_fit_gives_the_whole_confusion_table(spark, many_rows, fitted_slots):
+    cells = rows_of(forests.forest_confusion(spark, many_rows))
+    filled = [(injury, predicted, n) for injury, predicted, n, _ in cells if n]
+    assert fitted_slots == [3]
+    assert len(cells) == 16 and filled == [(1, 1, about(60_000)), (3, 3, about(60_000))]
+
+
 def test_a_code_too_large_for_any_vector_is_named(spark, tmp_path):
     source = write_source(tmp_path, {PERSONS: [text(PERSONS, gender=2**31 - 1)]})
     with pytest.raises(ValueError, match="2147483647 in column gender"):
