@@ -94,3 +94,10 @@ def test_the_report_ends_with_its_scores_despite_a_stray_code(spark, stray_code,
     lines = rows_of(print_study_report(spark, stray_code), "line_no", "item", "score")
     assert [line[1:] for line in lines[-2:]] == [("weighted_recall", 1), ("weighted_precision", 1)]
     assert "took" in capsys.readouterr().out.splitlines()[-1]
+
+
+def test_a_large_study_caches_no_empty_slot(spark, many_rows, fitted_slots):
+    summary = run_severity_study(spark, many_rows)
+    assert fitted_slots == [3]
+    assert rows_of(summary.where("report = 'freq_month'"), "item", "value") == [("6", 400_000)]
+    assert rows_of(summary.where("score IS NOT NULL"), "score") == [(1,), (1,)]
