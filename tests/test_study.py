@@ -101,3 +101,9 @@ def test_a_large_study_caches_no_empty_slot(spark, many_rows, fitted_slots):
     assert fitted_slots == [3]
     assert rows_of(summary.where("report = 'freq_month'"), "item", "value") == [("6", 400_000)]
     assert rows_of(summary.where("score IS NOT NULL"), "score") == [(1,), (1,)]
+
+
+def test_the_report_of_a_large_study_caches_no_empty_slot(spark, many_rows, fitted_slots):
+    lines = rows_of(print_study_report(spark, many_rows), "line_no", "item", "score")
+    assert fitted_slots == [3]
+    assert [line[1:] for line in lines[-2:]] == [("weighted_recall", 1), ("weighted_precision", 1)]
