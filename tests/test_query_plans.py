@@ -6,9 +6,11 @@ import pytest
 
 from roadtoll.feeds import FEEDS
 from roadtoll.jobs import JOBS
+from roadtoll.model import rows as model_rows
 from roadtoll.operators.parsing import good_rows
 from roadtoll.plans.ingest import ingest_all
 from roadtoll.sources.lines import read_lines
+from roadtoll.storage import exists, stash
 
 
 @pytest.fixture
@@ -94,3 +96,21 @@ def test_a_filter_in_own_sql_passes_the_salts_and_reaches_every_scan(plan_of, ty
 
 def test_the_crowded_accident_is_salted_with_the_usual_settings(plan_of, large):
     assert "salt_num_acc" in plan_of("recon_person_count", large)
+
+
+def test_the_join_behind_predictions_parses_no_line(spark, awkward, monkeypatch):
+    joined_files = []
+
+    def recording_stash(rows, name):
+        joined_files.extend(rows.inputFiles())
+        return stash(rows, name)
+
+    monkeypatch.setattr(model_rows, "stash", recording_stash)
+    assert JOBS["forest_test_predictions"](spark, awkward).count() > 0
+    assert joined_files and not any(awkward in path for path in joined_files)
+    assert not any(exists(spark, path) for path in joined_files)
+
+
+def test_storing_model_rows_keeps_the_typed_tables_of_its_source(spark, typed):
+    first, again = (model_rows.store_model_rows(spark, typed).count() for _ in range(2))
+    assert first == again > 0
