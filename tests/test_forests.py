@@ -9,7 +9,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from roadtoll.columns import DRIVER, FEATURES, INJURIES, PEDESTRIAN
 from roadtoll.feeds import PERSONS
 from roadtoll.model.forest import PROBABILITIES
+from roadtoll.model.study_forest import StudyForest
 from roadtoll.plans import forests
+from roadtoll.storage import exists
 from tests.compare import defined_frame, rows_of
 from tests.inputs import text, write_source
 
@@ -53,6 +55,20 @@ def test_the_confusion_table_has_all_cells(spark, awkward):
         assert of_class.row_pct.sum() == pytest.approx(100)
 
 
+def test_the_confusion_table_outlives_the_points(spark, stray_code, monkeypatch):
+    predictions, point_files, held_out = StudyForest.predictions, [], []
+
+    def recording_predictions(study):
+        point_files.extend(study.points.inputFiles())
+        held_out.append(study.held_out.count())
+        return predictions(study)
+
+    monkeypatch.setattr(StudyForest, "predictions", recording_predictions)
+    cells = forests.forest_confusion(spark, stray_code)
+    assert point_files and not any(exists(spark, path) for path in point_files)
+    assert held_out == [cells.toPandas().n.sum()]
+
+
 def test_importances_favour_the_factors_that_matter(spark, medium):
     ranked = forests.forest_feature_importance(spark, medium).toPandas().sort_values("rn")
     importance = ranked.set_index("feature").importance
