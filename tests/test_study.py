@@ -1,6 +1,7 @@
 """The whole study, stopped halfway and started again."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from roadtoll.plans.equipment import SHARE_REPORTS
 from roadtoll.plans.frequencies import FREQUENCY_REPORTS
@@ -107,3 +108,18 @@ def test_the_report_of_a_large_study_caches_no_empty_slot(spark, many_rows, fitt
     lines = rows_of(print_study_report(spark, many_rows), "line_no", "item", "score")
     assert fitted_slots == [3]
     assert [line[1:] for line in lines[-2:]] == [("weighted_recall", 1), ("weighted_precision", 1)]
+
+
+def test_the_steps_after_the_wide_table_take_turns(spark, stray_code, tmp_path, monkeypatch):
+    write, running, at_once = DataFrameWriter.parquet, set(), []
+
+    def counting_write(writer, path, **options):
+        running.add(path)
+        if (tmp_path / "details").exists():
+            at_once.append(len(running))
+        write(writer, path, **options)
+        running.remove(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
+    run_severity_study(spark, stray_code, str(tmp_path))
+    assert len(at_once) > len(REPORTS + CHECKS) and set(at_once) == {1}
