@@ -123,3 +123,16 @@ def test_the_steps_after_the_wide_table_take_turns(spark, stray_code, tmp_path,
     monkeypatch.setattr(DataFrameWriter, "parquet", counting_write)
     run_severity_study(spark, stray_code, str(tmp_path))
     assert len(at_once) > len(REPORTS + CHECKS) and set(at_once) == {1}
+
+
+def test_printing_a_finished_study_shuffles_nothing(spark, awkward, output, summary, monkeypatch):
+    collect, plans = type(summary).collect, []
+
+    def recording_collect(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr("roadtoll.plans.report.run_severity_study", lambda *_: summary)
+    monkeypatch.setattr(type(summary), "collect", recording_collect)
+    print_study_report(spark, awkward, str(output))
+    assert len(plans) > len(REPORTS) and not any("Exchange" in plan for plan in plans)
